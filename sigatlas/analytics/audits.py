@@ -101,17 +101,18 @@ def check_fact_constraints(facts: Facts) -> DataFrame:
 
 
 def dangling_type_references(records: Records) -> DataFrame:
-    """Keys that are used in a `role` without a real declaration, so that a build would lose them."""
+    """Keys that are used in a `role` without a real declaration, which a build would lose."""
     slots = filled_slots(normalize_generics(records.fn_decl), "src_crate")
-    ends = records.import_map.unpivot("crate_symbol", ["from_type", "to_type"], "role", "lookup_key")
+    reexports = records.import_map.select("crate_symbol", "from_type", "to_type")
+    ends = reexports.unpivot("crate_symbol", None, "kind", "lookup_key")
     uses = (
-        ends.union(slots)
-        .groupBy("lookup_key", "role")
-        .agg(F.count("*").alias("n_references"), F.count_distinct("crate_symbol").alias("n_crates"))
+        slots.unionByName(ends.withColumnRenamed("crate_symbol", "src_crate"))
+        .groupBy("lookup_key", F.col("kind").alias("role"))
+        .agg(F.count("*").alias("n_references"), F.count_distinct("src_crate").alias("n_crates"))
     )
 
-    keys = F.concat(F.array("lookup_key"), element_values("lookup_key"))
-    mentions = records.type_decl.select("decl.alias", F.posexplode(keys).alias("place", "lookup_key"))
+    keys = F.posexplode(F.concat(F.array("lookup_key"), element_values("lookup_key")))
+    mentions = records.type_decl.select("decl.alias", keys.alias("place", "lookup_key"))
     is_declaration = F.col("place") == 0
     known = mentions.groupBy("lookup_key").agg(
         F.bool_or(is_declaration & F.col("alias").isNull()).alias("is_usable"),

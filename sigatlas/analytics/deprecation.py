@@ -73,7 +73,8 @@ def deprecated_replacements(functions: DataFrame) -> DataFrame:
         .agg(F.min("deprecated").alias("since"))
     )
     live = owned.where(F.col("deprecated").isNull()).select(shape, F.col("proto").alias("name"))
-    live = stage(lookup(live, deprecated.select("shape").distinct(), "shape", "left_semi").distinct())
+    wanted = deprecated.select("shape").distinct()
+    live = stage(lookup(live, wanted, "shape", "left_semi").distinct())
     return (
         deprecated.groupBy(*_SIGNATURE)
         .agg(F.min("since").alias("since"))
@@ -99,11 +100,10 @@ def _count_candidates(deprecated: DataFrame, live: DataFrame) -> DataFrame:
         {"shape": "main_shape", "proto": "main_proto"}
     )
     is_main = (F.col("shape") == F.col("main_shape")) & (F.col("proto") == F.col("main_proto"))
-    in_main_shape = live.select(F.col("shape").alias("main_shape"), "name", F.lit(True).alias("hit"))
+    others = stage(sized.join(largest.drop("n"), _SIGNATURE).where(~is_main))
+    in_main_shape = live.toDF("main_shape", "name").withColumn("hit", F.lit(True))
     added = (
-        sized.join(largest.drop("n"), _SIGNATURE)
-        .where(~is_main)
-        .join(live, "shape")
+        lookup(live, others, "shape")
         .join(in_main_shape, ["main_shape", "name"], "left")
         .where(F.col("name") != F.col("proto"))
         .where(F.col("hit").isNull() | (F.col("name") == F.col("main_proto")))

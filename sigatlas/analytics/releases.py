@@ -45,11 +45,9 @@ def api_changes(fn_decl: DataFrame, files: DataFrame) -> DataFrame:
 
 def signature_history(files: DataFrame) -> DataFrame:
     """One row per signature and unbroken run of its crate's releases that list it."""
-    releases = assign_ids(
-        loaded_files(files, "fn_decl").withColumn("records", F.array_distinct("records.proto_qual")),
-        ["src_crate", "written_at", "file_id"],
-        "release",
-    )
+    loaded = loaded_files(files, "fn_decl")
+    listings = loaded.withColumn("records", F.array_distinct("records.proto_qual"))
+    releases = assign_ids(listings, ["src_crate", "written_at", "file_id"], "release")
     # A listing counts +1 at its release and -1 at the next. Within a run these cancel on the map
     # side, and only the run's two ends are left to be paired.
     listed = releases.select("src_crate", "release", F.explode("records").alias("proto_qual"))

@@ -53,8 +53,8 @@ def _ranked_names(sets: DataFrame) -> DataFrame:
 
     Places come from a histogram of ranks, so a huge crate's names are never sorted in one task.
     """
-    frequencies = stage(sets.groupBy("proto").agg(F.count("*").alias("frequency")).where("frequency > 1"))
-    rank = F.col("frequency") * _TIE_BUCKETS + F.pmod(F.hash("proto"), F.lit(_TIE_BUCKETS))
+    frequencies = stage(sets.groupBy("proto").count().where(F.col("count") > 1))
+    rank = F.col("count") * _TIE_BUCKETS + F.pmod(F.hash("proto"), F.lit(_TIE_BUCKETS))
     ranked = lookup(sets, frequencies, "proto").select("model", "size", "proto", rank.alias("rank"))
     from_here_on = F.sum("count").over(Window.partitionBy("model").orderBy(F.desc("rank")))
     places = (
@@ -93,7 +93,7 @@ def _similar_sets(sets: DataFrame, threshold: float, witnesses: int) -> DataFram
     members = names.select("model", "proto")
     n_shared = F.count("*")
     return (
-        lookup(candidates, members.toDF("smaller", "proto"), "smaller")
+        lookup(members.toDF("smaller", "proto"), candidates, "smaller")
         .join(members.toDF("larger", "proto"), ["larger", "proto"], "left_semi")
         .groupBy("larger", "smaller")
         .agg(

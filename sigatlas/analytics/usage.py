@@ -21,17 +21,17 @@ _PAIR_BUCKETS_PER_SHARE = 16
 
 def crate_api_summary(records: Records) -> DataFrame:
     """One row per crate that counts its functions, owners, types, deprecations and re-exports."""
-    datasets = {
-        name: rows.withColumnRenamed("src_crate", "crate") for name, rows in records.by_crate().items()
-    }
-    functions = normalize_generics(datasets["fn_decl"])
+    fn_decl, type_decl, import_map = (
+        rows.withColumnRenamed("src_crate", "crate") for rows in records.by_crate().values()
+    )
+    functions = normalize_generics(fn_decl)
     signatures = functions.groupBy("crate", "proto_qual").agg(
         F.count("*").alias("n_records"),
         F.count("deprecated").alias("n_labels"),
         F.max(F.size("arg_keys")).alias("n_args"),
     )
     is_own = F.col("decl.crate_symbol") == F.col("crate")
-    types = datasets["type_decl"].select("crate", "lookup_key", is_own.alias("is_own")).distinct()
+    types = type_decl.select("crate", "lookup_key", is_own.alias("is_own")).distinct()
     summary = signatures.groupBy("crate").agg(
         F.sum("n_records").alias("n_records"),
         F.count("*").alias("n_signatures"),
@@ -43,7 +43,7 @@ def crate_api_summary(records: Records) -> DataFrame:
         types.groupBy("crate").agg(
             F.count("*").alias("n_types"), F.count_if("is_own").alias("n_own_types")
         ),
-        datasets["import_map"].groupBy("crate").agg(F.count_distinct("from_type").alias("n_reexports")),
+        import_map.groupBy("crate").agg(F.count_distinct("from_type").alias("n_reexports")),
     ):
         summary = summary.join(counts, "crate", "full")
     return summary.fillna(0, summary.drop("max_args").columns).select(
@@ -62,7 +62,9 @@ def crate_api_summary(records: Records) -> DataFrame:
 def type_usage_ranking(functions: DataFrame, declarations: DataFrame, k: int = 10) -> DataFrame:
     """Each crate's `k` types that the most signatures take or return, alone or as an element."""
     members = declared_views(declarations).select(
-        "lookup_key", F.size("members").alias("size"), F.posexplode("members").alias("place", "type")
+        "lookup_key",
+        F.size("members").alias("size"),
+        F.posexplode("members").alias("place", "type"),
     )
     is_wrapper = (F.col("place") == 0) & (F.col("size") > 1)
     counted = members.where(~is_wrapper & F.col("type.crate_symbol").isNotNull()).select(

@@ -21,7 +21,8 @@ def cluster_crates(functions: DataFrame, k: int = 12, n_dimensions: int = 1 << 1
     near zero in every centre, so they only count towards a vector's length; this also bounds the
     vector of a huge crate.
     """
-    words = stage(functions.select("src_crate", F.explode(name_words("proto")).alias("word")).distinct())
+    words = functions.select("src_crate", F.explode(name_words("proto")).alias("word"))
+    words = stage(words.distinct())
     spread = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n_dimensions)
     vocabulary = stage(spread.select("word", F.lit(True).alias("is_dimension")))
     crates = stage(
@@ -42,5 +43,5 @@ def cluster_crates(functions: DataFrame, k: int = 12, n_dimensions: int = 1 << 1
     dimensions = sorted(word for word, _ in vocabulary.collect())
     marked = CountVectorizerModel.from_vocabulary(dimensions, "words", "marks").transform(placed)
     vectors = Interaction(inputCols=["scale", "marks"], outputCol="features").transform(marked)
-    model = KMeans(k=k, seed=1, predictionCol="cluster").fit(vectors)
+    model = KMeans(k=k, seed=1, solver="row", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("src_crate", "n_words", "cluster")

@@ -25,5 +25,5 @@ def tokens(**facets: Column) -> Column:
 
 def hash_features(examples: DataFrame, n_features: int) -> DataFrame:
     """Turn `tokens` into binary `features`; hashing keeps the model's size fixed at any scale."""
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
-    return hashing.transform(examples)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
+    return hasher.transform(examples)

@@ -42,7 +42,8 @@ def predict_return_type(
     frequent = signatures.where(~is_held_out() & returned.isNotNull()).groupBy(returned).count()
     common = [key for key, _ in frequent.orderBy(F.desc("count"), returned).take(n_common)]
     label = F.when(returned.isNull(), NO_RETURN).when(returned.isin(common), returned)
-    examples = hash_features(signatures.withColumn("label", label.otherwise(OTHER_RETURN)), n_features)
+    labelled = signatures.withColumn("label", label.otherwise(OTHER_RETURN))
+    examples = hash_features(labelled, n_features)
     training, held_out = examples.where(~is_held_out()), examples.where(is_held_out())
 
     labels = sorted(name for (name,) in training.select("label").distinct().collect())

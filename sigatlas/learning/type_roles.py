@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 from sigatlas.functions.paths import OPAQUE_TYPES, UNRESOLVED_MARK
 from sigatlas.functions.text import name_words
 from sigatlas.operators.joins import lookup
+from sigatlas.operators.numbering import assign_ids, dictionary
 from sigatlas.operators.ranking import first_per_key, top_k
 from sigatlas.operators.records import filled_slots
 from sigatlas.sources.staging import stage
 
 
-def role_weights(functions: DataFrame, type_decl: DataFrame) -> DataFrame:
-    """The `weight` of each declared, resolved type in each `role` that it shares with another."""
-    key, kind = F.col("lookup_key"), F.col("kind")
-    is_concrete = ~key.contains(UNRESOLVED_MARK) & ~key.isin(*OPAQUE_TYPES)
-    types = stage(type_decl.where(is_concrete).select(key).distinct())
+def _held_roles(functions: DataFrame, type_ids: DataFrame) -> DataFrame:
+    """The number of signatures in which each `type_id` has each `role`."""
+    kind = F.col("kind")
 
-    def role(relation: str, partner: Column | str) -> Column:
+    def role(relation: str, partner: str) -> Column:
         return F.concat(kind, F.lit(f" {relation} "), partner)
 
     roles = F.array(
@@ -34,38 +33,46 @@ def role_weights(functions: DataFrame, type_decl: DataFrame) -> DataFrame:
         F.when(kind != "owner", role("of functions owned by", "owner_key")),
         F.when(kind != "return", role("of functions returning", "return_key")),
     )
-    named = functions.withColumns(
-        {"verb": F.get(name_words("proto"), 0), "signature": F.xxhash64("proto_qual")}
+    signatures = functions.select(
+        "proto_qual",
+        F.get(name_words("proto"), 0).alias("verb"),
+        "owner_key",
+        "return_key",
+        F.array_distinct("arg_keys").alias("arg_keys"),
     )
-    slots = filled_slots(named, "signature", "verb", "owner_key", "return_key")
-    held = stage(
-        lookup(slots, types, "lookup_key", "left_semi")
-        .select(key, "signature", F.explode(roles).alias("role"))
+    slots = filled_slots(signatures.distinct(), "verb", "owner_key", "return_key")
+    return (
+        lookup(slots, type_ids, "lookup_key", like=filled_slots(functions))
+        .select("type_id", F.explode(roles).alias("role"))
         .dropna()
-        .groupBy(key, "role")
-        .agg(F.count_distinct("signature").alias("n_signatures"))
+        .groupBy("type_id", "role")
+        .agg(F.count("*").alias("n_signatures"))
     )
-    holders = stage(held.groupBy("role").count().where(F.col("count") > 1))
-    weight = F.log1p("n_signatures") * F.log1p(F.lit(types.count()) / F.col("count"))
-    return lookup(held, holders, "role").select(key, "role", weight.alias("weight"))
 
 
 def related_types(functions: DataFrame, type_decl: DataFrame, k: int = 5) -> DataFrame:
-    """Each type's `k` nearest neighbours, with their `score` and the `shared_role` behind it."""
-    weights = role_weights(functions, type_decl)
+    """Each declared type's `k` nearest neighbours, with the `score` and the `shared_role`."""
+    key = F.col("lookup_key")
+    is_concrete = ~key.contains(UNRESOLVED_MARK) & ~key.isin(*OPAQUE_TYPES)
+    types = dictionary(type_decl.where(is_concrete), "lookup_key").toDF("type_id", "lookup_key")
+    held = stage(_held_roles(functions, types))
+    shared = held.groupBy("role").count().where(F.col("count") > 1)
+    roles = assign_ids(shared, ["role"], "role_id")
+    # Rounded, so that no rank hangs on the last bit of a logarithm.
+    weight = F.round(F.log1p("n_signatures") * F.log1p(types.count() / F.col("count")), 4)
+    weights = lookup(held, roles, "role").select("type_id", "role_id", weight.alias("weight"))
+    weights = stage(weights)
+
     # One more than k, as a type is not its own neighbour.
-    heaviest = top_k(weights, ["role"], [F.desc("weight"), "lookup_key"], k + 1)
-    heaviest = heaviest.drop("rank").toDF("related_key", "role", "related_weight")
+    heaviest = top_k(weights, ["role_id"], [F.desc("weight"), "type_id"], k + 1).drop("rank")
     offers = (
-        lookup(weights, stage(heaviest), "role")
-        .where(F.col("lookup_key") != F.col("related_key"))
-        .select(
-            "lookup_key",
-            "related_key",
-            (F.col("weight") * F.col("related_weight")).alias("score"),
-            F.col("role").alias("shared_role"),
-        )
+        lookup(weights, stage(heaviest).toDF("related_id", "role_id", "related_weight"), "role_id")
+        .where(F.col("type_id") != F.col("related_id"))
+        .withColumn("score", F.col("weight") * F.col("related_weight"))
+        .drop("weight", "related_weight")
     )
-    pairs = first_per_key(offers, ["lookup_key", "related_key"], [-F.col("score"), "shared_role"])
-    nearest = top_k(pairs, ["lookup_key"], [F.desc("score"), "related_key"], k)
-    return nearest.select("lookup_key", "rank", "related_key", "score", "shared_role")
+    pairs = first_per_key(offers, ["type_id", "related_id"], [-F.col("score"), "role_id"])
+    nearest = named = stage(top_k(pairs, ["type_id"], [F.desc("score"), "related_id"], k))
+    for names in (types, types.toDF("related_id", "related_key"), roles.select("role_id", "role")):
+        named = lookup(named, names, names.columns[0], like=nearest)
+    return named.select(key, "rank", "related_key", "score", F.col("role").alias("shared_role"))

@@ -29,7 +29,9 @@ def tally(rows: DataFrame, **rules: Column) -> DataFrame:
     return rows.agg(*totals).unpivot([], list(rules), "rule", "violations")
 
 
-def check_constraints(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]) -> DataFrame:
+def check_constraints(
+    tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]
+) -> DataFrame:
     """Count, per table, the rows that repeat a key, hold a null or leave a domain."""
     return reduce(
         DataFrame.unionByName,

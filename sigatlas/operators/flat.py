@@ -10,13 +10,22 @@ meet all the views of their type in a single join, and are regrouped into protot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigatlas.functions.paths import NAMES, UNKNOWN_NAME
 from sigatlas.functions.text import angle_list, enclose, spell_signature
 from sigatlas.operators.joins import lookup
-from sigatlas.operators.records import distinct_functions, filled_slots, unpivot_signatures
+from sigatlas.operators.records import (
+    OWNER_POSITION,
+    RETURN_POSITION,
+    distinct_functions,
+    filled_slots,
+    slot_labels,
+    unpivot_signatures,
+)
 from sigatlas.operators.types import choose_declarations, known_types
 from sigatlas.sources.staging import stage
 
@@ -46,19 +55,24 @@ def declared_views(declarations: DataFrame) -> DataFrame:
 def type_views(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
     """Each type as it is declared, and as each crate that re-exports it or an element shows it.
 
-    `n_mapped` counts the members that the crate replaces. Only one hop is followed.
+    `n_mapped` counts the members that the crate replaces. Only one hop is followed, and any name
+    that the target lacks is marked unknown.
     """
     declarations = stage(choose_declarations(type_decl))
     declared = declared_views(declarations)
-    published = stage(_published_names(type_decl, import_map, known_types(declarations)))
-
     members = declared.select(
         "lookup_key", F.posexplode("members.lookup_key").alias("place", "from_type")
     )
+    fields = ("lookup_key", *NAMES)
+    targets = known_types(declarations).select(
+        F.col("lookup_key").alias("to_type"), F.struct(*fields).alias("to")
+    )
+    target = F.struct(*(F.coalesce(f"to.{it}", F.lit(UNKNOWN_NAME)).alias(it) for it in fields))
+    mapped = lookup(members, _counted_reexports(type_decl, import_map), "from_type")
     swaps = (
-        lookup(members, published, "from_type")
+        lookup(mapped, targets, "to_type", "left")
         .groupBy("lookup_key", "via_crate")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "target"))).alias("swaps"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", target))).alias("swaps"))
     )
     swapped = F.transform(
         "members", lambda member, place: F.coalesce(F.try_element_at("swaps", place), member)
@@ -69,17 +83,12 @@ def type_views(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
     )
 
 
-def _published_names(type_decl: DataFrame, import_map: DataFrame, types: DataFrame) -> DataFrame:
-    """The target of each re-export by a crate that defines types, with gaps marked unknown."""
-    crates = type_decl.select(F.col("decl.crate_symbol").alias("via_crate")).distinct()
-    reexports = import_map.select(F.col("crate_symbol").alias("via_crate"), "from_type", "to_type")
-    counted = lookup(reexports, crates, "via_crate", "left_semi").distinct()
-    target = F.struct(
-        *(F.coalesce(name, F.lit(UNKNOWN_NAME)).alias(name) for name in ("lookup_key", *NAMES))
-    )
-    return counted.join(types, F.col("to_type") == F.col("lookup_key"), "left").select(
-        "from_type", "via_crate", target.alias("target")
-    )
+def _counted_reexports(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
+    """The re-exports of those crates that define a type; no other crate gets variants."""
+    crates = type_decl.select("decl.crate_symbol").distinct()
+    counted = lookup(import_map, crates, "crate_symbol", "left_semi")
+    reexports = counted.select("crate_symbol", "from_type", "to_type").distinct()
+    return reexports.withColumnRenamed("crate_symbol", "via_crate")
 
 
 def spell_views(views: DataFrame) -> DataFrame:
@@ -131,11 +140,11 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
     that view. A variant has its crate's view where there is one, and the declared one elsewhere.
     """
     viewed_columns = views.drop("lookup_key", "via_crate").columns
-    slots = unpivot_signatures(
-        distinct_functions(functions), "function_key", F.struct(*carried).alias("function")
-    )
+    distinct = distinct_functions(functions).withColumn("function", F.struct(*carried))
     # Every function has an owner row, even an empty one; only that row carries the function.
-    slots = slots.withColumn("function", F.when(F.col("kind") == "owner", F.col("function")))
+    slots = unpivot_signatures(distinct, "function_key", "function").withColumn(
+        "function", F.when(F.col("position") == OWNER_POSITION, F.col("function"))
+    )
     viewed = lookup(
         slots,
         views.withColumn("has_view", F.lit(True)),
@@ -144,7 +153,7 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
         like=unpivot_signatures(functions),
     )
 
-    slot = F.when(F.col("has_view"), F.struct("position", "kind", "slot_order", *viewed_columns))
+    slot = F.when(F.col("has_view"), F.struct("position", *viewed_columns))
     grouped = (
         viewed.repartition("function_key")
         .groupBy("function_key", "via_crate")
@@ -174,6 +183,10 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
     )
 
 
+def _slot_rows(prototypes: DataFrame) -> DataFrame:
+    return prototypes.select("*", F.inline("slots")).withColumns(slot_labels())
+
+
 def _slot_generics() -> Column:
     return F.when(F.col("kind") == "owner", F.col("owner_generics")).otherwise(F.array())
 
@@ -219,8 +232,7 @@ def qualify_members(functions: DataFrame, views: DataFrame) -> DataFrame:
     """
     shapes = views.select("lookup_key", "via_crate", "category", "members")
     prototypes = gather_prototypes(functions, shapes, "proto_qual", "owner_generics")
-    slots = prototypes.select("*", F.inline("slots"))
-    members = _member_rows(slots, "proto_qual", "via_crate", "owner_generics")
+    members = _member_rows(_slot_rows(prototypes), "proto_qual", "via_crate", "owner_generics")
     generics = F.when(F.col("item_order") == 1, angle_list(_slot_generics(), ", "))
     return members.where(~F.col("is_wrapper")).select(
         "proto_qual",
@@ -251,7 +263,7 @@ def remap_members(functions: DataFrame, views: DataFrame) -> DataFrame:
     """The members of each variant, under the paths that its crate publishes."""
     shapes = views.select("lookup_key", "via_crate", "category", "members")
     prototypes = gather_prototypes(functions, shapes, "proto_qual", "owner_generics")
-    slots = prototypes.where(F.col("via_crate").isNotNull()).select("*", F.inline("slots"))
+    slots = _slot_rows(prototypes.where(F.col("via_crate").isNotNull()))
     return _member_rows(slots, "proto_qual", "via_crate")
 
 
@@ -260,7 +272,7 @@ def render_slots(functions: DataFrame, spelled: DataFrame) -> DataFrame:
     texts = spelled.drop("names", "crates")
     prototypes = gather_prototypes(functions, texts, "proto_qual", "owner_generics")
     qual_text = _with_generics(F.col("qual_text"), F.col("generics_at"), _slot_generics())
-    return prototypes.select("*", F.inline("slots")).select(
+    return _slot_rows(prototypes).select(
         "proto_qual", "via_crate", "kind", "slot_order", "brief_text", qual_text.alias("qual_text")
     )
 
@@ -271,7 +283,8 @@ def render_prototypes(functions: DataFrame, spelled: DataFrame) -> DataFrame:
     A slot without a view vanishes, and counts in `lost_slots`. If that leaves no owner, the two
     renderings are null; the function can still be indexed and deprecated.
     """
-    n_slots = F.size("arg_keys") + F.size(F.array_compact(F.array("owner_key", "return_key")))
+    ends = (F.col(key).isNotNull().cast("int") for key in ("owner_key", "return_key"))
+    n_slots = sum(ends, F.size("arg_keys"))
     prototypes = gather_prototypes(
         functions,
         spelled,
@@ -283,11 +296,13 @@ def render_prototypes(functions: DataFrame, spelled: DataFrame) -> DataFrame:
         n_slots.alias("n_slots"),
     )
 
-    def end_slot(index: int, kind: str) -> Column:
+    def end_slot(index: int, position: int) -> Column:
         slot = F.try_element_at("slots", F.lit(index))
-        return F.when(slot["kind"] == kind, slot)
+        return F.when(slot["position"] == position, slot)
 
-    parts = prototypes.withColumns({"owner": end_slot(1, "owner"), "ret": end_slot(-1, "return")})
+    parts = prototypes.withColumns(
+        {"owner": end_slot(1, OWNER_POSITION), "ret": end_slot(-1, RETURN_POSITION)}
+    )
     owner, result = F.col("owner"), F.col("ret")
     has_owner, has_result = owner.isNotNull().cast("int"), result.isNotNull().cast("int")
 
@@ -331,13 +346,18 @@ def index_type_names(prototypes: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def type_names(functions: DataFrame, views: DataFrame) -> DataFrame:
-    """The searchable short names, each with the number of keys that it stands for.
+def used_members(functions: DataFrame, views: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The keys and names that originals and variants have in slots of the given kinds.
 
     Every view of a used type shows up in some prototype, so no prototype has to be built.
     """
-    used = filled_slots(functions, kinds=("arg", "return")).select("lookup_key").distinct()
-    members = views.join(used, "lookup_key", "left_semi").select(F.inline("members"))
+    used = filled_slots(functions, kinds=kinds).select("lookup_key").distinct()
+    return views.join(used, "lookup_key", "left_semi").select(F.inline("members"))
+
+
+def type_names(functions: DataFrame, views: DataFrame) -> DataFrame:
+    """The searchable short names, each with the number of keys that it stands for."""
+    members = used_members(functions, views, ["arg", "return"])
     return members.groupBy("symbol").agg(F.count_distinct("lookup_key").alias("n_keys"))
 
 

@@ -41,16 +41,19 @@ def dense_ids(marked: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
     return marked.select((F.col("_mark") + offset).alias(name), "*").drop("_last", "_mark")
 
 
+def mark_in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Prepare rows for `dense_ids` that follow the given order; ties fall either way."""
+    # Ranging on the source partition too lets a huge run of ties span several tasks.
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    ranged = sourced.repartitionByRange(*order_by, "_source").drop("_source")
+    return mark_rows(ranged.sortWithinPartitions(*order_by))
+
+
 def assign_ids(
     rows: DataFrame, order_by: Sequence[Column | str], name: str = "id", start: int = 1
 ) -> DataFrame:
     """Number the rows consecutively in the given order; ties fall either way."""
-    # Ranging on the source partition too lets a huge run of ties span several tasks.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(
-        *order_by, "_source"
-    )
-    ordered = ranged.drop("_source").sortWithinPartitions(*order_by)
-    return dense_ids(stage(mark_rows(ordered)), name, start)
+    return dense_ids(stage(mark_in_order(rows, order_by)), name, start)
 
 
 def dictionary(rows: DataFrame, column: str, start: int = 1) -> DataFrame:

@@ -26,6 +26,10 @@ IDENTITY = (
     "deprecated",
 )
 
+# Slots sort into signature order by `position`; an argument's is its number, from 1.
+OWNER_POSITION = 0
+RETURN_POSITION = 2**31 - 1
+
 # The field that names a record of each dataset in a listing, and the one shown beside it.
 _LISTED_FIELDS = {
     "fn_decl": ("proto_qual", "deprecated"),
@@ -99,24 +103,22 @@ def slot_keys() -> Column:
     return F.concat(F.array("owner_key"), "arg_keys", F.array("return_key"))
 
 
-def unpivot_signatures(functions: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per slot, absent owners and returns included with a null `lookup_key`.
+def slot_labels() -> dict[str, Column]:
+    """The `kind` and `slot_order` of the slot at `position`."""
+    position = F.col("position")
+    kind = F.when(position == OWNER_POSITION, "owner").when(position == RETURN_POSITION, "return")
+    is_argument = ~position.isin(OWNER_POSITION, RETURN_POSITION)
+    return {"kind": kind.otherwise("arg"), "slot_order": F.when(is_argument, position).otherwise(1)}
+
 
-    `position` is the slot's place in the spelled signature, from 0 for the owner.
-    """
-    slots = functions.select(
-        *carried,
-        F.size("arg_keys").alias("_n_args"),
-        F.posexplode(slot_keys()).alias("position", "lookup_key"),
+def unpivot_signatures(functions: DataFrame, *carried: str) -> DataFrame:
+    """One row per slot, absent owners and returns included with a null `lookup_key`."""
+    slots = functions.withColumn("n_args", F.size("arg_keys")).select(
+        *carried, "n_args", F.posexplode(slot_keys()).alias("place", "lookup_key")
     )
-    position = F.col("position")
-    is_argument = position.between(1, F.col("_n_args"))
-    return slots.withColumns(
-        {
-            "kind": F.when(is_argument, "arg").when(position == 0, "owner").otherwise("return"),
-            "slot_order": F.when(is_argument, position).otherwise(1),
-        }
-    ).drop("_n_args")
+    place = F.col("place")
+    position = F.when(place > F.col("n_args"), RETURN_POSITION).otherwise(place).alias("position")
+    return slots.select(*carried, position, "lookup_key").withColumns(slot_labels())
 
 
 def filled_slots(

@@ -9,18 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigatlas.functions.paths import NAMES
 from sigatlas.operators.joins import lookup
-from sigatlas.operators.numbering import assign_ids
-from sigatlas.operators.records import filled_slots
-from sigatlas.operators.types import container_elements, known_types
-from sigatlas.sources.staging import stage
+from sigatlas.operators.numbering import assign_ids, mark_in_order
+from sigatlas.operators.records import IDENTITY, filled_slots
+from sigatlas.operators.types import known_types, type_mentions
 
 
-def number_prototypes(functions: DataFrame) -> DataFrame:
-    """Every function record, repeats included, with a `prototype_id` by owner and name."""
+def order_prototypes(functions: DataFrame) -> DataFrame:
+    """Every function record, repeats included, marked for numbering by owner and name."""
     order = [F.asc_nulls_last("owner_key"), "proto", "proto_qual"]
-    return assign_ids(functions.drop("src_crate"), order, "prototype_id")
+    return mark_in_order(functions.select(*IDENTITY), order)
 
 
 def contextual_types(declarations: DataFrame) -> DataFrame:
@@ -29,21 +27,16 @@ def contextual_types(declarations: DataFrame) -> DataFrame:
     `item_indexes` says where the context stands in the id list of its container, or of itself:
     0 for a plain type or a slice's element, and from 1 for the places that it takes in a tuple.
     """
-    types = stage(known_types(declarations).drop("origin"))
-    item_index = F.when(F.col("category") == "tuple", F.col("item_order")).otherwise(0)
-    mentions = container_elements(declarations)
-    contained = mentions.groupBy("lookup_key", "parent_key", "category").agg(
-        F.collect_list(item_index).alias("item_indexes")
+    category, stands_alone = F.col("category"), F.col("parent_key").isNull()
+    item_index = F.when(category == "tuple", F.col("item_order")).otherwise(0)
+    is_listed = ~stands_alone | (category == "nominal")
+    mentions = type_mentions(declarations)
+    found_as = F.when(stands_alone, "nominal").otherwise(category).alias("category")
+    contexts = mentions.groupBy("lookup_key", "parent_key", found_as).agg(
+        F.collect_list(F.when(is_listed, item_index)).alias("item_indexes")
     )
-    alone = declarations.select(
-        "lookup_key",
-        F.lit(None).cast("string").alias("parent_key"),
-        F.lit("nominal").alias("category"),
-        *(F.col("members")[0][name].alias(name) for name in NAMES),
-        F.when(F.col("category") == "nominal", F.array(F.lit(0))).alias("item_indexes"),
-    )
-    contexts = alone.unionByName(lookup(contained, types, "lookup_key", like=mentions))
-    return assign_ids(contexts, ["lookup_key", F.asc_nulls_first("parent_key")])
+    named = lookup(contexts, known_types(declarations).drop("origin"), "lookup_key", like=mentions)
+    return assign_ids(named, ["lookup_key", F.asc_nulls_first("parent_key")])
 
 
 def type_lists(contexts: DataFrame) -> DataFrame:
@@ -73,7 +66,9 @@ def link_owners(functions: DataFrame, contexts: DataFrame, by: str = "prototype_
     return lookup(owners, ids, "lookup_key").select(by, "owner_type_id", "generic_args")
 
 
-def compose_arguments(functions: DataFrame, lists: DataFrame, by: str = "prototype_id") -> DataFrame:
+def compose_arguments(
+    functions: DataFrame, lists: DataFrame, by: str = "prototype_id"
+) -> DataFrame:
     """One row per argument whose type has a row in `type_lists`."""
     arguments = functions.select(by, F.posexplode("arg_keys").alias("place", "lookup_key"))
     return lookup(arguments, lists, "lookup_key").select(
@@ -100,10 +95,18 @@ def index_type_usage(
     return lookup(slots, ids, "lookup_key").select(by, "kind", "type_id", "category")
 
 
-def link_reexports(import_map: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Re-exports as edges from every context of the source to every context of the target."""
+def link_deprecation(
+    functions: DataFrame, versions: DataFrame, by: str = "prototype_id"
+) -> DataFrame:
+    """One row per deprecated function, with the id of its version."""
+    labelled = functions.select(by, F.col("deprecated").alias("since")).dropna()
+    return lookup(labelled, versions, "since").select(by, F.col("id").alias("deprecated_id"))
+
+
+def link_reexports(import_map: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Re-exports as edges from every given context of the source to every one of the target."""
     edges = import_map.select("from_type", "to_type").distinct()
-    for end in ("from_type", "to_type"):
+    for end, contexts in (("from_type", sources), ("to_type", targets)):
         ids = contexts.select(F.col("lookup_key").alias(end), F.col("id").alias(f"{end}_id"))
         edges = lookup(edges, ids, end)
     return edges.select("from_type_id", "to_type_id")

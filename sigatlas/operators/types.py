@@ -30,31 +30,27 @@ def choose_declarations(type_decl: DataFrame) -> DataFrame:
     )
 
 
-def container_elements(declarations: DataFrame) -> DataFrame:
-    """One row per element of a slice or tuple, with its `item_order` from 1."""
-    members = declarations.where(F.col("category") != "nominal").select(
-        F.col("lookup_key").alias("parent_key"),
-        "category",
-        F.posexplode("members").alias("item_order", "member"),
-    )
-    return members.where(F.col("item_order") > 0).select(
-        "parent_key", "category", "item_order", "member.*"
-    )
+def type_mentions(declarations: DataFrame) -> DataFrame:
+    """One row for each declared type and for each of its elements, with their key and names.
 
-
-def member_only_types(declarations: DataFrame) -> DataFrame:
-    """Types that occur only inside containers, named as the first container names them."""
-    mentions = container_elements(declarations)
-    first = first_per_key(mentions, ["lookup_key"], ["parent_key", "item_order"])
-    return first.select("lookup_key", *NAMES).join(declarations, "lookup_key", "left_anti")
+    An element has its container as `parent_key` and an `item_order` from 1; the type itself has
+    null and 0. Both have the declaration's `category`.
+    """
+    members = declarations.select(
+        "lookup_key", "category", F.posexplode("members").alias("item_order", "member")
+    )
+    parent = F.when(F.col("item_order") > 0, F.col("lookup_key")).alias("parent_key")
+    return members.select(parent, "category", "item_order", "member.*")
 
 
 def known_types(declarations: DataFrame) -> DataFrame:
-    """The names of every key that is declared or is an element, with that as its `origin`."""
-    declared = declarations.select(F.col("members")[0].alias("type")).select("type.*")
-    return declared.withColumn("origin", F.lit("declared")).unionByName(
-        member_only_types(declarations).withColumn("origin", F.lit("element"))
-    )
+    """The names of every key that is `declared` or only an `element`, with that as its `origin`.
+
+    An undeclared key is named as its first mention in the least container names it.
+    """
+    first = first_per_key(type_mentions(declarations), ["lookup_key"], ["parent_key", "item_order"])
+    origin = F.when(F.col("item_order") == 0, "declared").otherwise("element")
+    return first.select("lookup_key", *NAMES, origin.alias("origin"))
 
 
 def register_types(declarations: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sigatlas.functions.declarations import CATEGORIES
 from sigatlas.operators import structured
 from sigatlas.operators.constraints import TableRules
-from sigatlas.operators.numbering import dictionary
+from sigatlas.operators.numbering import dense_ids, dictionary
 from sigatlas.operators.records import deprecation_versions
 from sigatlas.operators.types import choose_declarations
 from sigatlas.plans.catalog import Catalog, once, shared, table, with_id
@@ -43,14 +43,24 @@ class StructuredCatalog(Catalog):
         "deprecated_prototype_ref": TableRules(("prototype_id", "deprecated_id")),
     }
 
-    @table
+    @shared
+    def ordered(self) -> DataFrame:
+        return structured.order_prototypes(self.functions)
+
+    @once
     def numbered(self) -> DataFrame:
-        return structured.number_prototypes(self.functions)
+        """The function records with their ids, which are fixed once `ordered` is written."""
+        return dense_ids(self.ordered, "prototype_id")
 
     @once
     def contexts(self) -> DataFrame:
         return structured.contextual_types(stage(choose_declarations(self.records.type_decl)))
 
+    @once
+    def link_targets(self) -> DataFrame:
+        """The contexts that owners, index entries and re-exports point to."""
+        return self.contexts
+
     @shared
     def type_lists(self) -> DataFrame:
         return structured.type_lists(self.contexts)
@@ -71,8 +81,7 @@ class StructuredCatalog(Catalog):
 
     @table
     def type_module_ref(self) -> DataFrame:
-        links = with_id(self._located_by("module_symbol"), self.module_symbol, "symbol", "module_id")
-        return links.select("module_id", "type_id")
+        return self._location_links("module_symbol", "module_id")
 
     @table
     def crate_symbol(self) -> DataFrame:
@@ -80,16 +89,15 @@ class StructuredCatalog(Catalog):
 
     @table
     def type_crate_ref(self) -> DataFrame:
-        links = with_id(self._located_by("crate_symbol"), self.crate_symbol, "symbol", "crate_id")
-        return links.select("crate_id", "type_id")
+        return self._location_links("crate_symbol", "crate_id")
 
     @table
     def type_import_map(self) -> DataFrame:
-        return structured.link_reexports(self.records.import_map, self.contexts)
+        return structured.link_reexports(self.records.import_map, self.contexts, self.link_targets)
 
     @table
     def prototype_owner_ref(self) -> DataFrame:
-        links = structured.link_owners(self.numbered, self.contexts)
+        links = structured.link_owners(self.numbered, self.link_targets)
         return links.select("owner_type_id", "prototype_id", "generic_args")
 
     @table
@@ -104,7 +112,7 @@ class StructuredCatalog(Catalog):
 
     @table
     def prototype_type_ref(self) -> DataFrame:
-        links = structured.index_type_usage(self.numbered, self.contexts)
+        links = structured.index_type_usage(self.numbered, self.link_targets)
         return links.select("prototype_id", "type_id", "kind", "category")
 
     @table
@@ -113,13 +121,29 @@ class StructuredCatalog(Catalog):
 
     @table
     def deprecated_prototype_ref(self) -> DataFrame:
-        labelled = self.numbered.select("prototype_id", F.col("deprecated").alias("since"))
-        return with_id(labelled.dropna(), self.deprecated, "since", "deprecated_id")
+        return structured.link_deprecation(self.numbered, self.deprecated)
 
     def _located_by(self, name: str) -> DataFrame:
         located = self.contexts.where(F.col(name).isNotNull())
         return located.select(F.col("id").alias("type_id"), F.col(name).alias("symbol"))
 
+    def _location_links(self, name: str, id_column: str) -> DataFrame:
+        links = with_id(self._located_by(name), self[name], "symbol", id_column)
+        return links.select(id_column, "type_id")
+
+
+class CompactCatalog(StructuredCatalog):
+    """A structured catalogue that answers every search alike, with link tables of linear size.
+
+    The full catalogue links a slot to every context of its key, so a type that fills many slots
+    and also sits in many tuples gives their product. Contexts of one key and category look the
+    same to a search, so here only the first of them is linked.
+    """
+
+    @once
+    def link_targets(self) -> DataFrame:
+        return self.contexts.groupBy("lookup_key", "category").agg(F.min("id").alias("id"))
+
 
 def summarize_prototypes(catalog: Mapping[str, DataFrame]) -> DataFrame:
     """Each prototype with its deprecation and the number of rows that link it to types."""
@@ -128,13 +152,14 @@ def summarize_prototypes(catalog: Mapping[str, DataFrame]) -> DataFrame:
         catalog["prototype_owner_ref"].select("prototype_id", F.lit("owner").alias("kind")),
         catalog["prototype_arg_order_ref"].select("prototype_id", "sort_order"),
     )
+    of_each_kind = (
+        F.count_if(F.col("kind") == kind).alias(f"{kind}_links")
+        for kind in ("owner", "return", "arg")
+    )
     counts = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), links)
         .groupBy("prototype_id")
-        .agg(
-            *(F.count_if(F.col("kind") == it).alias(f"{it}_links") for it in ("owner", "return", "arg")),
-            F.count("sort_order").alias("arg_rows"),
-        )
+        .agg(*of_each_kind, F.count("sort_order").alias("arg_rows"))
     )
     returns = catalog["prototype_return_ref"].select(
         "prototype_id", F.col("category").alias("return_category")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigatlas.analytics import audits, deprecation, releases, similarity, usage
 from sigatlas.queries.inputs import read_declarations, read_functions
-from sigatlas.sources.staging import fresh_folder, stage
+from sigatlas.sources.staging import fresh_folder
 from sigatlas.sources.tables import Records, read_table
 
 
@@ -32,7 +32,7 @@ def type_usage_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def ambiguous_type_names(spark: SparkSession, folder: str) -> DataFrame:
     """Short names that a search would take for several different types."""
-    declarations = stage(read_declarations(spark, folder))
+    declarations = read_declarations(spark, folder)
     return usage.ambiguous_type_names(declarations, read_table(spark, folder, "import_map"))
 
 

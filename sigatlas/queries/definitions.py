@@ -20,7 +20,8 @@ def _texts() -> dict[str, str]:
 def _with_prerequisites(name: str) -> list[str]:
     used = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
     direct = used.group(1).split(", ") if used else []
-    return list(dict.fromkeys([*(it for other in direct for it in _with_prerequisites(other)), name]))
+    earlier = (step for other in direct for step in _with_prerequisites(other))
+    return [*dict.fromkeys(earlier), name]
 
 
 def definition_sql(name: str) -> str:

@@ -107,7 +107,8 @@ def check_fact_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_crate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write every crate's three JSON files, and list the records in them."""
-    records = extract.extract_crate_records(Facts.read(spark, folder), fresh_folder(spark, "extract"))
+    output = fresh_folder(spark, "extract")
+    records = extract.extract_crate_records(Facts.read(spark, folder), output)
     return list_records(records).withColumnRenamed("src_crate", "crate")
 
 

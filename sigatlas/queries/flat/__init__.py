@@ -28,6 +28,16 @@ def _rendered(spark: SparkSession, folder: str) -> DataFrame:
     return flat.render_prototypes(read_functions(spark, folder), spelled)
 
 
+def normalize_generics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every function record in flat form, with an empty list where it has no generics."""
+    return read_functions(spark, folder).select("src_crate", *records.IDENTITY)
+
+
+def dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct type record once, with the number of copies that crates hold of it."""
+    return records.dedupe_records(read_table(spark, folder, "type_decl"))
+
+
 def clean_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct function once, with its number of copies and a repeatable id."""
     return records.clean_functions(read_functions(spark, folder))
@@ -35,7 +45,13 @@ def clean_functions(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_types(spark: SparkSession, folder: str) -> DataFrame:
     """One row and id per type key, including those that occur only inside containers."""
-    return types.register_types(stage(read_declarations(spark, folder)))
+    return types.register_types(read_declarations(spark, folder))
+
+
+def register_member_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The types that no crate declares, and that are known only as elements of containers."""
+    known = types.known_types(read_declarations(spark, folder))
+    return known.where(F.col("origin") == "element").drop("origin")
 
 
 def unpivot_signatures(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,12 +88,24 @@ def render_slots(spark: SparkSession, folder: str) -> DataFrame:
     return flat.render_slots(read_functions(spark, folder), spelled)
 
 
+def render_prototypes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every original and variant with its brief and qualified signature, without a build."""
+    shown = _rendered(spark, folder).where(F.col("qual_symbol").isNotNull())
+    return shown.select("via_crate", "symbol", "qual_symbol", "brief_symbol")
+
+
+def owner_crates(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered crates that own a function, as declared or as re-exported."""
+    members = flat.used_members(read_functions(spark, folder), _views(spark, folder), ["owner"])
+    return dictionary(members.select(F.col("crate_symbol").alias("symbol")), "symbol")
+
+
 def link_crates(spark: SparkSession, folder: str) -> DataFrame:
     """Every original and variant with the numbered crates of its owner."""
     links = stage(flat.owner_crates(_rendered(spark, folder), "proto_qual", "via_crate"))
-    return lookup(links, dictionary(links, "symbol"), "symbol").select(
-        "proto_qual", "via_crate", F.col("id").alias("crate_id"), F.col("symbol").alias("crate_symbol")
-    )
+    numbered = lookup(links, dictionary(links, "symbol"), "symbol")
+    named = numbered.withColumnsRenamed({"id": "crate_id", "symbol": "crate_symbol"})
+    return named.select("proto_qual", "via_crate", "crate_id", "crate_symbol")
 
 
 def type_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +154,8 @@ def reconcile_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_flat_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Build, validate, publish and export the seven tables, and list the prototypes."""
-    return list_prototypes(FlatCatalog.build(Records.read(spark, folder), fresh_folder(spark, "flat")))
+    output = fresh_folder(spark, "flat")
+    return list_prototypes(FlatCatalog.build(Records.read(spark, folder), output))
 
 
 def check_catalog_constraints(spark: SparkSession, folder: str) -> DataFrame:

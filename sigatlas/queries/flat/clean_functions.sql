@@ -1,10 +1,6 @@
 -- Each distinct function once, with its number of copies and a repeatable id.
-WITH distinct_records AS (
-    SELECT proto, proto_qual, owner.lookup_key AS owner_key,
-           coalesce(owner.generic_args, []) AS owner_generics, ret_decl.lookup_key AS return_key,
-           [arg.lookup_key FOR arg IN args] AS arg_keys, deprecated, count(*) AS n_copies
-    FROM fn_decl GROUP BY ALL
-)
-SELECT row_number() OVER (ORDER BY owner_key, proto, proto_qual, array_to_string(owner_generics, ','),
-                                   deprecated, return_key, array_to_string(arg_keys, ',')) AS id, *
-FROM distinct_records
+-- uses: normalize_generics
+SELECT row_number() OVER (
+           ORDER BY owner_key, proto, proto_qual, array_to_string(owner_generics, ','),
+                    deprecated, return_key, array_to_string(arg_keys, ',')) AS id, *
+FROM (SELECT * EXCLUDE (src_crate), count(*) AS n_copies FROM normalize_generics GROUP BY ALL)

@@ -1,4 +1,4 @@
 -- Every original and variant with the numbered crates of its owner.
--- uses: owner_crates
+-- uses: prototype_crates
 SELECT proto_qual, via_crate, dense_rank() OVER (ORDER BY crate_symbol) AS crate_id, crate_symbol
-FROM owner_crates
+FROM prototype_crates

@@ -7,29 +7,40 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigatlas.concurrency import concurrently
 from sigatlas.operators import structured
 from sigatlas.plans.flat_catalog import FlatCatalog
-from sigatlas.queries.structured import derive_catalog
+from sigatlas.plans.structured_catalog import CompactCatalog, StructuredCatalog
 from sigatlas.search import batch, relaxed, signatures, suggestions
-from sigatlas.search.signatures import TYPE_TABLES
 from sigatlas.sources.tables import Records, read_table
 
 _INDEX_TABLES = ("prototype", "prototype_type_ref", "type_symbol")
 _DEPRECATION_TABLES = ("deprecated", "deprecated_prototype_ref")
 
 
+def _catalog(spark: SparkSession, folder: str) -> StructuredCatalog:
+    return CompactCatalog(Records.read(spark, folder))
+
+
+def _mapped(catalog: StructuredCatalog, crate: str | None) -> DataFrame:
+    return signatures.mapped_types(catalog.contexts, catalog.type_import_map, crate)
+
+
 def _nested(
     spark: SparkSession, folder: str, crate: str | None, compose: Callable[..., DataFrame]
 ) -> DataFrame:
-    catalog = derive_catalog(spark, folder)
-    mapped = signatures.mapped_types(catalog.tables(*TYPE_TABLES, "type_lists"), crate)
-    slots = compose(catalog.functions, catalog.type_lists, by="proto_qual")
+    catalog = _catalog(spark, folder)
+    slots, mapped = concurrently(
+        spark,
+        lambda: compose(catalog.functions, catalog.type_lists, by="proto_qual"),
+        lambda: _mapped(catalog, crate),
+    )
     return signatures.nest_items(slots, signatures.item_lists(catalog.type_lists, mapped))
 
 
 def mapped_types(spark: SparkSession, folder: str, crate: str | None = "std") -> DataFrame:
     """Every type as the crate publishes it, or as itself where it does not."""
-    return signatures.mapped_types(derive_catalog(spark, folder).tables(*TYPE_TABLES), crate)
+    return _mapped(StructuredCatalog(Records.read(spark, folder)), crate)
 
 
 def filter_by_type(
@@ -40,11 +51,12 @@ def filter_by_type(
     categories: Sequence[str] = ("slice", "tuple"),
 ) -> DataFrame:
     """The functions with an argument, or a return, of the given short type name."""
-    catalog = derive_catalog(spark, folder).tables(*_INDEX_TABLES, *_DEPRECATION_TABLES)
+    catalog = _catalog(spark, folder).tables(*_INDEX_TABLES, *_DEPRECATION_TABLES)
+    matches = signatures.filter_by_type(catalog, kind, name, categories)
     return (
         catalog["prototype"]
         .withColumnRenamed("id", "prototype_id")
-        .join(signatures.filter_by_type(catalog, kind, name, categories), "prototype_id", "left_semi")
+        .join(matches, "prototype_id", "left_semi")
         .join(signatures.lookup_deprecation(catalog), "prototype_id", "left")
         .drop("prototype_id")
     )
@@ -52,17 +64,19 @@ def filter_by_type(
 
 def lookup_deprecation(spark: SparkSession, folder: str) -> DataFrame:
     """Every function of the structured catalogue with the version that deprecates it, if any."""
-    catalog = derive_catalog(spark, folder).tables("prototype", *_DEPRECATION_TABLES)
+    catalog = _catalog(spark, folder).tables("prototype", *_DEPRECATION_TABLES)
     versions = signatures.lookup_deprecation(catalog).withColumnRenamed("prototype_id", "id")
     return catalog["prototype"].join(versions, "id", "left").drop("id")
 
 
 def resolve_owners(spark: SparkSession, folder: str, crate: str | None = "std") -> DataFrame:
     """Each function's owner as seen from the crate; all null if it is not visible there."""
-    catalog = derive_catalog(spark, folder).tables("prototype", "prototype_owner_ref", *TYPE_TABLES)
-    mapped = signatures.mapped_types(catalog, crate)
-    owners = signatures.resolve_owners(catalog["prototype_owner_ref"], mapped, crate)
-    functions = catalog["prototype"].join(owners, F.col("id") == F.col("prototype_id"), "left")
+    catalog = _catalog(spark, folder)
+    prototypes, mapped = concurrently(
+        spark, lambda: catalog.prototype, lambda: _mapped(catalog, crate)
+    )
+    owners = signatures.resolve_owners(catalog.prototype_owner_ref, mapped, crate)
+    functions = prototypes.join(owners, F.col("id") == F.col("prototype_id"), "left")
     return functions.select(F.col("qual_symbol").alias("proto_qual"), "owner.*")
 
 
@@ -85,8 +99,8 @@ def search_signatures(
     return_type: str | None = "Result",
     return_categories: Sequence[str] = (),
 ) -> DataFrame:
-    """One search of the structured catalogue; by default, what returns `Result` as seen from std."""
-    catalog = derive_catalog(spark, folder).tables()
+    """One search of the structured catalogue; by default, what returns `Result`, seen from std."""
+    catalog = _catalog(spark, folder).tables()
     criteria = (arg_type, arg_categories, return_type, return_categories)
     return signatures.search_signatures(catalog, crate, *criteria)
 
@@ -109,7 +123,7 @@ def search_by_element(
 def batch_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of matches, in all and within the asking crate, for every logged search."""
     needed = ("prototype_owner_ref", "type_import_map", "type_crate_ref", "crate_symbol")
-    catalog = derive_catalog(spark, folder).tables(*_INDEX_TABLES, *needed)
+    catalog = _catalog(spark, folder).tables(*_INDEX_TABLES, *needed)
     return batch.batch_search_counts(catalog, read_table(spark, folder, "search_requests"))
 
 

@@ -1,10 +1,10 @@
 -- The five shortest matching signatures of the flat catalogue for every request.
--- uses: distinct_searches, flat_prototypes, indexed_names, owner_crates
+-- uses: distinct_searches, flat_prototypes, indexed_names, prototype_crates
 WITH terms AS (
     SELECT DISTINCT id, [via_crate] AS via, kind, category, unnest([symbol, NULL]) AS phrase
     FROM indexed_names
 ), scopes AS (
-    SELECT id, [via_crate] AS via, crate_symbol FROM owner_crates
+    SELECT id, [via_crate] AS via, crate_symbol FROM prototype_crates
     UNION ALL SELECT id, [via_crate], NULL FROM flat_prototypes
 ), pairs AS MATERIALIZED (
     SELECT qual_symbol, crate_symbol, a.phrase AS taken, a.category AS taken_as,

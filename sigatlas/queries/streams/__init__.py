@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sigatlas.plans.record_store import RecordStore
-from sigatlas.queries.structured import derive_catalog
+from sigatlas.plans.structured_catalog import CompactCatalog
 from sigatlas.sources.staging import fresh_folder
-from sigatlas.sources.tables import read_table, stream_table
+from sigatlas.sources.tables import Records, read_table, stream_table
 from sigatlas.streaming import records, searches
 
 
@@ -22,15 +22,17 @@ def stream_export_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """The feed of signatures that arriving files add to the stored API."""
     output = fresh_folder(spark, "feed")
-    files, stored = stream_table(spark, folder, "export_files"), read_table(spark, folder, "fn_decl")
+    files = stream_table(spark, folder, "export_files")
+    stored = read_table(spark, folder, "fn_decl")
     records.stream_new_signatures(files, stored, output).awaitTermination()
-    return records.signature_feed(spark, output)
+    return records.signature_feed(spark, output).read()
 
 
 def stream_type_index(spark: SparkSession, folder: str) -> DataFrame:
     """The number of signatures under each entry of the type-name index."""
     output = fresh_folder(spark, "type-index")
-    functions, types = stream_table(spark, folder, "fn_decl"), read_table(spark, folder, "type_decl")
+    functions = stream_table(spark, folder, "fn_decl")
+    types = read_table(spark, folder, "type_decl")
     records.stream_type_index(functions, types, output).awaitTermination()
     return records.type_index(spark, output).read()
 
@@ -38,7 +40,7 @@ def stream_type_index(spark: SparkSession, folder: str) -> DataFrame:
 def stream_search_answers(spark: SparkSession, folder: str) -> DataFrame:
     """One answer per search request."""
     output = fresh_folder(spark, "answers")
-    catalog = derive_catalog(spark, folder).tables(
+    catalog = CompactCatalog(Records.read(spark, folder)).tables(
         "prototype", "prototype_type_ref", "type_symbol", "deprecated_prototype_ref"
     )
     requests = stream_table(spark, folder, "search_requests")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sigatlas.analytics.audits import table_sizes
-from sigatlas.operators import structured
+from sigatlas.operators import constraints, structured
 from sigatlas.operators.joins import lookup
 from sigatlas.plans.structured_catalog import StructuredCatalog, summarize_prototypes
 from sigatlas.sources.catalog_export import restore_catalog
@@ -13,8 +13,7 @@ from sigatlas.sources.staging import fresh_folder
 from sigatlas.sources.tables import Records
 
 
-def derive_catalog(spark: SparkSession, folder: str) -> StructuredCatalog:
-    """The catalogue of the record tables, computed only as far as it is read."""
+def _catalog(spark: SparkSession, folder: str) -> StructuredCatalog:
     return StructuredCatalog(Records.read(spark, folder))
 
 
@@ -26,51 +25,63 @@ def _locations(catalog: StructuredCatalog, level: str) -> DataFrame:
 
 def contextual_types(spark: SparkSession, folder: str) -> DataFrame:
     """An id for each type standing alone, and one for each container that holds it."""
-    return derive_catalog(spark, folder).contexts.drop("item_indexes")
+    return _catalog(spark, folder).contexts.drop("item_indexes")
 
 
 def type_modules(spark: SparkSession, folder: str) -> DataFrame:
     """Each type context with its numbered module."""
-    return _locations(derive_catalog(spark, folder), "module")
+    return _locations(_catalog(spark, folder), "module")
 
 
 def type_crates(spark: SparkSession, folder: str) -> DataFrame:
     """Each type context with its numbered crate."""
-    return _locations(derive_catalog(spark, folder), "crate")
+    return _locations(_catalog(spark, folder), "crate")
 
 
 def number_prototypes(spark: SparkSession, folder: str) -> DataFrame:
     """Every function record, repeats included, numbered by owner and name."""
-    return derive_catalog(spark, folder).prototype
+    return _catalog(spark, folder).prototype
 
 
 def link_owners(spark: SparkSession, folder: str) -> DataFrame:
     """Each function with the type ids and generics of its owner."""
-    catalog = derive_catalog(spark, folder)
+    catalog = _catalog(spark, folder)
     return structured.link_owners(catalog.functions, catalog.contexts, by="proto_qual")
 
 
 def compose_arguments(spark: SparkSession, folder: str) -> DataFrame:
     """Each argument as a category and an ordered list of type ids."""
-    catalog = derive_catalog(spark, folder)
+    catalog = _catalog(spark, folder)
     return structured.compose_arguments(catalog.functions, catalog.type_lists, by="proto_qual")
 
 
 def compose_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Each return as a category and an ordered list of type ids."""
-    catalog = derive_catalog(spark, folder)
+    catalog = _catalog(spark, folder)
     return structured.compose_returns(catalog.functions, catalog.type_lists, by="proto_qual")
 
 
 def index_type_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The index from type id to the functions that take or return the type."""
-    catalog = derive_catalog(spark, folder)
+    catalog = _catalog(spark, folder)
     return structured.index_type_usage(catalog.functions, catalog.contexts, by="proto_qual")
 
 
 def link_reexports(spark: SparkSession, folder: str) -> DataFrame:
     """Re-exports as edges between type ids."""
-    return derive_catalog(spark, folder).type_import_map
+    return _catalog(spark, folder).type_import_map
+
+
+def link_deprecation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each deprecated function with the id of its version."""
+    catalog = _catalog(spark, folder)
+    return structured.link_deprecation(catalog.functions, catalog.deprecated, by="proto_qual")
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the build's validation: violations of each rule of the thirteen tables."""
+    tables = _catalog(spark, folder).tables()
+    return constraints.check_constraints(tables, StructuredCatalog.RULES)
 
 
 def build_structured_catalog(spark: SparkSession, folder: str) -> DataFrame:

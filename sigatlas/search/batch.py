@@ -42,16 +42,21 @@ def _searches(requests: DataFrame) -> DataFrame:
 
 
 def _categories_match() -> Column:
-    arg, result = (F.col(f"{it}_bits").bitwiseAND(F.col(f"{it}_accepts")) for it in ("arg", "return"))
-    return (arg != 0) & (result != 0)
+    arg_matches = F.col("arg_bits").bitwiseAND(F.col("arg_accepts")) != 0
+    return arg_matches & (F.col("return_bits").bitwiseAND(F.col("return_accepts")) != 0)
+
+
+def _matching_total(count: Column) -> Column:
+    return F.coalesce(F.sum(F.when(_categories_match(), count)), F.lit(0))
 
 
 def _search_terms(catalog: Tables) -> DataFrame:
     """Per function, the phrases that find its arguments and its return; null stands for any."""
     names = catalog["type_symbol"].select("id", "symbol").toDF("type_id", "phrase")
+    use_bits = _category_bits("category", _NOMINAL_BITS).alias("bits")
     uses = (
         lookup(catalog["prototype_type_ref"], names, "type_id")
-        .select("prototype_id", "kind", "phrase", _category_bits("category", _NOMINAL_BITS).alias("bits"))
+        .select("prototype_id", "kind", "phrase", use_bits)
         .repartition("prototype_id")
         .groupBy("prototype_id", "kind", "phrase")
         .agg(F.bit_or("bits").alias("bits"))
@@ -128,8 +133,8 @@ def batch_search_counts(catalog: Tables, requests: DataFrame) -> DataFrame:
         lookup(probes, stage(cells), "cell", "left")
         .groupBy("request_id")
         .agg(
-            F.sum(F.when(_categories_match() & is_total, F.col("n")).otherwise(0)).alias("n_matches"),
-            F.sum(F.when(_categories_match(), in_crate).otherwise(0)).alias("n_in_crate"),
+            _matching_total(F.when(is_total, F.col("n"))).alias("n_matches"),
+            _matching_total(in_crate).alias("n_in_crate"),
         )
     )
 
@@ -139,7 +144,8 @@ def batch_search_top(catalog: Tables, requests: DataFrame, k: int = 5) -> DataFr
     cell = F.struct("phrases", "crate").alias("cell")
     searches = _searches(requests).select(cell, "request_id", "arg_accepts", "return_accepts")
     searches = stage(searches)
-    asked = stage(searches.select("cell").distinct().withColumn("id", F.monotonically_increasing_id()))
+    asked = searches.select("cell").distinct()
+    asked = stage(asked.withColumn("id", F.monotonically_increasing_id()))
 
     crate_names = catalog["crate_symbol"].select("id", "symbol").toDF("crate_id", "crate")
     crates = lookup(catalog["prototype_crate_ref"], crate_names, "crate_id")
@@ -147,11 +153,12 @@ def batch_search_top(catalog: Tables, requests: DataFrame, k: int = 5) -> DataFr
     texts = catalog["prototype"].select(
         F.col("id").alias("prototype_id"), F.length("qual_symbol").alias("length"), "qual_symbol"
     )
+    own_crates_or_any = F.concat(F.coalesce("crates", F.array()), F.array(F.lit(None)))
     functions = (
         _search_terms(catalog)
         .join(texts, "prototype_id")
         .join(crates, "prototype_id", "left")
-        .withColumn("crate", F.explode(F.concat(F.coalesce("crates", F.array()), F.array(F.lit(None)))))
+        .withColumn("crate", F.explode(own_crates_or_any))
     )
     pairs = _phrase_pairs(functions, "crate", "length", "qual_symbol").withColumn("cell", cell)
 
@@ -187,12 +194,13 @@ def answer_index(catalog: Tables) -> DataFrame:
 
 def answer_requests(index: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, its number of matches, how many are live, and the first, from `answer_index`."""
-    matches = _categories_match()
+    searches = _searches(requests)
+    cells = prefilter(index, searches.select("phrases").distinct())
     return (
-        lookup(_searches(requests), index, "phrases", "left")
+        lookup(searches, cells, "phrases", "left")
         .groupBy("request_id")
         .agg(
-            *(F.sum(F.when(matches, F.col(n)).otherwise(0)).alias(n) for n in ("n_matches", "n_live")),
-            F.min(F.when(matches, F.col("first_match"))).alias("first_match"),
+            *(_matching_total(F.col(name)).alias(name) for name in ("n_matches", "n_live")),
+            F.min(F.when(_categories_match(), F.col("first_match"))).alias("first_match"),
         )
     )

@@ -19,16 +19,6 @@ from sigatlas.sources.staging import stage
 
 Tables = Mapping[str, DataFrame]
 
-# The tables that describe types and their re-exports.
-TYPE_TABLES = (
-    "type_symbol",
-    "module_symbol",
-    "type_module_ref",
-    "crate_symbol",
-    "type_crate_ref",
-    "type_import_map",
-)
-
 
 def type_locations(catalog: Tables, level: str) -> DataFrame:
     """The name of the `module` or `crate` of each type id that has one."""
@@ -43,20 +33,24 @@ def _visible_from(crate: str | None) -> Column:
     return F.col("crate_symbol").isNull() | (F.col("crate_symbol") == crate)
 
 
-def mapped_types(catalog: Tables, crate: str | None) -> DataFrame:
-    """Each type as its re-exports in `crate` (priority 0), or as itself if it has none (1).
-
-    A re-export that lacks a module or crate shows that of its source.
-    """
+def named_types(catalog: Tables) -> DataFrame:
+    """Each type `id` with its symbol, module and crate."""
     types = catalog["type_symbol"].withColumnRenamed("id", "type_id")
     for level in ("module", "crate"):
         types = types.join(type_locations(catalog, level), "type_id", "left")
-    types = stage(types)
+    return stage(types).withColumnRenamed("type_id", "id")
 
+
+def mapped_types(named: DataFrame, type_import_map: DataFrame, crate: str | None) -> DataFrame:
+    """Each named type as its re-exports in `crate` (priority 0), or else as itself (priority 1).
+
+    A re-export that lacks a module or crate shows that of its source.
+    """
+    types = named.select(F.col("id").alias("type_id"), *NAMES)
     visible = types.where(_visible_from(crate)).select(
         F.col("type_id").alias("mapped_type_id"), F.struct(*NAMES).alias("target")
     )
-    edges = catalog["type_import_map"].select("from_type_id", "to_type_id")
+    edges = type_import_map.select("from_type_id", "to_type_id")
     targets = stage(lookup(edges.toDF("type_id", "mapped_type_id"), visible, "mapped_type_id"))
     reexported = lookup(targets, types, "type_id").select(
         "type_id",
@@ -84,7 +78,8 @@ def filter_by_type(
     )
     if name is not None:
         named = catalog["type_symbol"].where(F.col("symbol") == name)
-        uses = lookup(uses, stage(named.select(F.col("id").alias("type_id"))), "type_id", "left_semi")
+        type_ids = stage(named.select(F.col("id").alias("type_id")))
+        uses = lookup(uses, type_ids, "type_id", "left_semi")
     return uses.select("prototype_id").distinct()
 
 
@@ -121,7 +116,7 @@ def _list_id() -> Column:
 
 def item_lists(slots: DataFrame, mapped: DataFrame) -> DataFrame:
     """The names (`items`) to show for each distinct list of `type_ids` among the slots."""
-    shown = first_per_key(mapped, ["type_id"], ["mapped_type_id"]).withColumnRenamed("type_id", "id")
+    shown = first_per_key(mapped.withColumnRenamed("type_id", "id"), ["id"], ["mapped_type_id"])
     entries = slots.select(_list_id(), F.inline("type_ids")).distinct()
     item = F.struct(F.col("item_index").alias("index"), *NAMES)
     items = F.sort_array(F.collect_list(item)).alias("items")
@@ -137,7 +132,8 @@ def nest_items(slots: DataFrame, lists: DataFrame) -> DataFrame:
 def lookup_deprecation(catalog: Tables) -> DataFrame:
     """The version (`since`) of each deprecated function."""
     versions = catalog["deprecated"].withColumnRenamed("id", "deprecated_id")
-    return lookup(catalog["deprecated_prototype_ref"], versions, "deprecated_id").drop("deprecated_id")
+    links = lookup(catalog["deprecated_prototype_ref"], versions, "deprecated_id")
+    return links.select("prototype_id", "since")
 
 
 def search_signatures(
@@ -157,7 +153,7 @@ def search_signatures(
     matches, mapped = concurrently(
         catalog["prototype"].sparkSession,
         lambda: stage(matching_prototypes(catalog, *criteria)),
-        lambda: mapped_types(catalog, crate),
+        lambda: mapped_types(named_types(catalog), catalog["type_import_map"], crate),
     )
 
     def of_matches(name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigatlas.operators.joins import lookup
+from sigatlas.operators.joins import lookup, prefilter
 from sigatlas.operators.ranking import top_k
 from sigatlas.sources.staging import stage
 
@@ -17,17 +17,34 @@ def _folded(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.withColumn(name, folded).where(F.col(name) != "")
 
 
-def _deletions(rows: DataFrame, column: str) -> DataFrame:
-    """One row per hash of the text with one character, or none, deleted.
-
-    Two texts are one edit apart only if they share such a hash, and few others do.
-    """
+def _deletions(texts: DataFrame, column: str) -> DataFrame:
+    """The hash of each text, paired with those of the text less one character or none."""
     place, length = F.col("place"), F.length(column)
-    places = rows.withColumn("place", F.explode(F.sequence(F.lit(1), length + 1)))
+    places = texts.select(
+        column,
+        F.xxhash64(column).alias(f"{column}_hash"),
+        F.explode(F.sequence(F.lit(1), length + 1)).alias("place"),
+    )
     # Deleting any character of a run gives the same text, so its last one will do.
     ends_run = F.substring(column, place, 1) != F.substring(column, place + 1, 1)
     deletion = F.xxhash64(F.overlay(column, F.lit(""), place, 1)).alias("deletion")
-    return places.where(ends_run | (place > length)).select(*rows.columns, deletion)
+    return places.where(ends_run | (place > length)).select(f"{column}_hash", deletion)
+
+
+def _within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs of rows whose `typed` and `known` texts are at `distance` 0 or 1.
+
+    Such texts are equal after at most one deletion from each, and few others are.
+    """
+    lengths = known.select(F.explode(F.sequence(F.length("known") - 1, F.length("known") + 1)))
+    measured = typed.withColumn("length", F.length("typed"))
+    plausible = prefilter(measured, stage(lengths.toDF("length").distinct()))
+    pairs = _deletions(plausible, "typed").join(_deletions(known, "known"), "deletion")
+    pairs = pairs.drop("deletion").distinct()
+    for column, rows in (("typed", typed), ("known", known)):
+        pairs = pairs.join(rows, F.xxhash64(column) == F.col(f"{column}_hash"))
+    measured = pairs.withColumn("distance", F.levenshtein("typed", "known", threshold=1))
+    return measured.where(F.col("distance") >= 0)
 
 
 def suggest_type_names(type_decl: DataFrame, requests: DataFrame, k: int = 3) -> DataFrame:
@@ -44,12 +61,7 @@ def suggest_type_names(type_decl: DataFrame, requests: DataFrame, k: int = 3) ->
     # Names that fold alike are equally close to every phrase, so only their best can be chosen.
     preference = [F.desc("n_keys"), "suggestion"]
     spellings = top_k(_folded(names, "suggestion", "known"), ["known"], preference, k).drop("rank")
-    near = (
-        _deletions(spellings, "known")
-        .join(_deletions(phrases.select("typed").distinct(), "typed"), "deletion")
-        .drop("deletion")
-        .withColumn("distance", F.levenshtein("typed", "known", 1))
-        .where(F.col("distance") >= 0)
-    )
-    best = stage(top_k(near, ["typed"], ["distance", *preference], k).distinct())
-    return lookup(phrases, best, "typed").select("phrase", "rank", "suggestion", "distance", "n_keys")
+    near = _within_one_edit(phrases.select("typed").distinct(), stage(spellings))
+    best = stage(top_k(near, ["typed"], ["distance", *preference], k))
+    suggested = lookup(phrases, best, "typed")
+    return suggested.select("phrase", "rank", "suggestion", "distance", "n_keys")

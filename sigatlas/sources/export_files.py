@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from sigatlas.functions.text import enclose
 from sigatlas.operators.ranking import top_k
 from sigatlas.schemas import DATASETS, RECORDS
-from sigatlas.sources.tables import Records
+from sigatlas.sources.files import file_tree
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -31,9 +31,11 @@ _SEAL = f"seal_{uuid4().hex}"
 
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root`, at any depth, as export files. A rewritten file gets a new id."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-    return files.select(
+    """The files under `root`, at any depth, as export files. A rewritten file gets a new id.
+
+    As everywhere in Spark, hidden files and files of no bytes are passed over.
+    """
+    return file_tree(spark, root).select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         "path",
         F.col("modificationTime").alias("written_at"),
@@ -85,21 +87,10 @@ def loaded_files(files: DataFrame, dataset: str) -> DataFrame:
     return loaded.select("file_id", "src_crate", "written_at", F.col(dataset).alias("records"))
 
 
-def newest_first() -> list[Column]:
-    """The order in which the files of one crate and dataset supersede each other."""
-    return [F.desc("written_at"), F.desc("file_id")]
-
-
 def newest_files(files: DataFrame, dataset: str) -> DataFrame:
     """Each crate's newest readable file of one dataset."""
-    return top_k(loaded_files(files, dataset), ["src_crate"], newest_first(), 1).drop("rank")
-
-
-def newest_records(files: DataFrame) -> Records:
-    """The records of each crate's newest readable files."""
-    return Records(
-        *(newest_files(files, it).select("src_crate", F.inline("records")) for it in DATASETS)
-    )
+    newest_first = [F.desc("written_at"), F.desc("file_id")]
+    return top_k(loaded_files(files, dataset), ["src_crate"], newest_first, 1).drop("rank")
 
 
 def scan_files(files: DataFrame, dataset: str) -> DataFrame:
@@ -167,7 +158,8 @@ def _untyped_text(data_type: DataType) -> DataType:
 def _conforms(value: Column, data_type: DataType, nullable: bool) -> Column:
     """Whether all text within a parsed value really is text, and nothing required is null."""
     if isinstance(data_type, StructType):
-        fits = reduce(and_, (_conforms(value[it.name], it.dataType, it.nullable) for it in data_type))
+        fields = (_conforms(value[it.name], it.dataType, it.nullable) for it in data_type)
+        fits = reduce(and_, fields)
     elif isinstance(data_type, ArrayType):
         item_type, item_nullable = data_type.elementType, data_type.containsNull
         fits = F.forall(value, lambda item: _conforms(item, item_type, item_nullable))

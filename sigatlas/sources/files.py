@@ -1,8 +1,22 @@
-"""Small control files, such as manifests and schemas, on any Hadoop file system."""
+"""Folder trees and small control files on any Hadoop file system."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def file_tree(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
+    """The matching files under `root`, at any depth, as rows of Spark's binary file source."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
+    # Spark would start a task for each of thousands of tiny crate folders.
+    tasks = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(tasks), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        return reader.load(str(root), format="binaryFile")
+    finally:
+        spark.conf.set(_LISTING_TASKS, tasks)
 
 
 class Location:
@@ -26,6 +40,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of the entries directly in this folder; none if it does not exist."""
         if not self.exists():
@@ -59,7 +76,7 @@ class TemporaryFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{self} already exists")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

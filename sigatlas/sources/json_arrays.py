@@ -19,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigatlas.sources.files import Location
+from sigatlas.sources.files import Location, file_tree
 from sigatlas.sources.staging import stage
 
 
@@ -74,10 +74,7 @@ def write_empty_arrays(paths: DataFrame, root: str) -> None:
 
 def existing_paths(spark: SparkSession, root: str, name_glob: str) -> DataFrame:
     """The `folder/name` of the matching files in the direct subfolders of `root`."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", name_glob).load(str(root))
     depth = len(re.findall(r"[^/]+", Location(spark, root).uri()))
     parts = F.array_remove(F.split("path", "/"), "")
-    return files.where(F.size(parts) == depth + 2).select(
-        F.substring_index("path", "/", -2).alias("path")
-    )
+    files = file_tree(spark, root, name_glob).where(F.size(parts) == depth + 2)
+    return files.select(F.substring_index("path", "/", -2).alias("path"))

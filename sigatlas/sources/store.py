@@ -74,15 +74,16 @@ class Store(Mapping[str, DataFrame]):
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        **notes: object,
     ) -> None:
-        """Replace some tables and append to others, in one commit."""
+        """Replace some tables, append to others and set notes, in one commit."""
         changes = {**(replace or {}), **(append or {})}
         written = concurrently(self.spark, *(partial(self._write, *it) for it in changes.items()))
         tables = dict(self._manifest["tables"])
         for name, entry in zip(changes, written):
             earlier = tables[name]["parts"] if name in tables and name in (append or {}) else []
             tables[name] = {**entry, "parts": earlier + entry["parts"]}
-        self._commit(tables=tables)
+        self._commit(tables=tables, notes={**self.notes, **notes})
 
     def begin(self, job: str) -> None:
         """Start a job that drafts tables one by one, forgetting any earlier drafts."""
@@ -101,6 +102,10 @@ class Store(Mapping[str, DataFrame]):
         tables = {name: self._manifest["drafts"][name] for name in names}
         self._commit(tables=tables, notes=notes, job=None, drafts={})
 
+    def abandon(self) -> None:
+        """End the running job and leave the published tables as they are."""
+        self._commit(job=None, drafts={})
+
     def unused_folders(self) -> list[str]:
         """Data folders that no table or draft refers to, for a retention job to expire."""
         entries = [*self._manifest["tables"].values(), *self._manifest["drafts"].values()]

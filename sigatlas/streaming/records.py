@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigatlas.functions.text import fingerprint
 from sigatlas.operators.flat import declared_views, spell_views
-from sigatlas.operators.joins import lookup
+from sigatlas.operators.joins import lookup, prefilter
 from sigatlas.operators.records import filled_slots, normalize_generics
 from sigatlas.operators.types import choose_declarations
 from sigatlas.plans.record_store import RecordStore
 from sigatlas.sources.export_files import loaded_files
 from sigatlas.sources.staging import stage
-from sigatlas.streaming.sinks import KeyedTable, each_batch, start
+from sigatlas.streaming.sinks import StreamTable, each_batch, start
 
 
 def stream_export_snapshots(
@@ -29,13 +29,12 @@ def stream_export_snapshots(
     The store's ledger knows every file taken in, so repeats and replayed batches add nothing.
     """
     store = RecordStore(files.sparkSession, folder)
-    return start(each_batch(files, store.refresh), folder, interval)
+    return start(each_batch(files, lambda batch, _: store.refresh(batch)), folder, interval)
 
 
-def signature_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """What `stream_new_signatures` has published so far."""
-    schema = "src_crate string, proto_qual string, is_new_crate boolean"
-    return spark.read.schema(schema).parquet(f"{folder}/feed")
+def signature_feed(spark: SparkSession, folder: str) -> StreamTable:
+    """The table that `stream_new_signatures` appends to."""
+    return StreamTable(spark, folder, "src_crate string, proto_qual string, is_new_crate boolean")
 
 
 def stream_new_signatures(
@@ -43,23 +42,27 @@ def stream_new_signatures(
 ) -> StreamingQuery:
     """Publish, exactly once, each signature that arriving files add to a crate's stored API."""
     signature = ["src_crate", "proto_qual"]
-    crates = stage(fn_decl.select("src_crate").distinct()).withColumn("is_stored", F.lit(True))
+    feed = signature_feed(files.sparkSession, folder)
     listed = loaded_files(files, "fn_decl").select(
         "src_crate", F.explode(F.array_distinct("records.proto_qual")).alias("proto_qual")
     )
-    news = (
-        lookup(listed, crates, "src_crate", "left", like=fn_decl)
-        .dropDuplicates(signature)
-        .join(fn_decl.select(*signature).distinct(), signature, "left_anti")
-        .select(*signature, F.col("is_stored").isNull().alias("is_new_crate"))
-    )
-    return start(news.writeStream.format("parquet").option("path", f"{folder}/feed"), folder, interval)
+
+    def publish(first_seen: DataFrame, batch_id: int) -> None:
+        arrived = stage(first_seen)
+        # Only the stored signatures of this batch's crates are shuffled.
+        crates = stage(arrived.select("src_crate").distinct())
+        stored = stage(prefilter(fn_decl.select(*signature), crates).distinct())
+        known = stored.select("src_crate", F.lit(False).alias("is_new_crate")).distinct()
+        news = arrived.join(stored, signature, "left_anti")
+        feed.write(lookup(news, known, "src_crate", "left", like=arrived).fillna(True), batch_id)
+
+    return start(each_batch(listed.dropDuplicates(), publish), folder, interval)
 
 
-def type_index(spark: SparkSession, folder: str) -> KeyedTable:
+def type_index(spark: SparkSession, folder: str) -> StreamTable:
     """The table that `stream_type_index` maintains."""
     schema = "symbol string, kind string, category string, n_signatures bigint"
-    return KeyedTable(spark, folder, schema, ["symbol", "kind", "category"])
+    return StreamTable(spark, folder, schema, ["symbol", "kind", "category"])
 
 
 def stream_type_index(
@@ -78,4 +81,5 @@ def stream_type_index(
         .groupBy("symbol", "kind", "category")
         .agg(F.count("*").alias("n_signatures"))
     )
-    return start(each_batch(counts, type_index(fn_decl.sparkSession, folder).upsert), folder, interval)
+    index = type_index(fn_decl.sparkSession, folder)
+    return start(each_batch(counts, index.write), folder, interval)

@@ -14,15 +14,15 @@ from sigatlas.functions.declarations import element_values
 from sigatlas.search.batch import answer_index, answer_requests
 from sigatlas.search.signatures import Tables
 from sigatlas.sources.staging import stage
-from sigatlas.streaming.sinks import KeyedTable, each_batch, start
+from sigatlas.streaming.sinks import StreamTable, each_batch, start
 
 _SECONDS_PER_DAY = 86_400
 
 
-def search_answers(spark: SparkSession, folder: str) -> KeyedTable:
+def search_answers(spark: SparkSession, folder: str) -> StreamTable:
     """The table that `stream_search_answers` appends to."""
     schema = "request_id bigint, n_matches bigint, n_live bigint, first_match string"
-    return KeyedTable(spark, folder, schema, ["request_id"])
+    return StreamTable(spark, folder, schema)
 
 
 def stream_search_answers(
@@ -32,16 +32,16 @@ def stream_search_answers(
     index = stage(answer_index(catalog))
     answers = search_answers(requests.sparkSession, folder)
 
-    def answer(unanswered: DataFrame) -> None:
-        answers.upsert(answer_requests(index, stage(unanswered)))
+    def answer(unanswered: DataFrame, batch_id: int) -> None:
+        answers.write(answer_requests(index, stage(unanswered)), batch_id)
 
     return start(each_batch(requests.dropDuplicates(["request_id"]), answer), folder, interval)
 
 
-def search_demand(spark: SparkSession, folder: str) -> KeyedTable:
+def search_demand(spark: SparkSession, folder: str) -> StreamTable:
     """The table that `stream_search_demand` maintains."""
     schema = "day date, kind string, phrase string, n_requests bigint, is_known boolean"
-    return KeyedTable(spark, folder, schema, ["day", "kind", "phrase"])
+    return StreamTable(spark, folder, schema, ["day", "kind", "phrase"])
 
 
 def stream_search_demand(
@@ -62,8 +62,9 @@ def stream_search_demand(
         .agg(F.count("*").alias("n_requests"))
     )
 
-    def record(changed: DataFrame) -> None:
-        marked = changed.join(known, F.col("phrase") == F.col("symbol"), "left")
-        demand.upsert(marked.withColumn("is_known", F.col("symbol").isNotNull()).drop("symbol"))
+    def record(changed: DataFrame, batch_id: int) -> None:
+        matched = changed.join(known, F.col("phrase") == F.col("symbol"), "left")
+        marked = matched.select(*changed.columns, F.col("symbol").isNotNull().alias("is_known"))
+        demand.write(marked, batch_id)
 
     return start(each_batch(counts, record), folder, interval)

@@ -1,8 +1,9 @@
-"""Starting streams, and the keyed table that they write to."""
+"""Starting streams, and the stored table that they write to."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,35 +20,38 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """Pass each batch of new or changed rows to `handle`, which may see a batch twice."""
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Pass each batch of new or changed rows and its id to `handle`; a restart may repeat one."""
+    return stream.writeStream.outputMode("update").foreachBatch(releasing_staged()(handle))
 
-    def run(batch: DataFrame, _batch_id: int) -> None:
-        with releasing_staged():
-            handle(batch)
 
-    return stream.writeStream.outputMode("update").foreachBatch(run)
+@dataclass(frozen=True)
+class StreamTable:
+    """A stored table that takes each batch of a stream exactly once.
 
-
-class KeyedTable:
-    """A stored table with one row per key, where an upsert costs only as much as its rows.
-
-    Upserts are appended, and a read takes each key's latest row. A batch that is replayed after a
-    stop writes the same rows again, and so changes nothing.
+    Batches are appended, so each costs only as much as its own rows. With a `key` they are
+    upserts: a read takes each key's latest row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
-        self._spark, self._folder, self._schema, self._key = spark, folder, schema, key
-
-    def upsert(self, rows: DataFrame) -> None:
-        store = Store(self._spark, self._folder)
-        store.update(append={"rows": rows.withColumn("version", F.lit(store.version).cast("long"))})
+    spark: SparkSession
+    folder: str
+    schema: str
+    key: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        store = Store(self.spark, self.folder)
+        if batch_id <= store.notes.get("batch_id", -1):
+            # The rows are stored already, but the stream saves its state only if they are read.
+            rows.write.format("noop").mode("append").save()
+            return
+        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        store.update(append={"rows": stamped}, batch_id=batch_id)
         if store.is_fragmented("rows"):
             store.update(replace={"rows": self._latest(store)})
 
     def read(self) -> DataFrame:
-        return self._latest(Store(self._spark, self._folder)).drop("version")
+        return self._latest(Store(self.spark, self.folder)).drop("batch_id")
 
     def _latest(self, store: Store) -> DataFrame:
-        rows = store.table_or_empty("rows", f"{self._schema}, version bigint")
-        return first_per_key(rows, self._key, [-F.col("version")])
+        rows = store.table_or_empty("rows", f"{self.schema}, batch_id bigint")
+        return first_per_key(rows, self.key, [-F.col("batch_id")]) if self.key else rows
