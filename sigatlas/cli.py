@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,6 +106,19 @@ def _audit(spark: SparkSession, options: Options) -> None:
     _deliver(audit_flat_catalog(Store(spark, options.catalog)), options)
 
 
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query, such as analytics.api_changes, on a folder of tables."""
+    _deliver(options.query(spark, options.source), options)
+
+
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"sigatlas.queries.{package}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 def _unused(spark: SparkSession, options: Options) -> None:
     """List the data folders of a catalogue or record store that are no longer needed."""
     for folder in Store(spark, options.store).unused_folders():
@@ -148,6 +162,9 @@ def _parser() -> argparse.ArgumentParser:
         search.add_argument(f"--{side}", metavar="TYPE", help="a short type name")
         search.add_argument(f"--{side}-in", nargs="+", choices=("slice", "tuple"), default=())
     command("audit", _audit, "catalog", reports=True)
+    query = command("query", _query, reports=True)
+    query.add_argument("query", type=_named_query)
+    query.add_argument("source")
     command("unused", _unused, "store")
     return parser
 

@@ -49,12 +49,11 @@ def check_orphans(links: Mapping[str, DataFrame], parents: DataFrame) -> DataFra
     return reduce(DataFrame.unionByName, reports)
 
 
-def enforce_constraints(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]) -> None:
-    """Raise a `ConstraintError` that lists every broken rule, if there is one."""
-    broken = check_constraints(tables, rules).where(F.col("violations") > 0).collect()
-    if broken:
-        findings = (f"{table}: {count} break {rule}" for table, rule, count in sorted(broken))
-        raise ConstraintError("; ".join(findings))
+def enforce_constraints(name: str, rows: DataFrame, rules: TableRules) -> None:
+    """Raise a `ConstraintError` that lists the rules that a table breaks, if there are any."""
+    counts = _check_table(rows, rules).collect()
+    if broken := [f"{count} break {rule}" for rule, count in counts if count]:
+        raise ConstraintError(f"{name}: {', '.join(broken)}")
 
 
 def _check_table(rows: DataFrame, rules: TableRules) -> DataFrame:

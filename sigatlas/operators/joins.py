@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigatlas.sources.staging import stage
@@ -37,19 +37,24 @@ def lookup(
 ) -> DataFrame:
     """Join many, possibly skewed `rows` to a `table`: inner, left, left_semi or left_anti.
 
-    A table that fits is broadcast. Otherwise the rows of each hot key are spread over several
-    tasks, and the table's rows for that key are copied to each. Hot keys are found in a sample
-    of `rows`, or of `like` if that has similar keys and is cheaper to read. The sample decides
-    only where rows meet, never which rows come out.
+    A table that fits is broadcast; if only the rows are few, it is first cut down to their keys.
+    Otherwise the rows of each hot key are spread over several tasks, and the table's rows for that
+    key are copied to each. Hot keys are found in a sample of `rows`, or of `like` if that has
+    similar keys and is cheaper to read. The sample decides only where rows meet, never which rows
+    come out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    fits = fits_broadcast(table)
+    if not fits and not rows.isStreaming and fits_broadcast(rows):
+        table = stage(prefilter(table, rows.select(*keys).distinct()))
+        fits = fits_broadcast(table)
+    if fits:
         return rows.join(F.broadcast(table), keys, how)
 
     hot = F.broadcast(_hot_keys(rows if like is None else like, keys))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         tagged = side.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left")
         return tagged.select(*side.columns, salt.alias("_salt"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sigatlas.sources.staging import stage
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def mark_rows(rows: DataFrame, last: Column | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def mark_rows(rows: DataFrame, last: Column | None = None) -> DataFrame:
 
 def dense_ids(marked: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
     """Turn the marks of a stored `mark_rows` result into consecutive ids from `start`."""
-    run = (F.shiftright("_mark", _ROW_BITS) * 2 + F.col("_last")).cast("int")
+    run = (F.shiftright("_mark", ROW_BITS) * 2 + F.col("_last")).cast("int")
     runs = marked.groupBy("_last", run.alias("run")).agg(F.min("_mark"), F.count("*"))
     offsets = {}
     # At most two rows for each task that wrote the table.

@@ -121,11 +121,17 @@ class Catalog(Mapping[str, DataFrame]):
 
     def publish(self, export: bool) -> None:
         """Finish all tables in the store and make them visible, unless one breaks a rule."""
-        drafts = self.tables(*self.RULES, *self.BOOKKEEPING)
-        enforce_constraints(self, self.RULES)
+
+        def finish(name: str) -> None:
+            rows = getattr(self, name)
+            if name in self.RULES:
+                enforce_constraints(name, rows, self.RULES[name])
+
+        names = (*self.RULES, *self.BOOKKEEPING)
+        concurrently(self.records.spark, *(partial(finish, name) for name in names))
         if export:
             export_catalog(self, f"{self.store.folder}/export")
-        self.store.publish(drafts, exported=export, **self.notes())
+        self.store.publish(names, exported=export, **self.notes())
 
     def notes(self) -> dict[str, object]:
         """Small values to publish with the tables."""

@@ -12,8 +12,7 @@ from sigatlas.operators.joins import lookup
 from sigatlas.operators.numbering import assign_ids, dictionary
 from sigatlas.plans import flat_refresh
 from sigatlas.plans.flat_catalog import FlatCatalog, audit_flat_catalog, list_prototypes
-from sigatlas.queries.ingestion import refreshed_records
-from sigatlas.queries.inputs import read_declarations, read_functions
+from sigatlas.queries.inputs import read_declarations, read_functions, refreshed_records
 from sigatlas.sources.staging import fresh_folder, stage
 from sigatlas.sources.tables import Records, read_table
 
@@ -127,10 +126,14 @@ def deprecation_versions(spark: SparkSession, folder: str) -> DataFrame:
 def propagate_deprecation(spark: SparkSession, folder: str) -> DataFrame:
     """Every original and variant with the versions that deprecate it."""
     functions = read_functions(spark, folder)
-    labelled = flat.signature_deprecations(functions)
+
+    def deprecated_or_twin() -> DataFrame:
+        labelled = stage(flat.signature_deprecations(functions))
+        return stage(lookup(functions, labelled, ["owner_key", "proto_qual"], "left_semi"))
+
     affected, views, versions = concurrently(
         spark,
-        lambda: stage(functions.join(labelled, ["owner_key", "proto_qual"], "left_semi")),
+        deprecated_or_twin,
         lambda: stage(_views(spark, folder).select("lookup_key", "via_crate")),
         lambda: records.deprecation_versions(functions),
     )

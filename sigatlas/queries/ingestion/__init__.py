@@ -10,6 +10,7 @@ from sigatlas.operators.records import list_records
 from sigatlas.plans import end_to_end
 from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.plans.record_store import RecordStore
+from sigatlas.queries.inputs import refreshed_records
 from sigatlas.sources import crate_files
 from sigatlas.sources.export_files import scan_files
 from sigatlas.sources.staging import fresh_folder
@@ -52,14 +53,6 @@ def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return store.files().select("file_id", "src_crate", "dataset", "status", "n_records")
 
 
-def refreshed_records(spark: SparkSession, folder: str) -> Records:
-    """Store the record tables, apply the export files to them, and return what is live."""
-    store = RecordStore(spark, fresh_folder(spark, "records"))
-    store.seed(Records.read(spark, folder))
-    store.refresh(read_table(spark, folder, "export_files"))
-    return store.records()
-
-
 def refresh_crate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored record once each crate's newest files have replaced its datasets."""
     return list_records(refreshed_records(spark, folder), "file_id")

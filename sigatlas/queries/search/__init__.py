@@ -11,7 +11,7 @@ from sigatlas.concurrency import concurrently
 from sigatlas.operators import structured
 from sigatlas.plans.flat_catalog import FlatCatalog
 from sigatlas.plans.structured_catalog import CompactCatalog, StructuredCatalog
-from sigatlas.search import batch, relaxed, signatures, suggestions
+from sigatlas.search import batch, elements, relaxed, signatures, suggestions
 from sigatlas.sources.tables import Records, read_table
 
 _INDEX_TABLES = ("prototype", "prototype_type_ref", "type_symbol")
@@ -114,10 +114,7 @@ def search_by_element(
     spark: SparkSession, folder: str, arg_type: str = "u8", return_type: str = "Result"
 ) -> DataFrame:
     """The flat prototypes that take a type, alone or in a slice, and return another."""
-    catalog = FlatCatalog(Records.read(spark, folder))
-    matches = signatures.matching_prototypes(catalog, arg_type, ["slice"], return_type)
-    described = matches.join(catalog.prototype_origin, "prototype_id")
-    return described.select("via_crate", "qual_symbol", "brief_symbol")
+    return elements.search_by_element(Records.read(spark, folder), arg_type, return_type, ["slice"])
 
 
 def batch_search_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from sigatlas.concurrency import concurrently
 from sigatlas.functions.paths import NAMES
-from sigatlas.operators.joins import lookup
+from sigatlas.operators.joins import lookup, prefilter
 from sigatlas.operators.numbering import assign_ids
 from sigatlas.operators.ranking import first_per_key
-from sigatlas.sources.staging import stage
+from sigatlas.sources.staging import stage, stage_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -83,21 +84,22 @@ def filter_by_type(
     return uses.select("prototype_id").distinct()
 
 
-def matching_prototypes(
+def matching_ids(
     catalog: Tables,
     arg_type: str | None = None,
     arg_categories: Sequence[str | None] = (),
     return_type: str | None = None,
     return_categories: Sequence[str | None] = (),
 ) -> DataFrame:
-    """The rows of `prototype`, keyed `prototype_id`, with a matching argument and return.
+    """The `prototype_id` of functions with both a matching argument and a matching return.
 
     Both sides always apply, so a function without arguments or without a return never matches.
     """
-    matches = catalog["prototype"].withColumnRenamed("id", "prototype_id")
-    for side in (("return", return_type, return_categories), ("arg", arg_type, arg_categories)):
-        matches = matches.join(filter_by_type(catalog, *side), "prototype_id", "left_semi")
-    return matches
+    sides = [("arg", arg_type, arg_categories), ("return", return_type, return_categories)]
+    narrower, wider = sides if arg_type is not None else reversed(sides)
+    candidates = stage(filter_by_type(catalog, *narrower))
+    uses = catalog["prototype_type_ref"].join(candidates, "prototype_id", "left_semi")
+    return stage(filter_by_type(ChainMap({"prototype_type_ref": uses}, catalog), *wider))
 
 
 def resolve_owners(owner_links: DataFrame, mapped: DataFrame, crate: str | None) -> DataFrame:
@@ -136,6 +138,15 @@ def lookup_deprecation(catalog: Tables) -> DataFrame:
     return links.select("prototype_id", "since")
 
 
+def _mapped_for(type_ids: DataFrame, catalog: Tables, crate: str | None) -> DataFrame:
+    """`mapped_types` for at least the given ids. If those are few, no type table is shuffled."""
+    edges = prefilter(catalog["type_import_map"], type_ids.toDF("from_type_id"))
+    needed = stage(type_ids.union(edges.select("to_type_id")).distinct())
+    id_columns = {"type_symbol": "id", "type_module_ref": "type_id", "type_crate_ref": "type_id"}
+    narrowed = {name: prefilter(catalog[name], needed.toDF(it)) for name, it in id_columns.items()}
+    return mapped_types(named_types(ChainMap(narrowed, catalog)), edges, crate)
+
+
 def search_signatures(
     catalog: Tables,
     crate: str | None = None,
@@ -149,21 +160,24 @@ def search_signatures(
     `crate` chooses the paths that types are shown under; it does not filter. A function whose
     owner is not visible from it stays, with null owner fields, and sorts last.
     """
-    criteria = (arg_type, arg_categories, return_type, return_categories)
-    matches, mapped = concurrently(
-        catalog["prototype"].sparkSession,
-        lambda: stage(matching_prototypes(catalog, *criteria)),
-        lambda: mapped_types(named_types(catalog), catalog["type_import_map"], crate),
+    ids = matching_ids(catalog, arg_type, arg_categories, return_type, return_categories)
+    slot_tables = ("prototype_owner_ref", "prototype_arg_order_ref", "prototype_return_ref")
+    details = (
+        catalog["prototype"].withColumnRenamed("id", "prototype_id"),
+        lookup_deprecation(catalog),
+        *(catalog[name] for name in slot_tables),
+    )
+    matches, versions, owner_links, arguments, returns = stage_all(
+        *(rows.join(ids, "prototype_id", "left_semi") for rows in details)
     )
 
-    def of_matches(name: str) -> DataFrame:
-        return catalog[name].join(matches, "prototype_id", "left_semi")
-
-    arguments, returns = of_matches("prototype_arg_order_ref"), of_matches("prototype_return_ref")
+    slots = arguments.select("type_ids").union(returns.select("type_ids"))
+    used = slots.select(F.explode("type_ids.id")).union(owner_links.select("owner_type_id"))
+    mapped = _mapped_for(used.distinct(), catalog, crate)
     owners, lists = concurrently(
-        matches.sparkSession,
-        lambda: resolve_owners(of_matches("prototype_owner_ref"), mapped, crate),
-        lambda: item_lists(arguments.select("type_ids").union(returns.select("type_ids")), mapped),
+        ids.sparkSession,
+        lambda: resolve_owners(owner_links, mapped, crate),
+        lambda: item_lists(slots, mapped),
     )
     argument = F.struct("sort_order", F.struct("items", "category", "sort_order").alias("nested"))
     nested_arguments = (
@@ -173,7 +187,7 @@ def search_signatures(
     )
 
     described = matches
-    for part in (owners, nested_arguments, nest_items(returns, lists), lookup_deprecation(catalog)):
+    for part in (owners, nested_arguments, nest_items(returns, lists), versions):
         described = described.join(part, "prototype_id", "left")
     owner_fields = (F.col(f"owner.{name}").alias(name) for name in (*NAMES, "generic_args"))
     results = described.select(

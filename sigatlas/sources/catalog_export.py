@@ -11,10 +11,13 @@ import json
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sigatlas.concurrency import concurrently
+from sigatlas.functions.text import enclose
+from sigatlas.operators.numbering import ROW_BITS
 from sigatlas.sources.files import Location
 from sigatlas.sources.json_arrays import (
     as_json,
@@ -42,8 +45,19 @@ def export_catalog(
     is_rerun = manifest.exists()
     manifest.write_text(json.dumps({"tables": None}))
 
-    lines = (_lines(name, rows, rows_per_file) for name, rows in tables.items())
-    written = write_json_arrays(reduce(DataFrame.union, lines), root)
+    def write_rows() -> DataFrame:
+        shard = _shard(rows_per_file)
+        lines = (
+            rows.select(enclose(f"{name}/part-", shard, ".json").alias("path"), as_json("*"))
+            for name, rows in tables.items()
+        )
+        return write_json_arrays(reduce(DataFrame.union, lines), root)
+
+    def write_schemas() -> None:
+        for name, rows in tables.items():
+            Location(spark, f"{root}/{name}/schema.json").write_text(rows.schema.json())
+
+    written, _ = concurrently(spark, write_rows, write_schemas)
     if is_rerun:
         earlier = existing_paths(spark, root, "part-*.json")
         write_empty_arrays(earlier.join(written, "path", "left_anti"), root)
@@ -52,19 +66,13 @@ def export_catalog(
     if empty := set(tables) - {name for (name,) in filled}:
         paths = F.explode(F.lit([f"{name}/part-0-0.json" for name in empty])).alias("path")
         write_empty_arrays(spark.range(1).select(paths), root)
-
-    for name, rows in tables.items():
-        Location(spark, f"{root}/{name}/schema.json").write_text(rows.schema.json())
     manifest.write_text(json.dumps({"tables": list(tables)}))
 
 
-def _lines(name: str, rows: DataFrame, rows_per_file: int) -> DataFrame:
-    row_in_task = F.monotonically_increasing_id() - F.shiftleft(
-        F.spark_partition_id().cast("bigint"), 33
-    )
-    part = F.concat_ws("-", F.spark_partition_id(), F.floor(row_in_task / rows_per_file))
-    path = F.concat(F.lit(f"{name}/part-"), part, F.lit(".json"))
-    return rows.select(path.alias("path"), as_json(*rows.columns))
+def _shard(rows_per_file: int) -> Column:
+    """`<task>-<n>` for the rows of the task's nth file."""
+    row_in_task = F.monotonically_increasing_id() % (1 << ROW_BITS)
+    return F.concat_ws("-", F.spark_partition_id(), F.floor(row_in_task / rows_per_file))
 
 
 def restore_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:

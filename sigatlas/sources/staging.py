@@ -11,10 +11,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sigatlas.concurrency import concurrently
 from sigatlas.sources.files import TemporaryFolder
 
 _staged_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_block")
@@ -48,6 +50,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def stage_all(*tables: DataFrame) -> list[DataFrame]:
+    """Stage several tables side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
+
+
 @contextmanager
 def releasing_staged() -> Iterator[None]:
     """Remove what is staged inside the block when it ends; also works as a decorator."""

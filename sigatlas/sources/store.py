@@ -39,6 +39,8 @@ class Store(Mapping[str, DataFrame]):
         )
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self.folder} has no published table {name}")
         return self._read(self._manifest["tables"][name])
 
     def __contains__(self, name: object) -> bool:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigatlas.concurrency import concurrently
 from sigatlas.schemas import TABLES
-from sigatlas.sources.staging import stage
 
 BYTES_PER_BATCH = 8 << 30
 
@@ -51,10 +48,6 @@ class Records(NamedTuple):
             datasets["import_map"] = self.import_map.withColumn("src_crate", F.col("crate_symbol"))
         return datasets
 
-    def staged(self) -> Records:
-        """The same records, computed once for the many steps that read them."""
-        return Records(*concurrently(self.spark, *(partial(stage, rows) for rows in self)))
-
 
 class Facts(NamedTuple):
     """What a compiler or code indexer knows about crates that are not exported yet."""

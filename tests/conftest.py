@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # The tests run thousands of tiny jobs, which big pages and a slow JIT only delay.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -34,3 +34,11 @@ def test_follow_releases(spark, tables, tmp_path, capsys):
     assert_rows(spark.read.parquet(report), ("u8::zero() -> u8", 0, 1, "added"))
     main(["unused", catalog])
     assert f"{catalog}/data/prototype-" in capsys.readouterr().out
+
+
+def test_run_a_query_by_name(tables, capsys):
+    main(["query", "analytics.api_changes", tables])
+    assert "zero" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "analytics.missing", tables])
+    assert "there is no query analytics.missing" in capsys.readouterr().err

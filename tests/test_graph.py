@@ -7,7 +7,7 @@ import pytest
 from sigatlas.operators import graph
 from sigatlas.queries.graphs import crate_rank
 from sigatlas.sources.staging import stage
-from tests.support import assert_rows, define, read_rows
+from tests.support import assert_rows, bag, define, read_rows
 
 
 def make_edges(chain):

@@ -51,6 +51,14 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
     assert prefilter(few, many) is few
 
 
+def test_a_large_table_is_cut_down_to_the_keys_of_a_few_rows(spark, capsys):
+    table = spark.range(3_000_000).withColumn("hit", F.lit(1))
+    found = lookup(spark.range(-2, 2), table, "id", "left")
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert_rows(found, (-2, None), (-1, None), (0, 1), (1, 1))
+
+
 def test_ids_follow_the_order_across_partitions(spark, uncoalesced):
     values = spark.range(0, 5000, 1, 7).select(F.md5(F.col("id").cast("string")).alias("value"))
     numbered = sorted(assign_ids(values, ["value"], start=10).collect())
