@@ -161,6 +161,7 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
             F.first("function", ignorenulls=True).alias("function"),
             F.collect_list(slot).alias("own"),
         )
+        .withColumn("filled", F.col("own.position"))
     )
 
     from_original = (
@@ -174,7 +175,7 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
             "original": F.first("own").over(from_original),
         }
     )
-    untouched = F.filter("original", lambda s: ~F.array_contains("own.position", s["position"]))
+    untouched = F.filter("original", lambda slot: ~F.array_contains("filled", slot["position"]))
     complete = F.when(F.col("via_crate").isNull(), F.col("own")).otherwise(
         F.concat("own", untouched)
     )

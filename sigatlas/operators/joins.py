@@ -55,7 +55,7 @@ def lookup(
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        tagged = side.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left")
+        tagged = side.select("*", _key_hash(keys)).join(hot, "_hash", "left")
         return tagged.select(*side.columns, salt.alias("_salt"))
 
     # A retried task reads the same partition, so this salt is repeatable; and unlike a hash of
@@ -72,10 +72,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
+def _key_hash(keys: list[str]) -> Column:
+    """Hashed as text, so that an int key and the bigint that it joins with agree."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_hash")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Hashes of the most common keys, each with the number of tasks to spread it over."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*keys).alias("_hash")).sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.select(_key_hash(keys)).sample(SAMPLE_FRACTION, seed=0)
     common = sample.groupBy("_hash").count().where(F.col("count") > SAMPLED_ROWS_PER_SALT)
     salts = F.least(F.ceil(F.col("count") / SAMPLED_ROWS_PER_SALT), F.lit(tasks))
     hottest = common.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)

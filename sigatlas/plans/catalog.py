@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from functools import partial, wraps
-from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -22,14 +22,18 @@ Step = Callable[["Catalog"], DataFrame]
 
 
 def once(step: Step) -> property:
-    """A property that is worked out on first use, however many threads ask for it."""
+    """A property that is attempted only once, however many threads ask for it."""
 
     @wraps(step)
     def get(catalog: Catalog) -> DataFrame:
-        with catalog._locks.setdefault(step, Lock()):
-            if step not in catalog._results:
-                catalog._results[step] = step(catalog)
-        return catalog._results[step]
+        attempt: Future[DataFrame] = Future()
+        outcome = catalog._outcomes.setdefault(step, attempt)
+        if outcome is attempt:
+            try:
+                attempt.set_result(step(catalog))
+            except BaseException as error:
+                attempt.set_exception(error)
+        return outcome.result()
 
     return property(get)
 
@@ -70,8 +74,7 @@ class Catalog(Mapping[str, DataFrame]):
         self.records = records
         self.functions = normalize_generics(records.fn_decl)
         self.store = store
-        self._locks: dict[Step, Lock] = {}
-        self._results: dict[Step, DataFrame] = {}
+        self._outcomes: dict[Step, Future[DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.RULES:
@@ -98,7 +101,7 @@ class Catalog(Mapping[str, DataFrame]):
         *,
         export: bool = True,
         resume: bool = False,
-        only: Iterable[str] = (),
+        only: Sequence[str] = (),
     ) -> Store:
         """Write the catalogue to `folder`, and publish it once it is complete and valid.
 
@@ -107,9 +110,10 @@ class Catalog(Mapping[str, DataFrame]):
         the build stops after the named tables. With `export`, JSON goes to `<folder>/export`.
         """
         store = Store(records.spark, folder)
-        if resume and store and store.unfinished_job != cls.__name__:
+        was_stopped = store.unfinished_job == cls.__name__
+        if resume and store and not was_stopped:
             return store
-        if not (resume and store.unfinished_job == cls.__name__):
+        if not (resume and was_stopped):
             store.begin(cls.__name__)
         with releasing_staged():
             catalog = cls(records, store)

@@ -23,13 +23,9 @@ class Location:
     """A path on the file system that the session's Hadoop settings resolve it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
-
     def __str__(self) -> str:
         return self._path.toString()
 

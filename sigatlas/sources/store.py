@@ -8,6 +8,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from threading import RLock
@@ -29,14 +30,10 @@ class Store(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self._commits = Location(spark, f"{folder}/commits")
         self._lock = RLock()
-        newest = max((name for name in self._commits.names() if name[0].isdigit()), default=None)
-        self._manifest = (
-            json.loads((self._commits / newest).read_text())
-            if newest
-            else {"version": 0, "tables": {}, "notes": {}, "job": None, "drafts": {}}
-        )
+        self._manifest = {"version": 0, "tables": {}, "notes": {}, "job": None, "drafts": {}}
+        if newest := self._newest_version():
+            self._manifest = json.loads(self._manifest_file(newest).read_text())
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
@@ -52,10 +49,6 @@ class Store(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._manifest["tables"])
 
-    @property
-    def version(self) -> int:
-        return self._manifest["version"]
-
     @property
     def notes(self) -> dict:
         """Small values that were published together with the tables."""
@@ -124,10 +117,24 @@ class Store(Mapping[str, DataFrame]):
         paths = (f"{self.folder}/data/{part}" for part in entry["parts"])
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
+    def _manifest_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.folder}/commits/{version:012d}.json")
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a long-running stream's many manifests need no listing."""
+
+        def is_unused(version: int) -> bool:
+            return not self._manifest_file(version).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
     def _commit(self, **changes: object) -> None:
         with self._lock:
-            manifest = {**self._manifest, **changes, "version": self.version + 1}
-            pending = self._commits / f"_pending-{uuid4().hex}"
+            manifest = {**self._manifest, **changes, "version": self._manifest["version"] + 1}
+            pending = Location(self.spark, f"{self.folder}/commits/_pending-{uuid4().hex}")
             pending.write_text(json.dumps(manifest))
-            pending.rename(self._commits / f"{manifest['version']:012d}.json")
+            pending.rename(self._manifest_file(manifest["version"]))
             self._manifest = manifest

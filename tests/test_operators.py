@@ -34,7 +34,7 @@ def uncoalesced(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcasts, how):
-    table = spark.range(600).withColumn("key", F.nullif(F.col("id") % 500, F.lit(7)))
+    table = spark.range(600).withColumn("key", F.nullif(F.col("id") % 500, F.lit(7)).cast("int"))
     assert bag(lookup(skewed, table, "key", how)) == bag(skewed.join(table, "key", how))
 
 

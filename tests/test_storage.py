@@ -62,3 +62,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.update(note=2)
     assert Store(spark, tmp_path).notes == {"note": 1}
+
+
+def test_a_store_opens_at_its_newest_commit(spark, tmp_path):
+    for number in range(10):
+        assert Store(spark, tmp_path).notes.get("commits", 0) == number
+        Store(spark, tmp_path).update(commits=number + 1)
