@@ -21,6 +21,7 @@ from sigatlas.operators.records import (
     slot_keys,
 )
 from sigatlas.operators.types import choose_declarations
+from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.sources.staging import stage
 from sigatlas.sources.tables import Facts, Records
 
@@ -144,7 +145,7 @@ def unresolved_type_report(functions: DataFrame) -> DataFrame:
 
 def reconcile_signatures(functions: DataFrame, type_decl: DataFrame) -> DataFrame:
     """For each function, how the flat catalogue's rendering compares with its own spelling."""
-    spelled = stage(flat.spell_views(flat.declared_views(choose_declarations(type_decl))))
+    spelled = stage(spell_views(declared_views(choose_declarations(type_decl))))
     recorded, rendered = F.col("proto_qual"), F.col("qual_symbol")
     verdict = (
         F.when(rendered.isNull(), "dropped")

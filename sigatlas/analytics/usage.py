@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigatlas.analytics.reachability import republished_keys
-from sigatlas.operators.flat import declared_views
 from sigatlas.operators.joins import lookup
 from sigatlas.operators.ranking import top_k
 from sigatlas.operators.records import filled_slots, normalize_generics
 from sigatlas.operators.types import known_types
+from sigatlas.operators.views import declared_views
 from sigatlas.sources.staging import stage
 from sigatlas.sources.tables import Records
 

@@ -1,136 +1,24 @@
 """Rendering functions into the prototypes of the flat catalogue.
 
 Every function gives one original prototype, and one variant for each crate that publishes a type
-of its signature under another path.
-
-Signatures far outnumber types, so whatever depends only on a type is worked out once per type.
-A *view* is a type as it is declared (`via_crate` null) or as one crate publishes it. Slots then
-meet all the views of their type in a single join, and are regrouped into prototypes once.
+of its signature under another path. Slots meet all the views of their type in a single join, and
+are regrouped into originals and variants in a single shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigatlas.functions.paths import NAMES, UNKNOWN_NAME
-from sigatlas.functions.text import angle_list, enclose, spell_signature
+from sigatlas.functions.text import spell_signature
 from sigatlas.operators.joins import lookup
 from sigatlas.operators.records import (
     OWNER_POSITION,
     RETURN_POSITION,
     distinct_functions,
-    filled_slots,
-    slot_labels,
     unpivot_signatures,
 )
-from sigatlas.operators.types import choose_declarations, known_types
-from sigatlas.sources.staging import stage
-
-MEMBER_COLUMNS = (
-    "kind",
-    "slot_order",
-    "category",
-    "item_order",
-    "is_wrapper",
-    "lookup_key",
-    *NAMES,
-    "generic_args",
-)
-
-
-def declared_views(declarations: DataFrame) -> DataFrame:
-    """Each type as it is declared. A key that is only a `Self` alias has no view."""
-    return declarations.where(~F.col("is_alias")).select(
-        "lookup_key",
-        F.lit(None).cast("string").alias("via_crate"),
-        "category",
-        "members",
-        F.lit(0).alias("n_mapped"),
-    )
-
-
-def type_views(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
-    """Each type as it is declared, and as each crate that re-exports it or an element shows it.
-
-    `n_mapped` counts the members that the crate replaces. Only one hop is followed, and any name
-    that the target lacks is marked unknown.
-    """
-    declarations = stage(choose_declarations(type_decl))
-    declared = declared_views(declarations)
-    members = declared.select(
-        "lookup_key", F.posexplode("members.lookup_key").alias("place", "from_type")
-    )
-    fields = ("lookup_key", *NAMES)
-    targets = known_types(declarations).select(
-        F.col("lookup_key").alias("to_type"), F.struct(*fields).alias("to")
-    )
-    target = F.struct(*(F.coalesce(f"to.{it}", F.lit(UNKNOWN_NAME)).alias(it) for it in fields))
-    mapped = lookup(members, _counted_reexports(type_decl, import_map), "from_type")
-    swaps = (
-        lookup(mapped, targets, "to_type", "left")
-        .groupBy("lookup_key", "via_crate")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", target))).alias("swaps"))
-    )
-    swapped = F.transform(
-        "members", lambda member, place: F.coalesce(F.try_element_at("swaps", place), member)
-    )
-    republished = swaps.join(declared.select("lookup_key", "category", "members"), "lookup_key")
-    return declared.unionByName(
-        republished.withColumns({"members": swapped, "n_mapped": F.size("swaps")}).drop("swaps")
-    )
-
-
-def _counted_reexports(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
-    """The re-exports of those crates that define a type; no other crate gets variants."""
-    crates = type_decl.select("decl.crate_symbol").distinct()
-    counted = lookup(import_map, crates, "crate_symbol", "left_semi")
-    reexports = counted.select("crate_symbol", "from_type", "to_type").distinct()
-    return reexports.withColumnRenamed("crate_symbol", "via_crate")
-
-
-def spell_views(views: DataFrame) -> DataFrame:
-    """What each view contributes to a prototype: its text, searchable `names` and `crates`.
-
-    A container is spelled through its elements. An owner's generics belong in front of the first
-    symbol of `qual_text`, which starts at character `generics_at`.
-    """
-    members, category = F.col("members"), F.col("category")
-    is_container = F.size(members) > 1
-    shown = F.when(is_container, F.slice(members, 2, F.size(members))).otherwise(members)
-
-    def spelled(texts: Column) -> Column:
-        listed = F.array_join(texts, ", ")
-        return (
-            F.when(~is_container, listed)
-            .when(category == "slice", enclose("[", listed, "]"))
-            .otherwise(enclose("(", listed, ")"))
-        )
-
-    def path(member: Column, symbol: Column) -> Column:
-        return F.concat_ws("::", member["crate_symbol"], member["module_symbol"], symbol)
-
-    def name(member: Column, place: Column) -> Column:
-        found_as = F.when(place == 0, "nominal").otherwise(category)
-        return F.struct(member["symbol"].alias("symbol"), found_as.alias("category"))
-
-    return views.select(
-        "lookup_key",
-        "via_crate",
-        spelled(shown["symbol"]).alias("brief_text"),
-        spelled(F.transform(shown, lambda item: path(item, item["symbol"]))).alias("qual_text"),
-        (F.length(path(shown[0], F.lit(""))) + is_container.cast("int") + 1).alias("generics_at"),
-        F.transform(members, name).alias("names"),
-        members["crate_symbol"].alias("crates"),
-    )
-
-
-def _viewed_slots(functions: DataFrame, views: DataFrame, *carried: str) -> DataFrame:
-    """The slots of each distinct function, once per view of their type."""
-    slots = unpivot_signatures(distinct_functions(functions), *carried)
-    return lookup(slots, views, "lookup_key", like=unpivot_signatures(functions))
+from sigatlas.operators.views import with_generics
 
 
 def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column | str) -> DataFrame:
@@ -184,100 +72,6 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
     )
 
 
-def _slot_rows(prototypes: DataFrame) -> DataFrame:
-    return prototypes.select("*", F.inline("slots")).withColumns(slot_labels())
-
-
-def _slot_generics() -> Column:
-    return F.when(F.col("kind") == "owner", F.col("owner_generics")).otherwise(F.array())
-
-
-def _with_generics(qual_text: Column, generics_at: Column, generics: Column) -> Column:
-    inserted = F.concat(angle_list(generics, ", "), F.lit("::"))
-    return F.coalesce(F.overlay(qual_text, inserted, generics_at, 0), qual_text)
-
-
-def _member_rows(slots: DataFrame, *carried: str) -> DataFrame:
-    """One row for each slot's own type and one for each of its elements."""
-    members = slots.select(
-        *carried,
-        "kind",
-        "slot_order",
-        "category",
-        _slot_generics().alias("generic_args"),
-        (F.size("members") > 1).alias("is_container"),
-        F.posexplode("members").alias("place", "member"),
-    ).select("*", "member.*")
-    is_element = F.col("place") > 0
-    return members.withColumns(
-        {
-            "category": F.when(is_element, F.col("category")).otherwise("nominal"),
-            "item_order": F.greatest("place", F.lit(1)),
-            "is_wrapper": F.col("is_container") & ~is_element,
-            "generic_args": F.when(is_element, F.array()).otherwise(F.col("generic_args")),
-        }
-    ).select(*carried, *MEMBER_COLUMNS)
-
-
-def expand_members(functions: DataFrame, views: DataFrame) -> DataFrame:
-    """The members of each original: a row per slot, and per element of a slice or tuple."""
-    declared = views.where(F.col("via_crate").isNull()).select("lookup_key", "category", "members")
-    slots = _viewed_slots(functions, declared, "proto_qual", "owner_generics")
-    return _member_rows(slots, "proto_qual")
-
-
-def qualify_members(functions: DataFrame, views: DataFrame) -> DataFrame:
-    """The qualified spelling of each member that originals and variants show.
-
-    Wrappers are hidden, and pass an owner's generics on to their first element.
-    """
-    shapes = views.select("lookup_key", "via_crate", "category", "members")
-    prototypes = gather_prototypes(functions, shapes, "proto_qual", "owner_generics")
-    members = _member_rows(_slot_rows(prototypes), "proto_qual", "via_crate", "owner_generics")
-    generics = F.when(F.col("item_order") == 1, angle_list(_slot_generics(), ", "))
-    return members.where(~F.col("is_wrapper")).select(
-        "proto_qual",
-        "via_crate",
-        "kind",
-        "slot_order",
-        "category",
-        "item_order",
-        F.concat_ws("::", "crate_symbol", "module_symbol", generics, "symbol").alias("qual_symbol"),
-    )
-
-
-def reexport_variants(functions: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per function and crate that publishes any of its members under another path."""
-    published = views.where(F.col("n_mapped") > 0).select("lookup_key", "via_crate", "n_mapped")
-    return (
-        _viewed_slots(functions, published, "function_key", "proto_qual")
-        .groupBy("function_key", "proto_qual", "via_crate")
-        .agg(
-            F.sum("n_mapped").alias("n_mapped"),
-            F.bool_or(F.col("kind") == "owner").alias("owner_mapped"),
-        )
-        .drop("function_key")
-    )
-
-
-def remap_members(functions: DataFrame, views: DataFrame) -> DataFrame:
-    """The members of each variant, under the paths that its crate publishes."""
-    shapes = views.select("lookup_key", "via_crate", "category", "members")
-    prototypes = gather_prototypes(functions, shapes, "proto_qual", "owner_generics")
-    slots = _slot_rows(prototypes.where(F.col("via_crate").isNotNull()))
-    return _member_rows(slots, "proto_qual", "via_crate")
-
-
-def render_slots(functions: DataFrame, spelled: DataFrame) -> DataFrame:
-    """The short and the qualified text of every slot of every original and variant."""
-    texts = spelled.drop("names", "crates")
-    prototypes = gather_prototypes(functions, texts, "proto_qual", "owner_generics")
-    qual_text = _with_generics(F.col("qual_text"), F.col("generics_at"), _slot_generics())
-    return _slot_rows(prototypes).select(
-        "proto_qual", "via_crate", "kind", "slot_order", "brief_text", qual_text.alias("qual_text")
-    )
-
-
 def render_prototypes(functions: DataFrame, spelled: DataFrame) -> DataFrame:
     """One row per original and variant, holding all that the catalogue's tables say about it.
 
@@ -314,7 +108,7 @@ def render_prototypes(functions: DataFrame, spelled: DataFrame) -> DataFrame:
         signature = spell_signature(head, F.col("proto"), of_arguments(text), result[text])
         return F.when(owner.isNotNull(), signature)
 
-    qual_head = _with_generics(owner["qual_text"], owner["generics_at"], F.col("owner_generics"))
+    qual_head = with_generics(owner["qual_text"], owner["generics_at"], F.col("owner_generics"))
     return parts.select(
         "function_key",
         "via_crate",
@@ -347,21 +141,6 @@ def index_type_names(prototypes: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def used_members(functions: DataFrame, views: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The keys and names that originals and variants have in slots of the given kinds.
-
-    Every view of a used type shows up in some prototype, so no prototype has to be built.
-    """
-    used = filled_slots(functions, kinds=kinds).select("lookup_key").distinct()
-    return views.join(used, "lookup_key", "left_semi").select(F.inline("members"))
-
-
-def type_names(functions: DataFrame, views: DataFrame) -> DataFrame:
-    """The searchable short names, each with the number of keys that it stands for."""
-    members = used_members(functions, views, ["arg", "return"])
-    return members.groupBy("symbol").agg(F.count_distinct("lookup_key").alias("n_keys"))
-
-
 def signature_deprecations(functions: DataFrame) -> DataFrame:
     """The versions (`since`) that deprecate each pair of owner key and signature."""
     labelled = functions.select("owner_key", "proto_qual", F.col("deprecated").alias("since"))

@@ -105,6 +105,7 @@ class Catalog(Mapping[str, DataFrame]):
     ) -> Store:
         """Write the catalogue to `folder`, and publish it once it is complete and valid.
 
+        `records` come from tables (`Records.read`), JSON folders (`scan_records`) or a store.
         Progress is recorded after every table. With `resume`, the tables that a stopped build of
         the same records finished are kept, and a finished folder is left as it is. With `only`,
         the build stops after the named tables. With `export`, JSON goes to `<folder>/export`.
@@ -125,18 +126,18 @@ class Catalog(Mapping[str, DataFrame]):
 
     def publish(self, export: bool) -> None:
         """Finish all tables in the store and make them visible, unless one breaks a rule."""
-
-        def finish(name: str) -> None:
-            rows = getattr(self, name)
-            if name in self.RULES:
-                enforce_constraints(name, rows, self.RULES[name])
-
         names = (*self.RULES, *self.BOOKKEEPING)
-        concurrently(self.records.spark, *(partial(finish, name) for name in names))
+        concurrently(self.records.spark, *(partial(self.check, name) for name in names))
         if export:
             export_catalog(self, f"{self.store.folder}/export")
         self.store.publish(names, exported=export, **self.notes())
 
+    def check(self, name: str) -> None:
+        """Finish one table, and raise a `ConstraintError` if it breaks its rules."""
+        rows = getattr(self, name)
+        if name in self.RULES:
+            enforce_constraints(name, rows, self.RULES[name])
+
     def notes(self) -> dict[str, object]:
         """Small values to publish with the tables."""
         return {}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sigatlas.analytics import audits
 from sigatlas.concurrency import concurrently
-from sigatlas.operators import flat, records, types
+from sigatlas.operators import flat, members, records, types
 from sigatlas.operators.joins import lookup
 from sigatlas.operators.numbering import assign_ids, dictionary
+from sigatlas.operators.views import declared_views, spell_views, type_views
 from sigatlas.plans import flat_refresh
 from sigatlas.plans.flat_catalog import FlatCatalog, audit_flat_catalog, list_prototypes
 from sigatlas.queries.inputs import read_declarations, read_functions, refreshed_records
@@ -19,11 +20,11 @@ from sigatlas.sources.tables import Records, read_table
 
 def _views(spark: SparkSession, folder: str) -> DataFrame:
     _, type_decl, import_map = Records.read(spark, folder)
-    return flat.type_views(type_decl, import_map)
+    return type_views(type_decl, import_map)
 
 
 def _rendered(spark: SparkSession, folder: str) -> DataFrame:
-    spelled = stage(flat.spell_views(_views(spark, folder)))
+    spelled = stage(spell_views(_views(spark, folder)))
     return flat.render_prototypes(read_functions(spark, folder), spelled)
 
 
@@ -62,29 +63,29 @@ def unpivot_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_members(spark: SparkSession, folder: str) -> DataFrame:
     """Signatures taken apart into slots and the elements of their slices and tuples."""
-    views = stage(flat.declared_views(read_declarations(spark, folder)))
-    return flat.expand_members(read_functions(spark, folder), views)
+    views = stage(declared_views(read_declarations(spark, folder)))
+    return members.expand_members(read_functions(spark, folder), views)
 
 
 def reexport_variants(spark: SparkSession, folder: str) -> DataFrame:
     """For each function, the crates that publish any of its types under another path."""
-    return flat.reexport_variants(read_functions(spark, folder), stage(_views(spark, folder)))
+    return members.reexport_variants(read_functions(spark, folder), stage(_views(spark, folder)))
 
 
 def remap_members(spark: SparkSession, folder: str) -> DataFrame:
     """The members of each variant, under the paths that its crate publishes."""
-    return flat.remap_members(read_functions(spark, folder), stage(_views(spark, folder)))
+    return members.remap_members(read_functions(spark, folder), stage(_views(spark, folder)))
 
 
 def qualify_members(spark: SparkSession, folder: str) -> DataFrame:
     """The qualified spelling of every member that an original or a variant shows."""
-    return flat.qualify_members(read_functions(spark, folder), stage(_views(spark, folder)))
+    return members.qualify_members(read_functions(spark, folder), stage(_views(spark, folder)))
 
 
 def render_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Every slot of every original and variant, in short and in qualified form."""
-    spelled = stage(flat.spell_views(_views(spark, folder)))
-    return flat.render_slots(read_functions(spark, folder), spelled)
+    spelled = stage(spell_views(_views(spark, folder)))
+    return members.render_slots(read_functions(spark, folder), spelled)
 
 
 def render_prototypes(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +96,8 @@ def render_prototypes(spark: SparkSession, folder: str) -> DataFrame:
 
 def owner_crates(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered crates that own a function, as declared or as re-exported."""
-    members = flat.used_members(read_functions(spark, folder), _views(spark, folder), ["owner"])
-    return dictionary(members.select(F.col("crate_symbol").alias("symbol")), "symbol")
+    owners = members.used_members(read_functions(spark, folder), _views(spark, folder), ["owner"])
+    return dictionary(owners.select(F.col("crate_symbol").alias("symbol")), "symbol")
 
 
 def link_crates(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +110,7 @@ def link_crates(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_names(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary of searchable short type names."""
-    names = flat.type_names(read_functions(spark, folder), _views(spark, folder))
+    names = members.type_names(read_functions(spark, folder), _views(spark, folder))
     return assign_ids(names, ["symbol"]).select("symbol", "id", "n_keys")
 
 

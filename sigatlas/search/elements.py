@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sigatlas.operators import flat
 from sigatlas.operators.joins import lookup
 from sigatlas.operators.records import normalize_generics
+from sigatlas.operators.views import spell_views, type_views
 from sigatlas.sources.staging import stage
 from sigatlas.sources.tables import Records
 
@@ -32,7 +33,7 @@ def search_by_element(
     A side's categories, `slice` and `tuple`, let an element of such a container match as well.
     For a stored flat catalogue, `matching_ids` finds the same prototypes.
     """
-    spelled = stage(flat.spell_views(flat.type_views(records.type_decl, records.import_map)))
+    spelled = stage(spell_views(type_views(records.type_decl, records.import_map)))
     returned = spelled.where(_finds("names", return_type, return_categories))
     return_keys = stage(returned.select(F.col("lookup_key").alias("return_key")))
     candidates = lookup(normalize_generics(records.fn_decl), return_keys, "return_key", "left_semi")

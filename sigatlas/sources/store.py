@@ -8,6 +8,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from sigatlas.concurrency import concurrently
 from sigatlas.sources.files import Location
 
+_log = logging.getLogger(__name__)
+
 # Tables that grow by appending are rewritten once they have this many parts.
 MAX_PARTS = 32
 
@@ -96,6 +99,7 @@ class Store(Mapping[str, DataFrame]):
         """End the running job, making exactly the named drafts the store's tables."""
         tables = {name: self._manifest["drafts"][name] for name in names}
         self._commit(tables=tables, notes=notes, job=None, drafts={})
+        _log.info("published %d tables in %s", len(tables), self.folder)
 
     def abandon(self) -> None:
         """End the running job and leave the published tables as they are."""
@@ -111,6 +115,7 @@ class Store(Mapping[str, DataFrame]):
     def _write(self, name: str, rows: DataFrame) -> dict:
         part = f"{name}-{uuid4().hex}"
         rows.write.parquet(f"{self.folder}/data/{part}")
+        _log.info("wrote %s in %s", part, self.folder)
         return {"schema": rows.schema.jsonValue(), "parts": [part]}
 
     def _read(self, entry: dict) -> DataFrame:

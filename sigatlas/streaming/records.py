@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigatlas.functions.text import fingerprint
-from sigatlas.operators.flat import declared_views, spell_views
 from sigatlas.operators.joins import lookup, prefilter
 from sigatlas.operators.records import filled_slots, normalize_generics
 from sigatlas.operators.types import choose_declarations
+from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.plans.record_store import RecordStore
 from sigatlas.sources.export_files import loaded_files
 from sigatlas.sources.staging import stage

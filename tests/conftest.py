@@ -13,7 +13,8 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = create_session(
-        "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -71,6 +72,19 @@ def test_a_dump_restores_types_and_values(spark, tmp_path):
     assert sizes == {"empty": [0], "long": [1000, 12_000, 12_000]}
 
 
+def test_a_task_that_dies_midway_leaves_no_trace(spark, tmp_path):
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 20 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+            yield batch
+
+    numbers = spark.range(0, 300_000, 1, 1).mapInArrow(dying_once, "id bigint")
+    export_catalog({"numbers": numbers}, tmp_path, rows_per_file=70_000)
+    restored = restore_catalog(spark, tmp_path)["numbers"]
+    assert restored.count() == restored.distinct().count() == 300_000
+
+
 def test_a_dump_replaces_an_earlier_or_a_failed_one(spark, tmp_path):
     export_catalog({"numbers": spark.range(100), "dropped": spark.range(1)}, tmp_path)
     failing = spark.range(1).withColumn("id", F.raise_error("task lost").cast("int"))
