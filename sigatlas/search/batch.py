@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigatlas.concurrency import concurrently
 from sigatlas.operators.joins import lookup, prefilter
 from sigatlas.operators.ranking import top_k
 from sigatlas.search.signatures import Tables, type_locations
@@ -96,6 +97,16 @@ def _owner_scopes(catalog: Tables) -> DataFrame:
     return stage(scopes.distinct().withColumn("is_confined", F.lit(True)))
 
 
+def _matches_per_owner(catalog: Tables, searches: DataFrame) -> DataFrame:
+    """The `count` of functions per pair of phrases and `type_id` of their owner, if any."""
+    # All contexts of an owner have the same names and re-exports, so one stands for all.
+    owners = catalog["prototype_owner_ref"].groupBy("prototype_id")
+    owners = owners.agg(F.min("owner_type_id").alias("type_id"))
+    pairs = _phrase_pairs(_search_terms(catalog).join(owners, "prototype_id", "left"), "type_id")
+    asked = prefilter(pairs, searches.select("phrases").distinct())
+    return stage(asked.groupBy(*pairs.columns).count())
+
+
 def batch_search_counts(catalog: Tables, requests: DataFrame) -> DataFrame:
     """Per request, its matches in the structured catalogue and those with an owner in its crate."""
     searches = stage(_searches(requests))
@@ -106,20 +117,23 @@ def batch_search_counts(catalog: Tables, requests: DataFrame) -> DataFrame:
     cell = F.struct("phrases", "crate").alias("cell")
     probes = probes.select(cell, "request_id", "any_crate", "arg_accepts", "return_accepts")
 
-    # All contexts of an owner have the same names and re-exports, so one stands for all.
-    owners = catalog["prototype_owner_ref"].groupBy("prototype_id")
-    owners = owners.agg(F.min("owner_type_id").alias("type_id"))
-    like = catalog["prototype_owner_ref"].select(F.col("owner_type_id").alias("type_id"))
-    scoped = lookup(owners, _owner_scopes(catalog), "type_id", "left", like)
-    functions = _search_terms(catalog).join(scoped, "prototype_id", "left")
-    pairs = _phrase_pairs(functions, "crate", "type_id", "is_confined").withColumn("cell", cell)
+    per_owner, scopes = concurrently(
+        requests.sparkSession,
+        lambda: _matches_per_owner(catalog, searches),
+        lambda: _owner_scopes(catalog),
+    )
+    scoped = lookup(per_owner, scopes, "type_id", "left").select("*", cell)
+
+    def total_with(column: str) -> Column:
+        return F.sum(F.when(F.col(column).isNotNull(), F.col("count")).otherwise(0))
+
     cells = (
-        prefilter(pairs, probes.select("cell").distinct())
+        prefilter(scoped, probes.select("cell").distinct())
         .groupBy("cell", "arg_bits", "return_bits")
         .agg(
-            F.count("*").alias("n"),
-            F.count("type_id").alias("n_owned"),
-            F.count("is_confined").alias("n_confined"),
+            F.sum("count").alias("n"),
+            total_with("type_id").alias("n_owned"),
+            total_with("is_confined").alias("n_confined"),
         )
     )
 

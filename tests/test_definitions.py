@@ -13,7 +13,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 import sigatlas.queries
+from sigatlas.plans.structured_catalog import StructuredCatalog
 from sigatlas.queries import extraction, ingestion
+from sigatlas.search.batch import batch_search_counts
+from sigatlas.search.signatures import search_signatures
+from sigatlas.sources.tables import Records, read_table
 from tests.support import bag, define
 
 plans = ContextVar("plans")
@@ -110,3 +114,10 @@ def test_catalog_from_files_is_the_catalog_of_the_newest_files(spark, small):
 def test_catalog_from_facts_is_the_catalog_of_the_extracted_records(spark, odd):
     result = extraction.catalog_from_facts(spark, odd).toArrow()
     assert_as_defined(result, define("build_flat_catalog", odd, records="extracted"))
+
+
+def test_the_full_catalog_answers_like_the_compact_one_that_the_queries_use(spark, odd):
+    catalog = StructuredCatalog(Records.read(spark, odd)).tables()
+    assert_as_defined(search_signatures(catalog).toArrow(), define("list_all_signatures", odd))
+    counts = batch_search_counts(catalog, read_table(spark, odd, "search_requests"))
+    assert_as_defined(counts.toArrow(), define("batch_search_counts", odd))
