@@ -6,9 +6,12 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sigatlas import queries
 from sigatlas.plans.end_to_end import catalog_from_files, catalogs_from_facts
 from sigatlas.plans.extract import extract_crate_records
 from sigatlas.plans.flat_catalog import FlatCatalog, audit_flat_catalog
@@ -109,15 +112,18 @@ def _audit(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query, such as analytics.api_changes, on a folder of tables."""
-    _deliver(options.query(spark, options.source), options)
+    _deliver(_queries()[options.name](spark, options.source), options)
 
 
-def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    package, _, function = name.partition(".")
-    try:
-        return getattr(import_module(f"sigatlas.queries.{package}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query packages, as `package.function`."""
+    found = {}
+    for area in (entry.name for entry in iter_modules(queries.__path__) if entry.ispkg):
+        package = import_module(f"{queries.__name__}.{area}")
+        for name, function in getmembers(package, isfunction):
+            if function.__module__ == package.__name__ and not name.startswith("_"):
+                found[f"{area}.{name}"] = function
+    return found
 
 
 def _unused(spark: SparkSession, options: Options) -> None:
@@ -164,8 +170,10 @@ def _parser() -> argparse.ArgumentParser:
         search.add_argument(f"--{side}-in", nargs="+", choices=("slice", "tuple"), default=())
     command("audit", _audit, "catalog", reports=True)
     query = command("query", _query, reports=True)
-    query.add_argument("query", type=_named_query)
+    query.add_argument("name", choices=_queries(), metavar="name")
     query.add_argument("source")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in _queries().items())
     command("unused", _unused, "store")
     return parser
 

@@ -2,9 +2,12 @@
 
 A *role* is a place that a type takes: the return of `parse_*` functions, an argument to the
 methods of some owner, the owner of functions that return some type. Each type's weight in a role
-is learned from the signatures as a TF-IDF score. Two types are as close as the product of their
-weights in the role where that is greatest. Under this measure a type's nearest neighbours are
-always among the heaviest holders of its roles, so they are found exactly, in linear time.
+is learned from the signatures: it grows with how often the type takes the role, and with how far
+that exceeds chance, so that a type that is everywhere is not close to everything.
+
+Two types are as close as the product of their weights in the role where that is greatest. Under
+this measure a type's nearest neighbours are always among the heaviest holders of its roles, so
+they are found exactly, in linear time.
 """
 
 from __future__ import annotations
@@ -50,18 +53,29 @@ def _held_roles(functions: DataFrame, type_ids: DataFrame) -> DataFrame:
     )
 
 
+def _weights(held: DataFrame, roles: DataFrame) -> DataFrame:
+    """The `weight` of each `type_id` in each `role_id`."""
+    count = F.col("n_signatures")
+    per_type = stage(held.groupBy("type_id").agg(F.sum(count).alias("type_total")))
+    total = per_type.agg(F.sum("type_total")).first()[0]
+    lift = count / F.col("type_total") * total / F.col("role_total")
+    # Rounded, so that no rank hangs on the last bit of a logarithm.
+    weight = F.round(F.log1p(count) * F.log1p(lift), 4).alias("weight")
+    totalled = lookup(lookup(held, roles, "role"), per_type, "type_id", like=held)
+    return totalled.select("type_id", "role_id", weight)
+
+
 def related_types(functions: DataFrame, type_decl: DataFrame, k: int = 5) -> DataFrame:
     """Each declared type's `k` nearest neighbours, with the `score` and the `shared_role`."""
     key = F.col("lookup_key")
     is_concrete = ~key.contains(UNRESOLVED_MARK) & ~key.isin(*OPAQUE_TYPES)
     types = dictionary(type_decl.where(is_concrete), "lookup_key").toDF("type_id", "lookup_key")
     held = stage(_held_roles(functions, types))
-    shared = held.groupBy("role").count().where(F.col("count") > 1)
-    roles = assign_ids(shared, ["role"], "role_id")
-    # Rounded, so that no rank hangs on the last bit of a logarithm.
-    weight = F.round(F.log1p("n_signatures") * F.log1p(types.count() / F.col("count")), 4)
-    weights = lookup(held, roles, "role").select("type_id", "role_id", weight.alias("weight"))
-    weights = stage(weights)
+    per_role = held.groupBy("role").agg(
+        F.count("*").alias("n_holders"), F.sum("n_signatures").alias("role_total")
+    )
+    roles = assign_ids(per_role.where(F.col("n_holders") > 1), ["role"], "role_id")
+    weights = stage(_weights(held, roles))
 
     # One more than k, as a type is not its own neighbour.
     heaviest = top_k(weights, ["role_id"], [F.desc("weight"), "type_id"], k + 1).drop("rank")

@@ -11,5 +11,6 @@ SELECT retired.src_crate, retired.proto_qual, min(retired.deprecated) AS since,
                   IF left(retired.proto, n) = left(live.proto, n)]) DESC, live.proto) AS replacement
 FROM shaped retired
 LEFT JOIN (FROM shaped WHERE deprecated IS NULL) live
-    ON live.src_crate = retired.src_crate AND live.shape = retired.shape AND live.proto <> retired.proto
+    ON live.src_crate = retired.src_crate AND live.shape = retired.shape
+        AND live.proto <> retired.proto
 WHERE retired.deprecated IS NOT NULL GROUP BY ALL

@@ -7,6 +7,7 @@ WITH labels AS (
     QUALIFY row_number() OVER (PARTITION BY src_crate, proto_qual ORDER BY numbers, deprecated) = 1
 )
 SELECT src_crate, deprecated AS since, count(*) AS n_signatures,
-       sum(count(*)) OVER (PARTITION BY src_crate ORDER BY numbers, deprecated)::BIGINT AS n_cumulative,
+       sum(count(*)) OVER (PARTITION BY src_crate ORDER BY numbers, deprecated)::BIGINT
+           AS n_cumulative,
        n_cumulative / sum(count(*)) OVER (PARTITION BY src_crate) AS cumulative_share
 FROM labels GROUP BY src_crate, deprecated, numbers QUALIFY deprecated IS NOT NULL

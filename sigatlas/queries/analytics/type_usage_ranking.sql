@@ -8,6 +8,7 @@ WITH counted AS (
     GROUP BY ALL
 )
 SELECT crate_symbol,
-       row_number() OVER (PARTITION BY crate_symbol ORDER BY n_signatures DESC, lookup_key)::INT AS rank,
+       row_number() OVER (PARTITION BY crate_symbol ORDER BY n_signatures DESC, lookup_key)::INT
+           AS rank,
        * EXCLUDE (crate_symbol)
 FROM counted QUALIFY rank <= 10

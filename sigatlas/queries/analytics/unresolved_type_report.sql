@@ -2,9 +2,11 @@
 -- uses: record_slots
 WITH flagged AS (
     SELECT src_crate, owner IS NULL AS ownerless,
-           record_id IN (SELECT record_id FROM record_slots WHERE contains(slot_key, '***')) AS unresolved,
+           record_id IN (SELECT record_id FROM record_slots WHERE contains(slot_key, '***'))
+               AS unresolved,
            record_id IN (SELECT record_id FROM record_slots
-                         WHERE regexp_matches(slot_key, '\{(BareFn|DynTrait|ImplTrait)\}')) AS opaque
+                         WHERE regexp_matches(slot_key, '\{(BareFn|DynTrait|ImplTrait)\}'))
+                             AS opaque
     FROM numbered_records
 )
 SELECT src_crate, count(*) AS n_records, count(*) FILTER (unresolved) AS n_unresolved,

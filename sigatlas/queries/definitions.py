@@ -1,7 +1,7 @@
 """The SQL definitions of the queries, in DuckDB's dialect.
 
 A definition reads the input tables by name. It may also read other definitions, which it lists
-in a line of the form `-- uses: first, second`.
+in lines of the form `-- uses: first, second`.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ def _texts() -> dict[str, str]:
 
 
 def _with_prerequisites(name: str) -> list[str]:
-    used = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
-    direct = used.group(1).split(", ") if used else []
+    lines = re.findall(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
+    direct = (other for line in lines for other in line.split(", "))
     earlier = (step for other in direct for step in _with_prerequisites(other))
     return [*dict.fromkeys(earlier), name]
 

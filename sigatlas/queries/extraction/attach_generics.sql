@@ -3,11 +3,13 @@
 WITH scopes AS (
     SELECT scope, scope_id,
            list(name ORDER BY pos) FILTER (param_kind <> 'lifetime') AS params,
-           '<' || coalesce(string_agg(name, ',' ORDER BY pos) FILTER (param_kind = 'type'), '') || '>' AS suffix
+           '<' || coalesce(string_agg(name, ',' ORDER BY pos) FILTER (param_kind = 'type'),
+               '') || '>' AS suffix
     FROM (SELECT DISTINCT * FROM generic_facts) GROUP BY ALL
 )
 SELECT f.fn_id, f.name || coalesce('<' || array_to_string(own.params, ', ') || '>', '') AS proto,
-       f.owner.lookup_key || coalesce(if(f.owner_kind = 'trait', trait.suffix, ''), '') AS owner_key,
+       f.owner.lookup_key || coalesce(if(f.owner_kind = 'trait', trait.suffix, ''), '')
+           AS owner_key,
        f.owner.symbol || coalesce(if(f.owner_kind = 'trait', trait.suffix, ''), '') AS owner_symbol,
        if(f.owner_kind IN ('trait', 'type'), impl.params, NULL) AS owner_generics
 FROM owned_functions f

@@ -1,6 +1,7 @@
 -- Repeated, invalid and dangling compiler facts, counted by rule.
 WITH slots AS (SELECT DISTINCT * FROM slot_facts)
-SELECT 'slot_repeated' AS rule, (SELECT count(*) FROM slot_facts) - count(*) AS violations FROM slots
+SELECT 'slot_repeated' AS rule, (SELECT count(*) FROM slot_facts) - count(*) AS violations
+       FROM slots
 UNION ALL SELECT 'slot_kind', count(*) FROM slots WHERE kind NOT IN ('arg', 'return')
 UNION ALL SELECT 'slot_unresolved', count(*) FROM slots WHERE ref_id IS NULL
 UNION ALL SELECT 'slot_without_type', count(*)

@@ -18,8 +18,10 @@ SELECT ref_id, shape,
        CASE shape WHEN 'tuple' THEN '(' || if(is_unit, '', array_to_string(symbols, ', ')) || ')'
                   WHEN 'slice' THEN '[' || symbols[1] || ']'
                   WHEN 'ptr' THEN '*' || symbols[1] ELSE symbols[1] END AS symbol,
-       if(shape <> 'tuple' AND len(parts) > 2, array_to_string(parts[2:-2], '::'), NULL) AS module_symbol,
+       if(shape <> 'tuple' AND len(parts) > 2, array_to_string(parts[2:-2], '::'), NULL)
+           AS module_symbol,
        if(shape <> 'tuple' AND len(parts) > 1, parts[1], NULL) AS crate_symbol,
-       CASE shape WHEN 'tuple' THEN if(is_unit, [], paths) WHEN 'slice' THEN paths[1:1] END AS member_keys,
+       CASE shape WHEN 'tuple' THEN if(is_unit, [], paths)
+           WHEN 'slice' THEN paths[1:1] END AS member_keys,
        if(shape = 'tuple', NULL, since) AS since
 FROM refs

@@ -5,6 +5,7 @@ FROM (
            owner_generics AS generics
     FROM clean_functions
     UNION ALL SELECT id, proto_qual, 'return', 1, return_key, [] FROM clean_functions
-    UNION ALL SELECT id, proto_qual, 'arg', generate_subscripts(arg_keys, 1)::INT, unnest(arg_keys), []
+    UNION ALL SELECT id, proto_qual, 'arg', generate_subscripts(arg_keys, 1)::INT, unnest(arg_keys),
+    []
     FROM clean_functions
 ) WHERE slot_key IS NOT NULL

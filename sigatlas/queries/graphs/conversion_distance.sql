@@ -1,7 +1,8 @@
 -- Every type that a chain of one-argument functions can make from str.
 WITH RECURSIVE calls AS (
     SELECT args[1].lookup_key AS taken, ret_decl.lookup_key AS given, proto_qual FROM fn_decl
-    WHERE len(args) = 1 AND deprecated IS NULL AND NOT regexp_matches(taken || ' ' || given, '\*\*\*|\{')
+    WHERE len(args) = 1 AND deprecated IS NULL
+        AND NOT regexp_matches(taken || ' ' || given, '\*\*\*|\{')
 ), reached(lookup_key, hops, via_signature) USING KEY (lookup_key) AS (
     SELECT 'str', 0, NULL::TEXT
     UNION ALL

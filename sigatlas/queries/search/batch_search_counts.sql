@@ -19,9 +19,11 @@ owners AS (
 ), totals AS (
     SELECT search_id, crate, sum(n) AS n_all,
            sum(n) FILTER (has_context AND
-               len([1 FOR seen IN shown IF crate IS NULL OR coalesce(seen, crate) = crate]) > 0) AS n_seen
+               len([1 FOR seen IN shown IF crate IS NULL OR coalesce(seen, crate) = crate]) > 0)
+                   AS n_seen
     FROM judged GROUP BY ALL
 )
-SELECT request_id, coalesce(n_all, 0)::BIGINT AS n_matches, coalesce(n_seen, 0)::BIGINT AS n_in_crate
+SELECT request_id, coalesce(n_all, 0)::BIGINT AS n_matches,
+       coalesce(n_seen, 0)::BIGINT AS n_in_crate
 FROM distinct_searches s
 LEFT JOIN totals t ON t.search_id = s.search_id AND t.crate IS NOT DISTINCT FROM s.crate

@@ -17,7 +17,8 @@ WITH terms AS (
     FROM pairs JOIN (SELECT DISTINCT * EXCLUDE (request_id, asked_at) FROM distinct_searches)
         ON taken IS NOT DISTINCT FROM arg_phrase AND given IS NOT DISTINCT FROM return_phrase
        AND crate_symbol IS NOT DISTINCT FROM crate
-    WHERE taken_as IN ('nominal', arg_cat1, arg_cat2) AND given_as IN ('nominal', ret_cat1, ret_cat2)
+    WHERE taken_as IN ('nominal', arg_cat1, arg_cat2)
+        AND given_as IN ('nominal', ret_cat1, ret_cat2)
 ), ranked AS (
     SELECT *, row_number() OVER (
                PARTITION BY search_id, crate ORDER BY length(qual_symbol), qual_symbol)::INT AS rank

@@ -4,7 +4,8 @@ WITH terms AS (
     SELECT DISTINCT record_id, kind, category, unnest([symbol, NULL]) AS phrase FROM slot_contexts
 ), searches AS (SELECT DISTINCT * EXCLUDE (request_id, asked_at, crate) FROM distinct_searches),
 pairs AS MATERIALIZED (
-    SELECT record_id, a.phrase AS taken, a.category AS taken_as, r.phrase AS given, r.category AS given_as
+    SELECT record_id, a.phrase AS taken, a.category AS taken_as, r.phrase AS given,
+           r.category AS given_as
     FROM terms a JOIN terms r USING (record_id) WHERE a.kind = 'arg' AND r.kind = 'return'
 )
 SELECT DISTINCT search_id, record_id

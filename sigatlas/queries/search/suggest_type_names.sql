@@ -22,6 +22,7 @@ WITH names AS (
                        OR substring(typed, i + 1) = substring(known, i + 2))]) > 0
 )
 SELECT phrase,
-       row_number() OVER (PARTITION BY phrase ORDER BY distance, n_keys DESC, suggestion)::INT AS rank,
+       row_number() OVER (PARTITION BY phrase ORDER BY distance, n_keys DESC, suggestion)::INT
+           AS rank,
        suggestion, distance, n_keys
 FROM near QUALIFY rank <= 3

@@ -1,4 +1,4 @@
--- The nested description of every function with a declared argument and return, from each viewpoint.
+-- Every function with a declared argument and return, nested, from each viewpoint.
 -- uses: viewed_owners, viewed_slots
 WITH found AS (
     SELECT record_id, min(symbol) FILTER (kind = 'return') AS return_name,

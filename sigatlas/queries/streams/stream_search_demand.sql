@@ -6,5 +6,6 @@ WITH asked AS (
     FROM search_requests
 )
 SELECT day, kind, phrase, count(*) AS n_requests,
-       phrase IN (SELECT decl.symbol FROM type_decl UNION SELECT symbol FROM listed_elements) AS is_known
+       phrase IN (SELECT decl.symbol FROM type_decl
+           UNION SELECT symbol FROM listed_elements) AS is_known
 FROM asked WHERE phrase IS NOT NULL GROUP BY day, kind, phrase

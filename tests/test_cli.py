@@ -41,4 +41,4 @@ def test_run_a_query_by_name(tables, capsys):
     assert "zero" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "analytics.missing", tables])
-    assert "there is no query analytics.missing" in capsys.readouterr().err
+    assert "invalid choice: 'analytics.missing'" in capsys.readouterr().err

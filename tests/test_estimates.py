@@ -41,9 +41,10 @@ def test_size_quantiles_are_within_half_a_percentile(spark, request, registry):
             assert bisect_left(ordered, size) < ceil((level + 0.005) * n_records)
 
 
-def test_frequent_pairs_survive_a_long_tail(spark, medium):
-    exact = define("frequent_type_pairs", medium)
-    assert bag(analytics.frequent_type_pairs(spark, medium)) == bag(exact)
+@pytest.mark.parametrize("query", [analytics.frequent_type_pairs, analytics.similar_crates])
+def test_filtering_out_a_long_tail_loses_nothing(spark, medium, query):
+    exact = define(query.__name__, medium)
+    assert len(exact) > 0 and bag(query(spark, medium)) == bag(exact)
 
 
 @pytest.mark.parametrize(("threshold", "min_names"), [(0.7, 20), (0.5, 1)])

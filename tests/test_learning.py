@@ -12,10 +12,11 @@ from sigatlas.learning.crate_topics import cluster_crates
 from sigatlas.learning.deprecation_risk import predict_deprecation
 from sigatlas.learning.features import is_held_out
 from sigatlas.learning.return_types import predict_return_type
+from sigatlas.learning.type_roles import related_types
 from sigatlas.operators.records import normalize_generics
 from sigatlas.queries import learning
 from sigatlas.queries.inputs import read_functions
-from tests.support import assert_rows, bag, define, frame, function, read_rows
+from tests.support import assert_rows, bag, declaration, define, frame, function, read_rows
 
 
 def held_out(signature):
@@ -109,11 +110,11 @@ def test_related_types_are_the_nearest_of_all_pairs(spark, odd):
             partners += [f"owned by {owner}"] if owner and kind != "owner" else []
             partners += [f"returning {result}"] if result and kind != "return" else []
             uses.update((key, f"{kind} of functions {it}") for it in partners if key in types)
-    holders = Counter(role for _, role in uses)
-    weights = {
-        (key, role): round(log1p(count) * log1p(len(types) / holders[role]), 4)
-        for (key, role), count in uses.items()
-    }
+    totals = Counter(type_or_role for use in uses.elements() for type_or_role in use)
+    weights = {}
+    for (key, role), count in uses.items():
+        lift = count / totals[key] * uses.total() / totals[role]
+        weights[key, role] = round(log1p(count) * log1p(lift), 4)
 
     expected = []
     for key in types:
@@ -126,3 +127,12 @@ def test_related_types_are_the_nearest_of_all_pairs(spark, odd):
             expected.append((key, rank, other, round(-score, 9), role))
     assert expected
     assert_rows(learning.related_types(spark, odd), *expected)
+
+
+def test_a_type_that_is_everywhere_is_not_everyones_neighbour(spark):
+    rows = [function(f"a::M{n}", f"f{n}", ["str"]) for n in range(40)]
+    rows += [function("a::Canvas", "draw", [key]) for key in ("a::Line", "a::Arc", "str")]
+    rows += [function("a::Canvas", "draw_text", ["str"])]
+    types = frame(spark, "type_decl", map(declaration, ["a::Line", "a::Arc", "str"]))
+    nearest = related_types(normalize_generics(frame(spark, "fn_decl", rows)), types, k=1)
+    assert dict(nearest.select("lookup_key", "related_key").collect())["a::Line"] == "a::Arc"
