@@ -38,16 +38,11 @@ def type_views(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
     members = declared.select(
         "lookup_key", F.posexplode("members.lookup_key").alias("place", "from_type")
     )
-    fields = ("lookup_key", *NAMES)
-    targets = known_types(declarations).select(
-        F.col("lookup_key").alias("to_type"), F.struct(*fields).alias("to")
-    )
-    target = F.struct(*(F.coalesce(f"to.{it}", F.lit(UNKNOWN_NAME)).alias(it) for it in fields))
-    mapped = lookup(members, _counted_reexports(type_decl, import_map), "from_type")
+    published = stage(_published_names(type_decl, import_map, known_types(declarations)))
     swaps = (
-        lookup(mapped, targets, "to_type", "left")
+        lookup(members, published, "from_type")
         .groupBy("lookup_key", "via_crate")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", target))).alias("swaps"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "target"))).alias("swaps"))
     )
     swapped = F.transform(
         "members", lambda member, place: F.coalesce(F.try_element_at("swaps", place), member)
@@ -58,12 +53,17 @@ def type_views(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
     )
 
 
-def _counted_reexports(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
-    """The re-exports of those crates that define a type; no other crate gets variants."""
+def _published_names(type_decl: DataFrame, import_map: DataFrame, types: DataFrame) -> DataFrame:
+    """The key and names of each re-export's `target`. Only crates that define a type count."""
     crates = type_decl.select("decl.crate_symbol").distinct()
-    counted = lookup(import_map, crates, "crate_symbol", "left_semi")
-    reexports = counted.select("crate_symbol", "from_type", "to_type").distinct()
-    return reexports.withColumnRenamed("crate_symbol", "via_crate")
+    reexports = lookup(import_map, crates, "crate_symbol", "left_semi")
+    reexports = reexports.select("crate_symbol", "from_type", "to_type").distinct()
+    fields = ("lookup_key", *NAMES)
+    targets = types.select(F.col("lookup_key").alias("to_type"), F.struct(*fields).alias("to"))
+    target = F.struct(*(F.coalesce(f"to.{it}", F.lit(UNKNOWN_NAME)).alias(it) for it in fields))
+    return lookup(reexports, targets, "to_type", "left", like=import_map).select(
+        "from_type", F.col("crate_symbol").alias("via_crate"), target.alias("target")
+    )
 
 
 def spell_views(views: DataFrame) -> DataFrame:
