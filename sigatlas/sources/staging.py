@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -38,16 +38,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_root(spark).rstrip('/')}/sigatlas/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and return them with their lineage cut.
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder under the shared checkpoint folder.
 
-    The files last until the enclosing `releasing_staged` block ends, or else the application.
+    It lasts until the enclosing `releasing_staged` block ends, or else the application.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, fresh_folder(spark, "staged"))
+    folder = TemporaryFolder(spark, fresh_folder(spark, purpose))
     _staged_in_block.get([]).append(folder)
-    rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    return str(folder)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, now, into a `temporary_folder`; return them with their lineage cut."""
+    folder = temporary_folder(rows.sparkSession, "staged")
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -66,3 +71,21 @@ def releasing_staged() -> Iterator[None]:
         _staged_in_block.reset(token)
         for folder in folders:
             folder.remove()
+
+
+class Relay:
+    """Stages the results of successive steps, each of which needs only the one before it."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Run and stage the step, then remove what it staged on the way and the earlier result."""
+        with releasing_staged():
+            result = stage(step(*arguments))
+            folder = _staged_in_block.get().pop()
+        _staged_in_block.get([]).append(folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return result

@@ -8,6 +8,7 @@ from tests.odd_registry import odd_tables
 from tests.support import write_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +68,11 @@ def without_broadcasts(spark):
     spark.conf.set(BROADCAST_LIMIT, "-1")
     yield
     spark.conf.unset(BROADCAST_LIMIT)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffle partitions apart, so that a test can see how rows spread over tasks."""
+    spark.conf.set(COALESCING, "false")
+    yield
+    spark.conf.unset(COALESCING)
