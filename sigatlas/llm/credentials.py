@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigatlas.llm.rows import document_key, unpack
-from sigatlas.llm.text import gaps_between, merge_spans, or_empty, with_text
+from sigatlas.llm.text import or_empty, replace_spans, with_text
 from sigatlas.operators.joins import lookup
 from sigatlas.sources.staging import stage
 
@@ -182,10 +182,6 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 def redact_credentials(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
     """All rows, with each run of reported parts replaced by `mask`; other texts are unchanged."""
-    text = F.col("row.text")
-    masked = _with_parts(docs, reach).select("row", merge_spans(F.col("parts")).alias("spans"))
-    remaining = F.transform(
-        gaps_between(F.col("spans"), F.length(text)),
-        lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]),
-    )
-    return with_text(masked, F.when(F.size("spans") > 0, F.array_join(remaining, mask)))
+    characters = F.when(F.size("parts") > 0, F.split("row.text", ""))
+    scanned = _with_parts(docs, reach).withColumn("characters", characters)
+    return with_text(scanned, replace_spans(F.col("characters"), F.col("parts"), mask))

@@ -12,17 +12,20 @@ Every row of the documents is judged by its own whole text, even if its id is nu
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigatlas.llm.rows import beside, document_key, unpack, without
-from sigatlas.llm.text import ascii_lower, gaps_between, merge_spans, or_empty, with_text
+from sigatlas.llm.text import ascii_lower, gaps_between, or_empty, replace_spans, with_text
 from sigatlas.operators.joins import lookup
 from sigatlas.sources.staging import stage
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-# About 130 MB as a hash table. A larger benchmark is joined by a salted shuffle instead.
+# About 130 MB as a hash table. A larger benchmark takes one scan for each block of this size.
 MAX_BROADCAST_WINDOWS = 4_000_000
 # The ASCII characters other than letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -45,6 +48,10 @@ def _window_words() -> Column:
     return F.slice("words", F.col("start") + 1, F.col("width"))
 
 
+def _window_hash() -> Column:
+    return F.xxhash64(_window_words())
+
+
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Each distinct `window` of each `item_id`, with its `width` in words and its `hash`."""
     items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
@@ -53,7 +60,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
         "item_id",
         "width",
         F.array_join(_window_words(), " ").alias("window"),
-        F.xxhash64(_window_words()).alias("hash"),
+        _window_hash().alias("hash"),
     ).distinct()
 
 
@@ -63,35 +70,35 @@ def find_overlaps(
     window_words: int = WINDOW_WORDS,
     max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
 ) -> DataFrame:
-    """For each document with a benchmark window: its `key` and `n_words`, the `spans` of words
-    that are hit, their total `n_hit`, and the sorted `items` whose windows occur."""
+    """For each document with a benchmark window: its `key` and `n_words`, the `spans` of its
+    windows, the `n_hit` words in them, and the sorted `items` whose windows occur."""
     windows = stage(benchmark_windows(benchmark, window_words))
     per_width = dict(windows.groupBy("width").count().collect())
 
     widths = F.explode(F.lit(sorted(per_width)).cast("array<int>")).alias("width")
     texts = docs.select(document_key(), _words("text").alias("words")).select("*", widths)
-    probes = _windows(texts).withColumn("hash", F.xxhash64(_window_words()))
-    hashes = windows.select("hash").distinct()
-    if sum(per_width.values()) <= max_broadcast_windows:
-        hits = probes.join(F.broadcast(hashes), "hash", "left_semi")
-    else:
-        hits = lookup(probes, hashes, "hash", "left_semi")
-
+    probes = _windows(texts).withColumn("hash", _window_hash())
     window = F.array_join(_window_words(), " ").alias("window")
     span = F.struct("start", (F.col("start") + F.col("width")).alias("end")).alias("span")
-    candidates = stage(
-        hits.select("key", F.size("words").cast("long").alias("n_words"), window, span)
-        .groupBy("key", "n_words", "window")
-        .agg(F.collect_set("span").alias("spans"))
-    )
+    n_blocks = max(1, math.ceil(sum(per_width.values()) / max_broadcast_windows))
+
+    def scan(block: int) -> DataFrame:
+        hashes = windows.select("hash").where(F.pmod("hash", F.lit(n_blocks)) == block).distinct()
+        hits = probes.join(F.broadcast(hashes), "hash", "left_semi")
+        spelled = hits.select("key", F.size("words").cast("long").alias("n_words"), window, span)
+        by_window = spelled.groupBy("key", "n_words", "window")
+        return stage(by_window.agg(F.collect_set("span").alias("spans")))
+
+    candidates = reduce(DataFrame.union, map(scan, range(n_blocks)))
     owners = stage(windows.groupBy("window").agg(F.collect_set("item_id").alias("items")))
     verified = lookup(candidates, owners, "window").groupBy("key", "n_words")
     merged = verified.agg(
-        merge_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.flatten(F.collect_list("spans")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    n_hit = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
-    return stage(merged.withColumn("n_hit", n_hit.cast("long")))
+    gaps = gaps_between(F.col("spans"), F.col("n_words"))
+    n_hit = F.aggregate(gaps, F.col("n_words"), lambda n, gap: n - gap["end"] + gap["start"])
+    return stage(merged.withColumn("n_hit", n_hit))
 
 
 def _is_contaminated(percent: int) -> Column:
@@ -129,9 +136,5 @@ def remove_overlaps(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     split = beside(docs, document_key(), overlaps.select("key", "spans")).withColumn(
         "pieces", F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     )
-    remaining = F.transform(
-        gaps_between(F.col("spans"), F.size("pieces")),
-        lambda gap: F.slice("pieces", gap["start"] + 1, gap["end"] - gap["start"]),
-    )
     opening = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
-    return with_text(split, F.concat(opening, F.array_join(F.flatten(remaining), "")))
+    return with_text(split, F.concat(opening, replace_spans(F.col("pieces"), F.col("spans"), "")))

@@ -93,7 +93,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     that differ in at most `max_distance` bits.
 
     The owners of a variant are paired with one of them that is near its centre, never all with
-    all, and a cell emits only a spanning forest of the pairs that it has verified.
+    all. A cell merges the pairs that it has verified, and emits one link for each merged value.
     """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")

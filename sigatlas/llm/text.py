@@ -31,31 +31,27 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
 
 
-def merge_spans(spans: Column) -> Column:
-    """The union of the spans as sorted spans that neither overlap nor touch."""
-
-    def span(start: Column, end: Column) -> Column:
-        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
-
-    def add(merged: Column, new: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = span(last["start"], F.greatest(last["end"], new["end"]))
-        extended = F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(longer))
-        return F.when(new["start"] <= last["end"], extended).otherwise(
-            F.concat(merged, F.array(new))
-        )
-
-    ordered = F.sort_array(F.transform(spans, lambda each: span(each["start"], each["end"])))
-    return F.aggregate(ordered, F.array().cast("array<struct<start:int,end:int>>"), add)
-
-
 def gaps_between(spans: Column, length: Column) -> Column:
-    """The spans before, between and after merged `spans`, in a sequence of the given length."""
-    return F.zip_with(
-        F.concat(F.array(F.lit(0)), spans["end"]),
-        F.concat(spans["start"], F.array(length)),
+    """The spans before, between and after the runs that `spans` cover in a sequence of the given
+    length. Spans may overlap and be in any order; only the first and last gap can be empty."""
+    # Sorted on their own, an end lies before the next start exactly where no span is open.
+    candidates = F.zip_with(
+        F.concat(F.array(F.lit(0)), F.sort_array(spans["end"])),
+        F.concat(F.sort_array(spans["start"]), F.array(length)),
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
+    return F.filter(
+        candidates, lambda gap, i: (gap["start"] < gap["end"]) | (i == 0) | (i == F.size(spans))
+    )
+
+
+def replace_spans(pieces: Column, spans: Column, filler: str) -> Column:
+    """The pieces joined into a text, with `filler` in place of each run that the spans cover."""
+    remaining = F.transform(
+        gaps_between(spans, F.size(pieces)),
+        lambda gap: F.array_join(F.slice(pieces, gap["start"] + 1, gap["end"] - gap["start"]), ""),
+    )
+    return F.when(pieces.isNotNull(), F.array_join(remaining, filler))
 
 
 def with_text(packed: DataFrame, text: Column) -> DataFrame:
