@@ -1,0 +1,46 @@
+"""Files that tasks read and write themselves, on the file system that all machines share."""
+
+from __future__ import annotations
+
+import posixpath
+import re
+from collections.abc import Callable
+from typing import TypeVar
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+from sigatlas.sources.files import Location
+
+Result = TypeVar("Result")
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that `path` is an empty folder, and return its URI. Nothing is overwritten."""
+    folder = Location(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{folder} is not empty")
+    folder.make_folder()
+    return folder.uri().rstrip("/")
+
+
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def write_whole(uri: str, write: Callable[[pa.NativeFile], Result]) -> Result:
+    """Let `write` fill a file that appears only when complete, so a task may die or run twice."""
+    file_system, path = _resolve(uri)
+    pending = f"{posixpath.dirname(path)}/_pending-{uuid4().hex}"
+    with file_system.open_output_stream(pending, buffer_size=1 << 20) as stream:
+        result = write(stream)
+    file_system.move(pending, path)
+    return result
+
+
+def open_stream(uri: str) -> pa.NativeFile:
+    """The file's bytes, decompressed on the fly if its name says that it is compressed."""
+    file_system, path = _resolve(uri)
+    return file_system.open_input_stream(path)
