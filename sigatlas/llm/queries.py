@@ -8,9 +8,25 @@ from pyspark.sql import functions as F
 
 from sigatlas.llm.credentials import find_credentials
 from sigatlas.llm.decontamination import find_overlaps, measure_contamination
+from sigatlas.llm.language_model import score_documents, train_language_model
+from sigatlas.llm.packing import assign_batches, cut_sequences
 from sigatlas.llm.quality import judge_quality, learn_quality_rules
 from sigatlas.llm.simhash import near_duplicate_groups
+from sigatlas.llm.style_tree import build_style_tree, extract_main_text
 from sigatlas.llm.tables import read_corpus_table
+from sigatlas.llm.text import is_held_out
+from sigatlas.llm.tokenizer import Tokenizer
+from sigatlas.llm.toxicity import score_toxicity, train_toxicity_model
+from sigatlas.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
+from sigatlas.llm.warc import describe_records, page_chunks, read_chunks, write_archives
+from sigatlas.sources.staging import temporary_folder
+
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +52,20 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic; a third is held out from learning."""
+    docs, held_out = _texts(spark, folder), is_held_out(folds=3)
+    model = train_toxicity_model(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether `URL_RULES` allow or block each page; one that no rule fits is allowed."""
+    pages = read_corpus_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near duplicates."""
     return near_duplicate_groups(_texts(spark, folder), shingle_words=3, max_distance=3)
@@ -55,6 +85,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The length bucket, batch and slot of every token sequence of every document."""
+    return assign_batches(cut_sequences(_texts(spark, folder), Tokenizer.load()))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether rules learned from the labels keep it."""
     docs = _texts(spark, folder)
@@ -70,3 +105,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         "rejected_by",
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model; a fifth is held out from counting."""
+    docs, held_out = _texts(spark, folder), is_held_out(folds=5)
+    model = train_language_model(docs.where(~held_out), temporary_folder(spark, "language-model"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of each page without what its site's template adds."""
+    pages = read_corpus_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, build_style_tree(pages)).drop("html")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, and describe each record as it is read back."""
+    chunks = page_chunks(read_corpus_table(spark, folder, "pages"), min_revisit_bytes=0)
+    return describe_records(read_chunks(write_archives(chunks, temporary_folder(spark, "warc"))))
