@@ -46,7 +46,7 @@ def api_changes(fn_decl: DataFrame, files: DataFrame) -> DataFrame:
 def signature_history(files: DataFrame) -> DataFrame:
     """One row per signature and unbroken run of its crate's releases that list it."""
     loaded = loaded_files(files, "fn_decl")
-    listings = loaded.withColumn("records", F.array_distinct("records.proto_qual"))
+    listings = stage(loaded.withColumn("records", F.array_distinct("records.proto_qual")))
     releases = assign_ids(listings, ["src_crate", "written_at", "file_id"], "release")
     # A listing counts +1 at its release and -1 at the next. Within a run these cancel on the map
     # side, and only the run's two ends are left to be paired.
@@ -61,13 +61,19 @@ def signature_history(files: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("src_crate", "proto_qual").orderBy("release")
     runs = ends.withColumn("until", F.lead("release").over(in_order)).where(F.col("step") > 0)
 
-    first = releases.select("release", "file_id", "written_at")
+    # One release of a huge crate starts or ends nearly all its runs, so both joins are salted.
+    first = releases.select("release", F.col("file_id").alias("first_file_id"), "written_at")
     following = releases.select("src_crate", "release", "written_at")
-    return (
-        runs.join(first.toDF("release", "first_file_id", "valid_from"), "release")
-        .join(following.toDF("src_crate", "until", "valid_to"), ["src_crate", "until"], "left")
-        .withColumn("n_releases", (F.col("until") - F.col("release")).cast("int"))
-        .select("src_crate", "proto_qual", "first_file_id", "valid_from", "valid_to", "n_releases")
+    following = following.toDF("src_crate", "until", "valid_to")
+    runs = stage(runs)
+    dated = lookup(lookup(runs, first, "release"), following, ["src_crate", "until"], "left", runs)
+    return dated.select(
+        "src_crate",
+        "proto_qual",
+        "first_file_id",
+        F.col("written_at").alias("valid_from"),
+        "valid_to",
+        (F.col("until") - F.col("release")).cast("int").alias("n_releases"),
     )
 
 

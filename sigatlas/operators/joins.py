@@ -10,12 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 
 from sigatlas.sources.staging import stage
 
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
-SAMPLED_ROWS_PER_SALT = 10
+# A key that is sampled no more often than this may well have a single row.
+CHANCE_HITS = 10
+# A key is split into shares of at most this fraction of what a task gets on average.
+SHARE_OF_TASK = 0.25
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -38,31 +41,35 @@ def lookup(
     """Join many, possibly skewed `rows` to a `table`: inner, left, left_semi or left_anti.
 
     A table that fits is broadcast; if only the rows are few, it is first cut down to their keys.
-    Otherwise the rows of each hot key are spread over several tasks, and the table's rows for that
-    key are copied to each. Hot keys are found in a sample of `rows`, or of `like` if that has
-    similar keys and is cheaper to read. The sample decides only where rows meet, never which rows
-    come out.
+    Otherwise each hot key gets a grid of tasks: the rows are dealt along one side of it and copied
+    along the other, and the table's rows the other way round. A key is hot by its rows, and in an
+    inner join by its rows times the table's. Heat is measured on a sample of `rows`, or of `like`
+    if that has similar keys and is cheaper to read. The sample decides only where rows meet, never
+    which rows come out.
     """
     keys = [on] if isinstance(on, str) else list(on)
     fits = fits_broadcast(table)
-    if not fits and not rows.isStreaming and fits_broadcast(rows):
+    if not fits and fits_broadcast(rows):
         table = stage(prefilter(table, rows.select(*keys).distinct()))
         fits = fits_broadcast(table)
     if fits:
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows if like is None else like, keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys).distinct()
+    sampled = rows if like is None else like
+    grids = F.broadcast(_grids(sampled, table if how == "inner" else table.limit(0), keys))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        tagged = side.select("*", _key_hash(keys)).join(hot, "_hash", "left")
-        return tagged.select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        tagged = side.select("*", _key_hash(keys)).join(grids, "_hash", "left")
+        place = F.when(F.col(dealt) > 1, F.pmod(_lot(side), F.col(dealt))).otherwise(0)
+        places = F.sequence(F.lit(0), F.coalesce(copied, F.lit(1)) - 1)
+        placed = tagged.withColumn(dealt, place)
+        return placed.select(*side.columns, dealt, F.explode(places).alias(copied))
 
-    # A retried task reads the same partition, so this salt is repeatable; and unlike a hash of
-    # the row, it also spreads exact copies.
-    spread = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    sides = "_height", "_width"
+    joined = salted(rows, *sides).join(salted(table, *sides[::-1]), [*keys, *sides], how)
+    return joined.drop(*sides)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -77,11 +84,38 @@ def _key_hash(keys: list[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_hash")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of the most common keys, each with the number of tasks to spread it over."""
+def _lot(rows: DataFrame) -> Column:
+    """A number that a retried task draws again, and that differs even between exact copies.
+
+    Sums of fractions and gathered lists can change with the order of rows, and so are left out.
+    """
+    exact = (BinaryType, IntegralType, StringType)
+    columns = (field.name for field in rows.schema if isinstance(field.dataType, exact))
+    return F.hash(F.lit(0), *columns).cast("long") + F.spark_partition_id()
+
+
+def _grids(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """The hash of each hot key, with the `_height` to deal its rows over and the table's `_width`.
+
+    A hot key has over `SHARE_OF_TASK` of a task's load, so there are at most a few for each task.
+    """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(_key_hash(keys)).sample(SAMPLE_FRACTION, seed=0)
-    common = sample.groupBy("_hash").count().where(F.col("count") > SAMPLED_ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("count") / SAMPLED_ROWS_PER_SALT), F.lit(tasks))
-    hottest = common.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return stage(hottest.select("_hash", salts.cast("int").alias("_salts")))
+
+    def sample(side: DataFrame, is_row: bool) -> DataFrame:
+        drawn = side.sample(SAMPLE_FRACTION, seed=int(is_row))
+        return drawn.select(_key_hash(keys), F.lit(is_row).alias("is_row"))
+
+    def estimate(hits: Column) -> Column:
+        return F.when(hits > CHANCE_HITS, hits / SAMPLE_FRACTION).otherwise(1.0)
+
+    left, right = estimate(F.count_if("is_row")), estimate(F.count_if(~F.col("is_row")))
+    load = F.greatest(left * right, F.count("*") / SAMPLE_FRACTION).alias("load")
+    per_key = sample(rows, True).union(sample(table, False)).groupBy("_hash")
+    loads = per_key.agg(load, (left / right).alias("ratio"))
+
+    share = loads.agg(F.sum("load") * SHARE_OF_TASK / tasks).scalar()
+    cells = F.ceil(F.col("load") / F.greatest(share, F.lit(CHANCE_HITS / SAMPLE_FRACTION)))
+    hot = loads.withColumn("cells", cells).where(F.col("cells") > 1)
+    height = F.least("cells", F.ceil(F.sqrt(F.col("cells") * F.col("ratio"))))
+    sides = {"_height": height, "_width": F.ceil(F.col("cells") / height)}
+    return stage(hot.select("_hash", *(n.cast("int").alias(name) for name, n in sides.items())))

@@ -25,13 +25,6 @@ def skewed(spark):
     return spark.range(0, 60_000, 1, 8).select(key.alias("key"))
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcasts, how):
     table = spark.range(600).withColumn("key", F.nullif(F.col("id") % 500, F.lit(7)).cast("int"))
@@ -44,6 +37,23 @@ def test_a_lookup_spreads_hot_keys(spark, skewed, without_broadcasts, uncoalesce
     assert largest_share(lookup(skewed, table, "key", "left")) < 1 / 4
 
 
+@pytest.mark.parametrize("n_rows, n_matches", [(2, 60_000), (1500, 1500)])
+def test_a_lookup_spreads_the_matches_of_a_hub(
+    spark, without_broadcasts, uncoalesced, n_rows, n_matches
+):
+    def with_hub(size, name):
+        key = F.greatest(F.col("id") - size, F.lit(0)).alias("key")
+        return spark.range(0, size + 50, 1, 2).select(key, F.col("id").alias(name))
+
+    def summary(joined):
+        return joined.agg(F.count("*"), F.sum(F.hash("key", "row", "match"))).first()
+
+    rows, table = with_hub(n_rows, "row"), with_hub(n_matches, "match")
+    plain, spread = rows.join(table, "key"), lookup(rows, table, "key")
+    assert largest_share(plain) > 0.99 and largest_share(spread) < 1 / 3
+    assert summary(spread) == summary(plain)
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark):
     few, many = spark.range(3), spark.range(10**9)
     assert fits_broadcast(few) and not fits_broadcast(many)
