@@ -73,6 +73,21 @@ def releasing_staged() -> Iterator[None]:
             folder.remove()
 
 
+def _run_step(
+    step: Callable[..., DataFrame], *arguments: object
+) -> tuple[DataFrame, TemporaryFolder]:
+    with releasing_staged():
+        result = stage(step(*arguments))
+        folder = _staged_in_block.get().pop()
+    _staged_in_block.get([]).append(folder)
+    return result, folder
+
+
+def stage_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Run the step and stage its result, then remove whatever else it staged on the way."""
+    return _run_step(step, *arguments)[0]
+
+
 class Relay:
     """Stages the results of successive steps, each of which needs only the one before it."""
 
@@ -80,11 +95,8 @@ class Relay:
         self._latest: TemporaryFolder | None = None
 
     def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-        """Run and stage the step, then remove what it staged on the way and the earlier result."""
-        with releasing_staged():
-            result = stage(step(*arguments))
-            folder = _staged_in_block.get().pop()
-        _staged_in_block.get([]).append(folder)
+        """As `stage_step`, and then remove the earlier result as well."""
+        result, folder = _run_step(step, *arguments)
         if self._latest:
             self._latest.remove()
         self._latest = folder

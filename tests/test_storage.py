@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sigatlas.concurrency import concurrently
 from sigatlas.sources.files import TemporaryFolder
-from sigatlas.sources.staging import fresh_folder, releasing_staged, stage
+from sigatlas.sources.staging import Relay, fresh_folder, releasing_staged, stage
 from sigatlas.sources.store import Store
 from tests.support import assert_rows
 
@@ -37,6 +37,17 @@ def test_a_block_releases_only_what_it_staged(spark):
     assert_rows(outer, (0,))
 
 
+def test_a_relay_keeps_only_its_latest_result(spark):
+    def step(rows):
+        scratch.append(stage(rows))
+        return scratch[-1].select((F.col("id") + 1).alias("id"))
+
+    relay, scratch = Relay(), []
+    first = relay.advance(step, spark.range(1))
+    assert_rows(relay.advance(step, first), (2,))
+    assert not any(Path(urlparse(it.inputFiles()[0]).path).exists() for it in (first, *scratch))
+
+
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, tmp_path)
