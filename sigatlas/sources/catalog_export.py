@@ -1,8 +1,11 @@
 """Dumping a catalogue as JSON arrays, and restoring it from the dump alone.
 
-    <root>/manifest.json          the names of the tables
-    <root>/<table>/schema.json    the table's schema
-    <root>/<table>/part-*.json    its rows; every file is a complete array
+    <root>/manifest.json                 the tables with their schemas, and the current side
+    <root>/<table>/schema.json           the table's schema, for other readers
+    <root>/<table>/part-<side>-*.json    its rows; every file is a complete array
+
+Successive dumps take turns on the sides `a` and `b`. The manifest changes sides in one step once
+the new files are complete, and only then are the old ones set to `[]`.
 """
 
 from __future__ import annotations
@@ -15,58 +18,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sigatlas.concurrency import concurrently
 from sigatlas.functions.text import enclose
 from sigatlas.operators.numbering import ROW_BITS
 from sigatlas.sources.files import Location
-from sigatlas.sources.json_arrays import (
-    as_json,
-    existing_paths,
-    write_empty_arrays,
-    write_json_arrays,
-)
-from sigatlas.sources.staging import releasing_staged
+from sigatlas.sources.json_arrays import as_json, write_empty_arrays, write_json_arrays
+from sigatlas.sources.staging import releasing_staged, stage_all
+from sigatlas.sources.store import Store
+from sigatlas.sources.task_files import list_files, shared_folder
 
 # A reader has to take an array in one piece, so no file may grow with the table.
 ROWS_PER_FILE = 1 << 18
-
-
-class IncompleteExportError(RuntimeError):
-    """The export is being replaced, or its job stopped before it finished."""
+_MANIFEST = "manifest.json"
 
 
 @releasing_staged()
 def export_catalog(
     tables: Mapping[str, DataFrame], root: str, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
-    """Dump stored tables in one job without a shuffle, replacing an earlier dump in `root`."""
+    """Dump stored tables in one job without a shuffle. If it fails, an earlier dump stays whole."""
     spark = next(iter(tables.values())).sparkSession
-    manifest = Location(spark, f"{root}/manifest.json")
-    is_rerun = manifest.exists()
-    manifest.write_text(json.dumps({"tables": None}))
-
-    def write_rows() -> DataFrame:
-        shard = _shard(rows_per_file)
-        lines = (
-            rows.select(enclose(f"{name}/part-", shard, ".json").alias("path"), as_json("*"))
-            for name, rows in tables.items()
-        )
-        return write_json_arrays(reduce(DataFrame.union, lines), root)
-
-    def write_schemas() -> None:
-        for name, rows in tables.items():
-            Location(spark, f"{root}/{name}/schema.json").write_text(rows.schema.json())
+    folder, manifest = shared_folder(spark, root), Location(spark, f"{root}/{_MANIFEST}")
+    is_rerun = bool(Location(spark, root).names())
+    side = "b" if manifest.exists() and json.loads(manifest.read_text())["side"] == "a" else "a"
+
+    def put(path: str, value: object) -> None:
+        folder.write(path, lambda stream: stream.write(json.dumps(value).encode()))
+
+    shard = _shard(rows_per_file)
+    lines = (
+        rows.select(enclose(f"{name}/part-{side}-", shard, ".json").alias("path"), as_json("*"))
+        for name, rows in tables.items()
+    )
+    written = write_json_arrays(reduce(DataFrame.union, lines), root)
+    filled = written.select(F.substring_index("path", "/", 1)).distinct().collect()
+    for name in set(tables) - {name for (name,) in filled}:
+        put(f"{name}/part-{side}-0-0.json", [])
 
-    written, _ = concurrently(spark, write_rows, write_schemas)
-    if is_rerun:
-        earlier = existing_paths(spark, root, "part-*.json")
-        write_empty_arrays(earlier.join(written, "path", "left_anti"), root)
+    def clear_unused(sides: str) -> None:
+        if is_rerun:
+            is_part = F.col("path").rlike(rf"\A[^/]+/part-{sides}-[0-9]+-[0-9]+\.json\z")
+            parts = list_files(spark, root).where(is_part)
+            write_empty_arrays(parts.join(written, "path", "left_anti"), root)
 
-    filled = written.select(F.substring_index("path", "/", 1)).distinct().collect()
-    if empty := set(tables) - {name for (name,) in filled}:
-        paths = F.explode(F.lit([f"{name}/part-0-0.json" for name in empty])).alias("path")
-        write_empty_arrays(spark.range(1).select(paths), root)
-    manifest.write_text(json.dumps({"tables": list(tables)}))
+    clear_unused(side)
+    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+    put(_MANIFEST, {"side": side, "tables": schemas})
+    for name, schema in schemas.items():
+        put(f"{name}/schema.json", schema)
+    clear_unused(f"[^{side}]")
 
 
 def _shard(rows_per_file: int) -> Column:
@@ -77,18 +76,26 @@ def _shard(rows_per_file: int) -> Column:
 
 def restore_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of a dump, with the types that they had when they were exported."""
-    names = json.loads(Location(spark, f"{root}/manifest.json").read_text())["tables"]
-    if names is None:
-        raise IncompleteExportError(f"the export in {root} is not complete")
+    manifest = Location(spark, f"{root}/{_MANIFEST}")
+    if not manifest.exists():
+        raise FileNotFoundError(f"{root} holds no complete catalogue")
+    dump = json.loads(manifest.read_text())
 
     def restore(name: str) -> DataFrame:
-        schema = json.loads(Location(spark, f"{root}/{name}/schema.json").read_text())
-        return spark.read.schema(StructType.fromJson(schema)).json(
+        return spark.read.schema(StructType.fromJson(dump["tables"][name])).json(
             f"{root}/{name}",
             multiLine=True,
             encoding="UTF-8",
             mode="FAILFAST",
-            pathGlobFilter="part-*.json",
+            pathGlobFilter=f"part-{dump['side']}-*.json",
         )
 
-    return {name: restore(name) for name in names}
+    return {name: restore(name) for name in dump["tables"]}
+
+
+def open_catalog(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
+    """The tables of a published catalogue, or of a dump, which is parsed once for all its uses."""
+    if store := Store(spark, folder):
+        return store
+    restored = restore_catalog(spark, folder)
+    return dict(zip(restored, stage_all(*restored.values())))

@@ -11,14 +11,13 @@ from functools import reduce
 from operator import and_
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from sigatlas.functions.text import enclose
 from sigatlas.operators.ranking import top_k
 from sigatlas.schemas import DATASETS, RECORDS
-from sigatlas.sources.files import file_tree
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -30,19 +29,6 @@ _STRICT_JSON = {
 _SEAL = f"seal_{uuid4().hex}"
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `root`, at any depth, as export files. A rewritten file gets a new id.
-
-    As everywhere in Spark, hidden files and files of no bytes are passed over.
-    """
-    return file_tree(spark, root).select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        "path",
-        F.col("modificationTime").alias("written_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
 def classify_files(files: DataFrame) -> DataFrame:
     """Add the `src_crate` and `dataset` that the path names; a stray file has no dataset."""
     parts = F.split("path", "/")
@@ -52,20 +38,25 @@ def classify_files(files: DataFrame) -> DataFrame:
     return files.withColumns({"src_crate": crate, "dataset": dataset})
 
 
-def parse_files(classified: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
+def parse_files(
+    classified: DataFrame, datasets: Sequence[str] = DATASETS, strict_text: bool = True
+) -> DataFrame:
     """Add `status`, `n_records` and the `reason` for a quarantine; works on streams as well.
 
-    A loaded file has its typed records in the column named after its dataset.
+    A loaded file has its typed records in the column named after its dataset. Without
+    `strict_text`, which is costly, a number or other value in place of a text is read as that text.
     """
-    attempts = (F.when(F.col("dataset") == it, _parse_body(it)).alias(it) for it in datasets)
-    parsed = _with_columns_once(classified, *attempts)
-    judged = _with_columns_once(parsed, *(_judge(it).alias(f"{it}_verdict") for it in datasets))
+    as_read = {it: _untyped_text(RECORDS[it]) if strict_text else RECORDS[it] for it in datasets}
+    dataset = F.col("dataset")
+    attempts = (F.when(dataset == it, _parse_body(as_read[it])).alias(it) for it in as_read)
+    verdicts = (_judge(it, as_read[it]).alias(f"{it}_verdict") for it in as_read)
+    judged = _with_columns_once(_with_columns_once(classified, *attempts), *verdicts)
 
     reason = F.coalesce(*(f"{it}_verdict.reason" for it in datasets))
     records = {it: F.col(f"{it}_verdict.records") for it in datasets}
     sizes = (F.when(array.isNotNull(), F.size(array)) for array in records.values())
     status = (
-        F.when(F.col("dataset").isNull(), "ignored")
+        F.when(dataset.isNull(), "ignored")
         .when(reason.isNull(), "loaded")
         .otherwise("quarantined")
     )
@@ -108,27 +99,26 @@ def _with_columns_once(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def _parse_body(dataset: str) -> Column:
+def _parse_body(schema: StructType) -> Column:
     """Parse `body` in a way that shows what Spark's lenient JSON parser would overlook.
 
     The parser takes a lone object for an array and ignores trailing text. So the body is parsed
-    inside a list that ends with a seal, which is found only if the body is one whole value. The
-    parser also turns any value into text on request, so text fields are read as variants.
+    inside a list that ends with a seal, which is found only if the body is one whole value.
     """
-    schema = RECORDS[dataset]
     sealed = enclose(f'{{"{_SEAL}":[', "body", f',[{{"{schema[0].name}":"{_SEAL}"}}]]}}')
-    envelope = StructType().add(_SEAL, ArrayType(ArrayType(_untyped_text(schema))))
+    envelope = StructType().add(_SEAL, ArrayType(ArrayType(schema.toNullable())))
     return F.from_json(sealed, envelope.add("corrupt", StringType()), _STRICT_JSON)
 
 
-def _judge(dataset: str) -> Column:
+def _judge(dataset: str, as_read: StructType) -> Column:
     """The `records` of a parsed body, or else the `reason` to refuse it."""
     schema = ArrayType(RECORDS[dataset], containsNull=False)
     arrays = F.col(dataset)[_SEAL]
     seal = F.get(F.get(arrays, 1), 0)[RECORDS[dataset][0].name].cast("string")
     is_whole = (F.size(arrays) == 2) & (seal == _SEAL)
     records = F.get(arrays, 0)
-    is_valid = is_whole & F.col(dataset)["corrupt"].isNull() & _conforms(records, schema, False)
+    conforms = _conforms(records, ArrayType(as_read, containsNull=False), nullable=False)
+    is_valid = is_whole & F.col(dataset)["corrupt"].isNull() & conforms
     reason = (
         F.when(F.col("body").isNull(), "no readable body")
         .when(~F.col("body").rlike(r"\S"), "empty body")
@@ -148,10 +138,12 @@ def _judge(dataset: str) -> Column:
 
 
 def _untyped_text(data_type: DataType) -> DataType:
+    """The type with variants for texts, as the parser would turn any value into a text."""
     if isinstance(data_type, StructType):
-        return StructType([StructField(it.name, _untyped_text(it.dataType)) for it in data_type])
+        fields = (StructField(it.name, _untyped_text(it.dataType), it.nullable) for it in data_type)
+        return StructType(list(fields))
     if isinstance(data_type, ArrayType):
-        return ArrayType(_untyped_text(data_type.elementType))
+        return ArrayType(_untyped_text(data_type.elementType), data_type.containsNull)
     return VariantType() if isinstance(data_type, StringType) else data_type
 
 
@@ -163,7 +155,7 @@ def _conforms(value: Column, data_type: DataType, nullable: bool) -> Column:
     elif isinstance(data_type, ArrayType):
         item_type, item_nullable = data_type.elementType, data_type.containsNull
         fits = F.forall(value, lambda item: _conforms(item, item_type, item_nullable))
-    elif isinstance(data_type, StringType):
+    elif isinstance(data_type, VariantType):
         fits = F.schema_of_variant(value).isin(["STRING", "VOID"] if nullable else ["STRING"])
     else:
         fits = F.lit(True)

@@ -1,22 +1,8 @@
-"""Folder trees and small control files on any Hadoop file system."""
+"""Folders and small control files on any Hadoop file system."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def file_tree(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
-    """The matching files under `root`, at any depth, as rows of Spark's binary file source."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
-    # Spark would start a task for each of thousands of tiny crate folders.
-    tasks = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(tasks), 4 * spark.sparkContext.defaultParallelism))
-    try:
-        return reader.load(str(root), format="binaryFile")
-    finally:
-        spark.conf.set(_LISTING_TASKS, tasks)
+from pyspark.sql import SparkSession
 
 
 class Location:

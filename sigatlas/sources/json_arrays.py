@@ -1,26 +1,28 @@
-"""A sink for files that each hold one JSON array, under names that the data chooses.
+"""Files that each hold one JSON array, under names that the data chooses.
 
 Spark's own writers produce JSON lines under generated names, which the consumers of crate folders
-and catalogue dumps cannot read. Here Spark serialises and routes the records, and each task
-streams its share to the shared file system.
+and catalogue dumps cannot read, and its reader takes an array only in one piece. Here Spark
+serialises, routes and parses the records, and tasks stream the bytes to and from the files.
 """
 
 from __future__ import annotations
 
-import posixpath
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
-from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sigatlas.sources.files import Location, file_tree
 from sigatlas.sources.staging import stage
+from sigatlas.sources.task_files import shared_folder
+
+BYTES_PER_PIECE = 1 << 20
+_BYTES_PER_BATCH = 8 << 20
 
 
 def as_json(*columns: str) -> Column:
@@ -32,10 +34,9 @@ def write_json_arrays(lines: DataFrame, root: str) -> DataFrame:
     """Write the `json` records of each `path` as one array, and return the paths written.
 
     The rows of a path must be adjacent within one partition. An empty `json` adds no record but
-    makes sure that the file exists. A file is moved into place only once it is complete, so a
-    task can be lost or run twice.
+    makes sure that the file exists. A task can be lost or run twice.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", Location(lines.sparkSession, root).uri())
+    folder = shared_folder(lines.sparkSession, root)
 
     def runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
         for batch in batches:
@@ -49,19 +50,16 @@ def write_json_arrays(lines: DataFrame, root: str) -> DataFrame:
         as_one_list = pa.ListArray.from_arrays([0, len(records)], records)
         return pc.binary_join(as_one_list, pa.scalar(",\n", records.type))[0].as_buffer()
 
+    def fill(runs: Iterable[tuple[str, pa.Array]], stream: pa.NativeFile) -> None:
+        stream.write(b"[")
+        for number, records in enumerate(run for _, run in runs if len(run)):
+            stream.write(b",\n" if number else b"")
+            stream.write(joined(records))
+        stream.write(b"]\n")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
         for path, runs in groupby(runs_by_path(batches), key=lambda run: run[0]):
-            folder = posixpath.dirname(f"{base}/{path}")
-            pending = f"{folder}/_pending-{uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(pending) as stream:
-                stream.write(b"[")
-                for number, records in enumerate(run for _, run in runs if len(run)):
-                    stream.write(b",\n" if number else b"")
-                    stream.write(joined(records))
-                stream.write(b"]\n")
-            file_system.move(pending, f"{base}/{path}")
+            folder.write(path, partial(fill, runs))
             yield pa.record_batch({"path": [path]})
 
     return stage(lines.select("path", "json").mapInArrow(write, "path string"))
@@ -72,9 +70,56 @@ def write_empty_arrays(paths: DataFrame, root: str) -> None:
     write_json_arrays(paths.select("path").distinct().withColumn("json", F.lit("")), root)
 
 
-def existing_paths(spark: SparkSession, root: str, name_glob: str) -> DataFrame:
-    """The `folder/name` of the matching files in the direct subfolders of `root`."""
-    depth = len(re.findall(r"[^/]+", Location(spark, root).uri()))
-    parts = F.array_remove(F.split("path", "/"), "")
-    files = file_tree(spark, root, name_glob).where(F.size(parts) == depth + 2)
-    return files.select(F.substring_index("path", "/", -2).alias("path"))
+def _last_separator(start: bytes) -> int:
+    """Where the last comma between two items lies in the start of an array; 0 if there is none."""
+    unescaped = start.rstrip()[:-1].replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
+    text = np.frombuffer(unescaped, np.uint8)
+    places = np.flatnonzero(np.isin(text, list(b'"[]{},')))
+    places = places[~np.logical_xor.accumulate(text[places] == ord('"'))]
+    marks = text[places]
+    depths = np.isin(marks, list(b"[{")).cumsum() - np.isin(marks, list(b"]}")).cumsum()
+    # A stray comma has no object on one side. It stays within a piece, and so still breaks it.
+    separates = (marks[:-2] == ord("}")) & (marks[1:-1] == ord(",")) & (marks[2:] == ord("{"))
+    return int(places[1:-1][separates & (depths[1:-1] == 1)].max(initial=0))
+
+
+def split_array(stream: pa.NativeFile, piece_bytes: int) -> Iterator[bytes]:
+    """Cut an array of objects into arrays of about `piece_bytes`; if it is broken, one is."""
+    pending = stream.read(piece_bytes)
+    while more := stream.read(max(piece_bytes, len(pending) // 2)):
+        if cut := _last_separator(pending):
+            yield pending[:cut] + b"]"
+            pending = b"[" + pending[cut + 1 :]
+        pending += more
+    yield pending
+
+
+def read_json_arrays(files: DataFrame, root: str, piece_bytes: int = BYTES_PER_PIECE) -> DataFrame:
+    """Each row of `files`, once for each `piece` of the array at its `path`, with that as `body`.
+
+    However large a file is, no more than a few pieces are in memory. An empty file is one empty
+    piece, and the body of a piece that is not UTF-8 is null.
+    """
+    folder = shared_folder(files.sparkSession, root)
+
+    def batch_of(listed: pa.RecordBatch, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        rows, numbers, bodies = map(list, zip(*pieces))
+        return listed.take(rows).append_column("piece", numbers).append_column("body", bodies)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listed in batches:
+            pieces, size = [], 0
+            for row, path in enumerate(listed["path"].to_pylist()):
+                with folder.open(path) as stream:
+                    for number, body in enumerate(split_array(stream, piece_bytes)):
+                        pieces.append((row, number, body))
+                        if (size := size + len(body)) >= _BYTES_PER_BATCH:
+                            yield batch_of(listed, pieces)
+                            pieces, size = [], 0
+            if pieces:
+                yield batch_of(listed, pieces)
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = StructType(list(files.schema)).add("piece", "long").add("body", "binary")
+    pieces = files.repartition(tasks, "path").mapInArrow(read, schema.toNullable())
+    return pieces.withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))

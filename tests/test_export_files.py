@@ -1,17 +1,24 @@
 """Reading raw export files into a record store. All bodies are made up, many broken on purpose."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from sigatlas.operators.records import list_records
+from sigatlas.plans.end_to_end import catalog_from_files
+from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.plans.record_store import RecordStore
 from sigatlas.sources import store as store_module
-from sigatlas.sources.export_files import classify_files, parse_files, read_file_tree, scan_files
+from sigatlas.sources.crate_files import read_file_tree, write_records
+from sigatlas.sources.export_files import classify_files, parse_files, scan_files
+from sigatlas.sources.tables import Records
 from tests.support import (
     assert_rows,
+    bag,
     body_of,
     declaration,
+    define,
     export_file,
     file_states,
     frame,
@@ -125,7 +132,11 @@ def test_the_newest_readable_file_wins_in_any_order(spark, tmp_path, monkeypatch
         ("broken", "stored()", None),
         ("added", "first()", 6),
     )
-    assert store.history("fn_decl").count() == 4
+    live = bag(live_signatures(store))
+    assert len({Path(it).parent for it in store.history("fn_decl").inputFiles()}) == 1
+    assert store.history("fn_decl").count() == 8
+    store.expire()
+    assert store.history("fn_decl").count() == 4 and bag(live_signatures(store)) == live
     assert_rows(store.quarantine().select("file_id", "body"), (5, "[{"))
 
     settled = file_states(tmp_path)
@@ -141,6 +152,10 @@ def test_a_folder_tree_is_ingested_at_any_depth(spark, tmp_path):
         "a/fn_decl.json": body_of([function(None, "new")]).encode(),
         "b/fn_decl.json": b'[{"proto": "\xff", "proto_qual": "", "args": []}]',
         "b/notes.txt": b"stray",
+        "_priv/fn_decl.json": body_of([function(None, "hidden")]).encode(),
+        ".dot/größe/fn_decl.json": body_of([function(None, "spelled")]).encode(),
+        "zero/fn_decl.json": b"",
+        "gap/fn_decl.1.json": body_of([function(None, "orphan")]).encode(),
     }
     for second, (name, content) in enumerate(contents.items()):
         path = tmp_path / "exp" / name
@@ -149,6 +164,41 @@ def test_a_folder_tree_is_ingested_at_any_depth(spark, tmp_path):
         os.utime(path, (second, second))
     store = RecordStore(spark, tmp_path / "store")
     store.ingest(read_file_tree(spark, tmp_path / "exp"))
-    assert_rows(live_signatures(store).drop("file_id"), ("a", "new()"))
+    live = ("a", "new()"), ("_priv", "hidden()"), ("größe", "spelled()")
+    assert_rows(live_signatures(store).drop("file_id"), *live)
     statuses = store.files().groupBy("status").count()
-    assert_rows(statuses, ("loaded", 2), ("quarantined", 1), ("ignored", 1))
+    assert_rows(statuses, ("loaded", 4), ("quarantined", 3), ("ignored", 1))
+    assert_rows(
+        store.quarantine().select("path", "reason"),
+        ("b/fn_decl.json", "no readable body"),
+        ("zero/fn_decl.json", "empty body"),
+        ("gap/fn_decl.1.json", "a file of the dataset is missing"),
+    )
+
+
+def test_the_catalog_of_a_sharded_tree_is_that_of_its_records(spark, odd, tmp_path):
+    write_records(Records.read(spark, odd), tmp_path / "exp", bytes_per_file=2000)
+    assert list(tmp_path.glob("exp/*/fn_decl.2.json"))
+    files = read_file_tree(spark, tmp_path / "exp", piece_bytes=500)
+    prototypes = list_prototypes(catalog_from_files(files, tmp_path / "out")).drop("id")
+    assert bag(prototypes) == bag(define("build_flat_catalog", odd))
+
+
+def test_one_broken_shard_quarantines_its_whole_release(spark, tmp_path):
+    def publish(name):
+        functions = [function(None, name, crate="big")] * 40
+        write_records(make_records(spark, functions), tmp_path / "exp", bytes_per_file=1000)
+
+    def ingest():
+        store.ingest(read_file_tree(spark, tmp_path / "exp"))
+        return live_signatures(store).groupBy("record_key").count()
+
+    store, shard = RecordStore(spark, tmp_path / "store"), tmp_path / "exp/big/fn_decl.2.json"
+    publish("old")
+    assert_rows(ingest(), ("old()", 40))
+    publish("new")
+    shard.write_bytes((whole := shard.read_bytes())[:-3])
+    assert_rows(ingest(), ("old()", 40))
+    assert_rows(store.quarantine().select("path"), ("big/fn_decl.2.json",))
+    shard.write_bytes(whole)
+    assert_rows(ingest(), ("new()", 40))

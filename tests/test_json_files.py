@@ -1,5 +1,6 @@
 """Writing crate folders and catalogue dumps, and reading them back."""
 
+import io
 import json
 
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from sigatlas.plans.extract import extract_crate_records
 from sigatlas.schemas import DATASETS
-from sigatlas.sources.catalog_export import IncompleteExportError, export_catalog, restore_catalog
-from sigatlas.sources.crate_files import scan_records, write_records
+from sigatlas.sources.catalog_export import export_catalog, restore_catalog
+from sigatlas.sources.crate_files import read_file_tree, scan_dataset, scan_records, write_records
+from sigatlas.sources.json_arrays import split_array
 from sigatlas.sources.tables import Facts
-from tests.support import assert_rows, bag, define, function, make_records
+from sigatlas.sources.task_files import list_files
+from tests.support import assert_rows, bag, body_of, define, function, make_records
 
 
 def test_extraction_writes_the_nested_records_of_every_crate(spark, odd, tmp_path):
@@ -26,10 +29,13 @@ def test_extraction_writes_the_nested_records_of_every_crate(spark, odd, tmp_pat
 
 def test_any_crate_name_stays_inside_the_tree(spark, tmp_path):
     crates = ["", ".", "..", "../up", "a/b", "_hidden", "%41", "a+b c", "c:d", "*[x]", "𝒜", "k=v"]
+    crates += ["größe", "%%", "%%a%2Fb"]
     root = tmp_path / "my exp"
     write_records(make_records(spark, [function(None, "f", crate=it) for it in crates]), root)
     assert list(tmp_path.iterdir()) == [root]
+    assert {"größe", "_hidden", "%41", "a+b c"} <= {path.name for path in root.iterdir()}
     assert_rows(scan_records(spark, root).fn_decl.select("src_crate"), *zip(crates))
+    assert_rows(read_file_tree(spark, root).select("src_crate").distinct(), *zip(crates))
 
 
 def test_a_rerun_replaces_all_shards_of_its_own_crates(spark, tmp_path):
@@ -43,14 +49,61 @@ def test_a_rerun_replaces_all_shards_of_its_own_crates(spark, tmp_path):
     assert_rows(found, ("a", "only", 1), ("b", "same", 50))
 
 
-def test_a_scan_names_a_broken_file(spark, tmp_path):
+# Each is broken on purpose.
+@pytest.mark.parametrize(
+    "body, reason",
+    [
+        ('[{"proto": "f"', "not one complete JSON array"),
+        ("", "empty body"),
+        ('[{"proto": "f", "args": []}]', "a record does not fit"),
+    ],
+)
+def test_a_scan_names_a_broken_file(spark, tmp_path, body, reason):
     (tmp_path / "a").mkdir()
-    # Cut off on purpose.
-    (tmp_path / "a/fn_decl.json").write_text('[{"proto": "f"')
-    with pytest.raises(PySparkException, match="a/fn_decl.json: not one complete JSON array"):
+    (tmp_path / "a/fn_decl.json").write_text(body)
+    with pytest.raises(PySparkException, match=f"a/fn_decl.json: {reason}"):
         scan_records(spark, tmp_path).fn_decl.count()
 
 
+def test_another_producers_large_file_is_scanned_in_pieces(spark, tmp_path):
+    names = [f'{n}"}},{{\\𝒜' for n in range(300)]
+    records = ({**function("u8", name, ["a", "b"]), "extra": [{}, {}]} for name in names)
+    body = body_of(records, indent=1)
+    for path in ("_old/.cache/größe/fn_decl.json", "a/fn_decl.json.bak", "a/my_fn_decl.json"):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(body)
+
+    found = scan_records(spark, tmp_path, piece_bytes=1000).fn_decl
+    assert_rows(found.select("src_crate", "proto"), *(("größe", name) for name in names))
+    assert bag(scan_dataset(spark, tmp_path / "_old/.cache/größe", "fn_decl")) == bag(found)
+    pieces = read_file_tree(spark, tmp_path, piece_bytes=1000)
+    assert pieces.agg(F.max(F.length("body"))).first()[0] < 2000
+
+
+@pytest.mark.parametrize("piece_bytes", range(1, 24))
+def test_an_array_is_whole_exactly_if_its_pieces_are(piece_bytes):
+    def parsed(*texts):
+        try:
+            return [item for text in texts for item in json.loads(text)]
+        except ValueError:
+            return None
+
+    whole = json.dumps([{"a": '\\"},{\\'}, {}, {"b": [{}, {"c": "]"}]}, {}, {}]).encode()
+    # Corrupted on purpose: cut off anywhere, or with a stray mark anywhere.
+    marks = (b"", b",", b"]", b"][", b'"', b"x")
+    cases = [whole[:at] + mark + whole[at:] for at in range(len(whole) + 1) for mark in marks]
+    for text in cases + [whole[:at] for at in range(len(whole))]:
+        assert parsed(*split_array(io.BytesIO(text), piece_bytes)) == parsed(text)
+
+
+def test_a_listing_is_shared_out_among_tasks(spark, tmp_path):
+    paths = [f"{a}/_{b}/.{c}/file" for a in range(3) for b in range(3) for c in range(2)]
+    for path in [*paths, "0/.file.crc", f"0/_pending-{'0' * 32}"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).touch()
+    assert_rows(list_files(spark, tmp_path, entries_per_task=2).select("path"), *zip(paths))
+
+
 def test_a_dump_restores_types_and_values(spark, tmp_path):
     awkward = spark.range(3).select(
         (F.col("id") + 2**62).alias("id"),
@@ -85,14 +138,14 @@ def test_a_task_that_dies_midway_leaves_no_trace(spark, tmp_path):
     assert restored.count() == restored.distinct().count() == 300_000
 
 
-def test_a_dump_replaces_an_earlier_or_a_failed_one(spark, tmp_path):
+def test_a_dump_replaces_an_earlier_one_only_once_it_is_complete(spark, tmp_path):
     export_catalog({"numbers": spark.range(100), "dropped": spark.range(1)}, tmp_path)
     failing = spark.range(1).withColumn("id", F.raise_error("task lost").cast("int"))
     with pytest.raises(PySparkException, match="task lost"):
-        export_catalog({"numbers": failing}, tmp_path)
-    with pytest.raises(IncompleteExportError):
-        restore_catalog(spark, tmp_path)
+        export_catalog({"numbers": spark.range(0, 500, 1, 30).union(failing)}, tmp_path)
+    assert bag(restore_catalog(spark, tmp_path)["numbers"]) == bag(spark.range(100))
 
     export_catalog({"numbers": spark.range(0, 2, 1, 1)}, tmp_path)
     (numbers,) = restore_catalog(spark, tmp_path).values()
     assert_rows(numbers, (0,), (1,))
+    assert sum(len(json.loads(it.read_bytes())) for it in tmp_path.glob("*/part-*")) == 2
