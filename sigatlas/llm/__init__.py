@@ -4,10 +4,3 @@ Nothing else in the library depends on this subpackage. Its operators read docum
 a `doc_id` and a `text`, and web pages as rows with a `page_id`, a `url` and `html`. Other columns
 never affect a result; where an operator adds a column, it replaces any of the same name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from sigatlas.llm.task_files import write_whole
+from sigatlas.sources.task_files import SharedFolder
 
 _MAPPED_SHARDS = 8192
 
@@ -63,7 +63,8 @@ def write_shard(
         with pa.ipc.new_file(stream, batch.schema) as writer:
             writer.write_batch(batch)
 
-    write_whole(f"{table}-{shard}.arrow", write)
+    folder, _, name = table.rpartition("/")
+    SharedFolder(folder).write(f"{name}-{shard}.arrow", write)
 
 
 class HashArrays:

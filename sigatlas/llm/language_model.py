@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
-from sigatlas.llm.hash_arrays import HashArrays, run_starts, shard_of, write_shard
+from sigatlas.llm.hash_arrays import HashArrays, run_starts, write_shard
 from sigatlas.llm.ngram_counts import BLOCKS, MAX_FAN_OUT, Exchange, extend_hash
 from sigatlas.llm.rows import unpack
-from sigatlas.llm.task_files import new_folder
 from sigatlas.llm.text import or_empty
 from sigatlas.sources.files import Location
+from sigatlas.sources.task_files import new_folder
 
 ORDER = 3
 TOKENS_PER_SHARD = 1_000_000

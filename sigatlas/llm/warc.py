@@ -16,8 +16,10 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain, count
 from string import ascii_uppercase, digits
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,10 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sigatlas.llm.task_files import new_folder, open_stream, write_whole
 from sigatlas.llm.text import utf8
 from sigatlas.operators.joins import lookup
 from sigatlas.sources.staging import stage
+from sigatlas.sources.task_files import SharedFolder, new_folder
 
 CHUNK_BYTES = 32 << 10
 MAX_HEADER_BYTES = 4 << 20
@@ -149,7 +151,7 @@ def page_chunks(
     )
 
 
-def _write_records(rows: Iterator[tuple], stream: pa.NativeFile, level: int) -> None:
+def _write_records(rows: Iterator[tuple], level: int, stream: pa.NativeFile) -> None:
     """Write each record as a gzip member of its own, so that readers can seek to it."""
     expected = None
     for record_id, number, is_last, header, http_head, data in rows:
@@ -177,9 +179,9 @@ def write_archives(chunks: DataFrame, folder: str, level: int = 1) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(cell.as_py() for cell in row) for b in batches for row in zip(*b.columns))
         if first := next(rows, None):
-            archive = f"{uri}/part-{TaskContext.get().partitionId():05d}.warc.gz"
-            write_whole(archive, lambda stream: _write_records(chain([first], rows), stream, level))
-            yield pa.record_batch({"archive": [archive]})
+            name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
+            SharedFolder(uri).write(name, partial(_write_records, chain([first], rows), level))
+            yield pa.record_batch({"archive": [f"{uri}/{name}"]})
 
     ordered = chunks.select("record_id", "chunk_number", "is_last", "header", "http_head", "data")
     return stage(ordered.mapInArrow(write, "archive string"))
@@ -243,7 +245,8 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for archive in (uri for listing in listings for uri in listing["archive"].to_pylist()):
-            with io.BufferedReader(open_stream(archive), 1 << 16) as stream:
+            folder, _, name = archive.rpartition("/")
+            with io.BufferedReader(SharedFolder(folder).open(unquote(name)), 1 << 16) as stream:
                 for row in _read_records(stream, archive, chunk_bytes):
                     rows.append(row)
                     size += sum(map(len, row[4:7]))
