@@ -35,9 +35,9 @@ from sigatlas.operators.joins import lookup
 from sigatlas.sources.staging import releasing_staged, stage
 
 THRESHOLD = 0.7
-WINDOW_BYTES = 48
-WINDOW_STEP = 36
-MIN_MATCH = 5
+WINDOW_BYTES = 56
+WINDOW_STEP = 42
+MIN_MATCH = 6
 # Greater gains are calibrated together with this one.
 TOP_GAIN = 6
 FOLDS = 3
@@ -77,8 +77,14 @@ class ToxicityModel:
     curve: Curve
 
 
+def _spaced(*words: bytes) -> bytes:
+    """Two spaces around each word, so that a whole word's match saves more than a part's."""
+    return b"  ".join((b"", *words, b""))
+
+
 def _normalize(text: bytes) -> bytes:
-    return b" " + text.decode(errors="replace").lower().encode().translate(_BREAKS_TO_SPACES) + b" "
+    lowered = text.decode(errors="replace").lower().encode()
+    return _spaced(*lowered.translate(_BREAKS_TO_SPACES).split())
 
 
 def _stems(word: bytes) -> set[bytes]:
@@ -109,7 +115,7 @@ def _look_alikes(markers: list[bytes], ordinary: Counter) -> list[bytes]:
     """For each way of matching parts of the markers, the commonest other word that does."""
 
     def pieces(word: bytes) -> set[bytes]:
-        spaced = b" " + word + b" "
+        spaced = _spaced(word)
         return {spaced[i : i + MIN_MATCH] for i in range(len(spaced) - MIN_MATCH + 1)}
 
     marked, excluded = set().union(*map(pieces, markers)), set(markers)
@@ -126,7 +132,7 @@ def _by_frequency(words: Counter) -> list[bytes]:
 
 def _word_list(words: Iterable[bytes]) -> bytes:
     """Dictionary content in which no match can run from one word into the next."""
-    return b"".join(b" " + word + b" \n" for word in words)[:WORD_LIST_BYTES]
+    return b"".join(_spaced(word) + b"\n" for word in words)[:WORD_LIST_BYTES]
 
 
 def _background(texts: Sequence[bytes]) -> bytes:
