@@ -2,46 +2,63 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Interaction
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigatlas.functions.text import name_words
-from sigatlas.operators.joins import lookup
-from sigatlas.sources.staging import stage
+from sigatlas.learning.features import hash_features
 
 _CRATES_PER_PARTITION = 100_000
+# With just k centres, k-means often splits one topic and joins two others.
+_CENTRES_PER_TOPIC = 3
 
 
 def cluster_crates(functions: DataFrame, k: int = 12, n_dimensions: int = 1 << 15) -> DataFrame:
-    """A k-means `cluster` for each crate, from the unit vector of its distinct words.
+    """A k-means `cluster` for each crate, from the unit vector of all its distinct words.
 
-    Centres have a coordinate for the `n_dimensions` most widespread words. Rarer ones would be
-    near zero in every centre, so they only count towards a vector's length; this also bounds the
-    vector of a huge crate.
+    Each word is hashed to one of `n_dimensions` coordinates, with a sign of its own. Collisions
+    then cancel on average, so distances are kept however many words there are.
     """
-    words = functions.select("src_crate", F.explode(name_words("proto")).alias("word"))
-    words = stage(words.distinct())
-    spread = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n_dimensions)
-    vocabulary = stage(spread.select("word", F.lit(True).alias("is_dimension")))
-    crates = stage(
-        lookup(words, vocabulary, "word", "left")
-        .groupBy("src_crate")
-        .agg(
-            F.count("*").cast("int").alias("n_words"),
-            F.collect_list(F.when(F.col("is_dimension"), F.col("word"))).alias("words"),
-        )
-    )
+    words = functions.select("src_crate", F.explode(name_words("proto")).alias("word")).distinct()
+    counted = words.select("src_crate", F.array("word").alias("tokens"), F.lit(1).alias("n_words"))
+    sign = F.when(F.xxhash64("token") < 0, -1.0).otherwise(1.0)
+    crates = hash_features(counted, "src_crate", n_dimensions, F.sum(sign), n_words=F.sum)
+    crates = crates.withColumn("n_words", F.col("n_words").cast("int"))
     n_crates = crates.count()
     if n_crates == 0:
         return crates.select("src_crate", "n_words", F.lit(0).alias("cluster"))
 
     # Seeding samples by position, so the same crates must always lie in the same places.
     placed = crates.repartition(n_crates // _CRATES_PER_PARTITION + 8, "src_crate")
-    placed = placed.sortWithinPartitions("src_crate").withColumn("scale", 1 / F.sqrt("n_words"))
-    dimensions = sorted(word for word, _ in vocabulary.collect())
-    marked = CountVectorizerModel.from_vocabulary(dimensions, "words", "marks").transform(placed)
-    vectors = Interaction(inputCols=["scale", "marks"], outputCol="features").transform(marked)
-    model = KMeans(k=k, seed=1, solver="row", predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).select("src_crate", "n_words", "cluster")
+    unit_length = Normalizer(inputCol="features", outputCol="vector")
+    vectors = unit_length.transform(placed.sortWithinPartitions("src_crate"))
+    k_means = KMeans(k=k * _CENTRES_PER_TOPIC, seed=1, solver="row", featuresCol="vector")
+    model = k_means.fit(vectors)
+    topics = _merge_centres(np.array(model.clusterCenters()), model.summary.clusterSizes, k)
+    cluster = F.lit(topics)[F.col("prediction")].alias("cluster")
+    return model.transform(vectors).select("src_crate", "n_words", cluster)
+
+
+def _merge_centres(centres: np.ndarray, sizes: list[int], k: int) -> list[int]:
+    """A topic for each centre, by merging those that add the least spread until `k` are left."""
+    sums = centres * np.array(sizes[: len(centres)])[:, None]
+    products = sums @ sums.T
+
+    def explained(group: list[int]) -> float:
+        return products[np.ix_(group, group)].sum() / max(sum(sizes[it] for it in group), 1)
+
+    def added_spread(pair: tuple[list[int], list[int]]) -> float:
+        return round(explained(pair[0]) + explained(pair[1]) - explained(pair[0] + pair[1]), 9)
+
+    groups = [[number] for number in range(len(centres))]
+    while len(groups) > k:
+        kept, merged = min(combinations(groups, 2), key=added_spread)
+        groups.remove(merged)
+        kept += merged
+    topics = {number: topic for topic, group in enumerate(groups) for number in group}
+    return [topics[number] for number in range(len(centres))]

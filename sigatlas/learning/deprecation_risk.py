@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sigatlas.functions.paths import segments
 from sigatlas.functions.text import name_words
 from sigatlas.learning.features import hash_features, is_held_out, tokens
-from sigatlas.sources.staging import stage
 
 _ITERATIONS = 25
 
@@ -28,13 +27,10 @@ def predict_deprecation(functions: DataFrame, n_features: int = 1 << 18) -> Data
         segment=F.coalesce(segments("owner_key"), F.array()),
         word=name_words("proto"),
     )
-    signatures = stage(
-        functions.groupBy("proto_qual").agg(
-            F.bool_or(F.col("deprecated").isNotNull()).alias("is_deprecated"),
-            F.max(described).alias("tokens"),
-        )
+    rows = functions.withColumns(
+        {"tokens": described, "is_deprecated": F.col("deprecated").isNotNull()}
     )
-    examples = hash_features(signatures, n_features)
+    examples = hash_features(rows, "proto_qual", n_features, is_deprecated=F.bool_or)
     training, held_out = examples.where(~is_held_out()), examples.where(is_held_out())
 
     n_examples, n_deprecated = training.agg(F.count("*"), F.count_if("is_deprecated")).first()

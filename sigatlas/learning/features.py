@@ -1,10 +1,15 @@
-"""The split and the sparse features that the signature classifiers share."""
+"""The split and the sparse features that the models share."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from collections.abc import Callable
+
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sigatlas.sources.staging import stage
 
 _HOLD_OUT_ONE_IN = 5
 
@@ -23,7 +28,34 @@ def tokens(**facets: Column) -> Column:
     return F.concat(*map(tagged, facets))
 
 
-def hash_features(examples: DataFrame, n_features: int) -> DataFrame:
-    """Turn `tokens` into binary `features`; hashing keeps the model's size fixed at any scale."""
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
-    return hasher.transform(examples)
+def hash_features(
+    examples: DataFrame,
+    key: str,
+    n_features: int,
+    value: Column | None = None,
+    **kept: Callable[[str], Column],
+) -> DataFrame:
+    """Per `key`, a sparse vector of `features` from the `tokens` of all its rows.
+
+    Every token is hashed to a coordinate, which is 1 or else the aggregate `value` of its tokens.
+    They are merged by coordinate first, so neither a vector nor a model grows with the data. Each
+    `kept` column is reduced by its function, which must accept its own results.
+    """
+    coordinate = F.when(F.col("token").isNotNull(), F.pmod(F.hash("token"), F.lit(n_features)))
+    reduced = [merge(name).alias(name) for name, merge in kept.items()]
+    cells = (
+        examples.withColumn("token", F.explode_outer("tokens"))
+        .groupBy(key, coordinate.alias("index"))
+        .agg((F.lit(1.0) if value is None else value).alias("value"), *reduced)
+    )
+    cell = F.when(F.col("index").isNotNull(), F.struct("index", "value"))
+    entries = F.sort_array(F.collect_list(cell))
+    # The stored form of a sparse vector; no built-in function makes one from two lists.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(n_features).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    parsed = F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType().add("v", VectorUDT()))
+    return stage(cells.groupBy(key).agg(parsed["v"].alias("features"), *reduced))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from sigatlas.functions.text import name_words
 from sigatlas.learning.features import hash_features, is_held_out, tokens
-from sigatlas.sources.staging import stage
 
 NO_RETURN = "none"
 OTHER_RETURN = "other"
@@ -24,26 +23,23 @@ def predict_return_type(
     """
     words = name_words("proto")
     verb = F.get(words, 0)
-    arity = F.least(F.size("arg_keys"), F.lit(3))
     takes_self = F.get("arg_keys", 0) == F.col("owner_key")
     described = tokens(
+        word=words,
         verb=F.array(verb),
-        verb_and_arity=F.array(F.concat_ws(" ", verb, arity)),
+        verb_and_arity=F.array(F.concat_ws(" ", verb, F.size("arg_keys"))),
         verb_and_receiver=F.array(F.concat_ws(" ", verb, takes_self)),
-        ending=F.slice(words, -1, 1),
-    )
-    signatures = stage(
-        functions.groupBy("proto_qual").agg(
-            F.min("return_key").alias("return_key"), F.min(described).alias("tokens")
-        )
+        owner=F.array("owner_key"),
+        argument=F.col("arg_keys"),
     )
+    rows = functions.withColumn("tokens", described)
+    signatures = hash_features(rows, "proto_qual", n_features, return_key=F.min)
 
     returned = F.col("return_key")
     frequent = signatures.where(~is_held_out() & returned.isNotNull()).groupBy(returned).count()
     common = [key for key, _ in frequent.orderBy(F.desc("count"), returned).take(n_common)]
     label = F.when(returned.isNull(), NO_RETURN).when(returned.isin(common), returned)
-    labelled = signatures.withColumn("label", label.otherwise(OTHER_RETURN))
-    examples = hash_features(labelled, n_features)
+    examples = signatures.withColumn("label", label.otherwise(OTHER_RETURN))
     training, held_out = examples.where(~is_held_out()), examples.where(is_held_out())
 
     labels = sorted(name for (name,) in training.select("label").distinct().collect())

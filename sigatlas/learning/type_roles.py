@@ -3,7 +3,9 @@
 A *role* is a place that a type takes: the return of `parse_*` functions, an argument to the
 methods of some owner, the owner of functions that return some type. Each type's weight in a role
 is learned from the signatures: it grows with how often the type takes the role, and with how far
-that exceeds chance, so that a type that is everywhere is not close to everything.
+that exceeds chance, so that a type that is everywhere is not close to everything. It falls with
+the number of types that hold the role. Generic parameters are no types to search for, and take no
+part.
 
 Two types are as close as the product of their weights in the role where that is greatest. Under
 this measure a type's nearest neighbours are always among the heaviest holders of its roles, so
@@ -15,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigatlas.functions.paths import OPAQUE_TYPES, UNRESOLVED_MARK
+from sigatlas.functions.paths import OPAQUE_TYPES, UNRESOLVED_MARK, last_segment
 from sigatlas.functions.text import name_words
 from sigatlas.operators.joins import lookup
 from sigatlas.operators.numbering import assign_ids, dictionary
 from sigatlas.operators.ranking import first_per_key, top_k
-from sigatlas.operators.records import filled_slots
+from sigatlas.operators.records import filled_slots, generic_names
 from sigatlas.sources.staging import stage
 
 
@@ -60,7 +62,7 @@ def _weights(held: DataFrame, roles: DataFrame) -> DataFrame:
     total = per_type.agg(F.sum("type_total")).first()[0]
     lift = count / F.col("type_total") * total / F.col("role_total")
     # Rounded, so that no rank hangs on the last bit of a logarithm.
-    weight = F.round(F.log1p(count) * F.log1p(lift), 4).alias("weight")
+    weight = F.round(F.log1p(count) * F.log1p(lift) / F.log1p("n_holders"), 4).alias("weight")
     totalled = lookup(lookup(held, roles, "role"), per_type, "type_id", like=held)
     return totalled.select("type_id", "role_id", weight)
 
@@ -69,7 +71,10 @@ def related_types(functions: DataFrame, type_decl: DataFrame, k: int = 5) -> Dat
     """Each declared type's `k` nearest neighbours, with the `score` and the `shared_role`."""
     key = F.col("lookup_key")
     is_concrete = ~key.contains(UNRESOLVED_MARK) & ~key.isin(*OPAQUE_TYPES)
-    types = dictionary(type_decl.where(is_concrete), "lookup_key").toDF("type_id", "lookup_key")
+    slots = filled_slots(functions.withColumn("generics", generic_names()), "generics")
+    parameters = slots.where(F.array_contains("generics", last_segment(key))).select(key).distinct()
+    concrete = type_decl.where(is_concrete).select(key).distinct().subtract(parameters)
+    types = dictionary(concrete, "lookup_key").toDF("type_id", "lookup_key")
     held = stage(_held_roles(functions, types))
     per_role = held.groupBy("role").agg(
         F.count("*").alias("n_holders"), F.sum("n_signatures").alias("role_total")

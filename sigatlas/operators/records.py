@@ -98,6 +98,12 @@ def clean_functions(functions: DataFrame) -> DataFrame:
     return assign_ids(distinct, [column.asc_nulls_last() for column in order])
 
 
+def generic_names() -> Column:
+    """The generic parameters that a function can use: its owner's and its own."""
+    own = F.split(F.regexp_extract("proto", "<(.*)>", 1), ", ")
+    return F.array_remove(F.concat("owner_generics", own), "")
+
+
 def slot_keys() -> Column:
     """The keys of the owner, the arguments and the return; an absent slot is a null."""
     return F.concat(F.array("owner_key"), "arg_keys", F.array("return_key"))

@@ -1,5 +1,7 @@
 """The models: held-out quality, no leaks, repeatability and inputs too small to learn from."""
 
+import random
+import re
 import zlib
 from collections import Counter
 from math import log1p
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 
 from sigatlas.learning.crate_topics import cluster_crates
 from sigatlas.learning.deprecation_risk import predict_deprecation
-from sigatlas.learning.features import is_held_out
+from sigatlas.learning.features import hash_features, is_held_out
 from sigatlas.learning.return_types import predict_return_type
 from sigatlas.learning.type_roles import related_types
 from sigatlas.operators.records import normalize_generics
 from sigatlas.queries import learning
 from sigatlas.queries.inputs import read_functions
+from sigatlas.sources.tables import read_table
 from tests.support import assert_rows, bag, declaration, define, frame, function, read_rows
 
 
@@ -84,6 +87,39 @@ def test_clusters_explain_part_of_the_spread(spark, medium):
     assert bag(cluster_crates(read_functions(spark, medium).repartition(5))) == bag(result)
 
 
+def test_every_word_counts_however_many_there_are(spark):
+    crates = spark.range(120).withColumn("topic", F.col("id") % 12)
+    spoken = crates.withColumn("word", F.explode(F.sequence(F.lit(1), F.lit(6000))))
+    functions = spoken.where(F.pmod(F.hash("id", "word"), F.lit(10)) > 0).select(
+        F.col("id").cast("string").alias("src_crate"),
+        F.concat_ws("x", "topic", "word").alias("proto"),
+    )
+    found = {(int(row.src_crate) % 12, row.cluster) for row in cluster_crates(functions).collect()}
+    assert len(found) == len({cluster for _, cluster in found}) == 12
+
+
+def test_features_merge_the_tokens_of_all_rows_of_a_signature(spark):
+    rows = [("f", ["a", "b"], 2), ("f", ["b", "c"], 1), ("g", [], 3)]
+    examples = spark.createDataFrame(rows, "key string, tokens array<string>, label int")
+    merged = hash_features(examples, "key", 1 << 20, label=F.min).collect()
+    assert sorted((key, list(it.values), label) for key, it, label in merged) == [
+        ("f", [1.0, 1.0, 1.0], 1),
+        ("g", [], 3),
+    ]
+
+
+@pytest.mark.parametrize("clue", ["owner", "argument", "word"])
+def test_return_types_can_follow_the_owner_an_argument_or_any_word(spark, clue):
+    def example(number):
+        told = {"owner": "a::T", "argument": "u8", "word": "mid", clue: f"clue{number % 3}"}
+        arguments = ["u8"] * 4 + [told["argument"]]
+        return function(told["owner"], f"get_{told['word']}_{number}", arguments, f"R{number % 3}")
+
+    functions = normalize_generics(frame(spark, "fn_decl", map(example, range(150))))
+    result = predict_return_type(functions)
+    assert not result.isEmpty() and result.where("label != predicted").isEmpty()
+
+
 @pytest.mark.parametrize("names", [[], ["_"], ["a"], ["c"], list("abcdefghijklmn")])
 def test_models_cope_with_too_little_to_learn_from(spark, names):
     rows = [function(None, name, crate=crate) for name in names for crate in ("one", "copy")]
@@ -99,6 +135,10 @@ def test_models_cope_with_too_little_to_learn_from(spark, names):
 def test_related_types_are_the_nearest_of_all_pairs(spark, odd):
     types = {row["lookup_key"] for row in read_rows(odd, "type_decl")} - {"{BareFn}"}
     types = {key for key in types if "***" not in key}
+    for _, name, _, owner, generics, result, arguments, _ in bag(define("normalize_generics", odd)):
+        parameters = {*generics, *re.findall(r"(?<=[< ])\w+", name)}
+        keys = filter(None, (owner, result, *arguments))
+        types -= {key for key in keys if key.split("::")[-1] in parameters}
     signatures = {
         (text, tuple(words(name)[:1]), owner, result, *dict.fromkeys(arguments))
         for _, name, text, owner, _, result, arguments, _ in bag(define("normalize_generics", odd))
@@ -111,10 +151,10 @@ def test_related_types_are_the_nearest_of_all_pairs(spark, odd):
             partners += [f"returning {result}"] if result and kind != "return" else []
             uses.update((key, f"{kind} of functions {it}") for it in partners if key in types)
     totals = Counter(type_or_role for use in uses.elements() for type_or_role in use)
-    weights = {}
+    holders, weights = Counter(role for _, role in uses), {}
     for (key, role), count in uses.items():
         lift = count / totals[key] * uses.total() / totals[role]
-        weights[key, role] = round(log1p(count) * log1p(lift), 4)
+        weights[key, role] = round(log1p(count) * log1p(lift) / log1p(holders[role]), 4)
 
     expected = []
     for key in types:
@@ -129,6 +169,25 @@ def test_related_types_are_the_nearest_of_all_pairs(spark, odd):
     assert_rows(learning.related_types(spark, odd), *expected)
 
 
+def test_neighbours_meet_in_signatures_that_were_not_learned_from(spark, medium):
+    functions = read_functions(spark, medium)
+    nearest = related_types(functions.where(~is_held_out()), read_table(spark, medium, "type_decl"))
+    company = {}
+    for row in functions.where(is_held_out()).collect():
+        for kind, keys in (("arg", row.arg_keys), ("return", [row.return_key])):
+            for key in keys:
+                company.setdefault(key, set()).add((kind, row.owner_key))
+    pairs = sorted(nearest.select("lookup_key", "related_key").collect())
+    types, neighbours = zip(*(pair for pair in pairs if set(pair) <= company.keys()))
+
+    def share_meeting(others):
+        return np.mean([bool(company[a] & company[b]) for a, b in zip(types, others) if a != b])
+
+    # Dealing the same neighbours out at random keeps their popularity, and loses only the fit.
+    shuffled = random.Random(0).sample(neighbours, len(neighbours))
+    assert len(types) > 500 and share_meeting(neighbours) > 3 * share_meeting(shuffled)
+
+
 def test_a_type_that_is_everywhere_is_not_everyones_neighbour(spark):
     rows = [function(f"a::M{n}", f"f{n}", ["str"]) for n in range(40)]
     rows += [function("a::Canvas", "draw", [key]) for key in ("a::Line", "a::Arc", "str")]
