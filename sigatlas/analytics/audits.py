@@ -26,16 +26,20 @@ from sigatlas.sources.staging import stage
 from sigatlas.sources.tables import Facts, Records
 
 
-def check_source_keys(records: Records) -> DataFrame:
-    """Groups of records that claim the same identity, by `rule`; none for clean input."""
+def check_source_keys(records: Records, distinct: DataFrame | None = None) -> DataFrame:
+    """Groups of records that claim the same identity, by `rule`; none for clean input.
+
+    A job that already has the `distinct` functions of the records can pass them in.
+    """
 
     def conflicts(rule: str, rows: DataFrame, keys: list[str], detail: Column) -> DataFrame:
         groups = rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > 1)
         subject = F.col(keys[0]).alias("subject")
         return groups.select(F.lit(rule).alias("rule"), subject, detail.alias("detail"), "n")
 
-    functions = normalize_generics(records.fn_decl).select(*IDENTITY)
-    owned = dedupe_records(functions.where(F.col("owner_key").isNotNull()))
+    if distinct is None:
+        distinct = dedupe_records(normalize_generics(records.fn_decl).select(*IDENTITY))
+    owned = distinct.where(F.col("owner_key").isNotNull())
     declared = records.type_decl.where(F.col("decl.alias").isNull()).select("lookup_key", "decl")
     reports = (
         conflicts(

@@ -18,10 +18,11 @@ from sigatlas.plans.flat_catalog import FlatCatalog, audit_flat_catalog
 from sigatlas.plans.flat_refresh import refresh_flat_catalog
 from sigatlas.plans.record_store import RecordStore
 from sigatlas.plans.structured_catalog import CompactCatalog, StructuredCatalog
+from sigatlas.plans.structured_refresh import refresh_structured_catalog
 from sigatlas.search.signatures import search_signatures
 from sigatlas.session import create_session
-from sigatlas.sources.crate_files import scan_records
-from sigatlas.sources.export_files import read_file_tree
+from sigatlas.sources.catalog_export import open_catalog
+from sigatlas.sources.crate_files import read_file_tree, scan_records
 from sigatlas.sources.store import Store
 from sigatlas.sources.tables import Facts, Records, read_table, stream_table
 from sigatlas.streaming.records import stream_export_snapshots
@@ -81,6 +82,11 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     RecordStore(spark, options.target).refresh(_files(spark, options))
 
 
+def _expire(spark: SparkSession, options: Options) -> None:
+    """Drop from a record store the records that newer files have superseded."""
+    RecordStore(spark, options.store).expire()
+
+
 def _watch(spark: SparkSession, options: Options) -> None:
     """Stream a growing table of export files into a record store."""
     files = stream_table(spark, options.source, "export_files")
@@ -88,14 +94,16 @@ def _watch(spark: SparkSession, options: Options) -> None:
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
-    """Update a published flat catalogue to match records, and report what changed."""
-    _deliver(refresh_flat_catalog(_records(spark, options), options.target), options)
+    """Update a published catalogue of any kind to match records, and report what changed."""
+    is_flat = "type_view" in Store(spark, options.target)
+    refresh = refresh_flat_catalog if is_flat else refresh_structured_catalog
+    _deliver(refresh(_records(spark, options), options.target), options)
 
 
 def _search(spark: SparkSession, options: Options) -> None:
-    """Search a published structured catalogue."""
+    """Search a published structured catalogue, or its JSON export."""
     matches = search_signatures(
-        Store(spark, options.catalog),
+        open_catalog(spark, options.catalog),
         options.crate,
         options.takes,
         options.takes_in,
@@ -160,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     command("build-from-files", _build_from_files, *folders, layouts=files)
     command("seed", _seed, *folders, layouts=records)
     command("ingest", _ingest, *folders, layouts=files)
+    command("expire", _expire, "store")
     watch = command("watch", _watch, *folders)
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")
     command("refresh", _refresh, *folders, layouts=records, reports=True)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ROW_RULES = ("not_null", "domain")
+
 
 @dataclass(frozen=True)
 class TableRules:
@@ -33,9 +35,24 @@ def check_constraints(
     tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]
 ) -> DataFrame:
     """Count, per table, the rows that repeat a key, hold a null or leave a domain."""
-    return reduce(
-        DataFrame.unionByName,
-        (_named(name, _check_table(tables[name], own)) for name, own in rules.items()),
+    flagged = (_flag_rows(tables[name], own, n) for n, (name, own) in enumerate(rules.items()))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), flagged)
+    per_key = rows.groupBy(*rows.drop(*_ROW_RULES).columns).agg(
+        (F.count("*") - 1).alias("primary_key"), *(F.count_if(it).alias(it) for it in _ROW_RULES)
+    )
+    # Every table is reported, even one without rows.
+    listed = rows.sparkSession.range(len(rules), numPartitions=1).toDF("table")
+    every_rule = ["primary_key", *_ROW_RULES]
+    per_table = (
+        per_key.unionByName(listed, allowMissingColumns=True)
+        .groupBy(F.col("table").cast("int").alias("table"))
+        .agg(*(F.coalesce(F.sum(it), F.lit(0)).alias(it) for it in every_rule))
+    )
+    has_domains = F.lit([bool(own.domains) for own in rules.values()])[F.col("table")]
+    return (
+        per_table.unpivot("table", every_rule, "rule", "violations")
+        .where((F.col("rule") != "domain") | has_domains)
+        .select(F.lit(list(rules))[F.col("table")].alias("table_name"), "rule", "violations")
     )
 
 
@@ -49,23 +66,23 @@ def check_orphans(links: Mapping[str, DataFrame], parents: DataFrame) -> DataFra
     return reduce(DataFrame.unionByName, reports)
 
 
-def enforce_constraints(name: str, rows: DataFrame, rules: TableRules) -> None:
-    """Raise a `ConstraintError` that lists the rules that a table breaks, if there are any."""
-    counts = _check_table(rows, rules).collect()
-    if broken := [f"{count} break {rule}" for rule, count in counts if count]:
-        raise ConstraintError(f"{name}: {', '.join(broken)}")
+def enforce_constraints(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]) -> None:
+    """Raise a `ConstraintError` that lists the rules that the tables break, if there are any."""
+    counts = sorted(check_constraints(tables, rules).collect())
+    if broken := [f"{name}: {count} break {rule}" for name, rule, count in counts if count]:
+        raise ConstraintError(", ".join(broken))
 
 
-def _check_table(rows: DataFrame, rules: TableRules) -> DataFrame:
-    breaks = {"not_null": reduce(or_, (F.col(name).isNull() for name in rows.columns))}
-    if rules.domains:
-        allowed = (F.col(name).isin(*values) for name, values in rules.domains.items())
-        breaks["domain"] = reduce(or_, (~holds.eqNullSafe(True) for holds in allowed))
-    per_key = rows.groupBy(*rules.key).agg(
-        (F.count("*") - 1).alias("primary_key"),
-        *(F.count_if(broken).alias(rule) for rule, broken in breaks.items()),
-    )
-    return tally(per_key, **{rule: F.col(rule) for rule in ("primary_key", *breaks)})
+def _flag_rows(rows: DataFrame, rules: TableRules, table: int) -> DataFrame:
+    """Each row's key and the rules that it breaks. Key columns are named by their place and type,
+    so that the rows of all tables can share one shuffle."""
+    types = dict(rows.dtypes)
+    key = (F.col(name).alias(f"key_{place}_{types[name]}") for place, name in enumerate(rules.key))
+    nulls = (F.col(name).isNull() for name in rows.columns)
+    strays = (~F.col(name).isin(*values).eqNullSafe(True) for name, values in rules.domains.items())
+    flags = (reduce(or_, tests, F.lit(False)) for tests in (nulls, strays))
+    named = (flag.alias(rule) for flag, rule in zip(flags, _ROW_RULES))
+    return rows.select(F.lit(table).alias("table"), *key, *named)
 
 
 def _named(table: str, report: DataFrame) -> DataFrame:

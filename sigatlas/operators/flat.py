@@ -114,6 +114,7 @@ def render_prototypes(functions: DataFrame, spelled: DataFrame) -> DataFrame:
         "via_crate",
         "proto_qual",
         "owner_key",
+        "owner_generics",
         "deprecated",
         F.col("proto").alias("symbol"),
         rendering(qual_head, "qual_text").alias("qual_symbol"),

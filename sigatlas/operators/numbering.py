@@ -7,9 +7,10 @@ rows, the marks are fixed by writing them out, and one offset per task closes th
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sigatlas.sources.staging import stage
@@ -27,20 +28,31 @@ def mark_rows(rows: DataFrame, last: Column | None = None) -> DataFrame:
     return ordered.withColumn("_mark", F.monotonically_increasing_id())
 
 
-def dense_ids(marked: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
-    """Turn the marks of a stored `mark_rows` result into consecutive ids from `start`."""
-    run = (F.shiftright("_mark", ROW_BITS) * 2 + F.col("_last")).cast("int")
-    runs = marked.groupBy("_last", run.alias("run")).agg(F.min("_mark"), F.count("*"))
+def _run() -> Column:
+    return (F.shiftright("_mark", ROW_BITS) * 2 + F.col("_last")).cast("int")
+
+
+def _runs(marked: DataFrame, *groups: str) -> list[Row]:
+    """The runs of consecutive marks; a group has at most two for each task that wrote it."""
+    runs = marked.groupBy("_last", _run().alias("run"), *groups)
+    return sorted(runs.agg(F.min("_mark").alias("first"), F.count("*").alias("length")).collect())
+
+
+def _close_gaps(marked: DataFrame, runs: Iterable[Row], name: str, start: int) -> DataFrame:
     offsets = {}
-    # At most two rows for each task that wrote the table.
-    for _, number, first_mark, length in sorted(runs.collect()):
-        offsets[number] = start - first_mark
-        start += length
+    for run in runs:
+        offsets[run.run] = start - run.first
+        start += run.length
     by_run = [offsets.get(number, 0) for number in range(max(offsets, default=0) + 1)]
-    offset = F.from_json(F.lit(json.dumps(by_run)), "array<bigint>")[run]
+    offset = F.from_json(F.lit(json.dumps(by_run)), "array<bigint>")[_run()]
     return marked.select((F.col("_mark") + offset).alias(name), "*").drop("_last", "_mark")
 
 
+def dense_ids(marked: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
+    """Turn the marks of a stored `mark_rows` result into consecutive ids from `start`."""
+    return _close_gaps(marked, _runs(marked), name, start)
+
+
 def mark_in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Prepare rows for `dense_ids` that follow the given order; ties fall either way."""
     # Ranging on the source partition too lets a huge run of ties span several tasks.
@@ -59,3 +71,18 @@ def assign_ids(
 def dictionary(rows: DataFrame, column: str, start: int = 1) -> DataFrame:
     """The distinct non-null values of a column, with an `id` in code point order."""
     return assign_ids(rows.select(column).dropna().distinct(), [column], start=start)
+
+
+def dictionaries(**values: DataFrame) -> dict[str, DataFrame]:
+    """The `dictionary` of each table of one column, at the cost of numbering only once."""
+    tagged = (rows.toDF("value").withColumn("name", F.lit(name)) for name, rows in values.items())
+    distinct = reduce(DataFrame.union, tagged).dropna().distinct()
+    entries = stage(mark_in_order(distinct, ["name", "value"]))
+    runs = _runs(entries, "name")
+
+    def numbered(name: str) -> DataFrame:
+        own_runs = (run for run in runs if run.name == name)
+        own = _close_gaps(entries.where(F.col("name") == name), own_runs, "id", start=1)
+        return own.select("id", "value").toDF("id", *values[name].columns)
+
+    return {name: numbered(name) for name in values}

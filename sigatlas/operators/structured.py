@@ -6,23 +6,34 @@ Steps that give rows per function name it by the column `by`, normally its id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigatlas.functions.text import fingerprint
 from sigatlas.operators.joins import lookup
 from sigatlas.operators.numbering import assign_ids, mark_in_order
 from sigatlas.operators.records import IDENTITY, filled_slots
 from sigatlas.operators.types import known_types, type_mentions
 
 
+def record_key() -> Column:
+    """What a function record is known by from one version of a catalogue to the next."""
+    return fingerprint("src_crate", *IDENTITY).alias("record_key")
+
+
 def order_prototypes(functions: DataFrame) -> DataFrame:
     """Every function record, repeats included, marked for numbering by owner and name."""
     order = [F.asc_nulls_last("owner_key"), "proto", "proto_qual"]
-    return mark_in_order(functions.select(*IDENTITY), order)
+    return mark_in_order(functions.select("src_crate", *IDENTITY), order)
 
 
 def contextual_types(declarations: DataFrame) -> DataFrame:
-    """One row and `id` per context, ordered by key and then by container (`parent_key`).
+    """The `type_contexts` with an `id`, ordered by key and then by container."""
+    return assign_ids(type_contexts(declarations), ["lookup_key", F.asc_nulls_first("parent_key")])
+
+
+def type_contexts(declarations: DataFrame) -> DataFrame:
+    """One row per context: a `lookup_key`, its container (`parent_key`), and its names.
 
     `item_indexes` says where the context stands in the id list of its container, or of itself:
     0 for a plain type or a slice's element, and from 1 for the places that it takes in a tuple.
@@ -35,8 +46,7 @@ def contextual_types(declarations: DataFrame) -> DataFrame:
     contexts = mentions.groupBy("lookup_key", "parent_key", found_as).agg(
         F.collect_list(F.when(is_listed, item_index)).alias("item_indexes")
     )
-    named = lookup(contexts, known_types(declarations).drop("origin"), "lookup_key", like=mentions)
-    return assign_ids(named, ["lookup_key", F.asc_nulls_first("parent_key")])
+    return lookup(contexts, known_types(declarations).drop("origin"), "lookup_key", like=mentions)
 
 
 def type_lists(contexts: DataFrame) -> DataFrame:

@@ -21,6 +21,10 @@ from sigatlas.sources.tables import Records
 Step = Callable[["Catalog"], DataFrame]
 
 
+class InputChangedError(ValueError):
+    """A build cannot be resumed, as its finished tables describe other records."""
+
+
 def once(step: Step) -> property:
     """A property that is attempted only once, however many threads ask for it."""
 
@@ -106,38 +110,40 @@ class Catalog(Mapping[str, DataFrame]):
         """Write the catalogue to `folder`, and publish it once it is complete and valid.
 
         `records` come from tables (`Records.read`), JSON folders (`scan_records`) or a store.
-        Progress is recorded after every table. With `resume`, the tables that a stopped build of
-        the same records finished are kept, and a finished folder is left as it is. With `only`,
-        the build stops after the named tables. With `export`, JSON goes to `<folder>/export`.
+        Progress is recorded after every table. With `resume`, the tables that a stopped build
+        finished are kept, and a finished folder is left as it is; if either was begun on other
+        records, that is an `InputChangedError`. With `only`, the build stops after the named
+        tables. With `export`, JSON goes to `<folder>/export`.
         """
         store = Store(records.spark, folder)
         was_stopped = store.unfinished_job == cls.__name__
+        begun_on = (store.drafts() if was_stopped else store).get("input_digest")
+        if resume and begun_on is not None and not records.have_digest(begun_on):
+            raise InputChangedError(f"the build in {folder} was begun on other records")
         if resume and store and not was_stopped:
             return store
-        if not (resume and was_stopped):
+        if not resume or begun_on is None:
             store.begin(cls.__name__)
         with releasing_staged():
             catalog = cls(records, store)
             if only:
-                catalog.tables(*only)
+                catalog.tables("input_digest", *only)
             else:
                 catalog.publish(export)
         return store
 
+    @table
+    def input_digest(self) -> DataFrame:
+        return self.records.digest()
+
     def publish(self, export: bool) -> None:
         """Finish all tables in the store and make them visible, unless one breaks a rule."""
-        names = (*self.RULES, *self.BOOKKEEPING)
-        concurrently(self.records.spark, *(partial(self.check, name) for name in names))
+        names = (*self.RULES, *self.BOOKKEEPING, "input_digest")
+        enforce_constraints(self.tables(*names), self.RULES)
         if export:
             export_catalog(self, f"{self.store.folder}/export")
         self.store.publish(names, exported=export, **self.notes())
 
-    def check(self, name: str) -> None:
-        """Finish one table, and raise a `ConstraintError` if it breaks its rules."""
-        rows = getattr(self, name)
-        if name in self.RULES:
-            enforce_constraints(name, rows, self.RULES[name])
-
     def notes(self) -> dict[str, object]:
         """Small values to publish with the tables."""
         return {}

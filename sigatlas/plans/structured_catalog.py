@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigatlas.functions.declarations import CATEGORIES
+from sigatlas.functions.paths import NAMES
 from sigatlas.operators import structured
 from sigatlas.operators.constraints import TableRules
-from sigatlas.operators.numbering import dense_ids, dictionary
-from sigatlas.operators.records import deprecation_versions
+from sigatlas.operators.numbering import dense_ids, dictionaries
 from sigatlas.operators.types import choose_declarations
 from sigatlas.plans.catalog import Catalog, once, shared, table, with_id
 from sigatlas.search.signatures import lookup_deprecation
@@ -42,6 +42,8 @@ class StructuredCatalog(Catalog):
         ),
         "deprecated_prototype_ref": TableRules(("prototype_id", "deprecated_id")),
     }
+    BOOKKEEPING = ("prototype_origin", "type_origin")
+    is_compact = False
 
     @shared
     def ordered(self) -> DataFrame:
@@ -52,13 +54,23 @@ class StructuredCatalog(Catalog):
         """The function records with their ids, which are fixed once `ordered` is written."""
         return dense_ids(self.ordered, "prototype_id")
 
+    @once
+    def declarations(self) -> DataFrame:
+        return stage(choose_declarations(self.records.type_decl))
+
     @once
     def contexts(self) -> DataFrame:
-        return structured.contextual_types(stage(choose_declarations(self.records.type_decl)))
+        return structured.contextual_types(self.declarations)
+
+    @once
+    def dimensions(self) -> dict[str, DataFrame]:
+        return dictionaries(**self._dimension_values())
 
     @once
     def link_targets(self) -> DataFrame:
         """The contexts that owners, index entries and re-exports point to."""
+        if self.is_compact:
+            return self.contexts.groupBy("lookup_key", "category").agg(F.min("id").alias("id"))
         return self.contexts
 
     @shared
@@ -67,9 +79,19 @@ class StructuredCatalog(Catalog):
 
     @table
     def prototype(self) -> DataFrame:
-        return self.numbered.select("prototype_id", "proto", "proto_qual").toDF(
-            "id", "symbol", "qual_symbol"
-        )
+        names = self.numbered.select("prototype_id", "proto", "proto_qual")
+        return self._of_all_functions("prototype", names.toDF("id", "symbol", "qual_symbol"))
+
+    @table
+    def prototype_origin(self) -> DataFrame:
+        """The record behind each id, for a refresh to recognise."""
+        origins = self.numbered.select("prototype_id", structured.record_key())
+        return self._of_all_functions("prototype_origin", origins)
+
+    @table
+    def type_origin(self) -> DataFrame:
+        """The context behind each id, for a refresh to recognise."""
+        return self.contexts.drop(*NAMES)
 
     @table
     def type_symbol(self) -> DataFrame:
@@ -77,7 +99,7 @@ class StructuredCatalog(Catalog):
 
     @table
     def module_symbol(self) -> DataFrame:
-        return dictionary(self._located_by("module_symbol"), "symbol")
+        return self.dimensions["module_symbol"]
 
     @table
     def type_module_ref(self) -> DataFrame:
@@ -85,7 +107,7 @@ class StructuredCatalog(Catalog):
 
     @table
     def crate_symbol(self) -> DataFrame:
-        return dictionary(self._located_by("crate_symbol"), "symbol")
+        return self.dimensions["crate_symbol"]
 
     @table
     def type_crate_ref(self) -> DataFrame:
@@ -98,30 +120,49 @@ class StructuredCatalog(Catalog):
     @table
     def prototype_owner_ref(self) -> DataFrame:
         links = structured.link_owners(self.numbered, self.link_targets)
-        return links.select("owner_type_id", "prototype_id", "generic_args")
+        links = links.select("owner_type_id", "prototype_id", "generic_args")
+        return self._of_all_functions("prototype_owner_ref", links)
 
     @table
     def prototype_arg_order_ref(self) -> DataFrame:
         arguments = structured.compose_arguments(self.numbered, self.type_lists)
-        return arguments.select("prototype_id", "sort_order", "type_ids", "category")
+        arguments = arguments.select("prototype_id", "sort_order", "type_ids", "category")
+        return self._of_all_functions("prototype_arg_order_ref", arguments)
 
     @table
     def prototype_return_ref(self) -> DataFrame:
         returns = structured.compose_returns(self.numbered, self.type_lists)
-        return returns.select("prototype_id", "type_ids", "category")
+        returns = returns.select("prototype_id", "type_ids", "category")
+        return self._of_all_functions("prototype_return_ref", returns)
 
     @table
     def prototype_type_ref(self) -> DataFrame:
         links = structured.index_type_usage(self.numbered, self.link_targets)
-        return links.select("prototype_id", "type_id", "kind", "category")
+        links = links.select("prototype_id", "type_id", "kind", "category")
+        return self._of_all_functions("prototype_type_ref", links)
 
     @table
     def deprecated(self) -> DataFrame:
-        return deprecation_versions(self.functions)
+        return self.dimensions["deprecated"]
 
     @table
     def deprecated_prototype_ref(self) -> DataFrame:
-        return structured.link_deprecation(self.numbered, self.deprecated)
+        links = structured.link_deprecation(self.numbered, self.deprecated)
+        return self._of_all_functions("deprecated_prototype_ref", links)
+
+    def notes(self) -> dict[str, object]:
+        return {"is_compact": self.is_compact}
+
+    def _of_all_functions(self, name: str, rows: DataFrame) -> DataFrame:
+        """The whole table, given its rows for the `numbered` functions, which a build has all."""
+        return rows
+
+    def _dimension_values(self) -> dict[str, DataFrame]:
+        return {
+            "module_symbol": self._located_by("module_symbol").select("symbol"),
+            "crate_symbol": self._located_by("crate_symbol").select("symbol"),
+            "deprecated": self.functions.select(F.col("deprecated").alias("since")).dropna(),
+        }
 
     def _located_by(self, name: str) -> DataFrame:
         located = self.contexts.where(F.col(name).isNotNull())
@@ -140,9 +181,7 @@ class CompactCatalog(StructuredCatalog):
     same to a search, so here only the first of them is linked.
     """
 
-    @once
-    def link_targets(self) -> DataFrame:
-        return self.contexts.groupBy("lookup_key", "category").agg(F.min("id").alias("id"))
+    is_compact = True
 
 
 def summarize_prototypes(catalog: Mapping[str, DataFrame]) -> DataFrame:

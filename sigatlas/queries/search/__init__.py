@@ -10,16 +10,33 @@ from pyspark.sql import functions as F
 from sigatlas.concurrency import concurrently
 from sigatlas.operators import structured
 from sigatlas.plans.flat_catalog import FlatCatalog
-from sigatlas.plans.structured_catalog import CompactCatalog, StructuredCatalog
+from sigatlas.plans.search_catalog import CandidateCatalog, SearchCatalog
+from sigatlas.plans.structured_catalog import StructuredCatalog
 from sigatlas.search import batch, elements, relaxed, signatures, suggestions
+from sigatlas.sources.catalog_export import open_catalog
+from sigatlas.sources.staging import fresh_folder
 from sigatlas.sources.tables import Records, read_table
 
+EXAMPLE_SEARCHES = (
+    {"crate": "std", "return_type": "Result"},
+    {"crate": "alloc", "arg_type": "Easel"},
+    {"arg_type": "str", "return_categories": ("slice", "tuple")},
+    {"crate": "Std", "arg_type": "[u8]"},
+)
 _INDEX_TABLES = ("prototype", "prototype_type_ref", "type_symbol")
 _DEPRECATION_TABLES = ("deprecated", "deprecated_prototype_ref")
 
 
 def _catalog(spark: SparkSession, folder: str) -> StructuredCatalog:
-    return CompactCatalog(Records.read(spark, folder))
+    return SearchCatalog(Records.read(spark, folder))
+
+
+def _candidates(
+    spark: SparkSession, folder: str, arg_type: str | None, return_type: str | None
+) -> StructuredCatalog:
+    if arg_type is None and return_type is None:
+        return _catalog(spark, folder)
+    return CandidateCatalog(Records.read(spark, folder), arg_type, return_type)
 
 
 def _mapped(catalog: StructuredCatalog, crate: str | None) -> DataFrame:
@@ -51,7 +68,8 @@ def filter_by_type(
     categories: Sequence[str] = ("slice", "tuple"),
 ) -> DataFrame:
     """The functions with an argument, or a return, of the given short type name."""
-    catalog = _catalog(spark, folder).tables(*_INDEX_TABLES, *_DEPRECATION_TABLES)
+    names = (name, None) if kind == "arg" else (None, name)
+    catalog = _candidates(spark, folder, *names).tables(*_INDEX_TABLES, *_DEPRECATION_TABLES)
     matches = signatures.filter_by_type(catalog, kind, name, categories)
     return (
         catalog["prototype"]
@@ -100,11 +118,18 @@ def search_signatures(
     return_categories: Sequence[str] = (),
 ) -> DataFrame:
     """One search of the structured catalogue; by default, what returns `Result`, seen from std."""
-    catalog = _catalog(spark, folder).tables()
+    catalog = _candidates(spark, folder, arg_type, return_type).tables()
     criteria = (arg_type, arg_categories, return_type, return_categories)
     return signatures.search_signatures(catalog, crate, *criteria)
 
 
+def search_stored_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and export the catalogue once, then answer `EXAMPLE_SEARCHES` from the export alone."""
+    output = fresh_folder(spark, "structured")
+    StructuredCatalog.build(Records.read(spark, folder), output)
+    return signatures.run_searches(open_catalog(spark, f"{output}/export"), EXAMPLE_SEARCHES)
+
+
 def list_all_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """The search with every parameter blank: the whole catalogue as one sorted listing."""
     return search_signatures(spark, folder, crate=None, return_type=None)

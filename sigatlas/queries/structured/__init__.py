@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sigatlas.analytics.audits import table_sizes
+from sigatlas.concurrency import concurrently
 from sigatlas.operators import constraints, structured
 from sigatlas.operators.joins import lookup
+from sigatlas.plans.record_store import RecordStore
 from sigatlas.plans.structured_catalog import StructuredCatalog, summarize_prototypes
+from sigatlas.plans.structured_refresh import merge_releases
 from sigatlas.sources.catalog_export import restore_catalog
 from sigatlas.sources.staging import fresh_folder
-from sigatlas.sources.tables import Records
+from sigatlas.sources.tables import Records, read_table
 
 
 def _catalog(spark: SparkSession, folder: str) -> StructuredCatalog:
@@ -90,6 +93,18 @@ def build_structured_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return summarize_prototypes(StructuredCatalog.build(Records.read(spark, folder), output))
 
 
+def refresh_structured_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the catalogue, merge the new releases into it, and report on every entry."""
+    inputs, output = Records.read(spark, folder), fresh_folder(spark, "structured")
+    records = RecordStore(spark, fresh_folder(spark, "records"))
+    concurrently(
+        spark,
+        lambda: StructuredCatalog.build(inputs, output, export=False),
+        lambda: records.seed(inputs),
+    )
+    return merge_releases(records, read_table(spark, folder, "export_files"), output)
+
+
 def export_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Build and dump the catalogue, and count the rows that a restore of the dump gives."""
     output = fresh_folder(spark, "structured")

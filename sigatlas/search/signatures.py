@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -200,3 +201,14 @@ def search_signatures(
     )
     order = ("owner.crate_symbol", "owner.module_symbol", "owner.symbol", "symbol", "qual_symbol")
     return assign_ids(results, [F.asc_nulls_last(name) for name in order], "position")
+
+
+def run_searches(catalog: Tables, searches: Sequence[Mapping[str, object]]) -> DataFrame:
+    """Run a few `search_signatures` side by side; `search_no` numbers them from 1."""
+
+    def run(number: int, parameters: Mapping[str, object]) -> DataFrame:
+        matches = search_signatures(catalog, **parameters)
+        return matches.select(F.lit(number).alias("search_no"), "*")
+
+    steps = (partial(run, *search) for search in enumerate(searches, start=1))
+    return reduce(DataFrame.union, concurrently(catalog["prototype"].sparkSession, *steps))

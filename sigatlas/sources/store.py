@@ -95,6 +95,10 @@ class Store(Mapping[str, DataFrame]):
                 self._commit(drafts={**self._manifest["drafts"], name: entry})
         return self._read(self._manifest["drafts"][name])
 
+    def drafts(self) -> dict[str, DataFrame]:
+        """The tables that the unfinished job has written so far."""
+        return {name: self._read(entry) for name, entry in self._manifest["drafts"].items()}
+
     def publish(self, names: Iterable[str], **notes: object) -> None:
         """End the running job, making exactly the named drafts the store's tables."""
         tables = {name: self._manifest["drafts"][name] for name in names}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,19 @@ class Records(NamedTuple):
             datasets["import_map"] = self.import_map.withColumn("src_crate", F.col("crate_symbol"))
         return datasets
 
+    def digest(self) -> DataFrame:
+        """Per dataset with rows, a checksum of them that ignores their order and their source."""
+
+        def hashes(name: str, rows: DataFrame) -> DataFrame:
+            own = F.xxhash64(*TABLES[name].names).cast("decimal(20)")
+            return rows.select(F.lit(name).alias("dataset"), own.alias("hash"))
+
+        all_rows = reduce(DataFrame.union, map(hashes, self._fields, self))
+        return all_rows.groupBy("dataset").agg(F.sum("hash").alias("checksum"))
+
+    def have_digest(self, digest: DataFrame) -> bool:
+        return sorted(self.digest().collect()) == sorted(digest.collect())
+
 
 class Facts(NamedTuple):
     """What a compiler or code indexer knows about crates that are not exported yet."""
