@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sigatlas.plans.record_store import RecordStore
-from sigatlas.plans.structured_catalog import CompactCatalog
+from sigatlas.plans.search_catalog import SearchCatalog
 from sigatlas.sources.staging import fresh_folder
 from sigatlas.sources.tables import Records, read_table, stream_table
 from sigatlas.streaming import records, searches
@@ -40,7 +40,7 @@ def stream_type_index(spark: SparkSession, folder: str) -> DataFrame:
 def stream_search_answers(spark: SparkSession, folder: str) -> DataFrame:
     """One answer per search request."""
     output = fresh_folder(spark, "answers")
-    catalog = CompactCatalog(Records.read(spark, folder)).tables(
+    catalog = SearchCatalog(Records.read(spark, folder)).tables(
         "prototype", "prototype_type_ref", "type_symbol", "deprecated_prototype_ref"
     )
     requests = stream_table(spark, folder, "search_requests")

@@ -21,6 +21,11 @@ _CATEGORY_BITS = {"slice": 2, "tuple": 4}
 _NOMINAL_BITS = 7
 
 
+def phrases() -> Column:
+    """The pair of type names that a search asks for, as one key."""
+    return F.struct("arg_phrase", "return_phrase").alias("phrases")
+
+
 def _category_bits(category: str, default: int) -> Column:
     bits = (F.when(F.col(category) == name, bit) for name, bit in _CATEGORY_BITS.items())
     return F.coalesce(*bits, F.lit(default))
@@ -36,7 +41,7 @@ def _searches(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id",
         "crate",
-        F.struct("arg_phrase", "return_phrase").alias("phrases"),
+        phrases(),
         accepted("arg").alias("arg_accepts"),
         accepted("ret").alias("return_accepts"),
     ).distinct()
@@ -77,8 +82,7 @@ def _phrase_pairs(functions: DataFrame, *carried: Column | str) -> DataFrame:
     """One row per function and pair of `phrases` that finds it; a return has only a few."""
     arguments = functions.select("*", F.inline("arg_terms").alias("arg_phrase", "arg_bits"))
     pairs = arguments.select("*", F.inline("return_terms").alias("return_phrase", "return_bits"))
-    phrases = F.struct("arg_phrase", "return_phrase").alias("phrases")
-    return pairs.select(phrases, "arg_bits", "return_bits", *carried)
+    return pairs.select(phrases(), "arg_bits", "return_bits", *carried)
 
 
 def _owner_scopes(catalog: Tables) -> DataFrame:

@@ -17,6 +17,7 @@ from sigatlas.operators.types import choose_declarations
 from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.plans.record_store import RecordStore
 from sigatlas.sources.export_files import loaded_files
+from sigatlas.sources.partitioned import PartitionedTable
 from sigatlas.sources.staging import stage
 from sigatlas.streaming.sinks import StreamTable, each_batch, start
 
@@ -43,15 +44,15 @@ def stream_new_signatures(
     """Publish, exactly once, each signature that arriving files add to a crate's stored API."""
     signature = ["src_crate", "proto_qual"]
     feed = signature_feed(files.sparkSession, folder)
+    by_crate = PartitionedTable(fn_decl.select(*signature).distinct(), "src_crate")
     listed = loaded_files(files, "fn_decl").select(
         "src_crate", F.explode(F.array_distinct("records.proto_qual")).alias("proto_qual")
     )
 
     def publish(first_seen: DataFrame, batch_id: int) -> None:
         arrived = stage(first_seen)
-        # Only the stored signatures of this batch's crates are shuffled.
         crates = stage(arrived.select("src_crate").distinct())
-        stored = stage(prefilter(fn_decl.select(*signature), crates).distinct())
+        stored = stage(prefilter(by_crate.near(crates), crates))
         known = stored.select("src_crate", F.lit(False).alias("is_new_crate")).distinct()
         news = arrived.join(stored, signature, "left_anti")
         feed.write(lookup(news, known, "src_crate", "left", like=arrived).fillna(True), batch_id)
@@ -62,24 +63,38 @@ def stream_new_signatures(
 def type_index(spark: SparkSession, folder: str) -> StreamTable:
     """The table that `stream_type_index` maintains."""
     schema = "symbol string, kind string, category string, n_signatures bigint"
-    return StreamTable(spark, folder, schema, ["symbol", "kind", "category"])
+    return StreamTable(spark, folder, schema, ["symbol", "kind", "category"], adds=True)
 
 
 def stream_type_index(
     fn_decl: DataFrame, type_decl: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count the distinct signatures under each short type name as function records arrive."""
+    """Count the distinct signatures under each short type name as function records arrive.
+
+    The state lists each signature's slots once for every batch that brought them; copies within a
+    batch merge on the map side. A batch adds the names that no earlier one gave the signature.
+    """
     views = spell_views(declared_views(choose_declarations(type_decl)))
-    names = stage(views.select("lookup_key", F.inline(F.array_distinct("names"))))
-    functions = normalize_generics(fn_decl).withColumn("signature", fingerprint("proto_qual"))
-    slots = filled_slots(functions, "signature", kinds=("arg", "return"))
-    # Every crate declares the types that it uses, so the declarations show which keys are hot.
-    counts = (
-        lookup(slots, names, "lookup_key", like=type_decl)
-        .drop("lookup_key")
-        .dropDuplicates()
-        .groupBy("symbol", "kind", "category")
-        .agg(F.count("*").alias("n_signatures"))
+    entries = views.select("lookup_key", F.inline(F.array_distinct("names")))
+    names, index = PartitionedTable(entries, "lookup_key"), type_index(fn_decl.sparkSession, folder)
+
+    # In a stream this is the time of the batch, and stays the same when the batch is replayed.
+    now = F.current_timestamp()
+    sighting = F.struct("owner_key", "arg_keys", "return_key", now.alias("seen_at"))
+    signatures = (
+        normalize_generics(fn_decl)
+        .select(fingerprint("proto_qual").alias("signature"), sighting.alias("sighting"))
+        .groupBy("signature")
+        .agg(F.collect_set("sighting").alias("sightings"))
+        .withColumn("now", now)
     )
-    index = type_index(fn_decl.sparkSession, folder)
-    return start(each_batch(counts, index.write), folder, interval)
+
+    def count(touched: DataFrame, batch_id: int) -> None:
+        sightings = touched.select("*", F.inline("sightings"))
+        sightings = sightings.withColumn("is_new", F.col("seen_at") == F.col("now"))
+        slots = stage(filled_slots(sightings, "signature", "is_new", kinds=("arg", "return")))
+        named = lookup(slots, names.near(slots), "lookup_key").groupBy("signature", *index.key)
+        gained = named.agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+        index.write(gained.groupBy(*index.key).agg(F.count("*").alias("n_signatures")), batch_id)
+
+    return start(each_batch(signatures, count), folder, interval)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigatlas.functions.declarations import element_values
-from sigatlas.search.batch import answer_index, answer_requests
+from sigatlas.search.batch import answer_index, answer_requests, phrases
 from sigatlas.search.signatures import Tables
+from sigatlas.sources.partitioned import PartitionedTable
 from sigatlas.sources.staging import stage
 from sigatlas.streaming.sinks import StreamTable, each_batch, start
 
@@ -29,11 +30,12 @@ def stream_search_answers(
     requests: DataFrame, catalog: Tables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Answer each request once, from an index of the structured catalogue that is built first."""
-    index = stage(answer_index(catalog))
+    index = PartitionedTable(answer_index(catalog), "phrases")
     answers = search_answers(requests.sparkSession, folder)
 
     def answer(unanswered: DataFrame, batch_id: int) -> None:
-        answers.write(answer_requests(index, stage(unanswered)), batch_id)
+        asked = stage(unanswered)
+        answers.write(answer_requests(index.near(asked.select(phrases())), asked), batch_id)
 
     return start(each_batch(requests.dropDuplicates(["request_id"]), answer), folder, interval)
 
@@ -49,21 +51,23 @@ def stream_search_demand(
 ) -> StreamingQuery:
     """Count the requests for each phrase per UTC day, and mark the phrases that name a type."""
     symbols = F.explode(F.concat(F.array("decl.symbol"), element_values("symbol"))).alias("symbol")
-    known = stage(type_decl.select(symbols).distinct())
+    known = PartitionedTable(type_decl.select(symbols).distinct(), "symbol")
     demand = search_demand(requests.sparkSession, folder)
 
     day = F.date_from_unix_date(F.floor(F.unix_seconds("asked_at") / _SECONDS_PER_DAY).cast("int"))
-    phrases = F.create_map(F.lit("arg"), "arg_phrase", F.lit("return"), "return_phrase")
+    by_kind = F.create_map(F.lit("arg"), "arg_phrase", F.lit("return"), "return_phrase")
     counts = (
         requests.dropDuplicates(["request_id"])
-        .select(day.alias("day"), F.explode(phrases).alias("kind", "phrase"))
+        .select(day.alias("day"), F.explode(by_kind).alias("kind", "phrase"))
         .where(F.col("phrase").isNotNull())
         .groupBy("day", "kind", "phrase")
         .agg(F.count("*").alias("n_requests"))
     )
 
     def record(changed: DataFrame, batch_id: int) -> None:
-        matched = changed.join(known, F.col("phrase") == F.col("symbol"), "left")
+        changed = stage(changed)
+        symbols = known.near(changed.select(F.col("phrase").alias("symbol")))
+        matched = changed.join(symbols, F.col("phrase") == F.col("symbol"), "left")
         marked = matched.select(*changed.columns, F.col("symbol").isNotNull().alias("is_known"))
         demand.write(marked, batch_id)
 

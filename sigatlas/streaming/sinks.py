@@ -30,13 +30,14 @@ class StreamTable:
     """A stored table that takes each batch of a stream exactly once.
 
     Batches are appended, so each costs only as much as its own rows. With a `key` they are
-    upserts: a read takes each key's latest row.
+    upserts: a read takes each key's latest row, or the sum of its rows if the table `adds`.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str] = ()
+    adds: bool = False
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         store = Store(self.spark, self.folder)
@@ -54,4 +55,7 @@ class StreamTable:
 
     def _latest(self, store: Store) -> DataFrame:
         rows = store.table_or_empty("rows", f"{self.schema}, batch_id bigint")
+        if self.adds:
+            sums = (F.sum(name).alias(name) for name in rows.drop(*self.key, "batch_id").columns)
+            return rows.groupBy(*self.key).agg(*sums, F.max("batch_id").alias("batch_id"))
         return first_per_key(rows, self.key, [-F.col("batch_id")]) if self.key else rows

@@ -1,16 +1,29 @@
 """Streams give the batch result whatever the arrival order, batches, repeats and restarts."""
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sigatlas.plans.record_store import RecordStore
 from sigatlas.plans.structured_catalog import StructuredCatalog
+from sigatlas.queries import streams
 from sigatlas.sources import store
+from sigatlas.sources.partitioned import PartitionedTable
 from sigatlas.sources.tables import Records, read_table, stream_table
 from sigatlas.streaming import records, searches
-from tests.support import bag, define
+from tests.support import (
+    bag,
+    body_of,
+    declaration,
+    define,
+    export_file,
+    function,
+    request,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -84,3 +97,35 @@ def test_search_demand_counts_utc_days_in_any_time_zone(spark, odd, run_with_a_c
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     demand = searches.search_demand(spark, run_with_a_crash("search_requests", start))
     assert bag(demand.read()) == bag(define("stream_search_demand", odd))
+
+
+@pytest.mark.parametrize(
+    "query, arriving",
+    [
+        (streams.stream_new_signatures, "export_files"),
+        (streams.stream_type_index, "fn_decl"),
+        (streams.stream_search_answers, "search_requests"),
+    ],
+)
+def test_a_small_batch_reads_only_part_of_the_fixed_table(
+    spark, tmp_path, monkeypatch, query, arriving
+):
+    functions = [function(None, "f", [f"T{n}"], f"T{n}", crate=f"c{n}") for n in range(100)]
+    tables = {
+        "fn_decl": functions,
+        "type_decl": [declaration(f"T{n}") for n in range(100)],
+        "export_files": [export_file(1, "exp/c0/fn_decl.json", body_of(functions[:2]))],
+        "search_requests": [request(1, "T0", "T0")],
+    }
+    tables[arriving], near, reads = tables[arriving][:1], PartitionedTable.near, []
+
+    def noting_near(table, keys):
+        rows = near(table, keys)
+        folders = {Path(file).parent for (file,) in rows.select(F.input_file_name()).collect()}
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        reads.append((len(folders), len(rows.inputFiles()), "PartitionFilters: []" not in plan))
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "near", noting_near)
+    assert not query(spark, write_tables(tmp_path, **tables)).isEmpty()
+    assert reads == [(1, 8, True)]
