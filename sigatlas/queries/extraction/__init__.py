@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigatlas.analytics import audits
+from sigatlas.analytics import audits, traits
 from sigatlas.operators import extraction, reexports
 from sigatlas.operators.records import list_records
 from sigatlas.plans import end_to_end, extract
@@ -105,6 +105,11 @@ def check_fact_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return audits.check_fact_constraints(Facts.read(spark, folder))
 
 
+def trait_implementors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which types implement which traits, with the methods and crates of their impl blocks."""
+    return traits.trait_implementors(Facts.read(spark, folder))
+
+
 def extract_crate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write every crate's three JSON files, and list the records in them."""
     output = fresh_folder(spark, "extract")
