@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns what the definition does, through sound plans.
 
 The odd registry is run with broadcasts off, so that it takes the paths that a cluster would.
+The sample registries and the empty one are run with broadcasts on.
 """
 
 import re
@@ -13,8 +14,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 import sigatlas.queries
+from sigatlas.plans.search_catalog import CandidateCatalog
 from sigatlas.plans.structured_catalog import StructuredCatalog
-from sigatlas.queries import extraction, ingestion
+from sigatlas.queries import extraction, ingestion, search
 from sigatlas.search.batch import batch_search_counts
 from sigatlas.search.signatures import search_signatures
 from sigatlas.sources.tables import Records, read_table
@@ -45,21 +47,28 @@ def run(spark, query, folder, broadcasts):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request):
-    """The result and plans of each selected case; tiny jobs mostly wait, so several run at once."""
+def noting_plans():
     write = DataFrameWriter.parquet
 
     def write_and_note(writer, path):
         note_plan(writer._df)
         write(writer, path)
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_note)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, noting_plans):
+    """The result and plans of each selected case; tiny jobs mostly wait, so several run at once."""
+
     def submit(query, registry):
         folder = request.getfixturevalue(registry)
         return (query, registry), pool.submit(run, spark, query, folder, registry != "odd")
 
     selected = [it for it in request.session.items if it.function is test_query]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        patch.setattr(DataFrameWriter, "parquet", write_and_note)
+    with ThreadPoolExecutor(6) as pool:
         yield dict(submit(**case.callspec.params) for case in selected)
         pool.shutdown(cancel_futures=True)
 
@@ -84,18 +93,25 @@ def assert_numbered(table):
         assert rows == sorted(rows, key=listing_order)
 
 
+def kind_of(data_type):
+    """A type without the widths of its numbers, which SQL leaves to each engine."""
+    if data_type.num_fields:
+        return [kind_of(data_type.field(n).type) for n in range(data_type.num_fields)]
+    return re.match("(?:large_)?([a-z]+)", str(data_type))[1].replace("decimal", "int")
+
+
 def assert_as_defined(actual, expected):
     if actual.column_names[0] in {"id", "position"} - set(expected.column_names):
         assert_numbered(actual)
         actual = actual.remove_column(0)
     assert actual.column_names == expected.column_names
+    assert list(map(kind_of, actual.schema.types)) == list(map(kind_of, expected.schema.types))
     assert bag(actual) == bag(expected)
 
 
 @pytest.mark.parametrize("query", list(defined_queries()))
 @pytest.mark.parametrize(
-    "registry",
-    ["odd", *(pytest.param(it, marks=pytest.mark.exhaustive) for it in ("medium", "empty"))],
+    "registry", ["odd", "small", "empty", pytest.param("medium", marks=pytest.mark.exhaustive)]
 )
 def test_query(outcomes, request, query, registry):
     result, used_plans = outcomes[query, registry].result()
@@ -106,6 +122,30 @@ def test_query(outcomes, request, query, registry):
             assert "Aggregate(keys=[]" in feeder
 
 
+@pytest.mark.parametrize(
+    "query, n_sorts",
+    [
+        (search.search_signatures, 1),
+        (search.filter_by_type, 0),
+        (search.lookup_deprecation, 0),
+        (search.resolve_owners, 1),
+        (search.batch_search_counts, 1),
+    ],
+)
+def test_searches_sort_results_or_types_but_never_all_functions(
+    spark, small, noting_plans, query, n_sorts
+):
+    _, used_plans = run(spark, query, small, broadcasts=True)
+    sorts = re.findall(r"rangepartitioning\(.*", "".join(used_plans))
+    assert len(sorts) == n_sorts and not any("owner_key" in sort for sort in sorts)
+
+
+def test_a_search_derives_tables_only_for_its_candidates(spark, small):
+    records = Records.read(spark, small)
+    n_candidates = CandidateCatalog(records, "Error", None)["prototype"].count()
+    assert n_candidates == len(define("filter_by_type", small)) < records.fn_decl.count() / 5
+
+
 def test_catalog_from_files_is_the_catalog_of_the_newest_files(spark, small):
     result = ingestion.catalog_from_files(spark, small).toArrow()
     assert_as_defined(result, define("build_flat_catalog", small, records="current"))
