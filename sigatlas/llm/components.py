@@ -39,7 +39,7 @@ def undirected(links: DataFrame) -> DataFrame:
     return links.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+def _contract(links: DataFrame, tasks: int, links_per_task: int, seed: int) -> DataFrame:
     """For each `node`, a `component` named after a node that it is connected to."""
     scramble = np.random.default_rng(seed).integers(1 << 62) * 2 + 1
 
@@ -49,24 +49,29 @@ def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
         _, first, ranks = np.unique(ends * scramble, return_index=True, return_inverse=True)
         src, dst = np.split(ranks, 2)
         nodes, own = ends[first], np.unique(src)
-        roots = least_connected(len(nodes), src, dst)
-        return pa.table({"node": nodes[own], "component": nodes[roots[own]]})
+        names = nodes[least_connected(len(nodes), src, dst)[own]]
+        return pa.table({"node": nodes[own], "component": names, "rank": names * scramble})
 
     both_ways = links.union(links.select("dst", "src"))
-    parts = both_ways.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "src"), F.lit(tasks)))
-    return stage(parts.groupBy("part").applyInArrow(merge, "node long, component long"))
+    # A hub has a quarter of a task's links or more, so there are at most four for each task.
+    shares = F.ceil(4 * F.count("*") / links_per_task).alias("shares")
+    hubs = F.broadcast(both_ways.groupBy("src").agg(shares).where(F.col("shares") > 1))
+    lot = F.xxhash64(F.lit(seed), "src", F.pmod(F.xxhash64("dst"), F.col("shares")))
+    parts = both_ways.join(hubs, "src", "left").withColumn("part", F.pmod(lot, F.lit(tasks)))
+    named = parts.groupBy("part").applyInArrow(merge, "node long, component long, rank long")
+    return stage(named.groupBy("node").agg(F.min_by("component", "rank").alias("component")))
 
 
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """A `component` label for each `node` on the links from `src` to `dst`.
 
-    A task holds about `links_per_task` links, provided that no single node has nearly as many.
+    A task holds about `links_per_task` links; those of a hub are split among several.
     """
     links = stage(links.select("src", "dst"))
     rounds: list[DataFrame] = []
     while True:
         tasks = max(1, math.ceil(2 * links.count() / links_per_task))
-        rounds.append(_contract(links, tasks, seed=len(rounds)))
+        rounds.append(_contract(links, tasks, links_per_task, seed=len(rounds)))
         if tasks == 1:
             break
         renamed = links

@@ -74,9 +74,11 @@ def test_links_connect_exactly_what_all_close_pairs_do(spark, monkeypatch, radiu
     assert least_reachable(values, links) == least_reachable(values, close)
 
 
-def test_components_over_many_tasks_follow_long_chains(spark):
+def test_components_over_many_tasks_follow_long_chains_and_split_hubs(spark):
     nodes = random.Random(0).sample(range(-(10**12), 10**12), 300)
     links = [(a, b) for i, (a, b) in enumerate(zip(nodes, nodes[1:])) if i % 100 != 99]
+    links += [(nodes[0], leaf) for leaf in range(200)]
+    nodes += range(200)
     labels = dict(components(spark.createDataFrame(links, "src long, dst long"), 150).collect())
     assert least_reachable(nodes, labels.items()) == least_reachable(nodes, links)
     assert len(set(labels.values())) == 3
