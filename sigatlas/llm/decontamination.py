@@ -7,7 +7,9 @@ for word, so a hash collision can never mark a document.
 Texts are normalised by lower-casing A-Z and splitting at all ASCII characters but letters and
 digits. A null text has no words. An item shorter than a window is one window, and an item without
 words is none. Repeated items count once; an item with a null id marks words but is not listed.
-Every row of the documents is judged by its own whole text, even if its id is null or repeats.
+Every row of the documents is judged by its own whole text, even if its id is null or repeats. Other
+columns, whatever their names, are left as they are. An empty benchmark hits nothing, and no
+documents give no rows.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -99,6 +100,16 @@ class Page:
                 self._text(text)
         self._end_block()
 
+    def articles(self) -> list[int]:
+        return [index for index, node in enumerate(self.nodes) if node.is_article]
+
+    def with_ancestors(self, indexes: Iterable[int]) -> set[int]:
+        found = set(indexes)
+        for index in range(len(self.nodes) - 1, 0, -1):
+            if index in found:
+                found.add(self.nodes[index].parent)
+        return found
+
     def _text(self, text: str) -> None:
         self._pieces.append(unescape(text))
         if self._n_open["a"]:

@@ -34,7 +34,8 @@ def cut_sequences(
     asked the `tokens`.
 
     Nothing is truncated. Every text ends with an end token, so a null or empty one is a sequence
-    of length 1. Repeated rows give repeated sequences, and a null id stays null.
+    of length 1. Repeated rows give repeated sequences, a null id stays null, other columns are
+    ignored, and no rows give no sequences.
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")

@@ -2,7 +2,8 @@
 
 Words are separated by ASCII white space and lines by line feeds. A null text has no words, so it
 fails like an empty one. Every row is judged on its own whole text, whatever its id, and repeated
-rows get the same verdict. Judging needs no shuffle.
+rows get the same verdict. No rows give no verdicts, and other columns pass through unless a result
+takes their name. Judging needs no shuffle.
 """
 
 from __future__ import annotations

@@ -158,7 +158,8 @@ def near_duplicate_groups(
     of fingerprints at most `max_distance` bits apart leads to.
 
     Null and blank texts share the fingerprint zero and link like any other. Repeated rows repeat
-    in the result. A null id names a group only if the group has no other.
+    in the result. A null id names a group only if the group has no other. Texts of any length count
+    whole, other columns are ignored, and no rows give no groups.
     """
     return _with_leaders(docs, shingle_words, max_distance).select(
         "key.doc_id",
@@ -170,7 +171,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the `near_duplicate_groups`: that of its least id."""
+    """Exactly one row, with all its columns, of each of the `near_duplicate_groups`.
+
+    It has the least id; between different texts with that id, a hash of the text decides.
+    """
     members = _with_leaders(docs, shingle_words, max_distance)
     copies = members.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
     surplus = stage(copies.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))

@@ -16,7 +16,7 @@ task ever gathers the pages of a host.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -118,17 +118,19 @@ class _Branch:
 
 def _weights(page: Page) -> list[float]:
     """How much each node counts by its markup and that of its ancestors."""
-    blocks_below = Counter(index for index, _ in page.blocks)
-    holds_article = [node.is_article for node in page.nodes]
-    for index in range(len(page.nodes) - 1, 0, -1):
-        blocks_below[page.nodes[index].parent] += blocks_below[index]
-        holds_article[page.nodes[index].parent] |= holds_article[index]
-    weights = [1.0]
-    for index, node in enumerate(page.nodes[1:], start=1):
-        wraps_page = holds_article[index] and blocks_below[index] == len(page.blocks)
-        is_furniture = node.is_furniture and not wraps_page
-        weights.append(FURNITURE_WEIGHT if is_furniture else weights[node.parent])
-    return weights
+
+    def weights(exempt: Collection[int]) -> list[float]:
+        found = [1.0]
+        for index, node in enumerate(page.nodes[1:], start=1):
+            is_furniture = node.is_furniture and index not in exempt
+            found.append(FURNITURE_WEIGHT if is_furniture else found[node.parent])
+        return found
+
+    plain, articles = weights(exempt=()), page.articles()
+    if any(plain[index] for index in (*articles, *dict(page.blocks))):
+        return plain
+    # Some sites wrap the whole page in a form, or give the article a class that misleads.
+    return weights(exempt=page.with_ancestors(articles))
 
 
 def _measure(page: Page, tree: Mapping[int, tuple], weights: list[float]) -> list[_Branch]:
@@ -168,13 +170,9 @@ def _richest_branch(page: Page, branches: list[_Branch]) -> int:
 def _main_text(page: Page, tree: Mapping[int, tuple], threshold: float, use_markup: bool) -> str:
     nodes = page.nodes
     branches = _measure(page, tree, _weights(page) if use_markup else [1.0] * len(nodes))
-    declared = {i for i, node in enumerate(nodes) if node.is_article and branches[i].weight}
-    declared = declared if use_markup else set()
+    declared = {index for index in page.articles() if use_markup and branches[index].weight}
     cores = declared or {_richest_branch(page, branches)}
-    trunk = set(cores)
-    for index in range(len(nodes) - 1, 0, -1):
-        if index in trunk:
-            trunk.add(nodes[index].parent)
+    trunk = page.with_ancestors(cores)
     least = threshold * max(branches[core].importance for core in cores)
 
     def counts_outside(importance: float, information: float, has_headline: bool) -> bool:
@@ -226,9 +224,12 @@ def extract_main_text(
     """Add the main `text` of each page and its length in code points, `n_chars`.
 
     Character references are decoded, white space in a block becomes one space, and the blocks that
-    stay are joined by one space in page order. Null and empty pages give an empty text, and
-    repeated rows the same one. A node that the tree lacks is taken as unique to its page, so the
-    tree of an earlier crawl can clean new pages. Without `use_markup`, the tree alone decides.
+    stay are joined by one space in page order. Null and empty pages give an empty text, repeated
+    rows the same one, and no rows none; a page of any length or depth is read whole. Other columns
+    pass through, unless they have one of the added names.
+
+    A node that the tree lacks is taken as unique to its page, so the tree of an earlier crawl can
+    clean new pages. Without `use_markup`, the tree alone decides.
     """
     entries = tree.select(F.struct("node", *Importance._fields).alias("entry"))
     if tree.count() <= max_broadcast_nodes:

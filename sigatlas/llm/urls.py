@@ -74,7 +74,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     path starts with its own. The longest rule wins, then the one with the longer host, and then
     block beats allow. With no fitting rule, as for a null or malformed URL, `rule` is null and the
     verdict is `default`. A rule with a null path fits every path; one with a null host or an
-    unknown verdict is ignored. Repeated pages are all kept.
+    unknown verdict is ignored. Repeated pages are all kept, no pages give no rows, and other
+    columns pass through unless they have one of the added names.
     """
     rules = stage(_canonical(rules))
     address = F.struct(url_host("url").alias("host"), url_path("url").alias("path"))

@@ -97,7 +97,7 @@ def page_chunks(
     The payload is the `html` in UTF-8, empty for null. Among equal payloads of at least
     `min_revisit_bytes`, the largest `page_id`, and then `url`, gets the response and the others
     revisit it; a null sorts first. Repeated rows give identical records. A null URL is written as
-    `about:blank`, and white space in a URL is escaped.
+    `about:blank`, and white space in a URL is escaped. Other columns are ignored.
     """
     payload, page, original = F.col("payload"), F.col("page"), F.col("original")
     captures = pages.select(F.struct("page_id", "url").alias("page"), utf8("html").alias("payload"))

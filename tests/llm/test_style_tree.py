@@ -22,6 +22,7 @@ SINGLE_PAGES = {
     "<TITLE>t</TITLE><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p title='>'>a": "a",
     "<nav><a>Home</a></nav><footer>Legal</footer>": "",
     "</div></p><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p cut": "one two 3 4",
+    "<nav>m</nav><article class='comments-open'>kept<p class=comment>no</article>": "kept",
     "<form><nav>m</nav><article>kept</article></form>": "kept",
     "<div class='has-sidebar'><header>Site</header><div id='cookie-notice'>We use cookies</div>"
     "<article><header><h1>Title</h1></header><p>One <span hidden>no</span></p>"
