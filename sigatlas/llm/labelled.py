@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sigatlas.sources.staging import stage
 
 _LOTS = 1 << 40
+# Bounds the broadcast filter of labelled ids; with more labels it only lets more others through.
+_FILTER_SLOTS = 1 << 22
 
 
 def known_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -23,6 +25,13 @@ def known_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return stage(agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
 
 
+def maybe_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents that have a label and few that have none, found without shuffling a text."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_SLOTS)).alias("slot")
+    taken = F.broadcast(labels.select(slot).distinct())
+    return docs.select("doc_id", "text", slot).join(taken, "slot", "left_semi").drop("slot")
+
+
 def draw(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` rows, chosen by a `lot` that depends on `doc_id` alone."""
     # Cutting generously by lot first keeps every task from offering `max_rows` candidates.

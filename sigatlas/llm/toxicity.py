@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigatlas.llm.labelled import draw, known_labels
+from sigatlas.llm.labelled import draw, known_labels, maybe_labelled
 from sigatlas.llm.rows import unpack
 from sigatlas.llm.text import utf8
 from sigatlas.operators.joins import lookup
@@ -280,7 +280,8 @@ def train_toxicity_model(
         return train_dictionaries(*([text for f, text in rows if f != fold] for rows in samples))
 
     gains = window_gains([trained_without(fold) for fold in range(FOLDS)], _fold())
-    examples = stage(lookup(docs, known, "doc_id").select("label", gains.alias("gains")))
+    measured = stage(maybe_labelled(docs, known).select("doc_id", gains.alias("gains")))
+    examples = stage(lookup(measured, known, "doc_id"))
     by_gain = _calibrate_gains(examples)
     return ToxicityModel(trained_without(None), by_gain, _calibrate_scores(examples, by_gain))
 
