@@ -34,12 +34,11 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role that name page furniture.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sidebar social sponsor "
-    "sponsored subscribe widget".split()
+# What names page furniture in a class, id or role: whole words, and then parts of words.
+FURNITURE_NAME = re.compile(
+    r"\b(?:ads?|alert|complementary|contentinfo|related|replies|share|social|widget)\b|nav\b"
+    "|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|masthead|menu|navbar"
+    "|navigation|newsletter|notice|pagination|popup|promo|sidebar|sponsor|subscribe"
 )
 
 _MARKUP = re.compile(
@@ -50,6 +49,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names no character, and has more digits than Python will convert.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 
 
@@ -63,7 +64,8 @@ class Node:
     is_named: bool = False
     is_furniture: bool = False
     is_article: bool = False
-    in_article: bool = False
+    # The tag of the nearest `article` or `main` that it is or lies in.
+    within: str = ""
     has_headline: bool = False
     link_chars: int = 0
     # The kinds of its children in order, without immediate repeats.
@@ -72,11 +74,12 @@ class Node:
 
 
 def _describe(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+    """The words of an element's class, id and role, and whether it is hidden or named furniture."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.findall("[a-z]+", _MODIFIER.sub("", names)), is_hidden
+    words = re.findall("[a-z]+", _MODIFIER.sub("", names))
+    return words, is_hidden or bool(FURNITURE_NAME.search(" ".join(words)))
 
 
 class Page:
@@ -111,9 +114,11 @@ class Page:
         return found
 
     def _text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
+        if "&" in text:
+            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
+        self._pieces.append(text)
         if self._n_open["a"]:
-            self.nodes[self._open[-1][1]].link_chars += len(self._pieces[-1].strip())
+            self.nodes[self._open[-1][1]].link_chars += len(text.strip())
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -151,14 +156,16 @@ class Page:
         """The node that holds the text of a new element: a new one, or the one it stands in."""
         index = self._open[-1][1]
         parent = self.nodes[index]
-        words, is_hidden = _describe(attributes) if attributes else ((), False)
-        is_furniture = is_hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+        words, is_furniture = _describe(attributes) if attributes else ((), False)
+        is_furniture |= tag in FURNITURE_TAGS
         if tag not in BLOCK_TAGS and not is_furniture:
             return index
         label = " ".join((tag, *words))
         if parent.style[-1:] != [label]:
             parent.style.append(label)
-        is_furniture |= (tag == "header" or "header" in words) and not parent.in_article
+        # Only an article's own header is content, and an article within another is a comment.
+        is_furniture |= (tag == "header" or "header" in words) and not parent.within
+        is_furniture |= tag == parent.within == "article"
         if not is_furniture and (parent.depth >= MAX_DEPTH or not (words or tag in LAYOUT_TAGS)):
             return index
 
@@ -175,7 +182,7 @@ class Page:
                 is_named=bool(words),
                 is_furniture=is_furniture,
                 is_article=is_article,
-                in_article=is_article or parent.in_article,
+                within=tag if is_article else parent.within,
             )
         )
         return len(self.nodes) - 1

@@ -135,13 +135,15 @@ def _weights(page: Page) -> list[float]:
 
 def _measure(page: Page, tree: Mapping[int, tuple], weights: list[float]) -> list[_Branch]:
     """The composite importance of every branch, from the leaves up."""
-    own_chars = Counter()
+    # Siblings of one name are one node of the site, and share its characters.
+    own_chars, chars_by_key = Counter(), Counter()
     for index, text in page.blocks:
         own_chars[index] += len(text)
+        chars_by_key[page.nodes[index].key] += len(text)
     branches, figures = [], []
     for index, node in enumerate(page.nodes):
-        site = Importance(*tree.get(node.key, (1.0, 0.0, 1, own_chars[index])))
-        chars = site.mean_chars if own_chars[index] and weights[index] else 0.0
+        site = Importance(*tree.get(node.key, (1.0, 0.0, 1, chars_by_key[node.key])))
+        chars = weights[index] * site.mean_chars * own_chars[index] / max(chars_by_key[node.key], 1)
         prose = max(0.0, 1 - node.link_chars / max(own_chars[index], 1))
         own = weights[index] * site.content * prose
         branches.append(_Branch(chars, own, chars, chars * own, node.has_headline, weights[index]))
@@ -167,16 +169,25 @@ def _richest_branch(page: Page, branches: list[_Branch]) -> int:
     return core
 
 
+def _declared_cores(page: Page, branches: list[_Branch]) -> set[int]:
+    """The branches that markup calls the content; a `main` gives way to a weighty article in it."""
+    declared = {index for index in page.articles() if branches[index].weight}
+    enough = FULL_SHARE * max((branches[index].information for index in declared), default=0)
+    weighty = (index for index in declared if branches[index].information >= enough)
+    return declared - page.with_ancestors(page.nodes[index].parent for index in weighty)
+
+
 def _main_text(page: Page, tree: Mapping[int, tuple], threshold: float, use_markup: bool) -> str:
     nodes = page.nodes
     branches = _measure(page, tree, _weights(page) if use_markup else [1.0] * len(nodes))
-    declared = {index for index in page.articles() if use_markup and branches[index].weight}
+    declared = _declared_cores(page, branches) if use_markup else set()
     cores = declared or {_richest_branch(page, branches)}
     trunk = page.with_ancestors(cores)
     least = threshold * max(branches[core].importance for core in cores)
+    lacks_headline = not any(branches[core].has_headline for core in cores)
 
     def counts_outside(importance: float, information: float, has_headline: bool) -> bool:
-        if not has_headline:
+        if not (has_headline and lacks_headline):
             share = 0.0 if declared else information / max(branches[0].information, 1.0)
             importance *= min(1.0, share / FULL_SHARE)
         return importance > least

@@ -17,12 +17,16 @@ from tests.llm.corpus import keeps_clashes, pages, prose, with_clashes
 SINGLE_PAGES = {
     None: "",
     "": "",
+    f"&#{'9' * 5000};": "\ufffd",
     "just  text, 1 < 2": "just text, 1 < 2",
     "<p>a<b>b</b>c<br>d<p>&lt;e&gt; &amp;amp;&nbsp;&#x1F600;\n f": "abc d <e> &amp; 😀 f",
     "<TITLE>t</TITLE><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p title='>'>a": "a",
     "<nav><a>Home</a></nav><footer>Legal</footer>": "",
     "</div></p><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p cut": "one two 3 4",
     "<nav>m</nav><article class='comments-open'>kept<p class=comment>no</article>": "kept",
+    "<div><h1>Site</h1></div><main><article><h1>Title</h1><p>Text<div id=commentList>Hi</div>"
+    "<article>Reply</article></article><section>Read next</section></main>": "Title Text",
+    "<main><h1>Title</h1><article>Text</article></main>": "Title Text",
     "<form><nav>m</nav><article>kept</article></form>": "kept",
     "<div class='has-sidebar'><header>Site</header><div id='cookie-notice'>We use cookies</div>"
     "<article><header><h1>Title</h1></header><p>One <span hidden>no</span></p>"
