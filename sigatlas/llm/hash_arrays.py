@@ -95,9 +95,13 @@ class HashArrays:
         """The columns of values for the keys; all are 0 for a key that is absent."""
         shards = shard_of(keys, self._n_shards)
         order = np.argsort(shards, kind="stable")
-        result = np.zeros((len(keys), self._width), np.int64)
+        # Row 0 stands for every absent key.
+        rows, n_rows = [np.zeros((1, self._width), np.int64)], 1
+        places = np.zeros(len(keys), np.int32)
         for start, end in pairwise([*run_starts(shards[order]), len(keys)]):
             asked = order[start:end]
-            found, rows = self._search(int(shards[asked[0]]), keys[asked])
-            result[asked[found]] = rows
-        return result.T
+            found, own_rows = self._search(int(shards[asked[0]]), keys.take(asked))
+            places[asked[found]] = n_rows + np.arange(len(found))
+            rows.append(own_rows)
+            n_rows += len(found)
+        return np.concatenate(rows).take(places, axis=0).T

@@ -21,6 +21,7 @@ from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
@@ -43,8 +44,6 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BYTES_PER_SLICE = 6 << 20
 _TOKENS_PER_STEP = 1 << 20
 _UNKNOWN, _START, _FIRST_WORD = range(3)
-# No word is empty, so the end token can take that spelling.
-_END_HASH = xxh64_intdigest(b"")
 # An n-gram has its count; below the highest order also, as a context, the total count of its
 # extensions and how many of them have a count of 1, of 2, and of more.
 _WITH_CONTEXT = 5
@@ -95,16 +94,13 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens; and for each token, its place among them and its text."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(pieces.flatten(), "")
-    words = pieces.flatten().filter(is_word).dictionary_encode()
-    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    # A closing space yields an empty piece. No word is empty, so that serves as the end token.
+    closed = pc.binary_join_element_wise(pc.ascii_lower(texts), *pa.array(["", " "], texts.type))
+    pieces = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+    tokens = pieces.flatten().dictionary_encode()
+    spellings = tokens.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))
-    owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    n_words = np.bincount(owners, minlength=len(texts))
-    places = np.insert(words.indices.to_numpy(), n_words.cumsum(), len(hashes))
-    owners = np.repeat(np.arange(len(texts)), n_words + 1)
-    return np.append(hashes, np.uint64(_END_HASH)), places, owners
+    return hashes, tokens.indices.to_numpy(), pc.list_parent_indices(pieces).to_numpy()
 
 
 def _padded(ids: np.ndarray, owners: np.ndarray, order: int) -> Iterator[np.ndarray]:
@@ -253,7 +249,11 @@ def _log_probabilities(
     hashes, context = np.zeros(len(ids) + 1, np.uint64), np.array(model.root)[:, None]
     for n, (table, discounts) in enumerate(zip(tables, model.discounts)):
         hashes = extend_hash(hashes[1:], ids[: len(ids) - n])
-        found = table.find(hashes)
+        if n == 0:
+            places, distinct = pd.factorize(hashes)
+            found = table.find(distinct).take(places, axis=1)
+        else:
+            found = table.find(hashes)
         count, total = found[0, first - n :], context[0]
         kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
         freed = sum(discount * having for discount, having in zip(discounts, context[1:]))

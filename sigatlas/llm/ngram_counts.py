@@ -46,12 +46,19 @@ def _hash(words: Sequence[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """An order by the leading bits. Sorting with positions in the others is many times faster than
+    `argsort`."""
+    spare = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys & ~spare | np.arange(len(keys), dtype=np.uint64)) & spare).view(np.int64)
+
+
 def _sum_runs(columns: Sequence[np.ndarray], n: int, hashes: np.ndarray, order: np.ndarray):
     """The first row of each run of one n-gram in the given order, and the columns summed by run."""
-    starts = run_starts(hashes[order])
+    starts = run_starts(hashes.take(order))
     first = order[starts]
-    sums = [np.add.reduceat(counts[order], starts, dtype=np.int64) for counts in columns[n:]]
-    return first, [ids[first] for ids in columns[:n]] + sums
+    sums = [np.add.reduceat(counts.take(order), starts, dtype=np.int64) for counts in columns[n:]]
+    return first, [ids.take(first) for ids in columns[:n]] + sums
 
 
 @dataclass(frozen=True)
@@ -80,8 +87,8 @@ class Exchange:
         stride, hashes = self.strides[hop], _hash(columns[: self.n])
         ranges = shard_of(hashes, self.n_shards).astype(np.uint64) // np.uint64(stride)
         # One sort groups the blocks, joins equal n-grams, and leaves long runs of the first word.
-        first_word = np.minimum(columns[0], (1 << 22) - 1).astype(np.uint64)
-        order = np.argsort(ranges << np.uint64(38) | first_word << np.uint64(16) | hashes >> 48)
+        first_word = np.minimum(columns[0].astype(np.uint64), (1 << 19) - 1)
+        order = _rough_order(ranges << 55 | first_word << 36 | hashes >> 28)
         first, columns = _sum_runs(columns, self.n, hashes, order)
         ranges = ranges[first]
 
@@ -104,12 +111,20 @@ class Exchange:
         decompress = zstandard.ZstdDecompressor().decompress
         blocks = group["planes"].drop_null().to_pylist()
         ends = np.cumsum([0, *(zstandard.frame_content_size(block[0][0]) for block in blocks)])
-        cells = np.zeros((self.n + self.n_counts, ends[-1], 8), np.uint8)
-        for block, (start, end) in zip(blocks, pairwise(ends)):
-            for column, planes in zip(cells, block):
+
+        def column(number: int) -> np.ndarray:
+            """In the narrowest type that holds it; a block that lacks it gives zeros."""
+            cut = [block[number] if number < len(block) else [] for block in blocks]
+            width = 1 << (max([1, *map(len, cut)]) - 1).bit_length()
+            cells = np.zeros((ends[-1], width), np.uint8)
+            for planes, (start, end) in zip(cut, pairwise(ends)):
                 for byte, plane in enumerate(planes):
-                    column[start:end, byte] = np.frombuffer(decompress(plane), np.uint8)
-        columns = list(cells.view("<i8")[:, :, 0])
+                    cells[start:end, byte] = np.frombuffer(decompress(plane), np.uint8)
+            return cells.view(f"<u{width}").ravel()
+
+        columns = list(map(column, range(self.n + self.n_counts)))
         hashes = _hash(columns[: self.n])
-        first, columns = _sum_runs(columns, self.n, hashes, np.argsort(hashes))
-        return hashes[first], columns
+        order = _rough_order(hashes)
+        order = order[np.argsort(hashes.take(order), kind="stable")]
+        first, columns = _sum_runs(columns, self.n, hashes, order)
+        return hashes.take(first), columns
