@@ -12,7 +12,10 @@ part, which are nearly all, pass through without a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import starmap
+from operator import or_
+from string import digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +31,10 @@ MASK = "[REDACTED]"
 
 
 class Detector(NamedTuple):
-    """Takes the leftmost matches that do not overlap. The part is the `group` that ends a match."""
+    """Takes the leftmost matches that do not overlap. The part is the `group` that ends a match.
+
+    Every match holds one of the `cues`, which are far quicker to look for than the pattern.
+    """
 
     kind: str
     role: str
@@ -36,6 +42,7 @@ class Detector(NamedTuple):
     group: int = 0
     min_length: int = 1
     weak: bool = True
+    cues: tuple[str, ...] = (":", "=")
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -51,8 +58,8 @@ DETECTORS = (
         min_length=12,
         weak=False,
     ),
-    Detector("access", "identifier", r"AKIA[A-Z0-9]+", min_length=18, weak=False),
-    Detector("hex", "secret", r"[0-9a-f]{16,}", weak=False),
+    Detector("access", "identifier", r"AKIA[A-Z0-9]+", min_length=18, weak=False, cues=("AKIA",)),
+    Detector("hex", "secret", r"[0-9a-f]{16,}", weak=False, cues=("",)),
     Detector(
         "password",
         "secret",
@@ -64,6 +71,7 @@ DETECTORS = (
         "secret",
         r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])"
         r"(?<![.%])[\w+][\w+/-]++={0,2}",
+        cues=tuple(digits),
     ),
     Detector("url_password", "secret", r"://[^\s:/@]*+:([^\s/@\[]++)(?=@)", group=1),
     Detector("url_user", "identifier", r"://([^\s:/@\[]++)(?=:[^\s/@]++@)", group=1),
@@ -78,14 +86,21 @@ DETECTORS = (
     Detector("socket", "endpoint", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}"),
 )
 # A scope ends at a blank line, at a line of three dashes, and at a `[section]` heading.
-_SCOPE_END = Detector("scope", "scope", r"\n[\x20\t]*+(?:---|\[[\w\x20.-]++\])?[\x20\t\r]*+(?=\n)")
+_SCOPE_END = Detector(
+    "scope", "scope", r"\n[\x20\t]*+(?:---|\[[\w\x20.-]++\])?[\x20\t\r]*+(?=\n)", cues=("\n",)
+)
 _PARTS = "array<struct<start:int,end:int,kind:string,role:string,weak:boolean,linked:boolean>>"
 
 
+def _has_cue(text: Column, detector: Detector) -> Column:
+    return reduce(or_, map(text.contains, detector.cues))
+
+
 def _is_suspect() -> Column:
     """Whether the text has a secret or a strong part, without which nothing is reported."""
     telling = (each for each in DETECTORS if each.role == "secret" or not each.weak)
-    return F.greatest(*(or_empty("row.text").rlike(each.pattern) for each in telling))
+    text = or_empty("row.text")
+    return reduce(or_, (_has_cue(text, each) & text.rlike(each.pattern) for each in telling))
 
 
 def _matches(rank: int, detector: Detector) -> Column:
@@ -96,8 +111,9 @@ def _matches(rank: int, detector: Detector) -> Column:
         F.regexp_extract_all("text", pattern, 0).alias("match"),
         F.regexp_extract_all("text", pattern, detector.group).alias("part"),
     )
+    found = F.filter(pieces, lambda piece: piece["match"].isNotNull())
     return F.transform(
-        F.filter(pieces, lambda piece: piece["match"].isNotNull()),
+        F.when(_has_cue(F.col("text"), detector), found).otherwise(F.array()),
         lambda piece, number: F.struct(
             F.lit(rank).alias("rank"),
             number.alias("number"),
