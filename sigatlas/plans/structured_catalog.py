@@ -70,7 +70,8 @@ class StructuredCatalog(Catalog):
     def link_targets(self) -> DataFrame:
         """The contexts that owners, index entries and re-exports point to."""
         if self.is_compact:
-            return self.contexts.groupBy("lookup_key", "category").agg(F.min("id").alias("id"))
+            alike = self.contexts.groupBy("lookup_key", "category")
+            return stage(alike.agg(F.min("id").alias("id")))
         return self.contexts
 
     @shared

@@ -43,16 +43,20 @@ def _mapped(catalog: StructuredCatalog, crate: str | None) -> DataFrame:
     return signatures.mapped_types(catalog.contexts, catalog.type_import_map, crate)
 
 
+def _shown(catalog: StructuredCatalog, crate: str | None) -> DataFrame:
+    return signatures.shown_types(_mapped(catalog, crate), crate)
+
+
 def _nested(
     spark: SparkSession, folder: str, crate: str | None, compose: Callable[..., DataFrame]
 ) -> DataFrame:
     catalog = _catalog(spark, folder)
-    slots, mapped = concurrently(
+    slots, shown = concurrently(
         spark,
         lambda: compose(catalog.functions, catalog.type_lists, by="proto_qual"),
-        lambda: _mapped(catalog, crate),
+        lambda: _shown(catalog, crate),
     )
-    return signatures.nest_items(slots, signatures.item_lists(catalog.type_lists, mapped))
+    return signatures.nest_items(slots, signatures.item_lists(catalog.type_lists, shown))
 
 
 def mapped_types(spark: SparkSession, folder: str, crate: str | None = "std") -> DataFrame:
@@ -90,10 +94,10 @@ def lookup_deprecation(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_owners(spark: SparkSession, folder: str, crate: str | None = "std") -> DataFrame:
     """Each function's owner as seen from the crate; all null if it is not visible there."""
     catalog = _catalog(spark, folder)
-    prototypes, mapped = concurrently(
-        spark, lambda: catalog.prototype, lambda: _mapped(catalog, crate)
+    prototypes, shown = concurrently(
+        spark, lambda: catalog.prototype, lambda: _shown(catalog, crate)
     )
-    owners = signatures.resolve_owners(catalog.prototype_owner_ref, mapped, crate)
+    owners = signatures.resolve_owners(catalog.prototype_owner_ref, shown)
     functions = prototypes.join(owners, F.col("id") == F.col("prototype_id"), "left")
     return functions.select(F.col("qual_symbol").alias("proto_qual"), "owner.*")
 

@@ -16,12 +16,16 @@ from sigatlas.concurrency import concurrently
 from sigatlas.functions.paths import NAMES
 from sigatlas.operators.joins import lookup, prefilter
 from sigatlas.operators.numbering import assign_ids
-from sigatlas.operators.ranking import first_per_key
-from sigatlas.sources.staging import stage, stage_all
+from sigatlas.sources.staging import stage
 
 Tables = Mapping[str, DataFrame]
 
 
+def _stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all the tables; grouping them joins the tables in a single shuffle."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def type_locations(catalog: Tables, level: str) -> DataFrame:
     """The name of the `module` or `crate` of each type id that has one."""
     names = catalog[f"{level}_symbol"].select("id", "symbol").toDF(f"{level}_id", f"{level}_symbol")
@@ -37,10 +41,10 @@ def _visible_from(crate: str | None) -> Column:
 
 def named_types(catalog: Tables) -> DataFrame:
     """Each type `id` with its symbol, module and crate."""
-    types = catalog["type_symbol"].withColumnRenamed("id", "type_id")
-    for level in ("module", "crate"):
-        types = types.join(type_locations(catalog, level), "type_id", "left")
-    return stage(types).withColumnRenamed("type_id", "id")
+    symbols = catalog["type_symbol"].withColumnRenamed("id", "type_id")
+    facts = _stacked(symbols, type_locations(catalog, "module"), type_locations(catalog, "crate"))
+    per_type = facts.groupBy(F.col("type_id").alias("id"))
+    return stage(per_type.agg(*(F.max(name).alias(name) for name in NAMES)))
 
 
 def mapped_types(named: DataFrame, type_import_map: DataFrame, crate: str | None) -> DataFrame:
@@ -74,6 +78,10 @@ def filter_by_type(
     The type must be indexed as nominal or under one of the extra `categories`. A null name
     matches any type. This works on the flat catalogue too, which also indexes elements.
     """
+    return _uses(catalog, kind, name, categories).distinct()
+
+
+def _uses(catalog: Tables, kind: str, name: str | None, categories: Sequence) -> DataFrame:
     allowed = ["nominal", *filter(None, categories)]
     uses = catalog["prototype_type_ref"].where(
         (F.col("kind") == kind) & F.col("category").isin(allowed)
@@ -82,7 +90,7 @@ def filter_by_type(
         named = catalog["type_symbol"].where(F.col("symbol") == name)
         type_ids = stage(named.select(F.col("id").alias("type_id")))
         uses = lookup(uses, type_ids, "type_id", "left_semi")
-    return uses.select("prototype_id").distinct()
+    return uses.select("prototype_id")
 
 
 def matching_ids(
@@ -96,20 +104,39 @@ def matching_ids(
 
     Both sides always apply, so a function without arguments or without a return never matches.
     """
-    sides = [("arg", arg_type, arg_categories), ("return", return_type, return_categories)]
-    narrower, wider = sides if arg_type is not None else reversed(sides)
-    candidates = stage(filter_by_type(catalog, *narrower))
-    uses = catalog["prototype_type_ref"].join(candidates, "prototype_id", "left_semi")
-    return stage(filter_by_type(ChainMap({"prototype_type_ref": uses}, catalog), *wider))
+    taking = filter_by_type(catalog, "arg", arg_type, arg_categories)
+    return taking.intersect(_uses(catalog, "return", return_type, return_categories))
+
+
+def shown_types(mapped: DataFrame, crate: str | None) -> DataFrame:
+    """Per `type_id` of `mapped_types`, its names `as_item` of a slot and `as_owner`.
+
+    The latter is null unless the type is visible from `crate`, and leads with its precedence.
+    """
+    owner = F.struct((-F.col("priority")).alias("precedence"), "mapped_type_id", *NAMES)
+    return stage(
+        mapped.groupBy("type_id").agg(
+            F.min_by(F.struct(*NAMES), "mapped_type_id").alias("as_item"),
+            F.min(F.when(_visible_from(crate), owner)).alias("as_owner"),
+        )
+    )
 
 
-def resolve_owners(owner_links: DataFrame, mapped: DataFrame, crate: str | None) -> DataFrame:
-    """The `owner` of each function in `prototype_owner_ref` whose owner is visible from `crate`."""
-    order = [-F.col("priority"), "mapped_type_id"]
-    best_per_type = stage(first_per_key(mapped.where(_visible_from(crate)), ["type_id"], order))
-    links = owner_links.withColumnRenamed("owner_type_id", "type_id")
-    best = first_per_key(lookup(links, best_per_type, "type_id"), ["prototype_id"], order)
-    return best.select("prototype_id", F.struct(*NAMES, "generic_args").alias("owner"))
+def _best_owner() -> Column:
+    """Of a function's owner links, the names and generics of the first that is visible."""
+    names = (F.col("as_owner")[name].alias(name) for name in NAMES)
+    precedence = F.when(F.col("generic_args").isNotNull(), F.col("as_owner"))
+    return F.min_by(F.struct(*names, "generic_args"), precedence).alias("owner")
+
+
+def _item() -> Column:
+    return F.struct(F.col("item_index").alias("index"), "as_item.*").alias("item")
+
+
+def resolve_owners(owner_links: DataFrame, shown: DataFrame) -> DataFrame:
+    """The `owner` of each function in `prototype_owner_ref`, or null if it is not visible."""
+    links = lookup(owner_links.withColumnRenamed("owner_type_id", "type_id"), shown, "type_id")
+    return links.groupBy("prototype_id").agg(_best_owner())
 
 
 def _list_id() -> Column:
@@ -117,13 +144,15 @@ def _list_id() -> Column:
     return F.col("type_ids")[0]["id"].alias("list_id")
 
 
-def item_lists(slots: DataFrame, mapped: DataFrame) -> DataFrame:
+def _listed_types() -> Column:
+    return F.inline("type_ids").alias("type_id", "item_index")
+
+
+def item_lists(slots: DataFrame, shown: DataFrame) -> DataFrame:
     """The names (`items`) to show for each distinct list of `type_ids` among the slots."""
-    shown = first_per_key(mapped.withColumnRenamed("type_id", "id"), ["id"], ["mapped_type_id"])
-    entries = slots.select(_list_id(), F.inline("type_ids")).distinct()
-    item = F.struct(F.col("item_index").alias("index"), *NAMES)
-    items = F.sort_array(F.collect_list(item)).alias("items")
-    return stage(entries.join(shown, "id").groupBy("list_id").agg(items))
+    entries = slots.select(_list_id(), _listed_types()).distinct().join(shown, "type_id")
+    items = F.sort_array(F.collect_list(_item())).alias("items")
+    return stage(entries.groupBy("list_id").agg(items))
 
 
 def nest_items(slots: DataFrame, lists: DataFrame) -> DataFrame:
@@ -161,42 +190,48 @@ def search_signatures(
     `crate` chooses the paths that types are shown under; it does not filter. A function whose
     owner is not visible from it stays, with null owner fields, and sorts last.
     """
-    ids = matching_ids(catalog, arg_type, arg_categories, return_type, return_categories)
-    slot_tables = ("prototype_owner_ref", "prototype_arg_order_ref", "prototype_return_ref")
-    details = (
+    sides = [("arg", arg_type, arg_categories), ("return", return_type, return_categories)]
+    narrower, wider = sides if arg_type is not None else reversed(sides)
+    candidates = stage(filter_by_type(catalog, *narrower))
+    details = _stacked(
+        _uses(catalog, *wider).withColumn("matches", F.lit(True)),
         catalog["prototype"].withColumnRenamed("id", "prototype_id"),
         lookup_deprecation(catalog),
-        *(catalog[name] for name in slot_tables),
-    )
-    matches, versions, owner_links, arguments, returns = stage_all(
-        *(rows.join(ids, "prototype_id", "left_semi") for rows in details)
+        catalog["prototype_owner_ref"].withColumnRenamed("owner_type_id", "type_id"),
+        _stacked(catalog["prototype_arg_order_ref"], catalog["prototype_return_ref"]).select(
+            "prototype_id", "sort_order", "category", _listed_types()
+        ),
     )
+    details = stage(details.join(candidates, "prototype_id", "left_semi"))
 
-    slots = arguments.select("type_ids").union(returns.select("type_ids"))
-    used = slots.select(F.explode("type_ids.id")).union(owner_links.select("owner_type_id"))
-    mapped = _mapped_for(used.distinct(), catalog, crate)
-    owners, lists = concurrently(
-        ids.sparkSession,
-        lambda: resolve_owners(owner_links, mapped, crate),
-        lambda: item_lists(slots, mapped),
-    )
-    argument = F.struct("sort_order", F.struct("items", "category", "sort_order").alias("nested"))
-    nested_arguments = (
-        nest_items(arguments, lists)
+    typed, untyped = details.where("type_id IS NOT NULL"), details.where("type_id IS NULL")
+    shown = shown_types(_mapped_for(typed.select("type_id").distinct(), catalog, crate), crate)
+    entry = F.when(F.col("category").isNotNull(), F.struct("sort_order", _item(), "category"))
+    functions = (
+        _stacked(lookup(typed, shown, "type_id"), untyped)
         .groupBy("prototype_id")
-        .agg(F.sort_array(F.collect_list(argument))["nested"].alias("args"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("matches", "symbol", "qual_symbol", "since")),
+            _best_owner(),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+        )
     )
 
-    described = matches
-    for part in (owners, nested_arguments, nest_items(returns, lists), versions):
-        described = described.join(part, "prototype_id", "left")
+    def slot(sort_order: Column) -> list[Column]:
+        """The `items` and `category` of an argument, or of the return, whose order is null."""
+        own = F.filter("entries", lambda entry: entry["sort_order"].eqNullSafe(sort_order))
+        items = F.when(F.size(own) > 0, own["item"]).alias("items")
+        return [items, F.get(own, 0)["category"].alias("category")]
+
+    orders = F.array_distinct(F.array_compact("entries.sort_order"))
+    arguments = F.transform(orders, lambda it: F.struct(*slot(it), it.alias("sort_order")))
     owner_fields = (F.col(f"owner.{name}").alias(name) for name in (*NAMES, "generic_args"))
-    results = described.select(
+    results = functions.where("matches").select(
         "symbol",
         "qual_symbol",
         F.struct(*owner_fields).alias("owner"),
-        "args",
-        F.struct("items", "category").alias("returns"),
+        F.when(F.size(orders) > 0, arguments).alias("args"),
+        F.struct(*slot(F.lit(None))).alias("returns"),
         "since",
     )
     order = ("owner.crate_symbol", "owner.module_symbol", "owner.symbol", "symbol", "qual_symbol")
