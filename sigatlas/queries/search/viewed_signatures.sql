@@ -2,7 +2,7 @@
 -- uses: viewed_owners, viewed_slots
 WITH found AS (
     SELECT record_id, min(symbol) FILTER (kind = 'return') AS return_name,
-           unnest(['std', '*']) AS viewpoint
+           unnest(['std', 'alloc', 'Std', '*']) AS viewpoint
     FROM slot_contexts WHERE category = 'nominal'
     GROUP BY record_id HAVING bool_or(kind = 'arg') AND bool_or(kind = 'return')
 ), slots AS (
@@ -12,7 +12,7 @@ WITH found AS (
            first({items: items, category: category}) FILTER (kind = 'return') AS result
     FROM viewed_slots GROUP BY ALL
 )
-SELECT viewpoint, return_name, proto AS symbol, proto_qual AS qual_symbol,
+SELECT viewpoint, record_id, return_name, proto AS symbol, proto_qual AS qual_symbol,
        {symbol: o.symbol, module_symbol: o.module_symbol, crate_symbol: o.crate_symbol,
         generic_args: o.generic_args} AS owner,
        arguments AS args, {items: result.items, category: result.category} AS "returns",

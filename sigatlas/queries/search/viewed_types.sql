@@ -1,6 +1,6 @@
--- Every context as it is seen from the viewpoints 'std' and '*', which is any crate.
+-- Every context as it is seen from two crates, an unknown one, and '*', which is any crate.
 -- uses: link_reexports
-WITH sources AS (SELECT *, unnest(['std', '*']) AS viewpoint FROM contextual_types),
+WITH sources AS (SELECT *, unnest(['std', 'alloc', 'Std', '*']) AS viewpoint FROM contextual_types),
 targets AS (
     SELECT from_type_id, sources.* FROM link_reexports JOIN sources ON id = to_type_id
     WHERE viewpoint = '*' OR coalesce(crate_symbol, viewpoint) = viewpoint

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from importlib import import_module
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -146,6 +147,15 @@ def test_a_search_derives_tables_only_for_its_candidates(spark, small):
     assert n_candidates == len(define("filter_by_type", small)) < records.fn_decl.count() / 5
 
 
+def test_an_export_answers_the_example_searches(spark, small):
+    answers = search.search_stored_catalog(spark, small).toArrow()
+    assert_as_defined(answers.drop_columns("position"), define("example_search_answers", small))
+    for number in range(1, 5):
+        own = answers.filter(pc.field("search_no") == number)
+        assert len(own)
+        assert_numbered(own.drop_columns("search_no"))
+
+
 def test_catalog_from_files_is_the_catalog_of_the_newest_files(spark, small):
     result = ingestion.catalog_from_files(spark, small).toArrow()
     assert_as_defined(result, define("build_flat_catalog", small, records="current"))
