@@ -3,10 +3,14 @@
 A stage takes a session, the documents that the one before it kept, and the folder of the corpus
 tables. All but the last return documents with the columns that they were given. Null and empty
 texts go in the first stage, repeated rows in the second, and no documents give no batches.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sigatlas.llm.credentials import redact_credentials
@@ -16,6 +20,7 @@ from sigatlas.llm.quality import drop_low_quality, learn_quality_rules
 from sigatlas.llm.simhash import drop_near_duplicates
 from sigatlas.llm.tables import read_corpus_table
 from sigatlas.llm.tokenizer import Tokenizer
+from sigatlas.session import create_session
 from sigatlas.sources.staging import Relay
 
 
@@ -43,7 +48,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the texts into sequences of tokens, and give each its length bucket, batch and slot."""
-    return assign_batches(cut_sequences(docs, Tokenizer.load()))
+    return assign_batches(cut_sequences(docs, Tokenizer.load(), with_tokens=True))
 
 
 STAGES = [
@@ -61,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = relay.advance(apply, spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to training batches.")
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed sequences, as Parquet")
+    options = parser.parse_args()
+    run(create_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
