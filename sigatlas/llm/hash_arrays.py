@@ -50,11 +50,12 @@ def write_shard(
         codes = pd.factorize(codes * len(distinct) + digits)[0]
     examples = np.zeros(codes.max(initial=-1) + 1, np.intp)
     examples[codes] = np.arange(len(codes))
+    rows = np.column_stack([column[examples] for column in values])
     arrays = {
         "offsets": np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).astype(np.int32),
         "remainders": remainders,
         "codes": codes.astype(np.min_scalar_type(len(examples))),
-        "rows": np.column_stack([column[examples] for column in values]).astype(np.int64).ravel(),
+        "rows": rows.astype(np.min_scalar_type(-1 - int(rows.max(initial=0)))).ravel(),
     }
     lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
     batch = pa.record_batch(lists)

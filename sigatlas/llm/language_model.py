@@ -25,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
@@ -41,6 +41,8 @@ ORDER = 3
 TOKENS_PER_SHARD = 1_000_000
 # For counts of 1, 2 and more, where a corpus is too small or odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# File systems whose paths every machine can map directly.
+MOUNTED_SCHEMES = ("file",)
 _BYTES_PER_SLICE = 6 << 20
 _TOKENS_PER_STEP = 1 << 20
 _UNKNOWN, _START, _FIRST_WORD = range(3)
@@ -78,7 +80,7 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 def _mappable(spark: SparkSession, uri: str) -> Callable[[], str]:
     """Tells a task where a folder is on its machine; Spark copies it there unless it is mounted."""
     scheme, path = urlsplit(uri).scheme, unquote(urlsplit(uri).path)
-    if scheme == "file":
+    if scheme in MOUNTED_SCHEMES:
         return lambda: path
     spark.sparkContext.addFile(uri, recursive=True)
     return lambda: SparkFiles.get(posixpath.basename(path))
@@ -111,6 +113,14 @@ def _padded(ids: np.ndarray, owners: np.ndarray, order: int) -> Iterator[np.ndar
         yield stream[start : start + _TOKENS_PER_STEP + order - 1]
 
 
+def _collect_and_release(summary: DataFrame) -> list[Row]:
+    """A few rows, after which the shuffle files behind them go at once instead of at some point."""
+    lineage = summary.rdd
+    rows = lineage.collect()
+    lineage.cleanShuffleDependencies(blocking=True)
+    return rows
+
+
 def _count_words(texts: DataFrame, table: str, n_shards: int) -> tuple[int, int]:
     """Store each token's count and id, and return the numbers of tokens and of distinct ones."""
 
@@ -134,7 +144,8 @@ def _count_words(texts: DataFrame, table: str, n_shards: int) -> tuple[int, int]
     words = counts.agg(F.sum("count").alias("count"), home)
     every_shard = texts.sparkSession.range(n_shards).toDF("shard")
     shards = words.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-    return tuple(shards.applyInArrow(store, "n_tokens long, n_words long").groupBy().sum().first())
+    sizes = shards.applyInArrow(store, "n_tokens long, n_words long")
+    return tuple(_collect_and_release(sizes.groupBy().sum())[0])
 
 
 def _longest_ngrams(
@@ -156,7 +167,11 @@ def _store_order(
     blocks: DataFrame, table: str, exchange: Exchange, lower: Exchange | None
 ) -> DataFrame:
     """Sum and store the n-grams of one order, tally their counts, and send on what they add to the
-    order below: one more left neighbour of their suffix, and an extension of their prefix."""
+    order below: one more left neighbour of their suffix, and an extension of their prefix.
+
+    An order's tallies are its total count and how many n-grams have the counts 1 to 4 and more. One
+    row for each shard collects them, lowest order first, and makes sure that the shard is written.
+    """
 
     def forward(blocks: DataFrame, hop: int) -> DataFrame:
         def resend(lane: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
@@ -231,7 +246,7 @@ def train_language_model(
     for n, exchange in exchanges.items():
         blocks = _store_order(blocks, f"{ngrams}/{n}", exchange, exchanges.get(n - 1))
 
-    sums = blocks.select(F.posexplode("tallies")).groupBy("pos").sum("col").collect()
+    sums = _collect_and_release(blocks.select(F.posexplode("tallies")).groupBy("pos").sum("col"))
     tallies = np.array([total for _, total in sorted(sums)]).reshape(order, -1).tolist()
     discounts = [_discounts(having) for _, *having in tallies]
     root = [*tallies[0][:3], sum(tallies[0][3:])]
@@ -295,7 +310,11 @@ def _scores(spark: SparkSession, model: LanguageModel) -> Column:
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `n_tokens`, `n_known` (those seen in training), the log10 probability `score`, the
-    `perplexity`, and for comparison `base_score`, that of an add-half unigram model."""
+    `perplexity`, and for comparison `base_score`, that of an add-half unigram model.
+
+    Every row is scored on its whole text, so repeated rows score alike and no rows give none. Other
+    columns pass through, unless they have one of the added names.
+    """
     scores = _scores(docs.sparkSession, model).alias("scores")
     scored = docs.select(F.struct("*").alias("row"), scores).select("row", "scores.*")
     return unpack(

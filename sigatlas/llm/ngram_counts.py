@@ -90,7 +90,11 @@ class Exchange:
         first_word = np.minimum(columns[0].astype(np.uint64), (1 << 19) - 1)
         order = _rough_order(ranges << 55 | first_word << 36 | hashes >> 28)
         first, columns = _sum_runs(columns, self.n, hashes, order)
-        ranges = ranges[first]
+        ranges, starts = ranges[first], run_starts(ranges[first])
+        # Of the first word, only the bits that differ from the one before it in the block are sent.
+        previous = np.roll(columns[0], 1)
+        previous[starts] = 0
+        columns[0] ^= previous
 
         def planes(column: np.ndarray) -> list[np.ndarray]:
             shifts = range(0, max(int(column.max(initial=0)).bit_length(), 1), 8)
@@ -102,7 +106,7 @@ class Exchange:
                 "shard": int(ranges[start]) * stride + lane % stride,
                 "planes": [[compress(plane[start:end]) for plane in column] for column in cut],
             }
-            for start, end in pairwise([*run_starts(ranges), len(ranges)])
+            for start, end in pairwise([*starts, len(ranges)])
         ]
         return pa.Table.from_pylist(blocks, BLOCKS)
 
@@ -123,6 +127,8 @@ class Exchange:
             return cells.view(f"<u{width}").ravel()
 
         columns = list(map(column, range(self.n + self.n_counts)))
+        for first_words in np.split(columns[0], ends[1:-1]):
+            np.bitwise_xor.accumulate(first_words, out=first_words)
         hashes = _hash(columns[: self.n])
         order = _rough_order(hashes)
         order = order[np.argsort(hashes.take(order), kind="stable")]

@@ -3,8 +3,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from sigatlas.llm import language_model
 from sigatlas.llm.hash_arrays import HashArrays, shard_of, write_shard
@@ -94,7 +99,14 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     assert_scores_equal(spark, model, textbook)
 
 
-def test_shards_hops_and_slices_change_no_score(spark, tmp_path, monkeypatch):
+def test_shards_hops_copies_and_lost_tasks_change_no_score(spark, tmp_path, monkeypatch):
+    def write_and_die_once(*arguments, **options):
+        write_shard(*arguments, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost executor")
+
+    monkeypatch.setattr(language_model, "write_shard", write_and_die_once)
+    monkeypatch.setattr(language_model, "MOUNTED_SCHEMES", ())
     monkeypatch.setattr(language_model, "_BYTES_PER_SLICE", 9000)
     monkeypatch.setattr(language_model, "_TOKENS_PER_STEP", 700)
     docs = documents(spark, TRAINING)
@@ -119,6 +131,17 @@ def test_empty_tables_and_repeated_rows(spark, tmp_path):
         train_language_model(documents(spark, []), str(tmp_path))
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.text(" \t\n\x0b\x1c\xa0aAÉ"), min_size=1))
+def test_tokens_follow_the_ascii_rules(texts):
+    hashes, places, owners = language_model._tokenize(pa.array(texts))
+    assert list(zip(owners, hashes[places])) == [
+        (owner, xxh64_intdigest("" if token == END else token))
+        for owner, text in enumerate(texts)
+        for token in tokens(text)
+    ]
+
+
 def test_hash_arrays_return_what_was_stored(tmp_path):
     random = np.random.default_rng(0)
     keys = np.unique(np.append(random.integers(2**64, size=5000, dtype=np.uint64), ~np.uint64(0)))
