@@ -139,9 +139,11 @@ class Catalog(Mapping[str, DataFrame]):
     def publish(self, export: bool) -> None:
         """Finish all tables in the store and make them visible, unless one breaks a rule."""
         names = (*self.RULES, *self.BOOKKEEPING, "input_digest")
-        enforce_constraints(self.tables(*names), self.RULES)
+        validate = partial(enforce_constraints, self.tables(*names), self.RULES)
         if export:
-            export_catalog(self, f"{self.store.folder}/export")
+            export_catalog(self, f"{self.store.folder}/export", approve=validate)
+        else:
+            validate()
         self.store.publish(names, exported=export, **self.notes())
 
     def notes(self) -> dict[str, object]:

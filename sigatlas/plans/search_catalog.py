@@ -12,7 +12,7 @@ from sigatlas.functions.declarations import members
 from sigatlas.operators import structured
 from sigatlas.operators.joins import fits_broadcast, lookup
 from sigatlas.operators.records import IDENTITY
-from sigatlas.plans.catalog import once, shared, table
+from sigatlas.plans.catalog import shared, table
 from sigatlas.plans.structured_catalog import CompactCatalog
 from sigatlas.sources.staging import stage
 from sigatlas.sources.tables import Records
@@ -23,6 +23,11 @@ def _with_any_ids(functions: DataFrame) -> DataFrame:
     return functions.select(F.monotonically_increasing_id().alias("prototype_id"), *IDENTITY)
 
 
+def _own_ids(links: DataFrame, id_column: str, name: str) -> DataFrame:
+    """The dimension of the values that the links use as their own ids."""
+    return links.select(F.col(id_column).alias("id")).distinct().withColumn(name, F.col("id"))
+
+
 class SearchCatalog(CompactCatalog):
     """All functions, unsorted. Each module, crate and version is its own id."""
 
@@ -30,17 +35,17 @@ class SearchCatalog(CompactCatalog):
     def numbered(self) -> DataFrame:
         return _with_any_ids(self.functions)
 
-    @once
-    def dimensions(self) -> dict[str, DataFrame]:
-        return {
-            name: values.distinct().select(values[0].alias("id"), "*")
-            for name, values in self._dimension_values().items()
-        }
+    @table
+    def module_symbol(self) -> DataFrame:
+        return _own_ids(self.type_module_ref, "module_id", "symbol")
+
+    @table
+    def crate_symbol(self) -> DataFrame:
+        return _own_ids(self.type_crate_ref, "crate_id", "symbol")
 
     @table
     def deprecated(self) -> DataFrame:
-        versions = self.deprecated_prototype_ref.select(F.col("deprecated_id").alias("id"))
-        return versions.distinct().withColumn("since", F.col("id"))
+        return _own_ids(self.deprecated_prototype_ref, "deprecated_id", "since")
 
     @table
     def deprecated_prototype_ref(self) -> DataFrame:

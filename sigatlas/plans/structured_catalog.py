@@ -13,7 +13,7 @@ from sigatlas.functions.paths import NAMES
 from sigatlas.operators import structured
 from sigatlas.operators.constraints import TableRules
 from sigatlas.operators.numbering import dense_ids, dictionaries
-from sigatlas.operators.types import choose_declarations
+from sigatlas.operators.types import choose_declarations, known_types
 from sigatlas.plans.catalog import Catalog, once, shared, table, with_id
 from sigatlas.search.signatures import lookup_deprecation
 from sigatlas.sources.staging import stage
@@ -159,9 +159,10 @@ class StructuredCatalog(Catalog):
         return rows
 
     def _dimension_values(self) -> dict[str, DataFrame]:
+        types = known_types(self.declarations)
         return {
-            "module_symbol": self._located_by("module_symbol").select("symbol"),
-            "crate_symbol": self._located_by("crate_symbol").select("symbol"),
+            "module_symbol": types.select(F.col("module_symbol").alias("symbol")).dropna(),
+            "crate_symbol": types.select(F.col("crate_symbol").alias("symbol")).dropna(),
             "deprecated": self.functions.select(F.col("deprecated").alias("since")).dropna(),
         }
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sigatlas.concurrency import concurrently
 from sigatlas.functions.paths import NAMES
-from sigatlas.operators.joins import lookup, prefilter
+from sigatlas.operators.joins import fits_broadcast, lookup, prefilter
 from sigatlas.operators.numbering import assign_ids
 from sigatlas.sources.staging import stage
 
@@ -168,13 +168,17 @@ def lookup_deprecation(catalog: Tables) -> DataFrame:
     return links.select("prototype_id", "since")
 
 
-def _mapped_for(type_ids: DataFrame, catalog: Tables, crate: str | None) -> DataFrame:
-    """`mapped_types` for at least the given ids. If those are few, no type table is shuffled."""
+def _narrowed(catalog: Tables, type_ids: DataFrame) -> Tables:
+    """The type tables cut down to the ids and their re-exports, if that needs no shuffle."""
     edges = prefilter(catalog["type_import_map"], type_ids.toDF("from_type_id"))
     needed = stage(type_ids.union(edges.select("to_type_id")).distinct())
     id_columns = {"type_symbol": "id", "type_module_ref": "type_id", "type_crate_ref": "type_id"}
     narrowed = {name: prefilter(catalog[name], needed.toDF(it)) for name, it in id_columns.items()}
-    return mapped_types(named_types(ChainMap(narrowed, catalog)), edges, crate)
+    return ChainMap(narrowed, {"type_import_map": edges}, catalog)
+
+
+def _shown(catalog: Tables, crate: str | None) -> DataFrame:
+    return shown_types(mapped_types(named_types(catalog), catalog["type_import_map"], crate), crate)
 
 
 def search_signatures(
@@ -192,6 +196,20 @@ def search_signatures(
     """
     sides = [("arg", arg_type, arg_categories), ("return", return_type, return_categories)]
     narrower, wider = sides if arg_type is not None else reversed(sides)
+    find = partial(_candidate_details, catalog, narrower, wider)
+    if fits_broadcast(catalog["type_symbol"]):
+        # Mapping so few types is quicker than waiting to learn which of them are needed.
+        map_all = partial(_shown, catalog, crate)
+        details, shown = concurrently(catalog["type_symbol"].sparkSession, find, map_all)
+    else:
+        details = find()
+        shown = _shown(_narrowed(catalog, details.select("type_id").distinct()), crate)
+    order = ("owner.crate_symbol", "owner.module_symbol", "owner.symbol", "symbol", "qual_symbol")
+    return assign_ids(_nest(details, shown), list(map(F.asc_nulls_last, order)), "position")
+
+
+def _candidate_details(catalog: Tables, narrower: tuple, wider: tuple) -> DataFrame:
+    """All rows about the functions that match one side; some say that the other `matches` too."""
     candidates = stage(filter_by_type(catalog, *narrower))
     details = _stacked(
         _uses(catalog, *wider).withColumn("matches", F.lit(True)),
@@ -202,10 +220,12 @@ def search_signatures(
             "prototype_id", "sort_order", "category", _listed_types()
         ),
     )
-    details = stage(details.join(candidates, "prototype_id", "left_semi"))
+    return stage(details.join(candidates, "prototype_id", "left_semi"))
+
 
+def _nest(details: DataFrame, shown: DataFrame) -> DataFrame:
+    """The details of each matching function as one nested row, in one shuffle."""
     typed, untyped = details.where("type_id IS NOT NULL"), details.where("type_id IS NULL")
-    shown = shown_types(_mapped_for(typed.select("type_id").distinct(), catalog, crate), crate)
     entry = F.when(F.col("category").isNotNull(), F.struct("sort_order", _item(), "category"))
     functions = (
         _stacked(lookup(typed, shown, "type_id"), untyped)
@@ -226,7 +246,7 @@ def search_signatures(
     orders = F.array_distinct(F.array_compact("entries.sort_order"))
     arguments = F.transform(orders, lambda it: F.struct(*slot(it), it.alias("sort_order")))
     owner_fields = (F.col(f"owner.{name}").alias(name) for name in (*NAMES, "generic_args"))
-    results = functions.where("matches").select(
+    return functions.where("matches").select(
         "symbol",
         "qual_symbol",
         F.struct(*owner_fields).alias("owner"),
@@ -234,8 +254,6 @@ def search_signatures(
         F.struct(*slot(F.lit(None))).alias("returns"),
         "since",
     )
-    order = ("owner.crate_symbol", "owner.module_symbol", "owner.symbol", "symbol", "qual_symbol")
-    return assign_ids(results, [F.asc_nulls_last(name) for name in order], "position")
 
 
 def run_searches(catalog: Tables, searches: Sequence[Mapping[str, object]]) -> DataFrame:

@@ -11,13 +11,14 @@ the new files are complete, and only then are the old ones set to `[]`.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sigatlas.concurrency import concurrently
 from sigatlas.functions.text import enclose
 from sigatlas.operators.numbering import ROW_BITS
 from sigatlas.sources.files import Location
@@ -33,39 +34,52 @@ _MANIFEST = "manifest.json"
 
 @releasing_staged()
 def export_catalog(
-    tables: Mapping[str, DataFrame], root: str, rows_per_file: int = ROWS_PER_FILE
+    tables: Mapping[str, DataFrame],
+    root: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    approve: Callable[[], None] = lambda: None,
 ) -> None:
-    """Dump stored tables in one job without a shuffle. If it fails, an earlier dump stays whole."""
+    """Dump stored tables in one job without a shuffle, while `approve` runs beside it.
+
+    If either fails, an earlier dump stays whole.
+    """
     spark = next(iter(tables.values())).sparkSession
     folder, manifest = shared_folder(spark, root), Location(spark, f"{root}/{_MANIFEST}")
     is_rerun = bool(Location(spark, root).names())
+    Location(spark, root).make_folder()
     side = "b" if manifest.exists() and json.loads(manifest.read_text())["side"] == "a" else "a"
 
     def put(path: str, value: object) -> None:
         folder.write(path, lambda stream: stream.write(json.dumps(value).encode()))
 
+    def clear(sides: str, used: DataFrame | None = None) -> None:
+        is_part = F.col("path").rlike(rf"\A[^/]+/part-{sides}-[0-9]+-[0-9]+\.json\z")
+        parts = list_files(spark, root).where(is_part)
+        write_empty_arrays(parts if used is None else parts.join(used, "path", "left_anti"), root)
+
     shard = _shard(rows_per_file)
     lines = (
         rows.select(enclose(f"{name}/part-{side}-", shard, ".json").alias("path"), as_json("*"))
         for name, rows in tables.items()
     )
-    written = write_json_arrays(reduce(DataFrame.union, lines), root)
+    write = partial(write_json_arrays, reduce(DataFrame.union, lines), root)
+    try:
+        written, _ = concurrently(spark, write, approve)
+    except Exception:
+        clear(side)
+        raise
     filled = written.select(F.substring_index("path", "/", 1)).distinct().collect()
     for name in set(tables) - {name for (name,) in filled}:
         put(f"{name}/part-{side}-0-0.json", [])
 
-    def clear_unused(sides: str) -> None:
-        if is_rerun:
-            is_part = F.col("path").rlike(rf"\A[^/]+/part-{sides}-[0-9]+-[0-9]+\.json\z")
-            parts = list_files(spark, root).where(is_part)
-            write_empty_arrays(parts.join(written, "path", "left_anti"), root)
-
-    clear_unused(side)
+    if is_rerun:
+        clear(side, written)
     schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
     put(_MANIFEST, {"side": side, "tables": schemas})
     for name, schema in schemas.items():
         put(f"{name}/schema.json", schema)
-    clear_unused(f"[^{side}]")
+    if is_rerun:
+        clear(f"[^{side}]")
 
 
 def _shard(rows_per_file: int) -> Column:
