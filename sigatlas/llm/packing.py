@@ -11,11 +11,13 @@ import json
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from sigatlas.llm.text import utf8
 from sigatlas.llm.tokenizer import Tokenizer
@@ -25,6 +27,7 @@ MAX_LENGTH = 2048
 N_BUCKETS = 16
 TOKEN_BUDGET = 65_536
 _LOTS = 1 << 40
+_TOKENS_IN_MEMORY = 1 << 18
 
 
 def cut_sequences(
@@ -39,25 +42,25 @@ def cut_sequences(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
-    encoded = pa.struct({"length": pa.int32(), "tokens": pa.list_(pa.int32())})
-
-    def encode(text: pa.Scalar) -> tuple:
-        tokens = tokenizer.encode(text.as_py().decode(errors="replace"))
-        return len(tokens), np.array(tokens, np.int32) if with_tokens else None
-
-    @F.arrow_udf("length int, tokens array<int>")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(map(encode, texts), encoded) for texts in batches)
-
-    start, length = F.col("token_start"), F.col("encoded.length")
-    starts = F.posexplode_outer(F.sequence(F.lit(0), length - 1, F.lit(max_length)))
-    pieces = docs.select("doc_id", tokenize(utf8("text")).alias("encoded"))
-    sequences = pieces.select("*", starts.alias("piece", "token_start")).withColumn(
-        "n_tokens", F.least(length - start, F.lit(max_length))
-    )
+    texts = docs.select("doc_id", utf8("text").alias("text"))
+    fields = dict.fromkeys(("piece", "token_start", "n_tokens"), pa.int32())
     if with_tokens:
-        sequences = sequences.withColumn("tokens", F.slice("encoded.tokens", start + 1, max_length))
-    return sequences.drop("encoded")
+        fields["tokens"] = pa.list_(pa.int32())
+    schema = pa.schema([to_arrow_schema(texts.schema).field("doc_id"), *fields.items()])
+
+    def sequences(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            tokens = tokenizer.encode(text.as_py().decode(errors="replace"))
+            for piece, start in enumerate(range(0, len(tokens), max_length)):
+                own = tokens[start : start + max_length]
+                yield (doc_id, piece, start, len(own), own)[: len(schema)]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(map(sequences, batches))
+        while some := list(islice(rows, math.ceil(_TOKENS_IN_MEMORY / max_length))):
+            yield pa.record_batch(list(map(list, zip(*some))), schema)
+
+    return texts.mapInArrow(cut, from_arrow_schema(schema))
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
