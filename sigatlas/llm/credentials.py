@@ -6,8 +6,9 @@ they are mostly harmless text. An interval join links each secret to the identif
 near it in the same scope, and a weak part is reported only if it is linked.
 
 Positions count code points from 0, and ends are exclusive. A null text is empty. Every row is
-judged by its own whole text, even if its id is null or repeats. Texts that cannot hold a reported
-part, which are nearly all, pass through without a shuffle.
+judged by its own whole text, even if its id is null or repeats. No rows give no findings, and other
+columns pass through unless a result takes their name. Texts that cannot hold a reported part, which
+are nearly all, are never shuffled.
 """
 
 from __future__ import annotations
@@ -124,7 +125,7 @@ def _matches(rank: int, detector: Detector) -> Column:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """One row for each part in the distinct `key` and `text` rows, with the `scope` it is in."""
+    """One row for each `key` and part in its `text`, with the `scope` it is in."""
     detectors = (*DETECTORS, _SCOPE_END)
 
     def setting(name: str) -> Column:
@@ -132,7 +133,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
     matches = texts.select("key", F.inline(F.concat(*starmap(_matches, enumerate(detectors)))))
     end = F.sum("advance").over(Window.partitionBy("key", "rank").orderBy("number")).cast("int")
-    placed = matches.repartition("key").withColumn("end", end)
+    placed = matches.distinct().repartition("key").withColumn("end", end)
     parts = placed.where(F.col("length") >= setting("min_length")).select(
         "key",
         "rank",
@@ -175,7 +176,7 @@ def _with_parts(docs: DataFrame, reach: int) -> DataFrame:
     """Each `row` beside its reported `parts`."""
     packed = docs.select(F.struct("*").alias("row"), document_key())
     suspects = stage(packed.where(_is_suspect()))
-    candidates = stage(_candidates(suspects.select("key", "row.text").dropDuplicates(["key"])))
+    candidates = stage(_candidates(suspects.select("key", "row.text")))
     reported = (
         candidates.join(_linked(candidates, reach), ["key", "rank", "start"], "left")
         .fillna({"linked": False})
