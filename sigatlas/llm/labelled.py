@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sigatlas.sources.staging import stage
 
 _LOTS = 1 << 40
-# Bounds the broadcast filter of labelled ids; with more labels it only lets more others through.
-_FILTER_SLOTS = 1 << 22
+# Bounds the broadcast bitmap of labelled ids; with more labels it only lets more others through.
+_FILTER_WORDS = 1 << 18
 
 
 def known_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -27,9 +27,12 @@ def known_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
 def maybe_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All documents that have a label and few that have none, found without shuffling a text."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_SLOTS)).alias("slot")
-    taken = F.broadcast(labels.select(slot).distinct())
-    return docs.select("doc_id", "text", slot).join(taken, "slot", "left_semi").drop("slot")
+    hashed = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(labels.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    probed = docs.select("doc_id", "text", word).join(bitmap, "word")
+    return probed.where(F.col("bits").bitwiseAND(bit) != 0).select("doc_id", "text")
 
 
 def draw(labels: DataFrame, max_rows: int) -> DataFrame:
