@@ -115,9 +115,8 @@ def _padded(ids: np.ndarray, owners: np.ndarray, order: int) -> Iterator[np.ndar
 
 def _collect_and_release(summary: DataFrame) -> list[Row]:
     """A few rows, after which the shuffle files behind them go at once instead of at some point."""
-    lineage = summary.rdd
-    rows = lineage.collect()
-    lineage.cleanShuffleDependencies(blocking=True)
+    rows = summary.collect()
+    summary._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return rows
 
 
