@@ -43,7 +43,7 @@ FURNITURE_NAME = re.compile(
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|iframe)[\s>].*?(?:</\1[^>]*>|\Z)
+           | (script|style|title|textarea|noscript|iframe)[\s>].*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
            | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)(?:>|\Z)
            | [!?/][^>]*(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,

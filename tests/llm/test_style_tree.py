@@ -21,6 +21,8 @@ SINGLE_PAGES = {
     "just  text, 1 < 2": "just text, 1 < 2",
     "<p>a<b>b</b>c<br>d<p>&lt;e&gt; &amp;amp;&nbsp;&#x1F600;\n f": "abc d <e> &amp; 😀 f",
     "<TITLE>t</TITLE><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p title='>'>a": "a",
+    "<script>x='</scripts>'; hide()</SCRIPT\n>shown": "shown",
+    "before<script>" + "</script " * 200_000: "before",
     "<nav><a>Home</a></nav><footer>Legal</footer>": "",
     "</div></p><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p cut": "one two 3 4",
     "<nav>m</nav><article class='comments-open'>kept<p class=comment>no</article>": "kept",
