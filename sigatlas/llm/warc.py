@@ -29,8 +29,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sigatlas.llm.text import utf8
 from sigatlas.operators.joins import lookup
+from sigatlas.sources.files import Location
 from sigatlas.sources.staging import stage
-from sigatlas.sources.task_files import SharedFolder, new_folder
+from sigatlas.sources.task_files import SharedFolder, list_files, new_folder
 
 CHUNK_BYTES = 32 << 10
 MAX_HEADER_BYTES = 4 << 20
@@ -38,6 +39,7 @@ PAGE_ID_FIELD = "X-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BYTES_PER_BATCH = 4 << 20
 _CRLF = "\r\n"
+_DIGEST = r"^sha1:[A-Z2-7]{32}\b"
 _CHUNKS = pa.schema(
     {
         "archive": pa.string(),
@@ -188,10 +190,12 @@ def write_archives(chunks: DataFrame, folder: str, level: int = 1) -> DataFrame:
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The URI of each `archive` under the folder that is named `*.warc` or `*.warc.gz`."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    files = reader.load(folder, format="binaryFile")
-    return files.select(F.col("_metadata.file_path").alias("archive"))
+    """The URI of each `archive` named `*.warc` or `*.warc.gz` at any depth, hidden or not."""
+    files = list_files(spark, folder).where(F.col("path").rlike(r"\.warc(\.gz)?\z"))
+    # Form encoding differs from that of a path in its spaces and slashes.
+    path = F.regexp_replace(F.regexp_replace(F.url_encode("path"), r"\+", "%20"), "%2F", "/")
+    root = Location(spark, folder).uri().rstrip("/")
+    return files.select(F.concat(F.lit(f"{root}/"), path).alias("archive"))
 
 
 def _read_head(stream: io.BufferedReader, limit: int) -> bytes:
@@ -265,7 +269,8 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     `record_type`, `refers_to`, `url`, `record_id` and `is_intact`.
 
     A revisit has the length, digest and, as `refers_to`, page id of the record that it names, or
-    nulls if that is absent. A record is intact if the digest of the bytes is the declared one.
+    nulls if that is absent. A record is intact if the digest of the bytes is the declared one;
+    `is_intact` is null if it declares no SHA-1 in base32.
     """
     records = chunks.where("is_last").select(
         header_field(PAGE_ID_FIELD).try_cast("long").alias("page_id"),
@@ -275,7 +280,7 @@ def describe_records(chunks: DataFrame) -> DataFrame:
         header_field("WARC-Target-URI").alias("url"),
         "record_id",
         header_field("WARC-Refers-To").alias("target"),
-        header_field("WARC-Payload-Digest").alias("declared"),
+        F.regexp_substr(header_field("WARC-Payload-Digest"), F.lit(_DIGEST)).alias("declared"),
     )
     records, revisits = stage(records), F.col("record_type").eqNullSafe("revisit")
     summary = F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias("original")

@@ -112,6 +112,33 @@ def test_foreign_records_are_read_and_cut_off_ones_refused(spark, tmp_path):
         read_chunks(list_archives(spark, str(tmp_path))).collect()
 
 
+def resource(record_id, declared):
+    fields = f"WARC-Record-ID: {record_id}\r\nWARC-Payload-Digest: {declared}\r\nContent-Length: 1"
+    return f"WARC/1.1\r\n{fields}\r\n\r\nx\r\n\r\n".encode()
+
+
+def test_archives_are_found_whatever_their_folders_are_called(spark, tmp_path):
+    paths = ["_private/a.warc", ".old/_b.warc", "größe 100%25+/a b+#?.warc"]
+    for path in (*paths, "notes/c.warc.txt"):
+        (tmp_path / path).parent.mkdir()
+        (tmp_path / path).write_bytes(resource(path, ""))
+    chunks = read_chunks(list_archives(spark, str(tmp_path)))
+    assert counted(chunks, "record_id") == Counter(zip(paths))
+
+
+def test_only_a_digest_that_can_be_checked_marks_a_record_as_damaged(spark, tmp_path):
+    # The second digest is deliberately wrong.
+    declared = {
+        ("right", True): f"sha1:{digest(b'x')}",
+        ("wrong", False): f"sha1:{digest(b'y')}",
+        ("other", None): f"sha256:{hashlib.sha256(b'x').hexdigest()}",
+    }
+    records = (resource(name, value) for (name, _), value in declared.items())
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    described = describe_records(read_chunks(list_archives(spark, str(tmp_path))))
+    assert set(counted(described, "record_id", "is_intact")) == set(declared)
+
+
 def test_no_pages_write_nothing_and_nothing_is_overwritten(spark, written, tmp_path):
     chunks = page_chunks(pages(spark, []))
     assert describe_records(read_chunks(write_archives(chunks, str(tmp_path)))).isEmpty()
