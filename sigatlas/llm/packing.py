@@ -116,7 +116,8 @@ def assign_batches(
         raise ValueError(f"a sequence of {boundaries[-1]} tokens exceeds the token budget")
 
     n_lanes = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket, lot = F.col("bucket"), F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_LOTS))
+    # The length is hashed too, so that documents without an id do not all share a lane.
+    bucket, lot = F.col("bucket"), F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(_LOTS))
     laned = sequences.withColumn(
         "bucket", F.size(F.filter(_table(boundaries), lambda limit: limit < F.col("n_tokens")))
     ).withColumn("lane", (bucket * n_lanes + F.floor(lot / _LOTS * n_lanes)).cast("int"))

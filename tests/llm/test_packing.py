@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sigatlas.llm.packing import assign_batches, cut_sequences, optimal_boundaries, padded_batches
 from sigatlas.llm.tokenizer import Tokenizer
@@ -70,6 +71,13 @@ def test_ties_and_repeated_rows_get_repeatable_slots_of_their_own(spark, tokeniz
     assert plan == counted(assign_batches(cut_sequences(docs.repartition(5), tokenizer), 16, 9))
 
 
+def test_sequences_without_ids_are_numbered_by_several_tasks(spark, tokenizer, uncoalesced):
+    docs = rows_of(spark, [(None, prose(length, length)) for length in range(300)])
+    assigned = assign_batches(cut_sequences(docs, tokenizer), n_buckets=1)
+    loads = Counter(row[-1] for row in assigned.select("*", F.spark_partition_id()).collect())
+    assert loads.total() == 300 and max(loads.values()) < 150
+
+
 def test_empty_input_and_impossible_budgets(spark, tokenizer):
     assert assign_batches(cut_sequences(documents(spark, []), tokenizer)).isEmpty()
     with pytest.raises(ValueError, match="budget"):
