@@ -1,8 +1,9 @@
 """Finding benchmark passages in training texts, with built-in Spark functions only.
 
-The hashes of all windows of benchmark words are broadcast, and each window of each document is
-probed against them as the text is scanned. Only the hits leave the scan. They are verified word
-for word, so a hash collision can never mark a document.
+The hashes of all windows of benchmark words are broadcast, and the windows of each document are
+probed against them as the text is scanned. At each word only the widths of the benchmark windows
+that begin with it are tried, so short items of many lengths cost little. Only the hits leave the
+scan. They are verified word for word, so a hash collision can never mark a document.
 
 Texts are normalised by lower-casing A-Z and splitting at all ASCII characters but letters and
 digits. A null text has no words. An item shorter than a window is one window, and an item without
@@ -27,7 +28,8 @@ from sigatlas.sources.staging import stage
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-# About 130 MB as a hash table. A larger benchmark takes one scan for each block of this size.
+# About 130 MB as a hash table; the table of their first words never has more rows. A larger
+# benchmark takes one scan for each block of this size.
 MAX_BROADCAST_WINDOWS = 4_000_000
 # The ASCII characters other than letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -38,12 +40,17 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_WORD), 0)
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """For rows of `words` and a `width`, one row for the `start` of each window of that width."""
-    last = F.size("words") - F.col("width")
+def _starts(texts: DataFrame) -> DataFrame:
+    """One row for each of the `words`, with its place as `start` and its hash as `opener`."""
     # An outer explode keeps the optimiser from copying the tokeniser into a filter below it.
-    starts = F.explode_outer(F.when((F.col("width") > 0) & (last >= 0), F.sequence(F.lit(0), last)))
-    return texts.select("*", starts.alias("start")).where(F.col("start").isNotNull())
+    starts = texts.select("*", F.posexplode_outer("words").alias("start", "opener"))
+    return starts.withColumn("opener", F.xxhash64("opener"))
+
+
+def _windows(starts: DataFrame) -> DataFrame:
+    """The rows whose `words` hold a whole window of `width` from `start`, with its `hash`."""
+    is_whole = F.col("start") + F.col("width") <= F.size("words")
+    return starts.where(is_whole).withColumn("hash", _window_hash())
 
 
 def _window_words() -> Column:
@@ -55,15 +62,12 @@ def _window_hash() -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each distinct `window` of each `item_id`, with its `width` in words and its `hash`."""
+    """Each distinct `window` of each `item_id`, with its `width` in words, its `hash`, and that
+    of its first word as `opener`."""
     items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
-    windows = _windows(items.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
-    return windows.select(
-        "item_id",
-        "width",
-        F.array_join(_window_words(), " ").alias("window"),
-        _window_hash().alias("hash"),
-    ).distinct()
+    sized = items.withColumn("width", F.least(F.size("words"), F.lit(window_words)))
+    window = F.array_join(_window_words(), " ").alias("window")
+    return _windows(_starts(sized)).select("item_id", "width", window, "hash", "opener").distinct()
 
 
 def find_overlaps(
@@ -75,17 +79,15 @@ def find_overlaps(
     """For each document with a benchmark window: its `key` and `n_words`, the `spans` of its
     windows, the `n_hit` words in them, and the sorted `items` whose windows occur."""
     windows = stage(benchmark_windows(benchmark, window_words))
-    per_width = dict(windows.groupBy("width").count().collect())
-
-    widths = F.explode(F.lit(sorted(per_width)).cast("array<int>")).alias("width")
-    texts = docs.select(document_key(), _words("text").alias("words")).select("*", widths)
-    probes = _windows(texts).withColumn("hash", _window_hash())
+    starts = _starts(docs.select(document_key(), _words("text").alias("words")))
     window = F.array_join(_window_words(), " ").alias("window")
     span = F.struct("start", (F.col("start") + F.col("width")).alias("end")).alias("span")
-    n_blocks = max(1, math.ceil(sum(per_width.values()) / max_broadcast_windows))
+    n_blocks = max(1, math.ceil(windows.count() / max_broadcast_windows))
 
     def scan(block: int) -> DataFrame:
-        hashes = windows.select("hash").where(F.pmod("hash", F.lit(n_blocks)) == block).distinct()
+        own = windows.where(F.pmod("hash", F.lit(n_blocks)) == block)
+        widths, hashes = own.select("opener", "width").distinct(), own.select("hash").distinct()
+        probes = _windows(starts.join(F.broadcast(widths), "opener"))
         hits = probes.join(F.broadcast(hashes), "hash", "left_semi")
         spelled = hits.select("key", F.size("words").cast("long").alias("n_words"), window, span)
         by_window = spelled.groupBy("key", "n_words", "window")
