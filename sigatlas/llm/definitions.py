@@ -71,3 +71,43 @@ WITH texts AS MATERIALIZED (
 )
 SELECT *, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated FROM measured
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+), runs AS (
+    SELECT lang, unnest([words[i : i + 2] FOR i IN generate_series(1, len(words))]) AS run
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), counts AS MATERIALIZED (
+    SELECT lang, run[:size] AS words, count(*) AS f
+    FROM (SELECT *, unnest(generate_series(1, len(run))) AS size FROM runs)
+    GROUP BY ALL HAVING f >= 10
+), cuts AS (
+    SELECT DISTINCT ON (whole.lang, whole.words)
+        whole.lang, whole.words, whole.f AS a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    ORDER BY score, k
+), enclosed AS (
+    SELECT lang, words, max(f) AS longer
+    FROM (SELECT lang, f, unnest([words[:2], words[2:]]) AS words FROM counts WHERE len(words) = 3)
+    GROUP BY ALL
+), kept AS (
+    SELECT lang, array_to_string(words, ' ') AS phrase, a, l, r, n, score
+    FROM cuts
+    JOIN (SELECT lang, count(*) AS n FROM runs GROUP BY lang) USING (lang)
+    LEFT JOIN enclosed USING (lang, words)
+    WHERE 100 * coalesce(longer, 0) < 50 * a
+)
+SELECT
+    lang,
+    row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    * EXCLUDE (lang)
+FROM kept QUALIFY rank <= 2000
+"""

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigatlas.llm.alignment import align_tokens, score_links
+from sigatlas.llm.collocations import best_collocations, frequent_phrases, score_collocations
 from sigatlas.llm.credentials import find_credentials
 from sigatlas.llm.decontamination import find_overlaps, measure_contamination
 from sigatlas.llm.language_model import score_documents, train_language_model
@@ -13,8 +15,10 @@ from sigatlas.llm.packing import assign_batches, cut_sequences
 from sigatlas.llm.quality import judge_quality, learn_quality_rules
 from sigatlas.llm.simhash import near_duplicate_groups
 from sigatlas.llm.style_tree import build_style_tree, extract_main_text
+from sigatlas.llm.subwords import TokenizerFile
 from sigatlas.llm.tables import read_corpus_table
 from sigatlas.llm.text import is_held_out
+from sigatlas.llm.token_counts import count_tokens
 from sigatlas.llm.tokenizer import Tokenizer
 from sigatlas.llm.toxicity import score_toxicity, train_toxicity_model
 from sigatlas.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
@@ -27,6 +31,9 @@ URL_RULES = (
     (BLOCK, "example.com", "/de/"),
     (ALLOW, "org", "/fr/"),
 )
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 1024
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +140,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, and describe each record as it is read back."""
     chunks = page_chunks(read_corpus_table(spark, folder, "pages"), min_revisit_bytes=0)
     return describe_records(read_chunks(write_archives(chunks, temporary_folder(spark, "warc"))))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    phrases = frequent_phrases(read_corpus_table(spark, folder, "documents"))
+    return best_collocations(score_collocations(phrases))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    tokenizers = map(TokenizerFile.read, (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    sizes = ("n_a", "n_b", "n_groups")
+    aligned = align_tokens(_texts(spark, folder), *tokenizers, (*sizes, "links", "notation"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("notation"))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context window."""
+    counted = count_tokens(_texts(spark, folder), TokenizerFile.read(BYTE_TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

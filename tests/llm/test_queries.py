@@ -6,7 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from sigatlas.llm import queries
-from sigatlas.llm.definitions import BENCHMARK_CONTAMINATION_SQL, URL_VERDICTS_SQL
+from sigatlas.llm.definitions import (
+    BENCHMARK_CONTAMINATION_SQL,
+    PHRASE_COLLOCATIONS_SQL,
+    URL_VERDICTS_SQL,
+)
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import bag
 
@@ -38,6 +42,7 @@ def corpus(small, tmp_path_factory):
     [
         pytest.param(queries.url_verdicts, URL_VERDICTS_SQL, id="urls"),
         pytest.param(queries.benchmark_contamination, BENCHMARK_CONTAMINATION_SQL, id="benchmark"),
+        pytest.param(queries.phrase_collocations, PHRASE_COLLOCATIONS_SQL, id="phrases"),
     ],
 )
 def test_a_query_returns_what_its_sql_does(spark, corpus, query, sql):
