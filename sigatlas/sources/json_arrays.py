@@ -9,29 +9,38 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from hashlib import sha256
 from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from sigatlas.operators.joins import lookup
+from sigatlas.sources.array_ranges import item_ranges, split_array
 from sigatlas.sources.staging import stage
 from sigatlas.sources.task_files import shared_folder
 
 BYTES_PER_PIECE = 1 << 20
+PIECES_PER_RANGE = 16
 _BYTES_PER_BATCH = 8 << 20
+_WRITTEN = pa.schema(
+    {"path": pa.string(), "n_records": pa.int64(), "length": pa.int64(), "sha256": pa.string()}
+)
+_PIECES = pa.schema({"piece": pa.int64(), "body": pa.binary(), "is_intact": pa.bool_()})
 
 
-def as_json(*columns: str) -> Column:
+def as_json(*columns: Column | str) -> Column:
     """The columns as one JSON object, named `json`, with null fields spelled out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("json")
 
 
 def write_json_arrays(lines: DataFrame, root: str) -> DataFrame:
-    """Write the `json` records of each `path` as one array, and return the paths written.
+    """Write the `json` records of each `path` as one array, and return each path written with its
+    `n_records`, `length` and `sha256`.
 
     The rows of a path must be adjacent within one partition. An empty `json` adds no record but
     makes sure that the file exists. A task can be lost or run twice.
@@ -50,76 +59,96 @@ def write_json_arrays(lines: DataFrame, root: str) -> DataFrame:
         as_one_list = pa.ListArray.from_arrays([0, len(records)], records)
         return pc.binary_join(as_one_list, pa.scalar(",\n", records.type))[0].as_buffer()
 
-    def fill(runs: Iterable[tuple[str, pa.Array]], stream: pa.NativeFile) -> None:
-        stream.write(b"[")
-        for number, records in enumerate(run for _, run in runs if len(run)):
-            stream.write(b",\n" if number else b"")
-            stream.write(joined(records))
-        stream.write(b"]\n")
+    def fill(runs: Iterable[tuple[str, pa.Array]], stream: pa.NativeFile) -> tuple[int, int, str]:
+        digest, n_records = sha256(), 0
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, runs in groupby(runs_by_path(batches), key=lambda run: run[0]):
-            folder.write(path, partial(fill, runs))
-            yield pa.record_batch({"path": [path]})
+        def put(*chunks: bytes | pa.Buffer) -> None:
+            for chunk in chunks:
+                digest.update(chunk)
+                stream.write(chunk)
 
-    return stage(lines.select("path", "json").mapInArrow(write, "path string"))
+        put(b"[")
+        for records in (run for _, run in runs if len(run)):
+            put(b",\n" if n_records else b"", joined(records))
+            n_records += len(records)
+        put(b"]\n")
+        return n_records, stream.tell(), digest.hexdigest()
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = groupby(runs_by_path(batches), key=lambda run: run[0])
+        written = [(path, *folder.write(path, partial(fill, runs))) for path, runs in files]
+        yield pa.RecordBatch.from_struct_array(pa.array(written, pa.struct(_WRITTEN)))
 
-def write_empty_arrays(paths: DataFrame, root: str) -> None:
-    """Set each `path` to `[]`, as for shards that a smaller rewrite no longer needs."""
-    write_json_arrays(paths.select("path").distinct().withColumn("json", F.lit("")), root)
+    return stage(lines.select("path", "json").mapInArrow(write, from_arrow_schema(_WRITTEN)))
 
 
-def _last_separator(start: bytes) -> int:
-    """Where the last comma between two items lies in the start of an array; 0 if there is none."""
-    unescaped = start.rstrip()[:-1].replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
-    text = np.frombuffer(unescaped, np.uint8)
-    places = np.flatnonzero(np.isin(text, list(b'"[]{},')))
-    places = places[~np.logical_xor.accumulate(text[places] == ord('"'))]
-    marks = text[places]
-    depths = np.isin(marks, list(b"[{")).cumsum() - np.isin(marks, list(b"]}")).cumsum()
-    # A stray comma has no object on one side. It stays within a piece, and so still breaks it.
-    separates = (marks[:-2] == ord("}")) & (marks[1:-1] == ord(",")) & (marks[2:] == ord("{"))
-    return int(places[1:-1][separates & (depths[1:-1] == 1)].max(initial=0))
+def route_json_arrays(lines: DataFrame, root: str) -> DataFrame:
+    """As `write_json_arrays`, for rows in any order; a file lists its records sorted."""
+    return write_json_arrays(lines.repartition("path").sortWithinPartitions("path", "json"), root)
 
 
-def split_array(stream: pa.NativeFile, piece_bytes: int) -> Iterator[bytes]:
-    """Cut an array of objects into arrays of about `piece_bytes`; if it is broken, one is."""
-    pending = stream.read(piece_bytes)
-    while more := stream.read(max(piece_bytes, len(pending) // 2)):
-        if cut := _last_separator(pending):
-            yield pending[:cut] + b"]"
-            pending = b"[" + pending[cut + 1 :]
-        pending += more
-    yield pending
+def write_empty_arrays(paths: DataFrame, root: str) -> None:
+    """Set each `path` to `[]`, as for shards that a smaller rewrite no longer needs."""
+    write_json_arrays(paths.select("path").distinct().withColumn("json", F.lit("")), root)
 
 
 def read_json_arrays(files: DataFrame, root: str, piece_bytes: int = BYTES_PER_PIECE) -> DataFrame:
     """Each row of `files`, once for each `piece` of the array at its `path`, with that as `body`.
 
-    However large a file is, no more than a few pieces are in memory. An empty file is one empty
-    piece, and the body of a piece that is not UTF-8 is null.
+    A file `is_intact` if it has the row's `length`, and its `sha256` unless that is null; such a
+    file is checked whole before any of it is handed on. A row with a `start` and an `end` from
+    `in_ranges` covers only that range. An empty file is one empty piece. The body is null for a
+    piece that is not UTF-8, and for a row without a length, whose file is not opened.
     """
     folder = shared_folder(files.sparkSession, root)
-
-    def batch_of(listed: pa.RecordBatch, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        rows, numbers, bodies = map(list, zip(*pieces))
-        return listed.take(rows).append_column("piece", numbers).append_column("body", bodies)
+    needed = [it for it in ("path", "length", "sha256", "start", "end") if it in files.columns]
+
+    def pieces_of(listed: dict) -> Iterator[tuple[int, bytes | None, bool]]:
+        if listed["length"] is None:
+            yield 0, None, False
+            return
+        start, end = listed.get("start") or 0, listed.get("end")
+        with folder.open_seekable(listed["path"]) as file:
+            is_intact = file.size() == listed["length"]
+            stream = file.get_stream(start, (end or listed["length"]) - start)
+            if listed.get("sha256"):
+                content = stream.read_buffer(listed["length"])
+                is_intact &= sha256(content).hexdigest() == listed["sha256"]
+                stream = pa.BufferReader(content)
+            bodies = split_array(stream, piece_bytes, b"[" if start else b"", b"]" if end else b"")
+            yield from ((number, body, is_intact) for number, body in enumerate(bodies, start))
+
+    def batch_of(listed: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = map(list, zip(*pieces))
+        schema = pa.schema([*listed.schema, *_PIECES])
+        return pa.record_batch(listed.take(rows).columns + columns, schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in batches:
             pieces, size = [], 0
-            for row, path in enumerate(listed["path"].to_pylist()):
-                with folder.open(path) as stream:
-                    for number, body in enumerate(split_array(stream, piece_bytes)):
-                        pieces.append((row, number, body))
-                        if (size := size + len(body)) >= _BYTES_PER_BATCH:
-                            yield batch_of(listed, pieces)
-                            pieces, size = [], 0
+            for row, file in enumerate(listed.select(needed).to_pylist()):
+                for number, body, is_intact in pieces_of(file):
+                    pieces.append((row, number, body, is_intact))
+                    if (size := size + len(body or b"")) >= _BYTES_PER_BATCH:
+                        yield batch_of(listed, pieces)
+                        pieces, size = [], 0
             if pieces:
                 yield batch_of(listed, pieces)
 
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = StructType(list(files.schema)).add("piece", "long").add("body", "binary")
-    pieces = files.repartition(tasks, "path").mapInArrow(read, schema.toNullable())
+    dealt = files.repartition(tasks, *(name for name in ("path", "start") if name in needed))
+    schema = StructType([*files.schema, *from_arrow_schema(_PIECES)]).toNullable()
+    pieces = dealt.mapInArrow(read, schema).drop("start", "end")
     return pieces.withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))
+
+
+def in_ranges(files: DataFrame, root: str, piece_bytes: int = BYTES_PER_PIECE) -> DataFrame:
+    """The rows of `files`, with one for each range of a large file, so that many tasks read it.
+
+    A file with a `sha256` stays whole, as only its writer can know that, and has limited its size.
+    """
+    range_bytes = PIECES_PER_RANGE * piece_bytes
+    large = files.where(F.col("sha256").isNull() & (F.col("length") > 2 * range_bytes))
+    if large.isEmpty():
+        return files
+    return lookup(files, stage(item_ranges(large, root, range_bytes)), "path", "left")

@@ -53,6 +53,10 @@ class SharedFolder:
         """A file's bytes, decompressed on the fly if its name says that it is compressed."""
         return self._file_system.open_input_stream(f"{self._base}/{path}")
 
+    def open_seekable(self, path: str) -> pa.NativeFile:
+        """A file's bytes as they are stored, to be read from any offset."""
+        return self._file_system.open_input_file(f"{self._base}/{path}")
+
     def write(self, path: str, fill: Callable[[pa.NativeFile], Result]) -> Result:
         """Write a file that appears only once it is complete, so a task may die or run twice."""
         folder = posixpath.dirname(f"{self._base}/{path}")

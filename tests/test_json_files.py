@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from sigatlas.plans.extract import extract_crate_records
 from sigatlas.schemas import DATASETS
+from sigatlas.sources.array_ranges import split_array
 from sigatlas.sources.catalog_export import export_catalog, restore_catalog
 from sigatlas.sources.crate_files import read_file_tree, scan_dataset, scan_records, write_records
-from sigatlas.sources.json_arrays import split_array
 from sigatlas.sources.tables import Facts
 from sigatlas.sources.task_files import list_files
 from tests.support import assert_rows, bag, body_of, define, function, make_records
@@ -23,7 +23,8 @@ def test_extraction_writes_the_nested_records_of_every_crate(spark, odd, tmp_pat
     for dataset, rows in records.by_crate().items():
         assert bag(rows) == bag(define(f"extracted_{dataset}", odd))
     for crate in (tmp_path / "exp").iterdir():
-        assert {path.name for path in crate.iterdir()} == {f"{it}.json" for it in DATASETS}
+        names = {path.name for path in crate.iterdir()}
+        assert names == {f"{it}.json" for it in (*DATASETS, "_commit")}
     assert json.loads((tmp_path / "exp/only_imports/fn_decl.json").read_text()) == []
 
 
