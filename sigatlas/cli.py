@@ -17,12 +17,14 @@ from sigatlas.plans.extract import extract_crate_records
 from sigatlas.plans.flat_catalog import FlatCatalog, audit_flat_catalog
 from sigatlas.plans.flat_refresh import refresh_flat_catalog
 from sigatlas.plans.record_store import RecordStore
+from sigatlas.plans.restore import restore_for_search
 from sigatlas.plans.structured_catalog import CompactCatalog, StructuredCatalog
 from sigatlas.plans.structured_refresh import refresh_structured_catalog
+from sigatlas.plans.tree_audit import audit_crate_tree, audited_records
 from sigatlas.search.signatures import search_signatures
 from sigatlas.session import create_session
 from sigatlas.sources.catalog_export import open_catalog
-from sigatlas.sources.crate_files import read_file_tree, scan_records
+from sigatlas.sources.crate_files import read_file_tree, scan_records, write_records
 from sigatlas.sources.store import Store
 from sigatlas.sources.tables import Facts, Records, read_table, stream_table
 from sigatlas.streaming.records import stream_export_snapshots
@@ -33,6 +35,7 @@ _CATALOGS = {"flat": FlatCatalog, "structured": StructuredCatalog, "compact": Co
 _RECORD_READERS = {
     "tables": Records.read,
     "tree": scan_records,
+    "verified": audited_records,
     "store": lambda spark, folder: RecordStore(spark, folder).records(),
 }
 
@@ -60,6 +63,16 @@ def _extract(spark: SparkSession, options: Options) -> None:
     job(Facts.read(spark, options.source), options.target)
 
 
+def _write(spark: SparkSession, options: Options) -> None:
+    """Write records as a tree of crate folders, with a commit record in each."""
+    write_records(_records(spark, options), options.target)
+
+
+def _verify(spark: SparkSession, options: Options) -> None:
+    """Load the whole datasets of a tree of crate folders, and report the damaged ones."""
+    _deliver(audit_crate_tree(spark, options.source, options.target)["quarantine"], options)
+
+
 def _build(spark: SparkSession, options: Options) -> None:
     """Build, validate, publish and export a catalogue from records."""
     _CATALOGS[options.kind].build(
@@ -100,6 +113,11 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     _deliver(refresh(_records(spark, options), options.target), options)
 
 
+def _restore(spark: SparkSession, options: Options) -> None:
+    """Turn a structured catalogue's JSON export into a store that is quick to search."""
+    restore_for_search(spark, options.source, options.target)
+
+
 def _search(spark: SparkSession, options: Options) -> None:
     """Search a published structured catalogue, or its JSON export."""
     matches = search_signatures(
@@ -161,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     folders, records, files = ("source", "target"), list(_RECORD_READERS), ["tables", "tree"]
     extract = command("extract", _extract, *folders)
     extract.add_argument("--build", action="store_true", help="go on to build both catalogues")
+    command("write", _write, *folders, layouts=records)
+    command("verify", _verify, *folders, reports=True)
     build = command("build", _build, *folders, layouts=records)
     build.add_argument("--kind", choices=_CATALOGS, default="flat")
     build.add_argument("--resume", action="store_true", help="keep a stopped build's tables")
@@ -172,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, *folders)
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")
     command("refresh", _refresh, *folders, layouts=records, reports=True)
+    command("restore", _restore, *folders)
     search = command("search", _search, "catalog", reports=True)
     search.add_argument("--crate", help="show types under the paths that this crate publishes")
     for side in ("takes", "returns"):

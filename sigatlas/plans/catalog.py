@@ -138,14 +138,23 @@ class Catalog(Mapping[str, DataFrame]):
 
     def publish(self, export: bool) -> None:
         """Finish all tables in the store and make them visible, unless one breaks a rule."""
-        names = (*self.RULES, *self.BOOKKEEPING, "input_digest")
+        names = [*self.RULES, *self.BOOKKEEPING, "input_digest"]
         validate = partial(enforce_constraints, self.tables(*names), self.RULES)
+
+        def finish() -> None:
+            _, indexes = concurrently(self.records.spark, validate, self.index)
+            names.extend(indexes)
+
         if export:
-            export_catalog(self, f"{self.store.folder}/export", approve=validate)
+            export_catalog(self, f"{self.store.folder}/export", approve=finish)
         else:
-            validate()
+            finish()
         self.store.publish(names, exported=export, **self.notes())
 
+    def index(self) -> Sequence[str]:
+        """Draft what speeds up the readers of the finished tables, and return its names."""
+        return ()
+
     def notes(self) -> dict[str, object]:
         """Small values to publish with the tables."""
         return {}

@@ -12,9 +12,11 @@ from sigatlas.functions.declarations import CATEGORIES
 from sigatlas.functions.paths import NAMES
 from sigatlas.operators import structured
 from sigatlas.operators.constraints import TableRules
+from sigatlas.operators.joins import fits_broadcast
 from sigatlas.operators.numbering import dense_ids, dictionaries
 from sigatlas.operators.types import choose_declarations, known_types
 from sigatlas.plans.catalog import Catalog, once, shared, table, with_id
+from sigatlas.plans.search_layout import draft_indexes, in_search_order
 from sigatlas.search.signatures import lookup_deprecation
 from sigatlas.sources.staging import stage
 
@@ -122,25 +124,25 @@ class StructuredCatalog(Catalog):
     def prototype_owner_ref(self) -> DataFrame:
         links = structured.link_owners(self.numbered, self.link_targets)
         links = links.select("owner_type_id", "prototype_id", "generic_args")
-        return self._of_all_functions("prototype_owner_ref", links)
+        return self._of_all_functions("prototype_owner_ref", links, self.link_targets)
 
     @table
     def prototype_arg_order_ref(self) -> DataFrame:
         arguments = structured.compose_arguments(self.numbered, self.type_lists)
         arguments = arguments.select("prototype_id", "sort_order", "type_ids", "category")
-        return self._of_all_functions("prototype_arg_order_ref", arguments)
+        return self._of_all_functions("prototype_arg_order_ref", arguments, self.type_lists)
 
     @table
     def prototype_return_ref(self) -> DataFrame:
         returns = structured.compose_returns(self.numbered, self.type_lists)
         returns = returns.select("prototype_id", "type_ids", "category")
-        return self._of_all_functions("prototype_return_ref", returns)
+        return self._of_all_functions("prototype_return_ref", returns, self.type_lists)
 
     @table
     def prototype_type_ref(self) -> DataFrame:
         links = structured.index_type_usage(self.numbered, self.link_targets)
         links = links.select("prototype_id", "type_id", "kind", "category")
-        return self._of_all_functions("prototype_type_ref", links)
+        return self._of_all_functions("prototype_type_ref", links, self.link_targets)
 
     @table
     def deprecated(self) -> DataFrame:
@@ -149,14 +151,22 @@ class StructuredCatalog(Catalog):
     @table
     def deprecated_prototype_ref(self) -> DataFrame:
         links = structured.link_deprecation(self.numbered, self.deprecated)
-        return self._of_all_functions("deprecated_prototype_ref", links)
+        return self._of_all_functions("deprecated_prototype_ref", links, self.deprecated)
+
+    def index(self) -> list[str]:
+        return draft_indexes(self.store, self.contexts)
 
     def notes(self) -> dict[str, object]:
         return {"is_compact": self.is_compact}
 
-    def _of_all_functions(self, name: str, rows: DataFrame) -> DataFrame:
-        """The whole table, given its rows for the `numbered` functions, which a build has all."""
-        return rows
+    def _of_all_functions(self, name: str, rows: DataFrame, *joined: DataFrame) -> DataFrame:
+        """The whole table, given its rows for the `numbered` functions, which a build has all.
+
+        It is stored in their order, which the rows still have if what they `joined` was broadcast.
+        """
+        if self.store is None or all(map(fits_broadcast, joined)):
+            return rows
+        return in_search_order(name, rows)
 
     def _dimension_values(self) -> dict[str, DataFrame]:
         types = known_types(self.declarations)

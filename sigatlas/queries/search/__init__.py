@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from sigatlas.concurrency import concurrently
 from sigatlas.operators import structured
 from sigatlas.plans.flat_catalog import FlatCatalog
+from sigatlas.plans.restore import restore_for_search
 from sigatlas.plans.search_catalog import CandidateCatalog, SearchCatalog
 from sigatlas.plans.structured_catalog import StructuredCatalog
 from sigatlas.search import batch, elements, relaxed, signatures, suggestions
-from sigatlas.sources.catalog_export import open_catalog
 from sigatlas.sources.staging import fresh_folder
 from sigatlas.sources.tables import Records, read_table
 
@@ -131,7 +131,8 @@ def search_stored_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Build and export the catalogue once, then answer `EXAMPLE_SEARCHES` from the export alone."""
     output = fresh_folder(spark, "structured")
     StructuredCatalog.build(Records.read(spark, folder), output)
-    return signatures.run_searches(open_catalog(spark, f"{output}/export"), EXAMPLE_SEARCHES)
+    restored = restore_for_search(spark, f"{output}/export", fresh_folder(spark, "restored"))
+    return signatures.run_searches(restored, EXAMPLE_SEARCHES)
 
 
 def list_all_signatures(spark: SparkSession, folder: str) -> DataFrame:

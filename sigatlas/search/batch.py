@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from sigatlas.concurrency import concurrently
 from sigatlas.operators.joins import lookup, prefilter
 from sigatlas.operators.ranking import top_k
-from sigatlas.search.signatures import Tables, type_locations
+from sigatlas.search.index import Tables
+from sigatlas.search.signatures import type_locations
 from sigatlas.sources.staging import stage
 
 # A request accepts bit 1 and the bits of its extra categories. A nominal use suits every request.

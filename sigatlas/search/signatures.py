@@ -1,6 +1,7 @@
 """One search: which functions take X and return Y, as seen from crate C?
 
-`catalog` is the structured catalogue by table name, whether stored, restored or derived.
+`catalog` is the structured catalogue by table name, whether stored, restored or derived. A stored
+one also has the tables of `search.index`, and is read only where the answer lies.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from sigatlas.concurrency import concurrently
 from sigatlas.functions.paths import NAMES
 from sigatlas.operators.joins import fits_broadcast, lookup, prefilter
 from sigatlas.operators.numbering import assign_ids
+from sigatlas.search.index import FUNCTION_IDS, TYPE_IDS, Tables, near_ids, uses_of_name
+from sigatlas.sources.clustering import IdSet
 from sigatlas.sources.staging import stage
 
-Tables = Mapping[str, DataFrame]
+# An answer of up to this many functions is numbered by one task, which saves four jobs.
+SHORT_ANSWER = 50_000
 
 
 def _stacked(*tables: DataFrame) -> DataFrame:
@@ -32,11 +36,11 @@ def type_locations(catalog: Tables, level: str) -> DataFrame:
     return lookup(catalog[f"type_{level}_ref"], names, f"{level}_id").drop(f"{level}_id")
 
 
-def _visible_from(crate: str | None) -> Column:
+def _visible_from(crate: str | None, own_crate: str = "crate_symbol") -> Column:
     """Types without a crate, such as primitives, are visible from everywhere."""
     if crate is None:
         return F.lit(True)
-    return F.col("crate_symbol").isNull() | (F.col("crate_symbol") == crate)
+    return F.col(own_crate).isNull() | (F.col(own_crate) == crate)
 
 
 def named_types(catalog: Tables) -> DataFrame:
@@ -47,27 +51,36 @@ def named_types(catalog: Tables) -> DataFrame:
     return stage(per_type.agg(*(F.max(name).alias(name) for name in NAMES)))
 
 
-def mapped_types(named: DataFrame, type_import_map: DataFrame, crate: str | None) -> DataFrame:
-    """Each named type as its re-exports in `crate` (priority 0), or else as itself (priority 1).
+def own_paths(named: DataFrame) -> DataFrame:
+    """Each named type mapped to itself, with priority 1."""
+    ids = (F.col("id").alias(name) for name in ("type_id", "mapped_type_id"))
+    return named.select(*ids, *NAMES, F.lit(1).alias("priority"))
+
 
-    A re-export that lacks a module or crate shows that of its source.
+def reexported_paths(named: DataFrame, type_import_map: DataFrame, crate: str | None) -> DataFrame:
+    """Each named type mapped to its re-exports in `crate`, with priority 0.
+
+    A re-export that lacks a module or crate shows that of its source; `target_crate` is its own.
     """
-    types = named.select(F.col("id").alias("type_id"), *NAMES)
-    visible = types.where(_visible_from(crate)).select(
-        F.col("type_id").alias("mapped_type_id"), F.struct(*NAMES).alias("target")
+    visible = named.where(_visible_from(crate)).select(
+        F.col("id").alias("mapped_type_id"), F.struct(*NAMES).alias("target")
     )
     edges = type_import_map.select("from_type_id", "to_type_id")
     targets = stage(lookup(edges.toDF("type_id", "mapped_type_id"), visible, "mapped_type_id"))
-    reexported = lookup(targets, types, "type_id").select(
+    return lookup(targets, named.select(F.col("id").alias("type_id"), *NAMES), "type_id").select(
         "type_id",
         "mapped_type_id",
         *(F.coalesce(f"target.{name}", name).alias(name) for name in NAMES),
         F.lit(0).alias("priority"),
+        F.col("target.crate_symbol").alias("target_crate"),
     )
-    unchanged = types.join(targets.select("type_id").distinct(), "type_id", "left_anti")
-    return reexported.unionByName(
-        unchanged.withColumns({"mapped_type_id": F.col("type_id"), "priority": F.lit(1)})
-    )
+
+
+def mapped_types(named: DataFrame, type_import_map: DataFrame, crate: str | None) -> DataFrame:
+    """Each named type as its re-exports in `crate`, or else as itself."""
+    reexported = reexported_paths(named, type_import_map, crate).drop("target_crate")
+    sources = reexported.select("type_id").distinct()
+    return reexported.unionByName(own_paths(named).join(sources, "type_id", "left_anti"))
 
 
 def filter_by_type(
@@ -81,11 +94,14 @@ def filter_by_type(
     return _uses(catalog, kind, name, categories).distinct()
 
 
+def _is_use(kind: str, categories: Sequence[str | None]) -> Column:
+    return (F.col("kind") == kind) & F.col("category").isin("nominal", *filter(None, categories))
+
+
 def _uses(catalog: Tables, kind: str, name: str | None, categories: Sequence) -> DataFrame:
-    allowed = ["nominal", *filter(None, categories)]
-    uses = catalog["prototype_type_ref"].where(
-        (F.col("kind") == kind) & F.col("category").isin(allowed)
-    )
+    if name is not None and "name_index" in catalog:
+        return uses_of_name(catalog, name).where(_is_use(kind, categories)).select("prototype_id")
+    uses = catalog["prototype_type_ref"].where(_is_use(kind, categories))
     if name is not None:
         named = catalog["type_symbol"].where(F.col("symbol") == name)
         type_ids = stage(named.select(F.col("id").alias("type_id")))
@@ -108,16 +124,19 @@ def matching_ids(
     return taking.intersect(_uses(catalog, "return", return_type, return_categories))
 
 
-def shown_types(mapped: DataFrame, crate: str | None) -> DataFrame:
-    """Per `type_id` of `mapped_types`, its names `as_item` of a slot and `as_owner`.
+def shown_types(paths: DataFrame, crate: str | None) -> DataFrame:
+    """Per `type_id`, the names of its first path of the least priority `as_item` of a slot, and
+    those of the first such path that is visible from `crate` `as_owner`.
 
-    The latter is null unless the type is visible from `crate`, and leads with its precedence.
+    The latter is null if there is none, and leads with its precedence.
     """
+    is_visible = _visible_from(crate)
     owner = F.struct((-F.col("priority")).alias("precedence"), "mapped_type_id", *NAMES)
+    visible_first = F.struct("priority", ~is_visible, "mapped_type_id")
     return stage(
-        mapped.groupBy("type_id").agg(
-            F.min_by(F.struct(*NAMES), "mapped_type_id").alias("as_item"),
-            F.min(F.when(_visible_from(crate), owner)).alias("as_owner"),
+        paths.groupBy("type_id").agg(
+            F.min_by(F.struct(*NAMES), F.struct("priority", "mapped_type_id")).alias("as_item"),
+            F.min_by(F.when(is_visible, owner), visible_first).alias("as_owner"),
         )
     )
 
@@ -177,8 +196,17 @@ def _narrowed(catalog: Tables, type_ids: DataFrame) -> Tables:
     return ChainMap(narrowed, {"type_import_map": edges}, catalog)
 
 
-def _shown(catalog: Tables, crate: str | None) -> DataFrame:
-    return shown_types(mapped_types(named_types(catalog), catalog["type_import_map"], crate), crate)
+def _shown(catalog: Tables, crate: str | None, type_ids: DataFrame | None = None) -> DataFrame:
+    """The `shown_types` of the whole catalogue, or at least of the given ids."""
+    if "path_index" not in catalog:
+        catalog = catalog if type_ids is None else _narrowed(catalog, type_ids)
+        paths = mapped_types(named_types(catalog), catalog["type_import_map"], crate)
+        return shown_types(paths, crate)
+    paths = catalog["path_index"]
+    if type_ids is not None:
+        ids = IdSet(type_ids)
+        paths = ids.only(near_ids(catalog, ids, TYPE_IDS)["path_index"], "type_id")
+    return shown_types(paths.where(_visible_from(crate, "target_crate")), crate)
 
 
 def search_signatures(
@@ -196,22 +224,21 @@ def search_signatures(
     """
     sides = [("arg", arg_type, arg_categories), ("return", return_type, return_categories)]
     narrower, wider = sides if arg_type is not None else reversed(sides)
-    find = partial(_candidate_details, catalog, narrower, wider)
+    is_indexed = "name_index" in catalog and (arg_type, return_type) != (None, None)
+    find = partial(_indexed_details if is_indexed else _scanned_details, catalog, narrower, wider)
     if fits_broadcast(catalog["type_symbol"]):
         # Mapping so few types is quicker than waiting to learn which of them are needed.
-        map_all = partial(_shown, catalog, crate)
-        details, shown = concurrently(catalog["type_symbol"].sparkSession, find, map_all)
+        spark, map_all = catalog["type_symbol"].sparkSession, partial(_shown, catalog, crate)
+        (details, is_short), shown = concurrently(spark, find, map_all)
     else:
-        details = find()
-        shown = _shown(_narrowed(catalog, details.select("type_id").distinct()), crate)
-    order = ("owner.crate_symbol", "owner.module_symbol", "owner.symbol", "symbol", "qual_symbol")
-    return assign_ids(_nest(details, shown), list(map(F.asc_nulls_last, order)), "position")
+        details, is_short = find()
+        shown = _shown(catalog, crate, details.select("type_id").dropna().distinct())
+    return _numbered(_nest(details, shown), is_short)
 
 
-def _candidate_details(catalog: Tables, narrower: tuple, wider: tuple) -> DataFrame:
-    """All rows about the functions that match one side; some say that the other `matches` too."""
-    candidates = stage(filter_by_type(catalog, *narrower))
-    details = _stacked(
+def _details(catalog: Tables, wider: tuple) -> DataFrame:
+    """All rows about all functions; some say that a function `matches` the wider side."""
+    return _stacked(
         _uses(catalog, *wider).withColumn("matches", F.lit(True)),
         catalog["prototype"].withColumnRenamed("id", "prototype_id"),
         lookup_deprecation(catalog),
@@ -220,7 +247,31 @@ def _candidate_details(catalog: Tables, narrower: tuple, wider: tuple) -> DataFr
             "prototype_id", "sort_order", "category", _listed_types()
         ),
     )
-    return stage(details.join(candidates, "prototype_id", "left_semi"))
+
+
+def _scanned_details(catalog: Tables, narrower: tuple, wider: tuple) -> tuple[DataFrame, bool]:
+    """The `_details` of the functions that match the narrower side, which may be any number."""
+    candidates = stage(filter_by_type(catalog, *narrower))
+    return stage(_details(catalog, wider).join(candidates, "prototype_id", "left_semi")), False
+
+
+def _indexed_details(catalog: Tables, narrower: tuple, wider: tuple) -> tuple[DataFrame, bool]:
+    """The `_details` of the functions that are indexed under the names, read by their ranges of
+    ids; and whether they are few."""
+    kind, name, categories = wider
+    uses = _uses(catalog, *narrower)
+    candidates = IdSet(uses if name is None else uses.intersect(_uses(catalog, *wider)))
+    nearby = _details(near_ids(catalog, candidates, FUNCTION_IDS), (kind, None, categories))
+    return stage(candidates.only(nearby, "prototype_id")), candidates.size <= SHORT_ANSWER
+
+
+def _numbered(answer: DataFrame, is_short: bool) -> DataFrame:
+    names = ("owner.crate_symbol", "owner.module_symbol", "owner.symbol", "symbol", "qual_symbol")
+    order = list(map(F.asc_nulls_last, names))
+    if not is_short:
+        return assign_ids(answer, order, "position")
+    ordered = answer.repartition(1).sortWithinPartitions(*order)
+    return ordered.select((F.monotonically_increasing_id() + 1).alias("position"), "*")
 
 
 def _nest(details: DataFrame, shown: DataFrame) -> DataFrame:

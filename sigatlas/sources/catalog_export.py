@@ -37,7 +37,7 @@ def export_catalog(
     tables: Mapping[str, DataFrame],
     root: str,
     rows_per_file: int = ROWS_PER_FILE,
-    approve: Callable[[], None] = lambda: None,
+    approve: Callable[[], object] = lambda: None,
 ) -> None:
     """Dump stored tables in one job without a shuffle, while `approve` runs beside it.
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sigatlas.functions.declarations import element_values
 from sigatlas.search.batch import answer_index, answer_requests, phrases
-from sigatlas.search.signatures import Tables
+from sigatlas.search.index import Tables
 from sigatlas.sources.partitioned import PartitionedTable
 from sigatlas.sources.staging import stage
 from sigatlas.streaming.sinks import StreamTable, each_batch, start

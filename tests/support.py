@@ -173,3 +173,20 @@ def readable_flat_catalog(store):
         key: (*texts.get(key, (None, None)), *(tuple(sorted(it.get(key, ()))) for it in links))
         for key in set(texts).union(*links)
     }
+
+
+def scan_metric(rows, metric="numOutputRows"):
+    """Run a plan and sum by table a metric of its scans, by default the rows of decoded pages."""
+    rows.collect()
+    counts, waiting = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        leaves = waiting.pop().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "AdaptiveSparkPlan":
+                waiting.append(leaf.executedPlan())
+            elif leaf.nodeName().endswith("QueryStage"):
+                waiting.append(leaf.plan())
+            elif leaf.nodeName().startswith("Scan parquet"):
+                folder = leaf.relation().location().rootPaths().head().getName()
+                counts[folder.partition("-")[0]] += leaf.metrics().apply(metric).value()
+    return counts

@@ -22,6 +22,19 @@ def test_build_and_search(tables, tmp_path, capsys):
     assert "{Vec, vec, std, [T, A]}" in listing and "Debug::show" not in listing
 
 
+def test_salvage_a_tree_and_search_its_restored_dump(tables, tmp_path, capsys):
+    tree, kept, catalog, copy = (f"{tmp_path}/{name}" for name in ("exp", "kept", "full", "copy"))
+    main(["write", tables, tree])
+    (tmp_path / "exp/std/import_map.json").write_text("[]")
+    main(["verify", tree, kept])
+    assert "std/import_map.json" in capsys.readouterr().out
+
+    main(["build", kept, catalog, "--layout", "verified", "--kind", "structured"])
+    main(["restore", f"{catalog}/export", copy])
+    main(["search", copy, "--takes=Vec"])
+    assert "{Vec, vec, alloc, [T, A]}" in capsys.readouterr().out
+
+
 def test_follow_releases(spark, tables, tmp_path, capsys):
     store, catalog, report = (f"{tmp_path}/{name}" for name in ("store", "catalog", "report"))
     main(["seed", tables, store])
