@@ -53,7 +53,8 @@ class Records(NamedTuple):
         """Per dataset with rows, a checksum of them that ignores their order and their source."""
 
         def hashes(name: str, rows: DataFrame) -> DataFrame:
-            own = F.xxhash64(*TABLES[name].names).cast("decimal(20)")
+            # A hash of the fields themselves would pass over nulls and empty lists.
+            own = F.xxhash64(F.to_json(F.struct(*TABLES[name].names))).cast("decimal(20)")
             return rows.select(F.lit(name).alias("dataset"), own.alias("hash"))
 
         all_rows = reduce(DataFrame.union, map(hashes, self._fields, self))

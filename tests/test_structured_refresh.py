@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+
+from sigatlas.plans.catalog import InputChangedError
 from sigatlas.plans.structured_catalog import CompactCatalog, StructuredCatalog
 from sigatlas.plans.structured_refresh import refresh_structured_catalog
 from sigatlas.queries.inputs import refreshed_records
@@ -64,7 +67,8 @@ def test_a_refresh_equals_a_rebuild_and_keeps_ids(spark, odd, tmp_path):
     report = refresh_structured_catalog(records, tmp_path).collect()
 
     store = Store(spark, tmp_path)
-    assert without_ids(store) == without_ids(StructuredCatalog(records).tables(*store))
+    rebuilt = StructuredCatalog(records)
+    assert without_ids(store) == without_ids(rebuilt.tables(*rebuilt, *rebuilt.BOOKKEEPING))
     for name, new in meanings(store).items():
         old = before[name]
         kept = Counter(old[key] for key in old.keys() & new.keys() if old[key] == new[key])
@@ -115,3 +119,26 @@ def test_a_compact_catalog_stays_compact(spark, tmp_path):
     store, rebuilt = Store(spark, tmp_path), CompactCatalog(records)
     assert store["prototype_type_ref"].count() == rebuilt["prototype_type_ref"].count()
     assert bag(search_signatures(store, "std")) == bag(search_signatures(rebuilt, "std"))
+
+
+def test_a_value_that_moves_between_nullable_fields_is_a_change(spark, tmp_path):
+    before, after = (
+        make_records(spark, type_decl=[declaration("T", **{field: "core"})])
+        for field in ("module_symbol", "crate_symbol")
+    )
+    StructuredCatalog.build(before, tmp_path, export=False)
+    with pytest.raises(InputChangedError):
+        StructuredCatalog.build(after, tmp_path, resume=True)
+    changes = refresh_structured_catalog(after, tmp_path).where("change != 'kept'")
+    assert_rows(
+        changes.select("table_name", "change"),
+        ("module_symbol", "removed"),
+        ("crate_symbol", "added"),
+    )
+
+
+def test_an_empty_list_differs_from_none(spark):
+    plain, unit = (
+        make_records(spark, type_decl=[declaration("()", tuple_members=it)]) for it in (None, [])
+    )
+    assert plain.have_digest(plain.digest()) and not plain.have_digest(unit.digest())
