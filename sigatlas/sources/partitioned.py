@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigatlas.sources.staging import temporary_folder
+from sigatlas.sources.clustering import MAX_RANGES, page_options, within
+from sigatlas.sources.staging import releasing_staged, stage, temporary_folder
+
+ROWS_PER_PART = 1 << 20
+MAX_PARTS = 1 << 14
+MAX_PUSHED_KEYS = 16 * MAX_RANGES
+# Hashes scatter a batch's keys, so that each of them costs a page.
+_ROWS_PER_PAGE = 100
+_HASH_BITS = 62
 
 
 class PartitionedTable:
-    """Rows stored once, in one folder for each hash of their `key`.
+    """Rows stored once, in the order of the hash of their `key`, with a folder for each range.
 
-    There are as many folders as shuffle partitions. That of a hot key is written by many tasks.
+    The number of folders follows the size of the table. That of a hot key is written by many tasks.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         spark = rows.sparkSession
-        n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._part = F.pmod(F.hash(key), F.lit(n_parts)).alias("part")
-        folder, tagged = temporary_folder(spark, "partitioned"), rows.select("*", self._part)
-        tagged.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(folder)
+        folder = temporary_folder(spark, "partitioned")
+        self._hash = F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS).alias("hash")
+        with releasing_staged():
+            hashed = stage(rows.select("*", self._hash))
+            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            n_parts = min(max(hashed.count() // ROWS_PER_PART, tasks), MAX_PARTS)
+            self._width = (1 << _HASH_BITS) // n_parts + 1
+            self._part = F.expr(f"hash DIV {self._width}").alias("part")
+            tagged = hashed.select("*", self._part)
+            writer = tagged.hint("rebalance", "part").sortWithinPartitions("part", "hash").write
+            writer = writer.mode("append").options(**page_options(_ROWS_PER_PAGE))
+            writer.partitionBy("part").parquet(folder)
         self._rows = spark.read.schema(tagged.schema).parquet(folder)
 
     def near(self, keys: DataFrame) -> DataFrame:
-        """The rows of just the folders in which the keys can lie."""
-        parts = [part for (part,) in keys.select(self._part).distinct().collect()]
-        return self._rows.where(F.col("part").isin(parts)).drop("part")
+        """All rows with the keys and few others: of just their pages, or for many keys, folders."""
+        distinct = keys.select(self._hash).distinct()
+        hashes = sorted(value for (value,) in distinct.limit(MAX_PUSHED_KEYS + 1).collect())
+        if len(hashes) > MAX_PUSHED_KEYS:
+            parts = [part for (part,) in distinct.select(self._part).distinct().collect()]
+            return self._rows.where(F.col("part").isin(parts)).drop("part", "hash")
+        shares = (hashes[at : at + MAX_RANGES] for at in range(0, len(hashes) or 1, MAX_RANGES))
+        return reduce(DataFrame.union, map(self._with_hashes, shares)).drop("part", "hash")
+
+    def _with_hashes(self, hashes: list[int]) -> DataFrame:
+        in_parts = F.col("part").isin(*{value // self._width for value in hashes})
+        return self._rows.where(in_parts & within("hash", zip(hashes, hashes)))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from sigatlas.concurrency import concurrently
 from sigatlas.sources.files import TemporaryFolder
+from sigatlas.sources.partitioned import MAX_PUSHED_KEYS, PartitionedTable
 from sigatlas.sources.staging import Relay, fresh_folder, releasing_staged, stage
 from sigatlas.sources.store import Store
-from tests.support import assert_rows
+from tests.support import assert_rows, bag, scan_metric
 
 
 def cluster_session(settings):
@@ -79,3 +80,16 @@ def test_a_store_opens_at_its_newest_commit(spark, tmp_path):
     for number in range(10):
         assert Store(spark, tmp_path).notes.get("commits", 0) == number
         Store(spark, tmp_path).update(commits=number + 1)
+
+
+def test_a_thousand_keys_decode_a_small_share_of_a_fixed_table(spark):
+    def keys(ids):
+        return ids.select("id", F.format_string("c::m::T%d", "id").alias("key"))
+
+    table = PartitionedTable(keys(spark.range(1_500_000)), "key")
+    batch = keys(spark.range(0, 1_500_000, 1500))
+    assert scan_metric(near := table.near(batch))["partitioned"] < 150_000
+    assert bag(near) == bag(batch)
+
+    many = keys(spark.range(MAX_PUSHED_KEYS + 1))
+    assert many.subtract(table.near(many)).isEmpty() and table.near(many.limit(0)).isEmpty()
