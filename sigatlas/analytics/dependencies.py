@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sigatlas.functions.declarations import members
 from sigatlas.functions.paths import UNKNOWN_NAME
 from sigatlas.operators import graph
+from sigatlas.operators.joins import lookup
+from sigatlas.operators.ordering import longest_paths, strong_components
 from sigatlas.sources.staging import stage
 
 
@@ -55,6 +57,32 @@ def transitive_dependencies(type_decl: DataFrame) -> DataFrame:
     )
 
 
+def crate_build_order(type_decl: DataFrame) -> DataFrame:
+    """A schedule for extracting all crates again, each after those that it depends on.
+
+    Crates that depend on each other, through any chain, form a group under the least of their
+    names. A group's `wave` is 0 if it needs no other, or else follows the latest one that it needs.
+    """
+    nodes, edges = _crate_graph(type_decl)
+    components = stage(strong_components(edges))
+    groups = components.groupBy("component").agg(
+        F.min("node").alias("group_key"), F.count("*").alias("group_size")
+    )
+    grouped = nodes.join(lookup(components, stage(groups), "component"), "node", "left").select(
+        F.col("node").alias("crate"),
+        F.coalesce("group_key", "node").alias("group_key"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
+    crates, between = stage(grouped), edges
+    for end in ("src", "dst"):
+        keys = crates.select(F.col("crate").alias(end), "group_key")
+        between = lookup(between, keys, end, like=edges).drop(end)
+        between = between.withColumnRenamed("group_key", end)
+    heights = longest_paths(stage(between.where(F.col("src") != F.col("dst")).distinct()))
+    waves = lookup(crates, stage(heights.toDF("group_key", "wave")), "group_key", "left")
+    return waves.select(*crates.columns, "wave").fillna(0)
+
+
 def crate_rank(type_decl: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """A PageRank `score` per crate: high where many well-used APIs rest on it."""
     nodes, edges = _crate_graph(type_decl)

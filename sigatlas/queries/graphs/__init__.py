@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigatlas.analytics import dependencies, reachability
+from sigatlas.analytics import callability, dependencies, reachability
 from sigatlas.queries.inputs import read_declarations, read_functions
 from sigatlas.sources.tables import read_table
 
@@ -34,6 +34,12 @@ def conversion_distance(spark: SparkSession, folder: str, start: str = "str") ->
     return reachability.conversion_distance(read_functions(spark, folder), start)
 
 
+def callable_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon each function can be called from primitives alone, or which types it lacks."""
+    declarations = read_declarations(spark, folder)
+    return callability.callable_functions(read_functions(spark, folder), declarations)
+
+
 def crate_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     """Which crates expose which other crates' types."""
     return dependencies.crate_dependencies(read_table(spark, folder, "type_decl"))
@@ -44,6 +50,11 @@ def transitive_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     return dependencies.transitive_dependencies(read_table(spark, folder, "type_decl"))
 
 
+def crate_build_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of crates that depend on each other, in waves with dependencies first."""
+    return dependencies.crate_build_order(read_table(spark, folder, "type_decl"))
+
+
 def crate_rank(spark: SparkSession, folder: str) -> DataFrame:
     """A score per crate for ordering search results."""
     return dependencies.crate_rank(read_table(spark, folder, "type_decl"))
