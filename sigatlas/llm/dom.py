@@ -14,9 +14,6 @@ from html import unescape
 
 from xxhash import xxh64_intdigest
 
-# Deeper containers count as part of their ancestor; their text is not lost.
-MAX_DEPTH = 64
-
 # Elements by their part in a page.
 LAYOUT_TAGS = frozenset("article aside center div dl figure main ol section table td ul".split())
 BLOCK_TAGS = LAYOUT_TAGS | frozenset(
@@ -24,7 +21,8 @@ BLOCK_TAGS = LAYOUT_TAGS | frozenset(
     "h4 h5 h6 header hr li menu nav p pre summary th tr".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 # The open elements that a start tag closes; any block also closes a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -34,11 +32,21 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# What names page furniture in a class, id or role: whole words, and then parts of words.
-FURNITURE_NAME = re.compile(
-    r"\b(?:ads?|alert|complementary|contentinfo|related|replies|share|social|widget)\b|nav\b"
-    "|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|masthead|menu|navbar"
-    "|navigation|newsletter|notice|pagination|popup|promo|sidebar|sponsor|subscribe"
+# Words of a class, id or role: those that name reader comments, the jargon for page furniture,
+# plain words that may name furniture or a topic, and those that only say where or how it is shown.
+_COMMENT_WORD = re.compile("replies|.*comment(?!ary).*")
+_JARGON_WORD = re.compile(
+    "ads?|complementary|contentinfo|widgets?|.*nav"
+    "|.*(?:advert|breadcrumb|footer|masthead|menu|navbar|pagination|popup|sidebar).*"
+)
+_PLAIN_WORD = re.compile(
+    "(?:alert|banner|consent|cookie|navigation|newsletter|notice|promo|promotion|related|share"
+    "|sharing|social|sponsor|sponsored|subscribe)s?"
+)
+_LAYOUT_WORD = re.compile(
+    "(?:area|article|bar|block|bottom|box|button|container|form|icon|inner|item|left|link|list|main"
+    "|media|outer|page|panel|post|primary|reader|right|secondary|section|signup|site|slot|stories"
+    "|thread|tool|top|unit|user|wrap|wrapper)s?"
 )
 
 _MARKUP = re.compile(
@@ -60,9 +68,10 @@ class Node:
 
     key: int
     parent: int = -1
-    depth: int = 0
     is_named: bool = False
     is_furniture: bool = False
+    # Furniture only by a name or as a form; some sites wrap their whole content in such a thing.
+    is_doubtful: bool = False
     is_article: bool = False
     # The tag of the nearest `article` or `main` that it is or lies in.
     within: str = ""
@@ -73,13 +82,27 @@ class Node:
     unnamed_children: int = 0
 
 
-def _describe(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden or named furniture."""
+def _names_furniture(name: str, is_id: bool) -> bool:
+    """Authors coin ids from headings, so there even jargon must not stand among other words."""
+    words = re.findall("[a-z]+", name)
+    is_jargon = [bool(_JARGON_WORD.fullmatch(it) or _COMMENT_WORD.fullmatch(it)) for it in words]
+    telling = [jargon or _PLAIN_WORD.fullmatch(it) for it, jargon in zip(words, is_jargon)]
+    others = (word for word, tells in zip(words, telling) if not tells)
+    return any(is_jargon) and not is_id or any(telling) and all(map(_LAYOUT_WORD.fullmatch, others))
+
+
+def _describe(attributes: str) -> tuple[list[str], bool, bool]:
+    """The words of an element's class, id and role, whether it is hidden, and whether those words
+    call it furniture."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    words = re.findall("[a-z]+", _MODIFIER.sub("", names))
-    return words, is_hidden or bool(FURNITURE_NAME.search(" ".join(words)))
+    names = [
+        (name, attribute == "id")
+        for attribute in ("class", "id", "role")
+        for name in _MODIFIER.sub("", values.get(attribute, "")).split()
+    ]
+    words = [word for name, _ in names for word in re.findall("[a-z]+", name)]
+    return words, is_hidden, any(_names_furniture(*name) for name in names)
 
 
 class Page:
@@ -156,21 +179,27 @@ class Page:
         """The node that holds the text of a new element: a new one, or the one it stands in."""
         index = self._open[-1][1]
         parent = self.nodes[index]
-        words, is_furniture = _describe(attributes) if attributes else ((), False)
-        is_furniture |= tag in FURNITURE_TAGS
+        words, is_hidden, is_called = _describe(attributes) if attributes else ((), False, False)
+        is_furniture = is_hidden or tag in FURNITURE_TAGS
         if tag not in BLOCK_TAGS and not is_furniture:
             return index
+        if tag in HEADING_TAGS:
+            # The name of a heading is its topic. Only the headline may stand apart from its text.
+            words, is_called = ["headline"] if words and tag == "h1" else (), False
         label = " ".join((tag, *words))
         if parent.style[-1:] != [label]:
             parent.style.append(label)
-        # Only an article's own header is content, and an article within another is a comment.
-        is_furniture |= (tag == "header" or "header" in words) and not parent.within
-        is_furniture |= tag == parent.within == "article"
-        if not is_furniture and (parent.depth >= MAX_DEPTH or not (words or tag in LAYOUT_TAGS)):
+        # Only an article's own header is content.
+        is_furniture |= tag == "header" and not parent.within
+        is_called |= "header" in words and not parent.within
+        is_furniture |= is_called and any(map(_COMMENT_WORD.fullmatch, words))
+        is_doubtful = (is_called or tag == "form") and not is_furniture
+        is_furniture |= is_doubtful
+        if not (is_furniture or words or tag in LAYOUT_TAGS):
             return index
 
         self._end_block()
-        is_article = tag in ("article", "main")
+        is_article = tag in ("article", "main") and parent.within != "article"
         if not (words or is_article or is_furniture):
             parent.unnamed_children += 1
             label += f" {parent.unnamed_children}"
@@ -178,9 +207,9 @@ class Page:
             Node(
                 xxh64_intdigest(label, parent.key) >> 1,
                 index,
-                parent.depth + 1,
                 is_named=bool(words),
                 is_furniture=is_furniture,
+                is_doubtful=is_doubtful,
                 is_article=is_article,
                 within=tag if is_article else parent.within,
             )

@@ -6,8 +6,9 @@ entropies: that of its *presentation*, the sequences of children that it has, an
 *content*, the spread of its blocks over the pages. Each page then loses its unimportant branches.
 
 Entropy cannot tell reader comments from an article, and says nothing about a host with one page.
-So markup weighs in as well: a branch that calls itself a menu, advert or the like loses weight, and
-one that calls itself the article is taken as the core of the page.
+So markup weighs in where the tree does not contradict it. A branch that calls itself a menu, advert
+or the like goes, unless the tree finds most of the page's information in it. One that calls itself
+the article is the core, unless the tree finds that it is printed alike on every page.
 
 The tree is a table with a row per node, built by two aggregations that combine on the map side. No
 task ever gathers the pages of a host.
@@ -116,21 +117,46 @@ class _Branch:
     importance: float = 0.0
 
 
-def _weights(page: Page) -> list[float]:
+def _weights(page: Page, exempt: Collection[int]) -> list[float]:
     """How much each node counts by its markup and that of its ancestors."""
+    found = [1.0]
+    for index, node in enumerate(page.nodes[1:], start=1):
+        is_furniture = node.is_furniture and index not in exempt
+        found.append(FURNITURE_WEIGHT if is_furniture else found[node.parent])
+    return found
 
-    def weights(exempt: Collection[int]) -> list[float]:
-        found = [1.0]
-        for index, node in enumerate(page.nodes[1:], start=1):
-            is_furniture = node.is_furniture and index not in exempt
-            found.append(FURNITURE_WEIGHT if is_furniture else found[node.parent])
-        return found
 
-    plain, articles = weights(exempt=()), page.articles()
-    if any(plain[index] for index in (*articles, *dict(page.blocks))):
-        return plain
-    # Some sites wrap the whole page in a form, or give the article a class that misleads.
-    return weights(exempt=page.with_ancestors(articles))
+def _wrappers(page: Page, tree: Mapping[int, tuple], trusted: list[_Branch]) -> set[int]:
+    """The nodes that look like furniture but hold the content.
+
+    `trusted` are the branches as they measure if all markup is believed.
+    """
+    articles, rest = page.articles(), trusted[0]
+    if articles and all(trusted[index].weight for index in articles):
+        return set()
+    has_article = any(trusted[index].weight for index in articles)
+    has_headline = any(it.has_headline and b.own_importance for it, b in zip(page.nodes, trusted))
+    around_articles = page.with_ancestors(articles)
+    doubtful = {index for index, node in enumerate(page.nodes) if node.is_doubtful}
+    branches = _measure(page, tree, _weights(page, exempt=doubtful))
+
+    def holds_content(index: int) -> bool:
+        if branches[index].information <= branches[0].information / 2:
+            return False
+        if index in around_articles or has_article:
+            return index in around_articles
+        has_evidence = page.nodes[index].key in tree or not rest.information
+        return branches[index].has_headline or has_evidence and not has_headline
+
+    found = set(filter(holds_content, doubtful))
+    found |= page.with_ancestors(it for it in articles if page.nodes[it].within == "main")
+    return found if found or has_article or rest.information else around_articles
+
+
+def _measure_with_markup(page: Page, tree: Mapping[int, tuple]) -> list[_Branch]:
+    trusted = _measure(page, tree, _weights(page, exempt=()))
+    wrappers = _wrappers(page, tree, trusted)
+    return _measure(page, tree, _weights(page, exempt=wrappers)) if wrappers else trusted
 
 
 def _measure(page: Page, tree: Mapping[int, tuple], weights: list[float]) -> list[_Branch]:
@@ -169,19 +195,26 @@ def _richest_branch(page: Page, branches: list[_Branch]) -> int:
     return core
 
 
-def _declared_cores(page: Page, branches: list[_Branch]) -> set[int]:
+def _declared_cores(page: Page, branches: list[_Branch], richest: _Branch) -> set[int]:
     """The branches that markup calls the content; a `main` gives way to a weighty article in it."""
+
+    def is_template(branch: _Branch) -> bool:
+        return branch.importance < THRESHOLD * richest.importance and branch.chars < richest.chars
+
     declared = {index for index in page.articles() if branches[index].weight}
+    if richest.information > 2 * sum(branches[index].information for index in declared):
+        declared = {index for index in declared if not is_template(branches[index])}
     enough = FULL_SHARE * max((branches[index].information for index in declared), default=0)
     weighty = (index for index in declared if branches[index].information >= enough)
     return declared - page.with_ancestors(page.nodes[index].parent for index in weighty)
 
 
 def _main_text(page: Page, tree: Mapping[int, tuple], threshold: float, use_markup: bool) -> str:
-    nodes = page.nodes
-    branches = _measure(page, tree, _weights(page) if use_markup else [1.0] * len(nodes))
-    declared = _declared_cores(page, branches) if use_markup else set()
-    cores = declared or {_richest_branch(page, branches)}
+    nodes, equal = page.nodes, [1.0] * len(page.nodes)
+    branches = _measure_with_markup(page, tree) if use_markup else _measure(page, tree, equal)
+    richest = _richest_branch(page, branches)
+    declared = _declared_cores(page, branches, branches[richest]) if use_markup else set()
+    cores = declared or {richest}
     trunk = page.with_ancestors(cores)
     least = threshold * max(branches[core].importance for core in cores)
     lacks_headline = not any(branches[core].has_headline for core in cores)

@@ -3,6 +3,7 @@
 import html
 import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -27,7 +28,7 @@ SINGLE_PAGES = {
     "</div></p><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p cut": "one two 3 4",
     "<nav>m</nav><article class='comments-open'>kept<p class=comment>no</article>": "kept",
     "<div><h1>Site</h1></div><main><article><h1>Title</h1><p>Text<div id=commentList>Hi</div>"
-    "<article>Reply</article></article><section>Read next</section></main>": "Title Text",
+    "<article class=comment>Reply</article></article><section>Next</section></main>": "Title Text",
     "<main><h1>Title</h1><article>Text</article></main>": "Title Text",
     "<form><nav>m</nav><article>kept</article></form>": "kept",
     "<div class='has-sidebar'><header>Site</header><div id='cookie-notice'>We use cookies</div>"
@@ -113,3 +114,58 @@ def test_sample_pages_give_exactly_their_articles(spark, medium):
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         expected[page.page_id] = flat(html.unescape(re.sub("<[^>]*>", " ", article)))
     assert dict(main_texts(spark, medium).select("page_id", "text").collect()) == expected
+
+
+# Templates whose markup misleads. All text that is not a field belongs to the template.
+MISLEADING = [
+    "<a href=#c>Skip to content</a><div class='content-sidebar-wrap'><main><article><h1>{0}</h1>"
+    "<p>{1}<p>{2}</article></main><div class=sidebar>Archives</div></div>",
+    "<form id=aspnetForm><div class=menu>Home</div><div><h1>{0}</h1><p>{1}<p>{2}</div></form>",
+    "<div>Slogan</div><div class=sidebar-right><div><p>{0}<p>{1}<p>{2}</div><aside>x</aside></div>",
+    "<article><h2 id=related-work>{0}</h2><section id=social-history>{1}</section>"
+    "<pre><span class=hljs-comment>{2}</span></pre><div class=social-links>Like</div></article>",
+    "<article><h1>{0}</h1><article>{1}</article><article>{2}</article></article>",
+    "<article>Join our club</article><div><h1>{0}</h1><p>{1}<p>{2}</div>",
+    "<div><h1>{0}</h1><p>{1}<p>{2}</div><div id=comments><p>No: {1} {1} {2} {2} {2}</div>",
+    "<div>" * 300 + "<div>Site slogan</div><article><header><h1>{0}</h1></header><p>{1}<p>{2}",
+]
+
+
+def misleading_site(number, n_pages):
+    for page in range(100 * number, 100 * number + n_pages):
+        fields = [prose(3 * page + place, size) for place, size in enumerate((5, 40, 60))]
+        row = page, f"http://site{number}.example/{page}", MISLEADING[number].format(*fields)
+        yield row, flat(" ".join(fields))
+
+
+def test_the_query_follows_the_tree_where_markup_misleads(spark, tmp_path):
+    expected = dict(page for n in range(len(MISLEADING)) for page in misleading_site(n, 12))
+    table = pages(spark, list(expected))
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    by_id = {row[0]: text for row, text in expected.items()}
+    assert dict(main_texts(spark, tmp_path).select("page_id", "text").collect()) == by_id
+
+    treeless = extract_main_text(table, build_style_tree(table.limit(0))).collect()
+    assert {row.page_id // 100 for row in treeless if row.text != by_id[row.page_id]} == {2, 5}
+
+
+def test_importances_equal_those_of_a_plain_style_tree(spark):
+    rows = [row for n in range(len(MISLEADING)) for row, _ in misleading_site(n, n + 1)]
+    rows += [(n, "http://news.example/", unmarked_page(n % 5)[0]) for n in range(12)]
+    seen = defaultdict(list)
+    for _, url, markup in rows:
+        page = Page(url.split("/")[2], markup)
+        for key, style in {node.key: tuple(node.style) for node in page.nodes}.items():
+            blocks = {text for index, text in page.blocks if page.nodes[index].key == key}
+            seen[key].append((style, blocks))
+
+    found = {node: figures for node, *figures in build_style_tree(pages(spark, rows)).collect()}
+    assert set(found) == {key for key in seen if len(seen[key]) > 1}
+    for key, figures in found.items():
+        n_pages, styles = len(seen[key]), Counter(style for style, _ in seen[key])
+        blocks = [text for _, own in seen[key] for text in own]
+        chars = sum(map(len, blocks))
+        spread = sum(len(text) / chars * math.log(blocks.count(text), n_pages) for text in blocks)
+        presentation = -sum(n / n_pages * math.log(n / n_pages, n_pages) for n in styles.values())
+        expected = [1 - spread, presentation, len(styles), chars / n_pages, n_pages]
+        assert figures == pytest.approx(expected, abs=1e-8)
