@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from sigatlas.llm.rows import unpack
 from sigatlas.llm.text import utf8
 from sigatlas.llm.tokenizer import Tokenizer
 from sigatlas.sources.staging import stage
@@ -105,7 +106,8 @@ def assign_batches(
 
     Padded, a batch has at most `token_budget` tokens, and only the last of a bucket is not full.
     Sequences are dealt in the order of a hash, so batches are mixed but repeatable. A bucket is
-    numbered in many lanes at once, and may hold any share of the rows.
+    numbered in many lanes at once, and may hold any share of the rows. Other columns pass through,
+    unless they have one of the added names.
     """
     if n_buckets < 1:
         raise ValueError("n_buckets must be positive")
@@ -118,7 +120,8 @@ def assign_batches(
     n_lanes = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The length is hashed too, so that documents without an id do not all share a lane.
     bucket, lot = F.col("bucket"), F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(_LOTS))
-    laned = sequences.withColumn(
+    packed = sequences.select(F.struct("*").alias("row"), "doc_id", "piece", "n_tokens")
+    laned = packed.withColumn(
         "bucket", F.size(F.filter(_table(boundaries), lambda limit: limit < F.col("n_tokens")))
     ).withColumn("lane", (bucket * n_lanes + F.floor(lot / _LOTS * n_lanes)).cast("int"))
     lane_sizes = Counter(dict(laned.groupBy("lane").count().collect()))
@@ -138,12 +141,13 @@ def assign_batches(
     rank, capacity = F.col("rank"), _table(capacities)[bucket]
     padded_length = _table(boundaries)[bucket].cast("int")
     placed = {
+        "bucket": bucket,
         "padded_length": padded_length,
         "padding": padded_length - F.col("n_tokens"),
         "batch_id": _table(first_batches)[bucket] + F.floor(rank / capacity),
         "slot": (rank % capacity).cast("int"),
     }
-    return ranked.withColumns(placed).drop("lane", "rank")
+    return unpack(ranked, **placed)
 
 
 def padded_batches(assigned: DataFrame, pad_id: int) -> DataFrame:

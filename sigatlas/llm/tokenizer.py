@@ -13,26 +13,27 @@ import tiktoken
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How this family of tokenizers splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Long texts are encoded in stretches that end before the space before a word, which changes no
-# token. Only a run of this length without such a space is cut elsewhere.
-_STRETCH = re.compile(r".{1,20000}(?=\x20\S|\Z)|.{20000}", re.DOTALL)
+# The library's pattern engine overflows on very long runs of white space, so they are taken out
+# beforehand. This matches just what `SPLIT_PATTERN` would make one piece of such a run.
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_GAP = re.compile(rf"({_BLANK}{{256,}})(?={_BLANK}|\Z)")
+_SAFE_LENGTH = 100_000
 
 
-@dataclass(frozen=True)
+@dataclass
 class Tokenizer:
-    encoding: tiktoken.Encoding
+    ranks: dict[bytes, int]
+
+    def __post_init__(self) -> None:
+        self.encoding = self._splitting_by(SPLIT_PATTERN)
+        self._gap_encoding: tiktoken.Encoding | None = None
 
     @classmethod
     def load(cls, path: str | None = None) -> Tokenizer:
         """Read `path`, or `DEFAULT_RANKS` in the folder `$TOKENIZER_DIR`; tasks need no copy."""
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
         lines = map(bytes.split, file.read_bytes().splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return cls(
-            tiktoken.Encoding(
-                file.stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            )
-        )
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     @property
     def end_id(self) -> int:
@@ -40,8 +41,14 @@ class Tokenizer:
 
     def encode(self, text: str) -> list[int]:
         """The tokens of the whole text, then `end_id`."""
-        tokens = []
-        for stretch in _STRETCH.findall(text):
-            tokens += self.encoding.encode_ordinary(stretch)
+        first, *rest = _LONG_GAP.split(text) if len(text) > _SAFE_LENGTH else [text]
+        tokens = self.encoding.encode_ordinary(first)
+        for gap, following in zip(rest[::2], rest[1::2]):
+            self._gap_encoding = self._gap_encoding or self._splitting_by(r"\s+")
+            tokens += self._gap_encoding.encode_ordinary(gap)
+            tokens += self.encoding.encode_ordinary(following)
         tokens.append(self.end_id)
         return tokens
+
+    def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})

@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, prose
 
 FRAGMENTS = [
     *"     \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u3000\x00",
-    *"a Z é ß à 7 42 ² . ); - ' 's 'll 'S re the 中文 я 😀 \u0301 \U00011f04 \U000323b0 ﬁ".split(),
+    *"a Z é ß à 7 42 ² . ); - ' 's 'll 'S re the 中文 я 😀 \u0301".split(),
+    *"\U00011f04\U000323b0ﬁ",
     *"<|endoftext|> <|endoftext <s> </s> <unk> <0x0A>".split(),
 ]
 LONG_TEXTS = [prose(1, 40_000), "x" * 30_000, "word\n" * 8000, " " * 5000 + "a"]

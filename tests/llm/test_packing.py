@@ -7,9 +7,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sigatlas.llm.packing import assign_batches, cut_sequences, optimal_boundaries, padded_batches
+from sigatlas.llm.queries import length_batches
+from sigatlas.llm.tables import read_corpus_table
 from sigatlas.llm.tokenizer import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, counted, documents, prose, rows_of, with_clashes
 
+# Made up for the tests.
+GAPS = ["\n", " ", "\xa0", "\n ", " \n", "\t\r\n"]
+WORDS = ["a", "'s", "7", "\x1c", ". b", "é", "x\n", ""]
+LONG_TEXTS = {
+    "prose": prose(0, 30_000).replace("ba ", "ba's  \n "),
+    "word list": "\n".join(prose(1, 30_000).split()),
+    "csv row": ",".join(prose(2, 30_000).split()),
+    "one word": "abc" * 15_000,
+    "gaps": "".join(f"{gap * n}{word}" for gap in GAPS for n in range(254, 260) for word in WORDS),
+}
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -31,11 +44,26 @@ def test_boundaries_are_the_best_of_all_choices(histogram, data):
     assert len(boundaries) <= n_buckets and padded_size(histogram, boundaries) == best
 
 
-def test_encoding_in_stretches_changes_no_token_and_survives_long_runs(tokenizer):
-    text = prose(0, 30_000).replace("ba ", "ba's  \n ")
+@pytest.mark.parametrize("text", LONG_TEXTS.values(), ids=LONG_TEXTS)
+def test_long_texts_get_the_tokens_of_the_library(tokenizer, text):
     assert tokenizer.encode(text) == [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id]
-    for run in (" " * 1_100_000 + "x", "ab" * 100_000):
-        assert tokenizer.encoding.decode(tokenizer.encode(run)[:-1]) == run
+
+
+def test_a_gap_that_overflows_the_library_is_encoded_like_a_shorter_one(tokenizer):
+    space, last = tokenizer.encoding.encode_ordinary("  x")
+    assert tokenizer.encode(" " * 1_100_001 + "x") == [*[space] * 1_100_000, last, tokenizer.end_id]
+
+
+def test_the_query_batches_every_token_of_the_sample(spark, small, tokenizer):
+    docs = read_corpus_table(spark, small, "documents").collect()
+    totals = length_batches(spark, small).groupBy("doc_id").sum("n_tokens")
+    assert dict(totals.collect()) == {it.doc_id: len(tokenizer.encode(it.text)) for it in docs}
+
+
+def test_other_columns_pass_through_whatever_their_names(spark, tokenizer):
+    sequences = cut_sequences(documents(spark, ["a b", "c"]), tokenizer)
+    marked = sequences.withColumns({"lane": F.lit("mine"), "rank": F.lit(-1), "slot": F.lit("old")})
+    assert counted(assign_batches(marked), "lane", "rank", "slot") == {("mine", -1, 0): 2}
 
 
 def test_batches_hold_every_token_once_within_the_budget(spark, tokenizer):
