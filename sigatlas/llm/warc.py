@@ -13,6 +13,7 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -34,10 +35,10 @@ from sigatlas.sources.staging import stage
 from sigatlas.sources.task_files import SharedFolder, list_files, new_folder
 
 CHUNK_BYTES = 32 << 10
-MAX_HEADER_BYTES = 4 << 20
 PAGE_ID_FIELD = "X-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BYTES_PER_BATCH = 4 << 20
+_VERSION_LINE_BYTES = 64
 _CRLF = "\r\n"
 _DIGEST = r"^sha1:[A-Z2-7]{32}\b"
 _CHUNKS = pa.schema(
@@ -198,7 +199,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.concat(F.lit(f"{root}/"), path).alias("archive"))
 
 
-def _read_head(stream: io.BufferedReader, limit: int) -> bytes:
+def _read_head(stream: io.BufferedReader, limit: int = sys.maxsize) -> bytes:
     """Lines up to and including the first blank one, but no more than `limit` bytes."""
     head = bytearray()
     while line := stream.readline(limit - len(head)):
@@ -213,15 +214,17 @@ def _read_records(stream: io.BufferedReader, archive: str, chunk_bytes: int) ->
         found = re.search(_field_pattern(name), header)
         return found[1].strip() if found else ""
 
-    while header := _read_head(stream, MAX_HEADER_BYTES).decode(errors="replace"):
-        if header.isspace():
+    while version := stream.readline(_VERSION_LINE_BYTES):
+        if version.isspace():
             continue
+        fields = _read_head(stream) if version.startswith(b"WARC/") else b""
+        header = (version + fields).decode(errors="replace")
         is_whole = header.startswith("WARC/") and header.endswith(("\n\r\n", "\n\n"))
         if not is_whole or not field("Content-Length").isdecimal():
             raise ValueError(f"{archive} has a malformed record header")
         record_id, left = field("WARC-Record-ID"), int(field("Content-Length"))
         is_http = field("Content-Type").lower().startswith("application/http")
-        http_head = _read_head(stream, min(left, MAX_HEADER_BYTES)) if is_http else b""
+        http_head = _read_head(stream, left) if is_http else b""
         left -= len(http_head)
 
         digest, length = hashlib.sha1(), 0
@@ -241,6 +244,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """The chunks of all records in each `archive`; a cut-off or malformed one is an error.
 
     An empty payload is one empty chunk. In records that are not HTTP, the whole block is payload.
+    Headers may have any length.
     """
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -144,3 +144,10 @@ def test_no_pages_write_nothing_and_nothing_is_overwritten(spark, written, tmp_p
     assert describe_records(read_chunks(write_archives(chunks, str(tmp_path)))).isEmpty()
     with pytest.raises(FileExistsError):
         write_archives(chunks, str(written))
+
+
+def test_a_header_of_any_length_is_read_back(spark, tmp_path):
+    url = "http://a/" + "x" * (5 << 20)
+    archives = write_archives(page_chunks(pages(spark, [(1, url, "<p>")])), str(tmp_path))
+    [record] = describe_records(read_chunks(archives)).collect()
+    assert (record.url == url, record.payload_digest) == (True, digest(b"<p>"))
