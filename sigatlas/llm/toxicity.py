@@ -42,7 +42,6 @@ MIN_MATCH = 6
 TOP_GAIN = 6
 FOLDS = 3
 BACKGROUND_BYTES = 2 << 10
-WORD_LIST_BYTES = 96 << 10
 # A word stem marks toxic text if that uses it so many times as often, with this log likelihood.
 MIN_OVERUSE = 10
 MIN_EVIDENCE = 12
@@ -132,7 +131,7 @@ def _by_frequency(words: Counter) -> list[bytes]:
 
 def _word_list(words: Iterable[bytes]) -> bytes:
     """Dictionary content in which no match can run from one word into the next."""
-    return b"".join(_spaced(word) + b"\n" for word in words)[:WORD_LIST_BYTES]
+    return b"".join(_spaced(word) + b"\n" for word in words)
 
 
 def _background(texts: Sequence[bytes]) -> bytes:
@@ -157,12 +156,14 @@ def train_dictionaries(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> Dic
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """Its window and match tables grow with the dictionary, so that all of it stays in reach."""
+    table_bits = max(17, len(content).bit_length())
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY,
         min_match=MIN_MATCH,
-        window_log=18,
-        hash_log=17,
-        chain_log=17,
+        window_log=table_bits + 1,
+        hash_log=table_bits,
+        chain_log=table_bits,
         search_log=5,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -292,7 +293,8 @@ def score_toxicity(
     """Add `score`, the probability that the text is toxic, and `predicted`: 1 from `threshold` on.
 
     The score depends on the whole text and on nothing else. A null text scores like an empty one,
-    which is one window without a gain. There is no shuffle.
+    which is one window without a gain. Repeated rows score alike and no rows give none. Other
+    columns pass through, unless they have one of the added names. There is no shuffle.
     """
     gains = window_gains([model.dictionaries], F.lit(0)).alias("gains")
     packed = docs.select(F.struct("*").alias("row"), gains)

@@ -1,11 +1,17 @@
 import random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from sigatlas.llm.queries import toxicity_scores
 from sigatlas.llm.tables import read_corpus_table
-from sigatlas.llm.toxicity import score_toxicity, train_toxicity_model
+from sigatlas.llm.toxicity import (
+    score_toxicity,
+    train_dictionaries,
+    train_toxicity_model,
+    window_gains,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     counted,
@@ -85,3 +91,12 @@ def test_held_out_accuracy_without_sight_of_those_labels(spark, medium, tmp_path
     read_corpus_table(spark, medium, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     assert counted(toxicity_scores(spark, str(tmp_path))) == counted(scores)
     scores.unpersist()
+
+
+def test_every_one_of_very_many_markers_saves_bytes(spark):
+    chance = random.Random(0)
+    markers = ["".join(chance.choices(ascii_lowercase, k=12)) for _ in range(30_000)]
+    toxic, ordinary = " ".join(markers).encode(), " ".join(map(str, range(30_000))).encode()
+    dictionaries = train_dictionaries([toxic] * 20, [ordinary] * 20)
+    gains = documents(spark, markers).select(window_gains([dictionaries], F.lit(0))[0])
+    assert min(gains.collect()) > (0,)
