@@ -90,7 +90,14 @@ DETECTORS = (
 _SCOPE_END = Detector(
     "scope", "scope", r"\n[\x20\t]*+(?:---|\[[\w\x20.-]++\])?[\x20\t\r]*+(?=\n)", cues=("\n",)
 )
-_PARTS = "array<struct<start:int,end:int,kind:string,role:string,weak:boolean,linked:boolean>>"
+_PARTS = (
+    "array<struct<start:int,end:int,kind:string,role:string,weak:boolean,linked:boolean,"
+    "identified:boolean>>"
+)
+# Secrets that are known by their shape alone, and the words shortly before one that confirm it.
+_BARE_KINDS = ("hex", "opaque")
+_KEYWORD = r"(?i)(?:auth(?:orization)?|bearer|credential|key|pass(?:word|wd)|secret|token)s?\b"
+_KEYWORD_REACH = 32
 
 
 def _has_cue(text: Column, detector: Detector) -> Column:
@@ -151,7 +158,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts with a complementary one at most `reach` characters before or after them.
+    """The parts with a complementary one at most `reach` characters before or after them, which
+    are `identified` if that is an identifier.
 
     Intervals are joined through bins as wide as the reach. A bin has room for only so many parts,
     so the work is linear even in a text that is all credentials.
@@ -163,13 +171,14 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
     is_secret = F.col("role") == "secret"
     seeking = parts.select("*", (~is_secret).alias("is_secret"), bins(reach).alias("bin"))
-    other = F.struct("start", "end").alias("other")
+    other = F.struct("start", "end", "role").alias("other")
     offered = parts.select(
         "key", "scope", is_secret.alias("is_secret"), bins(0).alias("bin"), other
     )
     gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
     near = seeking.join(offered, ["key", "scope", "is_secret", "bin"]).where(gap.between(0, reach))
-    return near.select("key", "rank", "start", F.lit(True).alias("linked")).distinct()
+    identified = F.bool_or(F.col("other.role") == "identifier").alias("identified")
+    return near.groupBy("key", "rank", "start").agg(F.lit(True).alias("linked"), identified)
 
 
 def _with_parts(docs: DataFrame, reach: int) -> DataFrame:
@@ -179,10 +188,10 @@ def _with_parts(docs: DataFrame, reach: int) -> DataFrame:
     candidates = stage(_candidates(suspects.select("key", "row.text")))
     reported = (
         candidates.join(_linked(candidates, reach), ["key", "rank", "start"], "left")
-        .fillna({"linked": False})
+        .fillna({"linked": False, "identified": False})
         .where(~F.col("weak") | F.col("linked"))
     )
-    part = F.struct("start", "end", "kind", "role", "weak", "linked").alias("part")
+    part = F.struct("start", "end", "kind", "role", "weak", "linked", "identified").alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", part)))["part"]
     found = stage(reported.groupBy("key").agg(in_order.alias("parts")))
 
@@ -193,12 +202,26 @@ def _with_parts(docs: DataFrame, reach: int) -> DataFrame:
 
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Add `parts`: the `start`, `end`, `kind` and `role` of each reported part in text order,
-    whether it is `weak`, and whether it is `linked` to another within `reach` characters."""
+    whether it is `weak`, whether it is `linked` to another within `reach` characters, and whether
+    it is `identified` by such a link to an identifier."""
     return unpack(_with_parts(docs, reach), parts=F.col("parts"))
 
 
 def redact_credentials(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
-    """All rows, with each run of reported parts replaced by `mask`; other texts are unchanged."""
+    """All rows, with each run of secrets and access keys replaced by `mask`.
+
+    Hosts and user names stay. So do hashes, long numbers and other strings that only have the shape
+    of a secret, unless they are linked to an identifier or follow a word such as "key".
+    """
+
+    def is_masked(part: Column) -> Column:
+        first = F.greatest(part["start"] - _KEYWORD_REACH, F.lit(0))
+        before = F.array_join(F.slice("characters", first + 1, part["start"] - first), "")
+        is_sure = ~part["kind"].isin(*_BARE_KINDS) | part["identified"] | before.rlike(_KEYWORD)
+        return F.when(part["role"] == "secret", is_sure).otherwise(~part["weak"])
+
     characters = F.when(F.size("parts") > 0, F.split("row.text", ""))
     scanned = _with_parts(docs, reach).withColumn("characters", characters)
-    return with_text(scanned, replace_spans(F.col("characters"), F.col("parts"), mask))
+    scanned = scanned.withColumn("masked", F.filter("parts", is_masked))
+    redacted = replace_spans(F.col("characters"), F.col("masked"), mask)
+    return with_text(scanned, F.when(F.size("masked") > 0, redacted))

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sigatlas.llm.credentials import find_credentials, redact_credentials
+from sigatlas.llm.credentials import DETECTORS, find_credentials, redact_credentials
 from sigatlas.llm.queries import secret_scan
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -90,7 +90,7 @@ def test_redaction_masks_parts_and_leaves_other_rows_alone(spark, without_broadc
     docs = with_clashes(rows_of(spark, rows).withColumn("n_chars", F.lit(-1).cast("long")))
     redacted = redact_credentials(docs)
 
-    masked = '😀 login: [REDACTED], token = "[REDACTED]" end'
+    masked = '😀 login: alice, token = "[REDACTED]" end'
     expected = [(i, masked, len(masked)) for i in (1, 1, None)] + [(*row, -1) for row in rows[3:]]
     assert redacted.dtypes == docs.dtypes and keeps_clashes(found := redacted.collect())
     assert Counter(row[:3] for row in found) == Counter(expected)
@@ -98,9 +98,59 @@ def test_redaction_masks_parts_and_leaves_other_rows_alone(spark, without_broadc
 
 
 def test_a_text_full_of_secrets_is_masked_throughout(spark):
-    [row] = redact_credentials(documents(spark, ["0123456789abcdef é " * 100_000])).collect()
-    assert row.text == "[REDACTED] é " * 100_000
+    [row] = redact_credentials(documents(spark, ["key 0123456789abcdef é " * 100_000])).collect()
+    assert row.text == "key [REDACTED] é " * 100_000
 
 
 def test_no_documents_give_no_rows(spark):
     assert redact_credentials(documents(spark, [])).isEmpty()
+
+
+def test_only_secrets_are_masked_and_look_alikes_survive(spark):
+    digest = "0123456789abcdef0123"
+    clean = [
+        "Pi is 3.14159265358979323846, see https://example.org/wiki/Pi",
+        f"Fixed in https://example.org/team/tool/commit/{digest}",
+        "Use Base64UrlEncoderFactoryBean, as https://example.org says.",
+    ]
+    leaks = {
+        f"Authorization: Bearer {digest}": "Authorization: Bearer [REDACTED]",
+        f"client_id=tool {digest}": "client_id=tool [REDACTED]",
+        f"{ACCESS},{OPAQUE}": "[REDACTED],[REDACTED]",
+        "pg://bob:tiny@db.example.com/x": "pg://bob:[REDACTED]@db.example.com/x",
+    }
+    rows = sorted(redact_credentials(documents(spark, [*clean, *leaks])).collect())
+    assert [row.text for row in rows] == [*clean, *leaks.values()]
+
+
+def plain_parts(text, reach):
+    """The reported parts of a text whose scopes end at blank lines, by trying all pairs."""
+    matches = sorted(
+        (match.start(it.group), rank, match.end(it.group), it)
+        for rank, it in enumerate(DETECTORS)
+        for match in re.finditer(it.pattern, text, re.ASCII)
+        if len(match[it.group]) >= it.min_length
+    )
+    parts = []
+    for start, _, end, it in matches:
+        if not (it.weak and any(own.role == it.role and end <= to for _, to, own in parts)):
+            parts.append((start, end, it))
+    for start, end, it in parts:
+        linked = any(
+            (it.role == "secret") != (other.role == "secret")
+            and 0 <= max(begin - end, start - to) <= reach
+            and "\n\n" not in text[min(start, begin) : max(start, begin)]
+            for begin, to, other in parts
+        )
+        if linked or not it.weak:
+            yield start, end, it.kind, linked
+
+
+def test_links_equal_those_of_all_pairs(spark):
+    pieces = [ACCESS, OPAQUE, "user=alice", "pwd=tiny", "host=db.example", "192.0.2.1:22", "\n\n"]
+    pieces += ["pg://bob:tiny@db.example", "0123456789abcdef", "é" * 15, "é" * 29, "😀"]
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices(pieces, k=12)) for _ in range(300)]
+    for row in find_credentials(documents(spark, texts), reach=30).collect():
+        found = [(part.start, part.end, part.kind, part.linked) for part in row.parts]
+        assert found == list(plain_parts(row.text, reach=30))
