@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the one before it kept, and the folder of the corpus
 tables. All but the last return documents with the columns that they were given. Null and empty
-texts go in the first stage, repeated rows in the second, and no documents give no batches.
+texts go in the first stage, repeated rows in the second, and no documents give no batches. Every
+stage reads a text of any length whole, and judges a row without an id like any other.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -42,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the parts of credentials and update `n_chars`; every document stays."""
+    """Mask secrets, but not their look-alikes, and update `n_chars`; every document stays."""
     return redact_credentials(docs)
 
 
