@@ -8,7 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigatlas.operators.joins import lookup
+from sigatlas.operators.joins import fits_broadcast, lookup
+from sigatlas.sources.staging import stage
+
+# Bounds the broadcast bitmap of findings; with more of them it only lets more other rows through.
+MAX_BITMAP_WORDS = 1 << 21
 
 
 def document_key() -> Column:
@@ -16,8 +20,28 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
 
 
-def _join(rows: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
-    return lookup(rows.select(F.struct("*").alias("row"), key.alias("key")), findings, "key", how)
+def sparse_lookup(rows: DataFrame, findings: DataFrame, on: str, how: str) -> DataFrame:
+    """As `lookup`, for wide rows of which few match: those that cannot are never shuffled.
+
+    If the findings are too many to broadcast, a bitmap of their keys sorts the rows out first.
+    """
+    if fits_broadcast(findings):
+        return lookup(rows, findings, on, how)
+    hashed, n_words = F.xxhash64(on), min(findings.count() + 1, MAX_BITMAP_WORDS)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(n_words)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = stage(findings.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    joined = lookup(stage(probed.where(may_match).select(*rows.columns)), findings, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    others = probed.where(~may_match).select(*rows.columns)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def _packed(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(F.struct("*").alias("row"), key.alias("key"))
 
 
 def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
@@ -33,14 +57,15 @@ def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
 
 def beside(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Each `row` beside the columns of the finding with its `key`, or nulls; see `unpack`."""
-    return _join(rows, key, findings, "left")
+    return lookup(_packed(rows, key), findings, "key", "left")
 
 
 def without(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """The rows whose `key` has no finding."""
-    return unpack(_join(rows, key, findings.select("key"), "left_anti"))
+    return unpack(sparse_lookup(_packed(rows, key), findings.select("key"), "key", "left_anti"))
 
 
 def one_each(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """One row for each `key` that has a finding."""
-    return unpack(_join(rows, key, findings.select("key"), "left_semi").dropDuplicates(["key"]))
+    found = sparse_lookup(_packed(rows, key), findings.select("key"), "key", "left_semi")
+    return unpack(found.dropDuplicates(["key"]))

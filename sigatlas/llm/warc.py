@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sigatlas.llm.rows import sparse_lookup
 from sigatlas.llm.text import utf8
 from sigatlas.operators.joins import lookup
 from sigatlas.sources.files import Location
@@ -111,7 +112,7 @@ def page_chunks(
         .agg(F.max(page).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    records = lookup(captures, stage(shared.drop("copies")), "content", "left")
+    records = sparse_lookup(captures, stage(shared.drop("copies")), "content", "left")
     revisits = F.coalesce(page != original, F.lit(False))
 
     length = F.length(payload).cast("string")
