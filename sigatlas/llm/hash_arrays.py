@@ -1,23 +1,51 @@
 """Read-only tables from 64-bit hashes to rows of integers, as sorted arrays that workers map.
 
-A table is split into shards, each one Arrow file that a single task writes. Within a shard the
-keys are sorted. Their leading bits select a bucket of about a dozen entries and are not stored,
-and each distinct row of values is stored once, so an entry takes five or six bytes.
+A table is written in *shards*, each small enough for one task to sort. The leading bits of a key
+select a bucket of about a dozen entries in its shard and are not stored, and each distinct row of
+values is stored once, so an entry takes five or six bytes.
+
+The shards are then bound into at most `MAX_VOLUMES` files, each of which ends in a directory of its
+shards. One vectorised search covers a whole volume, so a lookup takes the same steps in a table of
+any size.
 """
 
 from __future__ import annotations
 
+import fcntl
 from collections.abc import Sequence
-from functools import lru_cache
+from hashlib import sha256
 from itertools import pairwise
+from pathlib import Path
+from shutil import copyfileobj
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import SparkFiles
 
 from sigatlas.sources.task_files import SharedFolder
 
-_MAPPED_SHARDS = 8192
+MAX_VOLUMES = 64
+# File systems whose paths every machine can map directly.
+MOUNTED_SCHEMES = ("file",)
+# Files consist of cells of this many bytes, and every array begins with a new one.
+_CELL = 8
+
+
+class _Directory(NamedTuple):
+    """For each shard, the cells at which its four arrays begin, and the widths of two of them."""
+
+    offsets: np.ndarray
+    remainders: np.ndarray
+    codes: np.ndarray
+    rows: np.ndarray
+    bucket_bits: np.ndarray
+    code_bits: np.ndarray
+
+
+_ENTRY_CELLS = len(_Directory._fields)
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -29,80 +57,121 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
-def _split(keys: np.ndarray, bucket_bits: int, kept: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _split(keys: np.ndarray, bucket_bits: np.ndarray, kept: type) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each key, and as many of its following bits as fit the type `kept`."""
-    remainders = (keys << np.uint64(bucket_bits)) >> np.uint64(64 - 8 * np.dtype(kept).itemsize)
-    return (keys >> np.uint64(64 - bucket_bits)).astype(np.intp), remainders.astype(kept)
+    remainders = (keys << bucket_bits) >> np.uint64(64 - 8 * np.dtype(kept).itemsize)
+    return (keys >> (64 - bucket_bits)).view(np.int64), remainders.astype(kept)
 
 
 def write_shard(
-    table: str, shard: int, keys: np.ndarray, values: Sequence[np.ndarray], kept: type = np.uint32
+    shards: str, shard: int, keys: np.ndarray, values: Sequence[np.ndarray], kept: type = np.uint32
 ) -> None:
-    """Store the sorted, distinct `keys` of a shard with their columns of `values`.
+    """Store the sorted, distinct `keys` of a shard with their columns of `values` in the folder at
+    the URI `shards`.
 
     With 32 bits kept, about one absent key in 300 million is taken for a stored one; with 64, none.
     """
     bucket_bits = max(1, len(keys).bit_length() - 4)
-    buckets, remainders = _split(keys, bucket_bits, kept)
+    buckets, remainders = _split(keys, np.uint64(bucket_bits), kept)
+    offsets = np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).astype(np.int32)
     codes = np.zeros(len(keys), np.int64)
     for column in values:
         digits, distinct = pd.factorize(column)
         codes = pd.factorize(codes * len(distinct) + digits)[0]
     examples = np.zeros(codes.max(initial=-1) + 1, np.intp)
     examples[codes] = np.arange(len(codes))
-    rows = np.column_stack([column[examples] for column in values])
-    arrays = {
-        "offsets": np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).astype(np.int32),
-        "remainders": remainders,
-        "codes": codes.astype(np.min_scalar_type(len(examples))),
-        "rows": rows.astype(np.min_scalar_type(-1 - int(rows.max(initial=0)))).ravel(),
-    }
-    lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
-    batch = pa.record_batch(lists)
+    rows = np.column_stack([column[examples] for column in values]).astype(np.int64)
+    codes = codes.astype(np.min_scalar_type(len(examples)))
+    arrays = [it.tobytes() + bytes(-it.nbytes % _CELL) for it in (offsets, remainders, codes, rows)]
+    starts = np.cumsum([0, *map(len, arrays[:-1])]) // _CELL
+    entry = np.array(_Directory(*starts, bucket_bits, 8 * codes.itemsize), np.int64)
+    SharedFolder(shards).write(str(shard), lambda file: file.writelines([entry.tobytes(), *arrays]))
+
 
-    def write(stream: pa.NativeFile) -> None:
-        with pa.ipc.new_file(stream, batch.schema) as writer:
-            writer.write_batch(batch)
+def _mappable(folder: str, name: str) -> str:
+    """The path of a file on this machine.
 
-    folder, _, name = table.rpartition("/")
-    SharedFolder(folder).write(f"{name}-{shard}.arrow", write)
+    Unless its folder is mounted, the first worker of an executor that needs the file fetches it
+    into the executor's folder for files. Spark clears that, and a new executor fetches it again.
+    """
+    if (address := urlsplit(folder)).scheme in MOUNTED_SCHEMES:
+        return f"{unquote(address.path)}/{name}"
+    root = Path(SparkFiles.getRootDirectory()).absolute()
+    copy = root / sha256(f"{folder}/{name}".encode()).hexdigest()
+    with copy.with_suffix(".lock").open("w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not copy.exists():
+            with SharedFolder(folder).open(name) as source:
+                SharedFolder(root.as_uri()).write(copy.name, lambda file: copyfileobj(source, file))
+    return str(copy)
 
 
 class HashArrays:
-    """A stored table with `width` values per key. Shards are memory-mapped when first needed, so
-    the workers of a machine share one copy, in its page cache."""
-
-    def __init__(self, table: str, n_shards: int, width: int):
-        self._table, self._n_shards, self._width = table, n_shards, width
-        self._arrays = lru_cache(_MAPPED_SHARDS)(self._map)
-
-    def _map(self, shard: int) -> list[np.ndarray]:
-        with pa.memory_map(f"{self._table}-{shard}.arrow") as file:
-            return [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0)]
-
-    def _search(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys the shard has, and their rows."""
-        offsets, remainders, codes, rows = self._arrays(shard)
-        buckets, wanted = _split(keys, len(offsets).bit_length() - 1, remainders.dtype)
-        place, end = offsets[buckets].astype(np.intp), offsets[buckets + 1]
+    """The table in the folder at a URI, with `width` values per key. Volumes are memory-mapped when
+    first needed, so workers share one copy, in the page cache."""
+
+    def __init__(self, folder: str, n_shards: int, width: int, kept: type = np.uint32):
+        self.folder, self.n_shards, self.width, self.kept = folder, n_shards, width, kept
+        self.n_volumes = min(n_shards, MAX_VOLUMES)
+        self._mapped: dict[int, tuple[np.ndarray, _Directory]] = {}
+
+    def _shards_in(self, volume: int) -> range:
+        return range(volume, self.n_shards, self.n_volumes)
+
+    def bind(self, volume: int, shards: str) -> None:
+        """Write a volume from what `write_shard` stored in `shards`, one shard at a time."""
+        source = SharedFolder(shards)
+
+        def write(file: pa.NativeFile) -> None:
+            entries, n_cells = [], 0
+            for shard in self._shards_in(volume):
+                with source.open_seekable(str(shard)) as stored:
+                    entry, cells = np.split(np.frombuffer(stored.read(), np.int64), [_ENTRY_CELLS])
+                *starts, bucket_bits, code_bits = entry.tolist()
+                entries.append([*(start + n_cells for start in starts), bucket_bits, code_bits])
+                file.write(cells)
+                n_cells += len(cells)
+            file.write(np.array(entries, np.int64).T.tobytes())
+
+        SharedFolder(self.folder).write(f"{volume}.bin", write)
+
+    def _volume(self, volume: int) -> tuple[np.ndarray, _Directory]:
+        if volume not in self._mapped:
+            with pa.memory_map(_mappable(self.folder, f"{volume}.bin")) as file:
+                cells = np.frombuffer(file.read_buffer(), np.int64)
+            entries = cells[-_ENTRY_CELLS * len(self._shards_in(volume)) :]
+            self._mapped[volume] = cells, _Directory(*entries.reshape(_ENTRY_CELLS, -1))
+        return self._mapped[volume]
+
+    def _search(self, volume: int, slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which keys the shards at these `slots` of a volume have, and their columns of values."""
+        cells, directory = self._volume(volume)
+        offsets, remainders = cells.view(np.int32), cells.view(self.kept)
+        buckets, wanted = _split(keys, directory.bucket_bits.view(np.uint64)[slots], self.kept)
+        buckets += directory.offsets[slots] * (_CELL // offsets.itemsize)
+        first = directory.remainders[slots] * (_CELL // remainders.itemsize)
+        place, end = first + offsets[buckets], first + offsets[buckets + 1]
         for bit in reversed(range(int((end - place).max()).bit_length())):
             probe = place + (1 << bit)
             place += ((probe < end) & (remainders.take(probe, mode="clip") <= wanted)) << bit
-        found = np.flatnonzero(place < end)
-        found = found[remainders[place[found]] == wanted[found]]
-        return found, rows.reshape(-1, self._width).take(codes[place[found]], axis=0)
+        found = np.flatnonzero((place < end) & (remainders[place] == wanted))
+
+        slots = slots[found]
+        code_bits = directory.code_bits[slots]
+        skipped, shift = np.divmod((place - first)[found] * code_bits, 8 * _CELL)
+        codes = cells[directory.codes[slots] + skipped] >> shift & (1 << code_bits) - 1
+        rows = directory.rows[slots] + codes * self.width
+        return found, cells[rows + np.arange(self.width)[:, None]]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The columns of values for the keys; all are 0 for a key that is absent."""
-        shards = shard_of(keys, self._n_shards)
-        order = np.argsort(shards, kind="stable")
-        # Row 0 stands for every absent key.
-        rows, n_rows = [np.zeros((1, self._width), np.int64)], 1
-        places = np.zeros(len(keys), np.int32)
-        for start, end in pairwise([*run_starts(shards[order]), len(keys)]):
+        slots, volumes = np.divmod(shard_of(keys, self.n_shards), self.n_volumes)
+        order = np.argsort(volumes.astype(np.min_scalar_type(self.n_volumes)), kind="stable")
+        values = np.zeros((self.width, len(keys)), np.int64)
+        for start, end in pairwise([*run_starts(volumes[order]), len(keys)]):
             asked = order[start:end]
-            found, own_rows = self._search(int(shards[asked[0]]), keys.take(asked))
-            places[asked[found]] = n_rows + np.arange(len(found))
-            rows.append(own_rows)
-            n_rows += len(found)
-        return np.concatenate(rows).take(places, axis=0).T
+            volume, own_slots = int(volumes[asked[0]]), slots[asked].astype(np.intp)
+            found, columns = self._search(volume, own_slots, keys[asked])
+            for column, own in zip(values, columns):
+                column[asked[found]] = own
+        return values

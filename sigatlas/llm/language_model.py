@@ -13,18 +13,16 @@ from __future__ import annotations
 
 import json
 import math
-import posixpath
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
-from urllib.parse import unquote, urlsplit
+from itertools import pairwise, product
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -35,14 +33,15 @@ from sigatlas.llm.ngram_counts import BLOCKS, MAX_FAN_OUT, Exchange, extend_hash
 from sigatlas.llm.rows import unpack
 from sigatlas.llm.text import or_empty
 from sigatlas.sources.files import Location
+from sigatlas.sources.staging import releasing_staged, temporary_folder
 from sigatlas.sources.task_files import new_folder
 
 ORDER = 3
 TOKENS_PER_SHARD = 1_000_000
 # For counts of 1, 2 and more, where a corpus is too small or odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# File systems whose paths every machine can map directly.
-MOUNTED_SCHEMES = ("file",)
+# A shard of the vocabulary stands for this much text per token of a shard of n-grams.
+_VOCABULARY_BYTES = 32
 _BYTES_PER_SLICE = 6 << 20
 _TOKENS_PER_STEP = 1 << 20
 _UNKNOWN, _START, _FIRST_WORD = range(3)
@@ -55,7 +54,7 @@ _DESCRIPTION = "model.json"
 @dataclass(frozen=True)
 class LanguageModel:
     folder: str
-    # Ends the names of the subfolders; Spark tells the folders that it copies apart by name.
+    # Ends the names of the subfolders, so that no executor takes an earlier model's files for them.
     tag: str
     n_tokens: int
     n_words: int
@@ -77,13 +76,26 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(**{**stored, "folder": Location(spark, folder).uri().rstrip("/")})
 
 
-def _mappable(spark: SparkSession, uri: str) -> Callable[[], str]:
-    """Tells a task where a folder is on its machine; Spark copies it there unless it is mounted."""
-    scheme, path = urlsplit(uri).scheme, unquote(urlsplit(uri).path)
-    if scheme in MOUNTED_SCHEMES:
-        return lambda: path
-    spark.sparkContext.addFile(uri, recursive=True)
-    return lambda: SparkFiles.get(posixpath.basename(path))
+def _vocabulary(folder: str, tag: str, n_shards: int) -> HashArrays:
+    return HashArrays(f"{folder}/words-{tag}", n_shards, width=2, kept=np.uint64)
+
+
+def _ngram_tables(folder: str, tag: str, n_shards: int, order: int) -> list[HashArrays]:
+    widths = enumerate([_WITH_CONTEXT] * (order - 1) + [1], start=1)
+    return [HashArrays(f"{folder}/{n}-grams-{tag}", n_shards, width) for n, width in widths]
+
+
+def _bind(spark: SparkSession, tables: Mapping[str, HashArrays]) -> None:
+    """Bind the shards in each folder into the volumes of its table, with a task for each volume."""
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for volume, (shards, table) in product(batch["id"].to_pylist(), tables.items()):
+                table.bind(volume, shards)
+            yield batch
+
+    [n_volumes] = {table.n_volumes for table in tables.values()}
+    spark.range(n_volumes, numPartitions=n_volumes).mapInArrow(bind, "id long").collect()
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -120,8 +132,11 @@ def _collect_and_release(summary: DataFrame) -> list[Row]:
     return rows
 
 
-def _count_words(texts: DataFrame, table: str, n_shards: int) -> tuple[int, int]:
+@releasing_staged()
+def _count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
     """Store each token's count and id, and return the numbers of tokens and of distinct ones."""
+    spark, n_shards = texts.sparkSession, vocabulary.n_shards
+    loose = new_folder(spark, temporary_folder(spark, "word-shards"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in _slices(batch["text"])):
@@ -134,27 +149,27 @@ def _count_words(texts: DataFrame, table: str, n_shards: int) -> tuple[int, int]
         counts = np.bincount(places, words["count"].to_numpy()).astype(np.int64)
         # Frequent words get small ids, which compress well.
         ids = _FIRST_WORD + shard + n_shards * np.argsort(np.argsort(-counts, kind="stable"))
-        write_shard(table, shard, hashes, [counts, ids], kept=np.uint64)
+        write_shard(loose, shard, hashes, [counts, ids], vocabulary.kept)
         return pa.table({"n_tokens": [counts.sum()], "n_words": [len(counts)]})
 
     counts = texts.mapInArrow(count, "hash long, count long").groupBy("hash")
     unsigned = F.pmod(F.col("hash").cast("decimal(21)"), F.expr(f"{1 << 64}BD"))
     home = (unsigned % n_shards).cast("long").alias("shard")
     words = counts.agg(F.sum("count").alias("count"), home)
-    every_shard = texts.sparkSession.range(n_shards).toDF("shard")
+    every_shard = spark.range(n_shards).toDF("shard")
     shards = words.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
     sizes = shards.applyInArrow(store, "n_tokens long, n_words long")
-    return tuple(_collect_and_release(sizes.groupBy().sum())[0])
+    [(n_tokens, n_words)] = _collect_and_release(sizes.groupBy().sum())
+    _bind(spark, {loose: vocabulary})
+    return n_tokens, n_words
 
 
-def _longest_ngrams(
-    texts: DataFrame, vocabulary: Callable[[], HashArrays], exchange: Exchange
-) -> DataFrame:
+def _longest_ngrams(texts: DataFrame, vocabulary: HashArrays, exchange: Exchange) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, lane = vocabulary(), TaskContext.get().partitionId()
+        lane = TaskContext.get().partitionId()
         for part in (part for batch in batches for part in _slices(batch["text"])):
             hashes, places, owners = _tokenize(part)
-            for ids in _padded(words.find(hashes)[1][places], owners, exchange.n):
+            for ids in _padded(vocabulary.find(hashes)[1][places], owners, exchange.n):
                 firsts = np.flatnonzero(ids[exchange.n - 1 :] != _START)
                 columns = [ids[firsts + offset] for offset in range(exchange.n)]
                 yield from exchange.send([*columns, np.ones(len(firsts), bool)], lane).to_batches()
@@ -163,7 +178,7 @@ def _longest_ngrams(
 
 
 def _store_order(
-    blocks: DataFrame, table: str, exchange: Exchange, lower: Exchange | None
+    blocks: DataFrame, shards: str, exchange: Exchange, lower: Exchange | None
 ) -> DataFrame:
     """Sum and store the n-grams of one order, tally their counts, and send on what they add to the
     order below: one more left neighbour of their suffix, and an extension of their prefix.
@@ -182,7 +197,7 @@ def _store_order(
     def store(shard: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         shard, n = shard[0].as_py(), exchange.n
         hashes, columns = exchange.receive(group)
-        write_shard(table, shard, hashes, columns[n:])
+        write_shard(shards, shard, hashes, columns[n:])
         *words, counts = (column[columns[n] > 0] for column in columns[: n + 1])
         del columns
         [tallies] = group["tallies"].drop_null().to_pylist()
@@ -210,6 +225,7 @@ def _discounts(having: Sequence[int]) -> tuple[float, ...]:
     return FALLBACK_DISCOUNTS
 
 
+@releasing_staged()
 def train_language_model(
     docs: DataFrame,
     folder: str,
@@ -226,26 +242,25 @@ def train_language_model(
         raise ValueError("order must be positive")
     spark, texts = docs.sparkSession, docs.select(or_empty("text").alias("text"))
     uri, tag = new_folder(spark, folder), uuid4().hex
-    word_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words = new_folder(spark, f"{folder}/words-{tag}")
-    n_tokens, n_words = _count_words(texts, f"{words}/words", word_shards)
-
-    n_shards = max(math.ceil(n_tokens / tokens_per_shard), spark.sparkContext.defaultParallelism)
-    exchanges = {
-        n: Exchange(n, 1 if n == order else _WITH_CONTEXT, n_shards, max_fan_out)
-        for n in range(order, 0, -1)
-    }
-    local, ngrams = _mappable(spark, words), new_folder(spark, f"{folder}/ngrams-{tag}")
-    blocks = _longest_ngrams(
-        texts, lambda: HashArrays(f"{local()}/words", word_shards, 2), exchanges[order]
-    )
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_cores = spark.sparkContext.defaultParallelism
+    word_shards = max(math.ceil(n_bytes / _VOCABULARY_BYTES / tokens_per_shard), n_cores)
+    vocabulary = _vocabulary(uri, tag, word_shards)
+    n_tokens, n_words = _count_words(texts, vocabulary)
+
+    n_shards = max(math.ceil(n_tokens / tokens_per_shard), n_cores)
+    tables = dict(enumerate(_ngram_tables(uri, tag, n_shards, order), start=1))
+    exchanges = {n: Exchange(n, tables[n].width, n_shards, max_fan_out) for n in reversed(tables)}
+    loose = new_folder(spark, temporary_folder(spark, "ngram-shards"))
+    blocks = _longest_ngrams(texts, vocabulary, exchanges[order])
     no_tallies = F.array().cast("array<long>").alias("tallies")
     every_shard = spark.range(n_shards).select(F.col("id").alias("shard"), no_tallies)
     blocks = blocks.unionByName(every_shard, allowMissingColumns=True)
     for n, exchange in exchanges.items():
-        blocks = _store_order(blocks, f"{ngrams}/{n}", exchange, exchanges.get(n - 1))
+        blocks = _store_order(blocks, f"{loose}/{n}", exchange, exchanges.get(n - 1))
 
     sums = _collect_and_release(blocks.select(F.posexplode("tallies")).groupBy("pos").sum("col"))
+    _bind(spark, {f"{loose}/{n}": table for n, table in tables.items()})
     tallies = np.array([total for _, total in sorted(sums)]).reshape(order, -1).tolist()
     discounts = [_discounts(having) for _, *having in tallies]
     root = [*tallies[0][:3], sum(tallies[0][3:])]
@@ -277,11 +292,11 @@ def _log_probabilities(
     return np.log10(probability[ids[first:] != _START])
 
 
-def _scores(spark: SparkSession, model: LanguageModel) -> Column:
-    words = _mappable(spark, f"{model.folder}/words-{model.tag}")
-    ngrams = _mappable(spark, f"{model.folder}/ngrams-{model.tag}")
+def _scores(model: LanguageModel) -> Column:
+    vocabulary = _vocabulary(model.folder, model.tag, model.word_shards)
+    tables = _ngram_tables(model.folder, model.tag, model.ngram_shards, model.order)
 
-    def score(texts: pa.Array, vocabulary: HashArrays, tables: list[HashArrays]) -> pa.Array:
+    def score(texts: pa.Array) -> pa.Array:
         hashes, places, owners = _tokenize(texts)
         counts, ids = vocabulary.find(hashes)
         unigram = np.log10((counts + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
@@ -298,11 +313,8 @@ def _scores(spark: SparkSession, model: LanguageModel) -> Column:
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = HashArrays(f"{words()}/words", model.word_shards, 2)
-        widths = enumerate([_WITH_CONTEXT] * (model.order - 1) + [1], start=1)
-        tables = [HashArrays(f"{ngrams()}/{n}", model.ngram_shards, width) for n, width in widths]
         for texts in batches:
-            yield pa.concat_arrays([score(part, vocabulary, tables) for part in _slices(texts)])
+            yield pa.concat_arrays([score(part) for part in _slices(texts)])
 
     return score_texts(or_empty("text"))
 
@@ -314,7 +326,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every row is scored on its whole text, so repeated rows score alike and no rows give none. Other
     columns pass through, unless they have one of the added names.
     """
-    scores = _scores(docs.sparkSession, model).alias("scores")
+    scores = _scores(model).alias("scores")
     scored = docs.select(F.struct("*").alias("row"), scores).select("row", "scores.*")
     return unpack(
         scored,

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sigatlas.llm import language_model
-from sigatlas.llm.hash_arrays import HashArrays, shard_of, write_shard
+from sigatlas.llm import hash_arrays, language_model
+from sigatlas.llm.hash_arrays import MAX_VOLUMES, HashArrays, shard_of, write_shard
 from sigatlas.llm.language_model import (
     FALLBACK_DISCOUNTS,
     load_language_model,
@@ -106,12 +107,13 @@ def test_shards_hops_copies_and_lost_tasks_change_no_score(spark, tmp_path, monk
             raise OSError("lost executor")
 
     monkeypatch.setattr(language_model, "write_shard", write_and_die_once)
-    monkeypatch.setattr(language_model, "MOUNTED_SCHEMES", ())
+    monkeypatch.setattr(hash_arrays, "MOUNTED_SCHEMES", ())
+    monkeypatch.setattr(hash_arrays, "MAX_VOLUMES", 3)
     monkeypatch.setattr(language_model, "_BYTES_PER_SLICE", 9000)
     monkeypatch.setattr(language_model, "_TOKENS_PER_STEP", 700)
     docs = documents(spark, TRAINING)
     model = train_language_model(docs, str(tmp_path), tokens_per_shard=1000, max_fan_out=3)
-    assert model.ngram_shards > 9
+    assert model.ngram_shards > 9 and len(list(tmp_path.glob("3-grams-*/*"))) == 3
     assert_scores_equal(spark, model, Textbook(TRAINING, 3))
 
 
@@ -142,16 +144,34 @@ def test_tokens_follow_the_ascii_rules(texts):
     ]
 
 
-def test_hash_arrays_return_what_was_stored(tmp_path):
+@pytest.mark.parametrize(
+    "n_keys, n_shards, kept",
+    [(5000, 3, np.uint32), (70_000, 1, np.uint64), (5000, 2000, np.uint32)],
+)
+def test_hash_arrays_return_what_was_stored(tmp_path, n_keys, n_shards, kept):
     random = np.random.default_rng(0)
-    keys = np.unique(np.append(random.integers(2**64, size=5000, dtype=np.uint64), ~np.uint64(0)))
+    keys = np.unique(np.append(random.integers(2**64, size=n_keys, dtype=np.uint64), ~np.uint64(0)))
     values = random.integers(1, [[3], [2**40]], (2, len(keys)))
-    for shard in range(3):
-        own = shard_of(keys, 3) == shard
-        write_shard(f"{tmp_path.as_uri()}/t", shard, keys[own], values[:, own])
-    table = HashArrays(f"{tmp_path}/t", n_shards=3, width=2)
-    assert np.array_equal(table.find(keys[::-1]), values[:, ::-1])
+    shards, homes = f"{tmp_path.as_uri()}/shards", shard_of(keys, n_shards)
+    for shard in range(n_shards):
+        write_shard(shards, shard, keys[homes == shard], values[:, homes == shard], kept)
+    table = HashArrays(f"{tmp_path.as_uri()}/table", n_shards, 2, kept)
+    for volume in range(table.n_volumes):
+        table.bind(volume, shards)
+
+    with patch.object(table, "_search", wraps=table._search) as search:
+        assert np.array_equal(table.find(keys[::-1]), values[:, ::-1])
+    assert search.call_count == min(n_shards, MAX_VOLUMES)
     assert not table.find(random.integers(2**64, size=5000, dtype=np.uint64)).any()
+    assert table.find(keys[:0]).shape == (2, 0)
+
+
+def test_the_vocabulary_gets_more_shards_for_more_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "_VOCABULARY_BYTES", 1)
+    n_shards = spark.sparkContext.defaultParallelism + 3
+    docs = documents(spark, [f"{number:0100}" for number in range(n_shards)])
+    model = train_language_model(docs, str(tmp_path), order=1, tokens_per_shard=100)
+    assert (model.word_shards, model.n_words) == (n_shards, n_shards + 1)
 
 
 def test_held_out_text_is_likelier_than_under_unigrams(spark, medium):
