@@ -4,18 +4,11 @@ Each window of a text is compressed twice with Zstandard: with a dictionary trai
 text, and with one trained on toxic text. The bytes that the toxic dictionary saves are the
 window's *gain*. Labelled documents calibrate what each gain says, and how the evidence of a text's
 windows turns into a probability.
-
-Toxic documents are mostly ordinary language, so two dictionaries trained blindly differ mainly by
-chance. They are therefore trained in contrast. The toxic one starts from the ordinary one and adds
-the words that toxic texts overuse; the ordinary one holds harmless words that look like those.
 """
 
 from __future__ import annotations
 
-import math
-import string
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import nsmallest
 from itertools import accumulate, product, starmap, takewhile
@@ -28,6 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sigatlas.llm.dictionaries import MIN_MATCH, Dictionaries, normalize, train_dictionaries
 from sigatlas.llm.labelled import draw, known_labels, maybe_labelled
 from sigatlas.llm.rows import unpack
 from sigatlas.llm.text import utf8
@@ -37,29 +31,16 @@ from sigatlas.sources.staging import releasing_staged, stage
 THRESHOLD = 0.7
 WINDOW_BYTES = 56
 WINDOW_STEP = 42
-MIN_MATCH = 6
 # Greater gains are calibrated together with this one.
 TOP_GAIN = 6
 FOLDS = 3
-BACKGROUND_BYTES = 2 << 10
-# A word stem marks toxic text if that uses it so many times as often, with this log likelihood.
-MIN_OVERUSE = 10
-MIN_EVIDENCE = 12
-STEM_BYTES = (4, 5, 6, 7, 40)
-
-_BREAKS = (string.punctuation + string.whitespace + "\0").encode()
-_BREAKS_TO_SPACES = bytes.maketrans(_BREAKS, b" " * len(_BREAKS))
+
 # Zstandard stores a block verbatim unless it shrinks enough. This tail makes every window shrink.
 _TAIL = bytes(24)
 # Any label may be wrong, so none is allowed to count as impossible.
 _LEAST_DOUBT = 0.001
 
 
-class Dictionaries(NamedTuple):
-    toxic: bytes
-    ordinary: bytes
-
-
 class Curve(NamedTuple):
     """A logistic curve of the evidence. Its `floor` stands for toxic texts that show none."""
 
@@ -76,85 +57,6 @@ class ToxicityModel:
     curve: Curve
 
 
-def _spaced(*words: bytes) -> bytes:
-    """Two spaces around each word, so that a whole word's match saves more than a part's."""
-    return b"  ".join((b"", *words, b""))
-
-
-def _normalize(text: bytes) -> bytes:
-    lowered = text.decode(errors="replace").lower().encode()
-    return _spaced(*lowered.translate(_BREAKS_TO_SPACES).split())
-
-
-def _stems(word: bytes) -> set[bytes]:
-    return {(word + b" ")[:length] for length in STEM_BYTES}
-
-
-def _marker_words(toxic: Counter, ordinary: Counter) -> list[bytes]:
-    """The words with a stem that is significantly overused, most common first."""
-    hits, misses = Counter(), Counter()
-    for words, stems in ((toxic, hits), (ordinary, misses)):
-        for word, count in words.items():
-            for stem in _stems(word):
-                stems[stem] += count
-    share = toxic.total() / (toxic.total() + ordinary.total())
-
-    def marks(stem: bytes) -> bool:
-        a, b = hits[stem], misses[stem]
-        if a < 2 or a / share < MIN_OVERUSE * b / (1 - share):
-            return False
-        terms = (n * math.log(n / (a + b) / p) for n, p in ((a, share), (b, 1 - share)) if n)
-        return sum(terms) >= MIN_EVIDENCE
-
-    marking = set(filter(marks, hits))
-    return [word for word in _by_frequency(toxic) if _stems(word) & marking]
-
-
-def _look_alikes(markers: list[bytes], ordinary: Counter) -> list[bytes]:
-    """For each way of matching parts of the markers, the commonest other word that does."""
-
-    def pieces(word: bytes) -> set[bytes]:
-        spaced = _spaced(word)
-        return {spaced[i : i + MIN_MATCH] for i in range(len(spaced) - MIN_MATCH + 1)}
-
-    marked, excluded = set().union(*map(pieces, markers)), set(markers)
-    chosen: dict[frozenset, bytes] = {}
-    for word in _by_frequency(ordinary):
-        if word not in excluded and (shared := pieces(word) & marked):
-            chosen.setdefault(frozenset(shared), word)
-    return list(chosen.values())
-
-
-def _by_frequency(words: Counter) -> list[bytes]:
-    return sorted(words, key=lambda word: (-words[word], word))
-
-
-def _word_list(words: Iterable[bytes]) -> bytes:
-    """Dictionary content in which no match can run from one word into the next."""
-    return b"".join(_spaced(word) + b"\n" for word in words)
-
-
-def _background(texts: Sequence[bytes]) -> bytes:
-    """The commonest phrases of the texts, as Zstandard's trainer picks them."""
-    joined = b"".join(texts)
-    step = max(256, len(joined) // 2000)
-    samples = [joined[start : start + 256] for start in range(0, len(joined) - 256, step)]
-    if len(samples) < 100:
-        return b"\n" * 8
-    return zstandard.train_dictionary(BACKGROUND_BYTES, samples, k=64, d=6).as_bytes()
-
-
-def train_dictionaries(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> Dictionaries:
-    """Raw-content dictionaries for normalised texts; they are equal if a class has no words."""
-    toxic_words, ordinary_words = Counter(), Counter()
-    for texts, words in ((toxic, toxic_words), (ordinary, ordinary_words)):
-        for text in texts:
-            words.update(set(text.split()))
-    markers = _marker_words(toxic_words, ordinary_words) if toxic_words and ordinary_words else []
-    harmless = _background(ordinary) + _word_list(_look_alikes(markers, ordinary_words))
-    return Dictionaries(_word_list(markers) + harmless, harmless)
-
-
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Its window and match tables grow with the dictionary, so that all of it stays in reach."""
     table_bits = max(17, len(content).bit_length())
@@ -185,7 +87,7 @@ def window_gains(choices: Sequence[Dictionaries], choice: Column) -> Column:
         pairs = [[_compressor(content).compress for content in pair] for pair in choices]
         for texts, chosen in batches:
             rows = zip(texts, chosen.to_pylist())
-            found = [gains(_normalize(text.as_py()), *pairs[index]) for text, index in rows]
+            found = [gains(normalize(text.as_py()), *pairs[index]) for text, index in rows]
             yield pa.array(found, pa.list_(pa.int8()))
 
     return compress_windows(utf8("text"), choice)
@@ -252,7 +154,7 @@ def _sample(
 
     sample, seen = [], set()
     for _, fold, text in sorted(texts.where(F.col("lot") <= last_lot).collect()):
-        text = _normalize(text)
+        text = normalize(text)
         words = text.split()
         # A family of copies would make its every word look like a marker of its class.
         sketch = set(nsmallest(8, map(crc32, map(b" ".join, zip(words, words[1:], words[2:])))))

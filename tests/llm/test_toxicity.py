@@ -1,17 +1,17 @@
+import math
 import random
-from string import ascii_lowercase
+import re
+from string import ascii_lowercase, punctuation, whitespace
+from unittest.mock import patch
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
+from sigatlas.llm.dictionaries import contrasting_passages, normalize, train_dictionaries
 from sigatlas.llm.queries import toxicity_scores
 from sigatlas.llm.tables import read_corpus_table
-from sigatlas.llm.toxicity import (
-    score_toxicity,
-    train_dictionaries,
-    train_toxicity_model,
-    window_gains,
-)
+from sigatlas.llm.toxicity import _compressor, score_toxicity, train_toxicity_model, window_gains
 from tests.llm.corpus import (
     ODD_TEXTS,
     counted,
@@ -24,12 +24,14 @@ from tests.llm.corpus import (
 
 # Made up for the tests, to stand in for insults.
 INSULTS = ["zorblax", "quuxwit", "snarfjaw", "ÿxplode"]
+# Made up as well. Each word is common in the harmless texts; only together are they abusive.
+ABUSIVE_PHRASES = ["le bade mi ra", "no se baka ti vo", "bafi pu bago"]
 
 
-def rude(seed, n_words):
+def rude(seed, n_words, insults=INSULTS):
     words, chance = prose(seed, n_words).split(), random.Random(seed)
     for place in chance.sample(range(n_words), max(3, n_words // 30)):
-        words[place] = chance.choice(INSULTS)
+        words[place] = chance.choice(insults)
     return " ".join(words)
 
 
@@ -100,3 +102,66 @@ def test_every_one_of_very_many_markers_saves_bytes(spark):
     dictionaries = train_dictionaries([toxic] * 20, [ordinary] * 20)
     gains = documents(spark, markers).select(window_gains([dictionaries], F.lit(0))[0])
     assert min(gains.collect()) > (0,)
+
+
+def test_abuse_in_phrases_of_ordinary_words_is_caught(spark):
+    texts = [
+        prose(seed, 60 + seed % 200) if seed % 4 else rude(seed, 60 + seed % 200, ABUSIVE_PHRASES)
+        for seed in range(1000)
+    ]
+    docs, labels = documents(spark, texts), [(i, int(i % 4 == 0)) for i in range(600)]
+    model = train_toxicity_model(docs, labels_of(spark, labels))
+    unseen = score_toxicity(docs.where("doc_id >= 600"), model)
+    outcomes = counted(unseen, F.col("doc_id") % 4 == 0, "predicted")
+    assert outcomes[True, 1] >= 95 and outcomes[False, 1] <= 3
+
+    backwards = [" ".join(reversed(text.split())) for text in texts[600::4]]
+    assert counted(score_toxicity(documents(spark, backwards), model), "predicted")[1,] <= 5
+
+
+def test_each_trainer_gets_passages_of_its_own_class():
+    insults = [INSULTS[0], ABUSIVE_PHRASES[1]]
+    toxic = [normalize(rude(seed, 90, insults).encode()) for seed in range(40)]
+    ordinary = [normalize(prose(seed, 90).encode()) for seed in range(40, 200)]
+    with patch.object(zstandard, "train_dictionary", wraps=zstandard.train_dictionary) as trainer:
+        dictionaries = train_dictionaries(toxic, ordinary)
+    for call, texts in zip(trainer.call_args_list, (toxic, ordinary), strict=True):
+        whole = b"\n".join(texts)
+        assert all(sample.rstrip(b"\n") in whole for sample in set(call.args[1]))
+    for insult in map(normalize, map(str.encode, insults)):
+        assert insult in dictionaries.toxic and insult not in dictionaries.ordinary
+
+
+@pytest.mark.parametrize("toxic", [[], [b""], [b"  a  "], [b"  a  b  ", b"  a  b  c  d  e  "]])
+@pytest.mark.parametrize("ordinary", [[], [b"  "], [b"  a  "], [b"  b  a  b  "]])
+def test_too_little_text_tells_nothing_apart(toxic, ordinary):
+    assert contrasting_passages(toxic, ordinary) == ({}, {})
+    assert len(set(train_dictionaries(toxic, ordinary))) == 1
+
+
+def plain_gains(text, dictionaries):
+    words = re.findall(f"[^{re.escape(punctuation + whitespace)}\\0]+", (text or "").lower())
+    rest, gains = "".join(f"  {word}" for word in words).encode() + b"  ", []
+    toxic, ordinary = (_compressor(content).compress for content in dictionaries)
+    while not gains or len(rest) > 56 - 42:
+        window, rest = rest[:56] + bytes(24), rest[42:]
+        gains.append(min(max(len(ordinary(window)) - len(toxic(window)), 0), 6))
+    return gains
+
+
+def plain_score(gains, model):
+    evidence = [model.evidence[gain] for gain in gains]
+    ends = range(len(gains) + 1)
+    best_run = max(sum(evidence[start:end]) for end in ends for start in range(end + 1))
+    whole = math.asinh(max(sum(evidence), best_run - 2 * math.log(len(ends))))
+    centre, slope, floor = model.curve
+    return floor + (1 - floor) / (1 + math.exp(slope * (centre - whole)))
+
+
+def test_gains_and_scores_equal_plain_python(spark, model):
+    texts = [*ODD_TEXTS, *(make(n, n) for n in range(3, 200, 7) for make in (prose, rude))]
+    docs = documents(spark, [*texts, f"{prose(1, 400)} {rude(2, 20)} {prose(3, 400)}"])
+    measured = docs.withColumn("measured", window_gains([model.dictionaries], F.lit(0)))
+    for row in score_toxicity(measured, model).collect():
+        assert row.measured == plain_gains(row.text, model.dictionaries)
+        assert row.score == pytest.approx(plain_score(row.measured, model))
