@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sigatlas.llm.decision_list import DecisionList, learn_decision_list
 from sigatlas.llm.labelled import draw, known_labels
 from sigatlas.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
+from sigatlas.llm.queries import quality_verdicts
 from sigatlas.llm.tables import read_corpus_table
 from sigatlas.llm.text import is_held_out
 from tests.llm.corpus import (
@@ -117,3 +118,16 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium):
     judged = judge_quality(docs, rules).join(labels.where(is_held_out(3)), "doc_id")
     right = (F.col("kept") == (F.col("quality") == 1)).cast("int")
     assert judged.where("NOT base_failed").agg(F.avg(right)).first()[0] > 0.97
+
+
+def test_the_verdicts_of_a_whole_corpus_rest_on_its_statistics_and_labels(spark, medium):
+    texts = dict(read_corpus_table(spark, medium, "documents").select("doc_id", "text").collect())
+    labels = dict(read_corpus_table(spark, medium, "labels").select("doc_id", "quality").collect())
+    rows = quality_verdicts(spark, medium).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        assert tuple(row[name] for name in BASE) == base_statistics(texts[row.doc_id] or "")
+        assert row.kept == (not row.base_failed and row.rejected_by is None)
+    labelled = [(row, labels[row.doc_id] == 1) for row in rows if row.doc_id in labels]
+    n_right = sum(row.kept == is_good for row, is_good in labelled)
+    assert n_right > sum(row.base_failed != is_good for row, is_good in labelled)
