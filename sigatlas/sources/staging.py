@@ -73,6 +73,27 @@ def releasing_staged() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def growing_stage(spark: SparkSession, *keys: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stages more rows, and returns all that it has staged so far.
+
+    They are bucketed by `keys`, so a join on those moves only its other side. The session's
+    catalogue knows of the buckets until the block ends; the rows last as long as any staged ones.
+    """
+    name, folder = f"sigatlas_{uuid4().hex}", temporary_folder(spark, "bucketed")
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def add(rows: DataFrame) -> DataFrame:
+        writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+        writer.saveAsTable(name, "parquet", "append", path=folder)
+        return spark.table(name)
+
+    try:
+        yield add
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _run_step(
     step: Callable[..., DataFrame], *arguments: object
 ) -> tuple[DataFrame, TemporaryFolder]:

@@ -3,10 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sigatlas.operators import graph
 from sigatlas.queries.graphs import crate_rank
-from sigatlas.sources.staging import stage
+from sigatlas.sources.staging import growing_stage, stage
 from tests.support import assert_rows, bag, define, read_rows
 
 
@@ -71,6 +72,21 @@ def test_reach_counts(spark):
     assert_rows(graph.reach_counts(as_frame(spark, edges)), *map(summary, reach))
 
 
+def test_a_pass_of_reach_counts_shuffles_only_its_offers(spark, without_broadcasts):
+    def masks(*rows):
+        return spark.createDataFrame(rows, "node long, block long, bits long, hops int")
+
+    tables = spark.catalog.listTables()
+    with growing_stage(spark, "node", "block") as remember:
+        remember(masks((1, 0, 0b0001, 1), (2, 0, 0b0010, 1)))
+        known = remember(masks((1, 0, 0b0100, 2), (2, 0, 0b1101, 2), (2, 7, 0b0001, 2)))
+    gained = graph._next_masks(as_frame(spark, {(1, 2)}), known.where(F.col("hops") == 2), known)
+    plan = gained._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert_rows(gained, (1, 0, 0b1000, 3), (1, 7, 0b0001, 3))
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("registry", ["small", "odd"])
 def test_crate_rank_is_twenty_power_iterations(spark, request, registry):
     folder = request.getfixturevalue(registry)
