@@ -11,11 +11,11 @@ import json
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -98,6 +98,36 @@ def _table(values: list[int]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
 
 
+def _in_lanes(rows: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Add a `lane` that rises with `bucket` and `lot`; also list each lane, its bucket and size.
+
+    Copies draw the same lot. A crowd of more than one task's share of the rows is dealt by `salt`
+    into lanes of its own, and there are fewer such crowds than tasks.
+    """
+
+    def measured(lane: Column) -> tuple[DataFrame, list[Row]]:
+        laned = rows.withColumn("lane", lane.cast("int"))
+        return laned, sorted(laned.groupBy("lane", "bucket").count().collect())
+
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_lane = F.col("bucket") * n_tasks + F.floor(F.col("lot") / _LOTS * n_tasks)
+    laned, lanes = measured(even_lane)
+    share = math.ceil(sum(lane["count"] for lane in lanes) / n_tasks)
+    if all(lane["count"] <= 2 * share for lane in lanes):
+        return laned, lanes
+
+    place = F.col("bucket") * _LOTS + F.col("lot")
+    crowds = dict(rows.groupBy(place).count().where(F.col("count") > share).collect())
+
+    def shift(crowd: Column, width: Column) -> Column:
+        within = F.pmod(F.col("salt"), width) + 1
+        return F.when(crowd < place, width + 1).when(crowd == place, within).otherwise(0)
+
+    widths = [math.ceil(size / share) for size in crowds.values()]
+    shifts = F.zip_with(_table(list(crowds)), _table(widths), shift)
+    return measured(F.aggregate(shifts, even_lane, lambda lane, more: lane + more))
+
+
 def assign_batches(
     sequences: DataFrame, n_buckets: int = N_BUCKETS, token_budget: int = TOKEN_BUDGET
 ) -> DataFrame:
@@ -106,8 +136,8 @@ def assign_batches(
 
     Padded, a batch has at most `token_budget` tokens, and only the last of a bucket is not full.
     Sequences are dealt in the order of a hash, so batches are mixed but repeatable. A bucket is
-    numbered in many lanes at once, and may hold any share of the rows. Other columns pass through,
-    unless they have one of the added names.
+    numbered in many lanes at once, so it may hold any share of the rows, as may the copies of one
+    row. Other columns pass through, unless they have one of the added names.
     """
     if n_buckets < 1:
         raise ValueError("n_buckets must be positive")
@@ -117,24 +147,29 @@ def assign_batches(
     if boundaries and boundaries[-1] > token_budget:
         raise ValueError(f"a sequence of {boundaries[-1]} tokens exceeds the token budget")
 
-    n_lanes = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The length is hashed too, so that documents without an id do not all share a lane.
-    bucket, lot = F.col("bucket"), F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(_LOTS))
-    packed = sequences.select(F.struct("*").alias("row"), "doc_id", "piece", "n_tokens")
-    laned = packed.withColumn(
-        "bucket", F.size(F.filter(_table(boundaries), lambda limit: limit < F.col("n_tokens")))
-    ).withColumn("lane", (bucket * n_lanes + F.floor(lot / _LOTS * n_lanes)).cast("int"))
-    lane_sizes = Counter(dict(laned.groupBy("lane").count().collect()))
+    # A row's place in the staged files is the same for every job and every retry.
+    stored = sequences.metadataColumn("_metadata")
+    drawn = sequences.select(
+        F.struct("*").alias("row"),
+        "doc_id",
+        "piece",
+        "n_tokens",
+        F.size(F.filter(_table(boundaries), lambda it: it < F.col("n_tokens"))).alias("bucket"),
+        F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(_LOTS)).alias("lot"),
+        F.xxhash64(stored["file_name"], stored["row_index"]).alias("salt"),
+    )
+    laned, lanes = _in_lanes(drawn)
 
+    first_ranks, totals = [], Counter()
+    for lane, number, size in lanes:
+        first_ranks += [totals[number]] * (lane + 1 - len(first_ranks))
+        totals[number] += size
     capacities = [token_budget // length for length in boundaries]
-    first_ranks, first_batches = [], [0]
-    for number, capacity in enumerate(capacities):
-        lanes = range(number * n_lanes, (number + 1) * n_lanes)
-        *firsts, total = np.cumsum([0, *(lane_sizes[lane] for lane in lanes)]).tolist()
-        first_ranks += firsts
-        first_batches.append(first_batches[-1] + math.ceil(total / capacity))
-
-    in_lane = Window.partitionBy("lane").orderBy(lot, "doc_id", "piece", "n_tokens")
+    n_batches = (math.ceil(totals[number] / room) for number, room in enumerate(capacities))
+    first_batches = list(accumulate(n_batches, initial=0))
+
+    bucket = F.col("bucket")
+    in_lane = Window.partitionBy("lane").orderBy("lot", "doc_id", "piece", "n_tokens")
     ranked = laned.withColumn(
         "rank", _table(first_ranks)[F.col("lane")] + F.row_number().over(in_lane) - 1
     )

@@ -106,6 +106,24 @@ def test_sequences_without_ids_are_numbered_by_several_tasks(spark, tokenizer, u
     assert loads.total() == 300 and max(loads.values()) < 150
 
 
+def test_crowds_of_copies_are_shared_among_tasks_and_keep_their_order(spark, uncoalesced):
+    rows = [(None, 0, 9)] * 900 + [(7, 0, 4)] * 600 + [(i, 0, 4 + i % 2 * 5) for i in range(300)]
+    sequences = spark.createDataFrame(rows, "doc_id long, piece int, n_tokens int")
+    lot = F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(1 << 40))
+    marked = sequences.withColumns({"lot": lot, "salt": F.lit("mine"), "_metadata": F.lit(1)})
+    assigned = assign_batches(marked, n_buckets=2, token_budget=90)
+    placed = assigned.withColumn("task", F.spark_partition_id()).collect()
+
+    expected, first_batch = [], 0
+    for length in (4, 9):
+        lots, room = sorted(row.lot for row in placed if row.n_tokens == length), 90 // length
+        expected += [(first_batch + rank // room, rank % room, it) for rank, it in enumerate(lots)]
+        first_batch = expected[-1][0] + 1
+    assert sorted((row.batch_id, row.slot, row.lot) for row in placed) == expected
+    assert len(placed) == len(rows) and {row.salt for row in placed} == {"mine"}
+    assert max(Counter(row.task for row in placed if row.doc_id is None).values()) < 600
+
+
 def test_empty_input_and_impossible_budgets(spark, tokenizer):
     assert assign_batches(cut_sequences(documents(spark, []), tokenizer)).isEmpty()
     with pytest.raises(ValueError, match="budget"):
