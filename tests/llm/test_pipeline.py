@@ -1,7 +1,10 @@
+from collections import defaultdict
+
 import pytest
 
 import corpus_pipeline
 from sigatlas.llm.tables import read_corpus_table
+from sigatlas.llm.tokenizer import Tokenizer
 from sigatlas.sources.staging import stage
 from tests.llm.corpus import prose, with_clashes
 
@@ -18,7 +21,7 @@ TEXTS = CLEAN | REJECTED | COPIES | {300: f"{prose(300, 100)} {QUESTION}", 400:
 def write_corpus(spark, folder, texts):
     rows = [(i, text, None, "source", len(text or "")) for i, text in texts.items()]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
-    labels = [(i, int(i in CLEAN), 0) for i in texts if i < 106]
+    labels = [(i, int(i in CLEAN), 0) for i in texts if i is not None and i < 106]
     tables = {
         "documents": with_clashes(spark.createDataFrame(rows + rows[:1], columns)),
         "labels": spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),
@@ -46,3 +49,19 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
 def test_a_run_packs_each_remaining_document_once(spark, tmp_path, texts, packed):
     batches = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
     assert sorted(row.doc_id for row in batches.collect()) == packed
+
+
+def test_a_run_packs_all_tokens_of_long_texts_and_of_rows_without_an_id(spark, tmp_path):
+    long = prose(500, 40_000)
+    odd = {500: f"{long} {LEAK}", None: prose(501, 60)}
+    folder = write_corpus(spark, tmp_path, TEXTS | odd | {502: odd[500]})
+    rows = corpus_pipeline.run(spark, folder).orderBy("piece").collect()
+
+    tokens, tokenizer = defaultdict(list), Tokenizer.load()
+    for row in rows:
+        tokens[row.doc_id] += row.tokens
+    kept = CLEAN | {400: LEAK} | odd
+    masked = {i: text.replace("0123456789abcdef0123", "[REDACTED]") for i, text in kept.items()}
+    assert tokens == {i: tokenizer.encode(text) for i, text in masked.items()}
+    assert len({(row.batch_id, row.slot) for row in rows}) == len(rows)
+    assert all(len(row.tokens) + row.padding == row.padded_length for row in rows)
