@@ -70,7 +70,10 @@ def _write(spark: SparkSession, options: Options) -> None:
 
 def _verify(spark: SparkSession, options: Options) -> None:
     """Load the whole datasets of a tree of crate folders, and report the damaged ones."""
-    _deliver(audit_crate_tree(spark, options.source, options.target)["quarantine"], options)
+    crates = None
+    if options.expect:
+        crates = spark.read.text(options.expect).where("value != ''").toDF("src_crate")
+    _deliver(audit_crate_tree(spark, options.source, options.target, crates)["quarantine"], options)
 
 
 def _build(spark: SparkSession, options: Options) -> None:
@@ -180,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract, *folders)
     extract.add_argument("--build", action="store_true", help="go on to build both catalogues")
     command("write", _write, *folders, layouts=records)
-    command("verify", _verify, *folders, reports=True)
+    verify = command("verify", _verify, *folders, reports=True)
+    verify.add_argument("--expect", metavar="FILE", help="crates that must be there, one a line")
     build = command("build", _build, *folders, layouts=records)
     build.add_argument("--kind", choices=_CATALOGS, default="flat")
     build.add_argument("--resume", action="store_true", help="keep a stopped build's tables")

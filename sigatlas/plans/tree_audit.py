@@ -37,15 +37,18 @@ def _report(pieces: DataFrame) -> DataFrame:
 
 
 @releasing_staged()
-def audit_crate_tree(spark: SparkSession, root: str, folder: str) -> Store:
+def audit_crate_tree(
+    spark: SparkSession, root: str, folder: str, crates: DataFrame | None = None
+) -> Store:
     """Read the tree at `root` once, leaving it as it is, and publish five tables in `folder`.
 
     `fn_decl`, `type_decl` and `import_map` hold all records of the whole datasets, and none of the
     others. `report` gives each dataset's `status`, the records that its commit record lists
     (`n_written`, null without one) and those loaded. `quarantine` repeats the rows of the damaged
-    datasets, with the `path` of the file at fault and the `reason`.
+    datasets, with the `path` of the file at fault and the `reason`. A `src_crate` of `crates` whose
+    whole folder is gone has its three datasets reported as lost.
     """
-    shards = read_file_tree(spark, root).where(F.col("dataset").isNotNull())
+    shards = read_file_tree(spark, root, crates=crates).where(F.col("dataset").isNotNull())
     pieces = stage(parse_files(shards).drop("body"))
     report = stage(_report(pieces))
     quarantine = stage(report.where(F.col("status") != WHOLE))

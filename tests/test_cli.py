@@ -26,8 +26,11 @@ def test_salvage_a_tree_and_search_its_restored_dump(tables, tmp_path, capsys):
     tree, kept, catalog, copy = (f"{tmp_path}/{name}" for name in ("exp", "kept", "full", "copy"))
     main(["write", tables, tree])
     (tmp_path / "exp/std/import_map.json").write_text("[]")
-    main(["verify", tree, kept])
-    assert "std/import_map.json" in capsys.readouterr().out
+    (tmp_path / "crates.txt").write_text("std\n\nvanished\n")
+    main(["verify", tree, kept, "--expect", f"{tmp_path}/crates.txt"])
+    damage = capsys.readouterr().out
+    assert "std/import_map.json" in damage and "vanished/fn_decl.json" in damage
+    assert damage.count("lost_file") == 3
 
     main(["build", kept, catalog, "--layout", "verified", "--kind", "structured"])
     main(["restore", f"{catalog}/export", copy])
