@@ -149,23 +149,81 @@ def test_the_query_follows_the_tree_where_markup_misleads(spark, tmp_path):
     assert {row.page_id // 100 for row in treeless if row.text != by_id[row.page_id]} == {2, 5}
 
 
-def test_importances_equal_those_of_a_plain_style_tree(spark):
-    rows = [row for n in range(len(MISLEADING)) for row, _ in misleading_site(n, n + 1)]
-    rows += [(n, "http://news.example/", unmarked_page(n % 5)[0]) for n in range(12)]
-    seen = defaultdict(list)
-    for _, url, markup in rows:
-        page = Page(url.split("/")[2], markup)
+def plain_style_tree(parsed):
+    """The figures of every node that is on two pages or more, straight from their definitions."""
+    seen, tree = defaultdict(list), {}
+    for page in parsed:
         for key, style in {node.key: tuple(node.style) for node in page.nodes}.items():
             blocks = {text for index, text in page.blocks if page.nodes[index].key == key}
             seen[key].append((style, blocks))
-
-    found = {node: figures for node, *figures in build_style_tree(pages(spark, rows)).collect()}
-    assert set(found) == {key for key in seen if len(seen[key]) > 1}
-    for key, figures in found.items():
+    for key in (key for key in seen if len(seen[key]) > 1):
         n_pages, styles = len(seen[key]), Counter(style for style, _ in seen[key])
         blocks = [text for _, own in seen[key] for text in own]
         chars = sum(map(len, blocks))
         spread = sum(len(text) / chars * math.log(blocks.count(text), n_pages) for text in blocks)
         presentation = -sum(n / n_pages * math.log(n / n_pages, n_pages) for n in styles.values())
-        expected = [1 - spread, presentation, len(styles), chars / n_pages, n_pages]
-        assert figures == pytest.approx(expected, abs=1e-8)
+        tree[key] = [round(1 - spread, 9), presentation, len(styles), chars / n_pages, n_pages]
+    return tree
+
+
+class PlainBranch:
+    """A branch of a page, measured and pruned by recursion, without regard to markup."""
+
+    def __init__(self, page, tree, index=0):
+        self.index, self.node = index, page.nodes[index]
+        below = (at for at, node in enumerate(page.nodes) if node.parent == index)
+        self.children = [PlainBranch(page, tree, at) for at in below]
+        length = sum(len(text) for at, text in page.blocks if at == index)
+        alike = sum(len(text) for at, text in page.blocks if page.nodes[at].key == self.node.key)
+        content, presentation, n_styles, mean, _ = tree.get(self.node.key, (1, 0, 1, alike, 1))
+
+        own_chars = length and mean * length / alike
+        self.own_importance = content * max(0, 1 - self.node.link_chars / max(length, 1))
+        self.own_information = own_chars * self.own_importance
+        self.chars = own_chars + sum(child.chars for child in self.children)
+        self.information = self.own_information + sum(it.information for it in self.children)
+        self.has_headline = self.node.has_headline or any(it.has_headline for it in self.children)
+        weight, density = 0.9 ** (n_styles - 1), self.chars and self.information / self.chars
+        self.importance = weight * density + (1 - weight) * presentation
+
+    def trunk(self):
+        rich = [it for it in self.children if 3 * it.information > 2 * self.information]
+        return [self, *(rich[0].trunk() if rich else ())]
+
+    def kept(self, trunk, in_core=False):
+        """The indexes of the nodes in this branch whose text stays."""
+        least, in_core = trunk[-1].importance / 2, in_core or self is trunk[-1]
+
+        def counts(importance, information, has_headline):
+            share = min(1, 5 * information / max(trunk[0].information, 1))
+            is_only_headline = has_headline and not trunk[-1].has_headline
+            return importance * (1 if is_only_headline else share) > least
+
+        def stays(it):
+            if in_core:
+                return not it.node.is_named or it.has_headline or it.importance >= least
+            return it in trunk or counts(it.importance, it.information, it.has_headline)
+
+        if in_core or counts(self.own_importance, self.own_information, self.node.has_headline):
+            yield self.index
+        for child in filter(stays, self.children):
+            yield from child.kept(trunk, in_core)
+
+
+def test_importances_and_texts_equal_those_of_a_plain_style_tree(spark):
+    rows = [row for n in range(len(MISLEADING)) for row, _ in misleading_site(n, n + 1)]
+    rows += [(-1 - n, "http://news.example/", unmarked_page(n % 5)[0]) for n in range(12)]
+    parsed = {page_id: Page(url.split("/")[2], markup) for page_id, url, markup in rows}
+    table, plain = pages(spark, rows), plain_style_tree(parsed.values())
+
+    tree = build_style_tree(table)
+    found = {node: figures for node, *figures in tree.collect()}
+    assert found == {key: pytest.approx(figures, abs=1e-8) for key, figures in plain.items()}
+
+    expected = {}
+    for page_id, page in parsed.items():
+        root = PlainBranch(page, plain)
+        kept = set(root.kept(root.trunk()))
+        expected[page_id] = " ".join(text for index, text in page.blocks if index in kept)
+    texts = extract_main_text(table, tree, use_markup=False).select("page_id", "text")
+    assert dict(texts.collect()) == expected
