@@ -92,7 +92,7 @@ _SCOPE_END = Detector(
 )
 _PARTS = (
     "array<struct<start:int,end:int,kind:string,role:string,weak:boolean,linked:boolean,"
-    "identified:boolean>>"
+    "identified:boolean,match_start:int>>"
 )
 # Secrets that are known by their shape alone, and the words shortly before one that confirm it.
 _BARE_KINDS = ("hex", "opaque")
@@ -112,7 +112,7 @@ def _is_suspect() -> Column:
 
 
 def _matches(rank: int, detector: Detector) -> Column:
-    """For each match, how far it moves the scan on, and the length of the part that ends it."""
+    """For each match, how far it moves the scan on, its length and that of the part at its end."""
     pattern = F.lit(detector.pattern)
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -127,6 +127,7 @@ def _matches(rank: int, detector: Detector) -> Column:
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
             F.length(piece["part"]).alias("length"),
+            F.length(piece["match"]).alias("match_length"),
         ),
     )
 
@@ -146,6 +147,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         "rank",
         (F.col("end") - F.col("length")).alias("start"),
         "end",
+        (F.col("end") - F.col("match_length")).alias("match_start"),
         *(setting(name).alias(name) for name in ("kind", "role", "weak")),
     )
     scope = F.count_if(F.col("role") == "scope").over(Window.partitionBy("key").orderBy("start"))
@@ -191,7 +193,8 @@ def _with_parts(docs: DataFrame, reach: int) -> DataFrame:
         .fillna({"linked": False, "identified": False})
         .where(~F.col("weak") | F.col("linked"))
     )
-    part = F.struct("start", "end", "kind", "role", "weak", "linked", "identified").alias("part")
+    fields = ("start", "end", "kind", "role", "weak", "linked", "identified", "match_start")
+    part = F.struct(*fields).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", part)))["part"]
     found = stage(reported.groupBy("key").agg(in_order.alias("parts")))
 
@@ -203,7 +206,8 @@ def _with_parts(docs: DataFrame, reach: int) -> DataFrame:
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Add `parts`: the `start`, `end`, `kind` and `role` of each reported part in text order,
     whether it is `weak`, whether it is `linked` to another within `reach` characters, and whether
-    it is `identified` by such a link to an identifier."""
+    it is `identified` by such a link to an identifier. `match_start` is where the part begins
+    together with what announces it, such as `token = `."""
     return unpack(_with_parts(docs, reach), parts=F.col("parts"))
 
 

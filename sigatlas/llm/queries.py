@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sigatlas.llm.alignment import align_tokens, score_links
 from sigatlas.llm.collocations import best_collocations, frequent_phrases, score_collocations
-from sigatlas.llm.credentials import find_credentials
+from sigatlas.llm.credentials import DETECTORS, find_credentials
 from sigatlas.llm.decontamination import find_overlaps, measure_contamination
 from sigatlas.llm.language_model import score_documents, train_language_model
 from sigatlas.llm.packing import assign_batches, cut_sequences
@@ -41,10 +41,19 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's credential parts, with counts and a digest of those that need no link."""
+    """Each document's credential parts, with counts and a digest of those that need no link.
+
+    An assignment spans its whole match, from its keyword to the end of its value.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+
+    def span(part: Column) -> Column:
+        start = F.when(part["kind"] == "assign", part["match_start"]).otherwise(part["start"])
+        text = F.concat_ws(":", part["kind"], start, part["end"]).alias("text")
+        return F.struct(start, F.array_position(kinds, part["kind"]), text)
 
     def listed(parts: Column) -> Column:
-        spelled = F.transform(parts, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"]))
+        spelled = F.sort_array(F.transform(parts, span))["text"]
         return F.array_join(spelled, ",")
 
     def count(kind: str) -> Column:

@@ -52,7 +52,7 @@ def base_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text)
         if len(match[group]) >= least
@@ -78,6 +78,14 @@ def test_strong_parts_equal_brute_force(spark, tmp_path):
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    texts = ["😀 Token = '0123456789abcdef'"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = secret_scan(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:27,hex:11:27"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_weak_parts_need_a_complementary_one_in_reach_and_scope(spark):
     found = find_credentials(documents(spark, LINKS)).collect()
     spelled = {row.text: [(p.kind, row.text[p.start : p.end]) for p in row.parts] for row in found}
