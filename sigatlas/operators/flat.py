@@ -1,8 +1,8 @@
 """Rendering functions into the prototypes of the flat catalogue.
 
 Every function gives one original prototype, and one variant for each crate that publishes a type
-of its signature under another path. Slots meet all the views of their type in a single join, and
-are regrouped into originals and variants in a single shuffle.
+of its signature under another path. In a single shuffle, slots meet all the views of their type and
+are regrouped into originals and variants.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigatlas.functions.text import spell_signature
-from sigatlas.operators.joins import lookup
+from sigatlas.operators.blocks import lookup_by_block, task_count
+from sigatlas.operators.joins import sifted_lookup
 from sigatlas.operators.records import (
+    IDENTITY,
     OWNER_POSITION,
     RETURN_POSITION,
     distinct_functions,
     unpivot_signatures,
 )
 from sigatlas.operators.views import with_generics
+from sigatlas.sources.staging import stage_compact
 
 
 def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column | str) -> DataFrame:
@@ -28,23 +31,24 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
     that view. A variant has its crate's view where there is one, and the declared one elsewhere.
     """
     viewed_columns = views.drop("lookup_key", "via_crate").columns
-    distinct = distinct_functions(functions).withColumn("function", F.struct(*carried))
+    n_tasks, order = task_count(functions), ("owner_key", "proto_qual")
+    ranged = functions.select(*IDENTITY).repartitionByRange(n_tasks, *order)
+    ordered = distinct_functions(ranged).sortWithinPartitions(*order)
+    distinct = stage_compact(ordered.withColumn("function_id", F.monotonically_increasing_id()))
     # Every function has an owner row, even an empty one; only that row carries the function.
-    slots = unpivot_signatures(distinct, "function_key", "function").withColumn(
-        "function", F.when(F.col("position") == OWNER_POSITION, F.col("function"))
-    )
-    viewed = lookup(
-        slots,
-        views.withColumn("has_view", F.lit(True)),
+    packed = distinct.withColumn("function", F.struct("function_key", *carried))
+    slots = unpivot_signatures(packed, "function_id", "function").select(
+        "function_id",
+        "position",
         "lookup_key",
-        "left",
-        like=unpivot_signatures(functions),
+        F.when(F.col("position") == OWNER_POSITION, F.col("function")).alias("function"),
     )
+    present = views.withColumn("has_view", F.lit(True))
+    viewed = lookup_by_block(slots, present, "lookup_key", "function_id", n_tasks)
 
     slot = F.when(F.col("has_view"), F.struct("position", *viewed_columns))
     grouped = (
-        viewed.repartition("function_key")
-        .groupBy("function_key", "via_crate")
+        viewed.groupBy("function_id", "block", "via_crate")
         .agg(
             F.first("function", ignorenulls=True).alias("function"),
             F.collect_list(slot).alias("own"),
@@ -53,7 +57,7 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
     )
 
     from_original = (
-        Window.partitionBy("function_key")
+        Window.partitionBy("function_id", "block")
         .orderBy(F.asc_nulls_first("via_crate"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -67,9 +71,7 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
     complete = F.when(F.col("via_crate").isNull(), F.col("own")).otherwise(
         F.concat("own", untouched)
     )
-    return paired.select(
-        "function_key", "via_crate", "function.*", F.sort_array(complete).alias("slots")
-    )
+    return paired.select("function.*", "via_crate", F.sort_array(complete).alias("slots"))
 
 
 def render_prototypes(functions: DataFrame, spelled: DataFrame) -> DataFrame:
@@ -153,5 +155,6 @@ def propagate_deprecation(prototypes: DataFrame, functions: DataFrame, *carried:
 
     Owner generics are not compared, so twins that differ only in those share their versions.
     """
-    versions = signature_deprecations(functions)
-    return prototypes.join(versions, ["owner_key", "proto_qual"]).select(*carried, "since")
+    versions, keys = stage_compact(signature_deprecations(functions)), ["owner_key", "proto_qual"]
+    needed = prototypes.select(*dict.fromkeys([*keys, *carried]))
+    return sifted_lookup(needed, versions, keys).select(*carried, "since")

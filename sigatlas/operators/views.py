@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sigatlas.functions.paths import NAMES, UNKNOWN_NAME
 from sigatlas.functions.text import angle_list, enclose
-from sigatlas.operators.joins import lookup
+from sigatlas.operators.joins import lookup, sift
 from sigatlas.operators.types import choose_declarations, known_types
 from sigatlas.sources.staging import stage
 
@@ -39,7 +39,7 @@ def type_views(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
         "lookup_key", F.posexplode("members.lookup_key").alias("place", "from_type")
     )
     published = stage(_published_names(type_decl, import_map, known_types(declarations)))
-    swaps = (
+    swaps = stage(
         lookup(members, published, "from_type")
         .groupBy("lookup_key", "via_crate")
         .agg(F.map_from_entries(F.collect_list(F.struct("place", "target"))).alias("swaps"))
@@ -47,7 +47,8 @@ def type_views(type_decl: DataFrame, import_map: DataFrame) -> DataFrame:
     swapped = F.transform(
         "members", lambda member, place: F.coalesce(F.try_element_at("swaps", place), member)
     )
-    republished = swaps.join(declared.select("lookup_key", "category", "members"), "lookup_key")
+    shapes = sift(declared.select("lookup_key", "category", "members"), swaps.select("lookup_key"))
+    republished = swaps.join(shapes, "lookup_key")
     return declared.unionByName(
         republished.withColumns({"members": swapped, "n_mapped": F.size("swaps")}).drop("swaps")
     )
@@ -60,6 +61,7 @@ def _published_names(type_decl: DataFrame, import_map: DataFrame, types: DataFra
     reexports = reexports.select("crate_symbol", "from_type", "to_type").distinct()
     fields = ("lookup_key", *NAMES)
     targets = types.select(F.col("lookup_key").alias("to_type"), F.struct(*fields).alias("to"))
+    targets = stage(sift(targets, import_map.select("to_type")))
     target = F.struct(*(F.coalesce(f"to.{it}", F.lit(UNKNOWN_NAME)).alias(it) for it in fields))
     return lookup(reexports, targets, "to_type", "left", like=import_map).select(
         "from_type", F.col("crate_symbol").alias("via_crate"), target.alias("target")

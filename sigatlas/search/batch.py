@@ -7,15 +7,20 @@ request reads a bounded number of the aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigatlas.concurrency import concurrently
-from sigatlas.operators.joins import lookup, prefilter
+from sigatlas.operators.blocks import task_count
+from sigatlas.operators.joins import fits_broadcast, lookup, sift
 from sigatlas.operators.ranking import top_k
 from sigatlas.search.index import Tables
 from sigatlas.search.signatures import type_locations
-from sigatlas.sources.staging import stage
+from sigatlas.sources.staging import stage, stage_compact
+
+Deal = Callable[[DataFrame], DataFrame]
 
 # A request accepts bit 1 and the bits of its extra categories. A nominal use suits every request.
 _CATEGORY_BITS = {"slice": 2, "tuple": 4}
@@ -57,14 +62,20 @@ def _matching_total(count: Column) -> Column:
     return F.coalesce(F.sum(F.when(_categories_match(), count)), F.lit(0))
 
 
-def _search_terms(catalog: Tables) -> DataFrame:
+def _by_function(catalog: Tables) -> Deal:
+    """Deals tables alike by `prototype_id`, so that they meet on tasks of a bounded size."""
+    n_tasks = task_count(catalog["prototype"])
+    return lambda rows: rows.repartition(n_tasks, "prototype_id")
+
+
+def _search_terms(catalog: Tables, deal: Deal) -> DataFrame:
     """Per function, the phrases that find its arguments and its return; null stands for any."""
     names = catalog["type_symbol"].select("id", "symbol").toDF("type_id", "phrase")
     use_bits = _category_bits("category", _NOMINAL_BITS).alias("bits")
+    links = catalog["prototype_type_ref"]
+    named_links = lookup(links if fits_broadcast(names) else stage_compact(links), names, "type_id")
     uses = (
-        lookup(catalog["prototype_type_ref"], names, "type_id")
-        .select("prototype_id", "kind", "phrase", use_bits)
-        .repartition("prototype_id")
+        deal(named_links.select("prototype_id", "kind", "phrase", use_bits))
         .groupBy("prototype_id", "kind", "phrase")
         .agg(F.bit_or("bits").alias("bits"))
     )
@@ -104,11 +115,13 @@ def _owner_scopes(catalog: Tables) -> DataFrame:
 
 def _matches_per_owner(catalog: Tables, searches: DataFrame) -> DataFrame:
     """The `count` of functions per pair of phrases and `type_id` of their owner, if any."""
+    deal = _by_function(catalog)
     # All contexts of an owner have the same names and re-exports, so one stands for all.
-    owners = catalog["prototype_owner_ref"].groupBy("prototype_id")
+    owners = deal(catalog["prototype_owner_ref"]).groupBy("prototype_id")
     owners = owners.agg(F.min("owner_type_id").alias("type_id"))
-    pairs = _phrase_pairs(_search_terms(catalog).join(owners, "prototype_id", "left"), "type_id")
-    asked = prefilter(pairs, searches.select("phrases").distinct())
+    functions = _search_terms(catalog, deal).join(owners, "prototype_id", "left")
+    pairs = _phrase_pairs(functions, "type_id")
+    asked = sift(pairs, searches.select("phrases").distinct())
     return stage(asked.groupBy(*pairs.columns).count())
 
 
@@ -133,7 +146,7 @@ def batch_search_counts(catalog: Tables, requests: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col(column).isNotNull(), F.col("count")).otherwise(0))
 
     cells = (
-        prefilter(scoped, probes.select("cell").distinct())
+        sift(scoped, probes.select("cell").distinct())
         .groupBy("cell", "arg_bits", "return_bits")
         .agg(
             F.sum("count").alias("n"),
@@ -159,35 +172,40 @@ def batch_search_counts(catalog: Tables, requests: DataFrame) -> DataFrame:
 
 
 def batch_search_top(catalog: Tables, requests: DataFrame, k: int = 5) -> DataFrame:
-    """Per request, the `k` shortest matching signatures of its crate in the flat catalogue."""
+    """Per request, the `k` shortest matching signatures of its crate in the flat catalogue.
+
+    Functions compete by length alone at first. The `k` shortest texts are among those of the `k`
+    least lengths, so only these are fetched.
+    """
     cell = F.struct("phrases", "crate").alias("cell")
     searches = _searches(requests).select(cell, "request_id", "arg_accepts", "return_accepts")
     searches = stage(searches)
-    asked = searches.select("cell").distinct()
-    asked = stage(asked.withColumn("id", F.monotonically_increasing_id()))
+    asked, deal = stage(searches.select("cell").distinct()), _by_function(catalog)
 
     crate_names = catalog["crate_symbol"].select("id", "symbol").toDF("crate_id", "crate")
-    crates = lookup(catalog["prototype_crate_ref"], crate_names, "crate_id")
+    crates = deal(lookup(catalog["prototype_crate_ref"], crate_names, "crate_id"))
     crates = crates.groupBy("prototype_id").agg(F.collect_list("crate").alias("crates"))
-    texts = catalog["prototype"].select(
-        F.col("id").alias("prototype_id"), F.length("qual_symbol").alias("length"), "qual_symbol"
-    )
+    texts = catalog["prototype"].select(F.col("id").alias("prototype_id"), "qual_symbol")
+    lengths = deal(texts.select("prototype_id", F.length("qual_symbol").alias("length")))
     own_crates_or_any = F.concat(F.coalesce("crates", F.array()), F.array(F.lit(None)))
     functions = (
-        _search_terms(catalog)
-        .join(texts, "prototype_id")
+        _search_terms(catalog, deal)
+        .join(lengths, "prototype_id")
         .join(crates, "prototype_id", "left")
         .withColumn("crate", F.explode(own_crates_or_any))
     )
-    pairs = _phrase_pairs(functions, "crate", "length", "qual_symbol").withColumn("cell", cell)
+    pairs = _phrase_pairs(functions, "crate", "length", "prototype_id")
+    pairs = sift(pairs.withColumn("cell", cell).drop("phrases", "crate"), asked)
+    offer = ["cell", "arg_bits", "return_bits"]
+    leaders = stage(top_k(pairs, offer, ["length"], k).drop("rank"))
+    spelled = lookup(leaders, stage(sift(texts, leaders.select("prototype_id"))), "prototype_id")
 
     def shortest(rows: DataFrame, *keys: str) -> DataFrame:
         narrow = rows.select(*keys, "length", "qual_symbol")
         return top_k(narrow, keys, ["length", "qual_symbol"], k).distinct()
 
-    per_cell = shortest(lookup(pairs, asked, "cell"), "id", "arg_bits", "return_bits")
     search = ["cell", "arg_accepts", "return_accepts"]
-    offers = searches.select(*search).distinct().join(asked, "cell").join(per_cell, "id")
+    offers = searches.select(*search).distinct().join(shortest(spelled, *offer), "cell")
     answers = stage(shortest(offers.where(_categories_match()), *search))
     return lookup(searches, answers, search).select("request_id", "rank", "qual_symbol")
 
@@ -196,7 +214,7 @@ def answer_index(catalog: Tables) -> DataFrame:
     """Counts and the first match for every pair of phrases that finds anything in the catalogue."""
     texts = catalog["prototype"].select(F.col("id").alias("prototype_id"), "qual_symbol")
     functions = (
-        _search_terms(catalog)
+        _search_terms(catalog, _by_function(catalog))
         .join(texts, "prototype_id")
         .join(catalog["deprecated_prototype_ref"], "prototype_id", "left")
     )
