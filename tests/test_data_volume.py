@@ -5,9 +5,10 @@ from contextlib import suppress
 from pathlib import Path
 from string import ascii_letters
 
+from sigatlas.queries import search
 from sigatlas.search import batch
 from sigatlas.sources.staging import stage
-from tests.support import assert_rows, declaration, frame, function, request
+from tests.support import assert_rows, declaration, frame, function, request, write_tables
 
 # Made-up text that does not compress, and is too long for a codec to notice its repeats.
 LONG = "".join(random.Random(0).choices(ascii_letters, k=70_000))
@@ -51,3 +52,10 @@ def test_only_the_shortest_matches_have_their_texts_shuffled(spark, without_broa
     rows, copies = run(spark, lambda: batch.batch_search_top(catalog, requests, k=1))
     assert_rows(rows, (1, 1, "a"), (2, 1, "c"))
     assert copies < 1
+
+
+def test_near_matches_compete_without_their_texts(spark, tmp_path):
+    folder = write_tables(tmp_path, fn_decl=[WORDY], type_decl=TYPES, search_requests=[request(1)])
+    rows, copies = run(spark, lambda: search.relaxed_signature_search(spark, folder))
+    assert_rows(rows, (1, 1, LONG, 0, "any", "any"))
+    assert copies < 4
