@@ -4,7 +4,9 @@ import random
 from contextlib import suppress
 from pathlib import Path
 from string import ascii_letters
+from types import SimpleNamespace
 
+from sigatlas.plans import flat_refresh
 from sigatlas.queries import search
 from sigatlas.search import batch
 from sigatlas.sources.staging import stage
@@ -59,3 +61,12 @@ def test_near_matches_compete_without_their_texts(spark, tmp_path):
     rows, copies = run(spark, lambda: search.relaxed_signature_search(spark, folder))
     assert_rows(rows, (1, 1, LONG, 0, "any", "any"))
     assert copies < 4
+
+
+def test_a_flat_refresh_does_not_shuffle_the_rows_that_stay(spark, without_broadcasts):
+    store = {"prototype": table(spark, "id long, symbol string", (1, LONG), (2, "gone"))}
+    state = SimpleNamespace(store=store, outdated=table(spark, "prototype_id long", (2,)))
+    kept = flat_refresh._RefreshedCatalog._kept
+    rows, copies = run(spark, lambda: kept(state, "prototype", "id"))
+    assert_rows(rows, (1, LONG))
+    assert copies < 0.5
