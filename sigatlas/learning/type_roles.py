@@ -9,89 +9,125 @@ part.
 
 Two types are as close as the product of their weights in the role where that is greatest. Under
 this measure a type's nearest neighbours are always among the heaviest holders of its roles, so
-they are found exactly, in linear time.
+they are found exactly, in linear time. Types and roles are worked on as numbers that sort as their
+texts do, and only the neighbours are spelled out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigatlas.functions.paths import OPAQUE_TYPES, UNRESOLVED_MARK, last_segment
 from sigatlas.functions.text import name_words
+from sigatlas.operators.blocks import lookup_by_block, task_count
 from sigatlas.operators.joins import lookup
-from sigatlas.operators.numbering import assign_ids, dictionary
+from sigatlas.operators.numbering import assign_ids
 from sigatlas.operators.ranking import first_per_key, top_k
 from sigatlas.operators.records import filled_slots, generic_names
-from sigatlas.sources.staging import stage
+from sigatlas.sources.staging import stage, stage_compact
 
+# Both are in text order. A `role_id` has the number of its phrase above the id of its partner.
+_KINDS = ["arg", "owner", "return"]
+_RELATIONS = {"verb": "named", "owner": "owned by", "return": "returning"}
+_PHRASES = [f"{kind} of functions {it} " for kind in _KINDS for it in _RELATIONS.values()]
+_PARTNER_BITS = 48
 
-def _held_roles(functions: DataFrame, type_ids: DataFrame) -> DataFrame:
-    """The number of signatures in which each `type_id` has each `role`."""
-    kind = F.col("kind")
 
-    def role(relation: str, partner: str) -> Column:
-        return F.concat(kind, F.lit(f" {relation} "), partner)
-
-    roles = F.array(
-        role("of functions named", "verb"),
-        F.when(kind != "owner", role("of functions owned by", "owner_key")),
-        F.when(kind != "return", role("of functions returning", "return_key")),
-    )
-    signatures = functions.select(
-        "proto_qual",
-        F.get(name_words("proto"), 0).alias("verb"),
-        "owner_key",
-        "return_key",
-        F.array_distinct("arg_keys").alias("arg_keys"),
+def _names(functions: DataFrame, type_decl: DataFrame) -> DataFrame:
+    """Every key and verb (`lookup_key`) with an `id` in text order, and whether it `is_type`."""
+    key = F.col("lookup_key")
+    is_concrete = ~key.contains(UNRESOLVED_MARK) & ~key.isin(*OPAQUE_TYPES)
+    slots = filled_slots(functions.withColumn("generics", generic_names()), "generics")
+    is_parameter = F.array_contains("generics", last_segment(key)).eqNullSafe(True)
+    mentions = (
+        type_decl.select(key, is_concrete.alias("is_concrete"), F.lit(False).alias("is_parameter"))
+        .union(slots.select(key, F.lit(False), is_parameter))
+        .union(functions.select("verb", F.lit(False), F.lit(False)))
     )
-    slots = filled_slots(signatures.distinct(), "verb", "owner_key", "return_key")
+    is_type = (F.bool_or("is_concrete") & ~F.bool_or("is_parameter")).alias("is_type")
+    return assign_ids(mentions.where(key.isNotNull()).groupBy(key).agg(is_type), [key])
+
+
+def _held_roles(functions: DataFrame, names: DataFrame) -> DataFrame:
+    """The number of signatures in which each `type_id` has each `role_id`."""
+    n_tasks, order = task_count(functions), ("owner_key", "proto_qual")
+    arguments = F.array_distinct("arg_keys").alias("arg_keys")
+    signatures = functions.select(*order, "verb", "return_key", arguments)
+    ordered = signatures.repartitionByRange(n_tasks, *order).distinct().sortWithinPartitions(*order)
+    numbered = ordered.withColumn("signature", F.monotonically_increasing_id())
+    numbered = stage_compact(numbered.drop("proto_qual"))
+    verbs = numbered.select("signature", F.lit("verb"), "verb")
+    slots = filled_slots(numbered, "signature").union(verbs)
+
+    kind, signature = F.col("kind"), Window.partitionBy("signature", "block")
+    partners = {it: F.max(F.when(kind == it, F.col("id"))).over(signature) for it in _RELATIONS}
+
+    def role(number: int, partner: str) -> Column:
+        phrase = (F.array_position(F.lit(_KINDS), kind) - 1) * len(_RELATIONS) + number
+        return F.when(kind != partner, F.shiftleft(phrase, _PARTNER_BITS) + F.col(partner))
+
+    roles = F.array(*(role(*it) for it in enumerate(_RELATIONS)))
     return (
-        lookup(slots, type_ids, "lookup_key", like=filled_slots(functions))
-        .select("type_id", F.explode(roles).alias("role"))
+        lookup_by_block(slots, names, "lookup_key", "signature", n_tasks)
+        .withColumns(partners)
+        .where(F.col("is_type") & (kind != "verb"))
+        .select(F.col("id").alias("type_id"), F.explode(roles).alias("role_id"))
         .dropna()
-        .groupBy("type_id", "role")
+        .groupBy("type_id", "role_id")
         .agg(F.count("*").alias("n_signatures"))
     )
 
 
 def _weights(held: DataFrame, roles: DataFrame) -> DataFrame:
-    """The `weight` of each `type_id` in each `role_id`."""
+    """The `weight` of each `type_id` in each `role_id`, beside the role's `n_holders`."""
     count = F.col("n_signatures")
     per_type = stage(held.groupBy("type_id").agg(F.sum(count).alias("type_total")))
     total = per_type.agg(F.sum("type_total")).first()[0]
     lift = count / F.col("type_total") * total / F.col("role_total")
     # Rounded, so that no rank hangs on the last bit of a logarithm.
     weight = F.round(F.log1p(count) * F.log1p(lift) / F.log1p("n_holders"), 4).alias("weight")
-    totalled = lookup(lookup(held, roles, "role"), per_type, "type_id", like=held)
-    return totalled.select("type_id", "role_id", weight)
+    totalled = lookup(lookup(held, roles, "role_id"), per_type, "type_id", like=held)
+    return totalled.select("type_id", "role_id", weight, "n_holders")
+
+
+def _floors(weights: DataFrame, heaviest: DataFrame, k: int) -> DataFrame:
+    """Per `type_id`, a score (`floor`) that `k` others reach in its heaviest role with so many."""
+    crowded = weights.where(F.col("n_holders") > k).groupBy("type_id")
+    best = crowded.agg(F.max_by("role_id", "weight").alias("role_id"), F.max("weight").alias("own"))
+    last = heaviest.where(F.col("rank") == k + 1).select("role_id", "weight")
+    floor = (F.col("own") * F.col("weight")).alias("floor")
+    return stage(lookup(stage(best), last, "role_id").select("type_id", floor))
 
 
 def related_types(functions: DataFrame, type_decl: DataFrame, k: int = 5) -> DataFrame:
     """Each declared type's `k` nearest neighbours, with the `score` and the `shared_role`."""
-    key = F.col("lookup_key")
-    is_concrete = ~key.contains(UNRESOLVED_MARK) & ~key.isin(*OPAQUE_TYPES)
-    slots = filled_slots(functions.withColumn("generics", generic_names()), "generics")
-    parameters = slots.where(F.array_contains("generics", last_segment(key))).select(key).distinct()
-    concrete = type_decl.where(is_concrete).select(key).distinct().subtract(parameters)
-    types = dictionary(concrete, "lookup_key").toDF("type_id", "lookup_key")
-    held = stage(_held_roles(functions, types))
-    per_role = held.groupBy("role").agg(
+    functions = functions.withColumn("verb", F.get(name_words("proto"), 0))
+    names = _names(functions, type_decl)
+    held = stage_compact(_held_roles(functions, names))
+    per_role = held.groupBy("role_id").agg(
         F.count("*").alias("n_holders"), F.sum("n_signatures").alias("role_total")
     )
-    roles = assign_ids(per_role.where(F.col("n_holders") > 1), ["role"], "role_id")
-    weights = stage(_weights(held, roles))
+    weights = stage_compact(_weights(held, stage(per_role.where(F.col("n_holders") > 1))))
 
     # One more than k, as a type is not its own neighbour.
-    heaviest = top_k(weights, ["role_id"], [F.desc("weight"), "type_id"], k + 1).drop("rank")
+    holders = weights.drop("n_holders")
+    heaviest = stage_compact(top_k(holders, ["role_id"], [F.desc("weight"), "type_id"], k + 1))
+    related = heaviest.drop("rank").toDF("related_id", "role_id", "related_weight")
+    seeking = lookup(holders, _floors(weights, heaviest, k), "type_id", "left")
     offers = (
-        lookup(weights, stage(heaviest).toDF("related_id", "role_id", "related_weight"), "role_id")
+        lookup(seeking, related, "role_id", like=holders)
         .where(F.col("type_id") != F.col("related_id"))
         .withColumn("score", F.col("weight") * F.col("related_weight"))
-        .drop("weight", "related_weight")
+        .where(F.col("floor").isNull() | (F.col("score") >= F.col("floor")))
+        .select("type_id", "related_id", "role_id", "score")
     )
     pairs = first_per_key(offers, ["type_id", "related_id"], [-F.col("score"), "role_id"])
-    nearest = named = stage(top_k(pairs, ["type_id"], [F.desc("score"), "related_id"], k))
-    for names in (types, types.toDF("related_id", "related_key"), roles.select("role_id", "role")):
-        named = lookup(named, names, names.columns[0], like=nearest)
-    return named.select(key, "rank", "related_key", "score", F.col("role").alias("shared_role"))
+    nearest = stage_compact(top_k(pairs, ["type_id"], [F.desc("score"), "related_id"], k))
+    nearest = named = nearest.withColumn("partner_id", F.col("role_id") % (1 << _PARTNER_BITS))
+    spellings = {"partner_id": "partner", "related_id": "related_key", "type_id": "lookup_key"}
+    for number, text in spellings.items():
+        named = lookup(named, names.drop("is_type").toDF(number, text), number, like=nearest)
+    phrase = F.lit(_PHRASES)[F.shiftright("role_id", _PARTNER_BITS).cast("int")]
+    role = F.concat(phrase, "partner").alias("shared_role")
+    return named.select("lookup_key", "rank", "related_key", "score", role)

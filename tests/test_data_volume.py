@@ -7,7 +7,7 @@ from string import ascii_letters
 from types import SimpleNamespace
 
 from sigatlas.plans import flat_refresh
-from sigatlas.queries import search
+from sigatlas.queries import learning, search
 from sigatlas.search import batch
 from sigatlas.sources.staging import stage
 from tests.support import assert_rows, declaration, frame, function, request, write_tables
@@ -70,3 +70,10 @@ def test_a_flat_refresh_does_not_shuffle_the_rows_that_stay(spark, without_broad
     rows, copies = run(spark, lambda: kept(state, "prototype", "id"))
     assert_rows(rows, (1, LONG))
     assert copies < 0.5
+
+
+def test_roles_are_weighed_without_their_texts(spark, tmp_path):
+    folder = write_tables(tmp_path, fn_decl=[function(None, LONG, KEYS)], type_decl=TYPES)
+    rows, copies = run(spark, lambda: learning.related_types(spark, folder))
+    assert rows["shared_role"].to_pylist() == [f"arg of functions named {LONG}"] * 5 * len(KEYS)
+    assert copies < 8
