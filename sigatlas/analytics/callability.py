@@ -2,6 +2,7 @@
 
 Every call gives its return type, which may be what another function takes. A function whose
 arguments no chain of calls can make is dead API, or lacks a constructor that was never exported.
+The rounds work on numbers in place of keys, as each of them rewrites the calls that still wait.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from sigatlas.functions.paths import UNRESOLVED_MARK
 from sigatlas.functions.text import fingerprint
+from sigatlas.operators.blocks import task_count
 from sigatlas.operators.derivation import derive
 from sigatlas.operators.joins import lookup
 from sigatlas.operators.records import generic_names
 from sigatlas.operators.types import known_types
-from sigatlas.sources.staging import stage, stage_all
+from sigatlas.sources.staging import stage, stage_compact
 
 
 def _rules(rows: DataFrame, head: str, needs: Column | str, takes_round: bool) -> DataFrame:
@@ -38,23 +40,40 @@ def _type_rules(declarations: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
-def _calls(shapes: DataFrame, types: DataFrame) -> DataFrame:
-    """Each `call` with its `return_key` and its `needs`; any type will do for a generic one."""
-    arguments = shapes.withColumn("lookup_key", F.explode_outer(F.array_distinct("arg_keys")))
-    symbols = types.select("lookup_key", "symbol")
-    named = lookup(arguments.drop("arg_keys"), symbols, "lookup_key", "left")
-    is_generic = F.array_contains("generics", F.col("symbol")).eqNullSafe(True)
-    needs = F.sort_array(F.collect_set(F.when(~is_generic, F.col("lookup_key"))))
-    return stage(named.groupBy("call", "return_key").agg(needs.alias("needs")))
+def _mentions(rules: DataFrame) -> DataFrame:
+    """One row for the head of each rule, even a null one, and one for each distinct need."""
+    keys = F.concat(F.array("head"), F.coalesce(F.array_distinct("needs"), F.array()))
+    listed = rules.select("*", F.posexplode(keys).alias("place", "lookup_key"))
+    is_head = (F.col("place") == 0).alias("is_head")
+    return listed.select("rule", "takes_round", "generics", is_head, "lookup_key")
+
+
+def _numbered_keys(rules: DataFrame, types: DataFrame) -> DataFrame:
+    """A number (`key`) for each `lookup_key` in the rules, and its `symbol` if it has one."""
+    used = _mentions(rules).select("lookup_key").dropna().distinct()
+    named = used.join(types.select("lookup_key", "symbol"), "lookup_key", "left")
+    return stage_compact(named.withColumn("key", F.monotonically_increasing_id()))
 
 
-def _outcomes(calls: DataFrame, available: DataFrame) -> DataFrame:
-    """Per `call`, its `missing` needs, or if it has none the `round` in which the last comes."""
-    needs = calls.select("call", F.explode_outer("needs").alias("key"))
-    missing = F.collect_list(F.when(F.col("round").isNull(), F.col("key")))
+def _in_numbers(rules: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rules with numbers as `head` and `needs`; any type will do for a generic need."""
+    is_generic = F.array_contains("generics", F.col("symbol")).eqNullSafe(True)
+    is_head, key = F.col("is_head"), F.col("key")
+    numbered = lookup(_mentions(rules), keys, "lookup_key", "left").where(is_head | ~is_generic)
+    by_rule = numbered.repartition(task_count(rules), "rule").groupBy("rule", "takes_round")
+    needs = F.sort_array(F.collect_list(F.when(~is_head, key))).alias("needs")
+    return stage_compact(by_rule.agg(F.max(F.when(is_head, key)).alias("head"), needs))
+
+
+def _outcomes(calls: DataFrame, keys: DataFrame, available: DataFrame) -> DataFrame:
+    """Per `rule`, its `missing` needs, or if it has none the `round` in which the last comes."""
+    lacking = F.when(F.col("round").isNull(), F.col("lookup_key")).alias("lacking")
+    fates = stage(keys.join(available, "key", "left").select("key", "round", lacking))
+    needs = calls.select("rule", F.explode_outer("needs").alias("key"))
+    missing = F.collect_list("lacking")
     last = F.when(F.size(missing) == 0, F.coalesce(F.max("round"), F.lit(1)))
-    by_call = lookup(needs, available, "key", "left").groupBy("call")
-    return stage(by_call.agg(missing.alias("missing"), last.alias("round")))
+    judged = lookup(needs, fates, "key", "left").repartition("rule")
+    return judged.groupBy("rule").agg(missing.alias("missing"), last.alias("round"))
 
 
 def callable_functions(functions: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -66,20 +85,26 @@ def callable_functions(functions: DataFrame, declarations: DataFrame) -> DataFra
     """
     shape = {
         "generics": F.array_union("owner_generics", generic_names()),
-        "arg_keys": F.col("arg_keys"),
-        "return_key": F.col("return_key"),
+        "needs": F.col("arg_keys"),
+        "head": F.col("return_key"),
     }
-    functions = functions.withColumns(shape).withColumn("call", fingerprint(*shape))
-    declarations, shapes = stage_all(declarations, functions.select("call", *shape).distinct())
+    call = fingerprint(*shape).alias("call")
+    functions = functions.withColumns(shape)
+    declarations = stage(declarations)
     types = stage(known_types(declarations))
-    calls = _calls(shapes, types)
-    returning = _rules(calls.dropna(), "return_key", "needs", takes_round=True)
-    outcomes = _outcomes(calls, stage(derive(returning.union(_type_rules(declarations, types)))))
-
-    judged = lookup(functions.select("src_crate", "proto_qual", "call"), outcomes, "call")
+    shapes = functions.select(*shape).distinct().withColumn("takes_round", F.lit(True))
+    rules = shapes.unionByName(_type_rules(declarations, types), allowMissingColumns=True)
+    rules = stage_compact(rules.withColumn("rule", F.monotonically_increasing_id()))
+    keys = _numbered_keys(rules, types)
+    numbered = _in_numbers(rules, keys)
+    outcomes = _outcomes(numbered.where("takes_round"), keys, derive(numbered.dropna()))
+    outcomes = stage(outcomes.join(rules.select("rule", call), "rule").drop("rule"))
+
+    judged = lookup(functions.select("src_crate", "proto_qual", call), outcomes, "call")
     first_round, missing = F.min("round"), F.sort_array(F.collect_set("key"))
     return (
-        judged.withColumn("key", F.explode_outer("missing"))
+        judged.repartition("src_crate", "proto_qual")
+        .withColumn("key", F.explode_outer("missing"))
         .groupBy("src_crate", "proto_qual")
         .agg(
             first_round.alias("first_round"),

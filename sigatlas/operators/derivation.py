@@ -19,8 +19,10 @@ from sigatlas.sources.staging import Relay, stage
 def _cross_off(waiting: DataFrame, gained: DataFrame) -> DataFrame:
     """The rules whose head is still missing, each with the needs that still are."""
     useful = lookup(waiting, gained.toDF("head"), "head", "left_anti")
-    needs = useful.select("rule", "head", "takes_round", F.explode_outer("needs").alias("key"))
-    marked = lookup(needs, gained.withColumn("is_met", F.lit(True)), "key", "left")
+    each_need = F.explode_outer("needs").alias("key")
+    needs = useful.select("rule", "head", "takes_round", each_need)
+    met = gained.withColumn("is_met", F.lit(True))
+    marked = lookup(needs, met, "key", "left", like=waiting.select(each_need))
     unmet = F.collect_list(F.when(F.col("is_met").isNull(), F.col("key")))
     return marked.groupBy("rule", "head", "takes_round").agg(unmet.alias("needs"))
 

@@ -7,7 +7,7 @@ from string import ascii_letters
 from types import SimpleNamespace
 
 from sigatlas.plans import flat_refresh
-from sigatlas.queries import learning, search
+from sigatlas.queries import graphs, learning, search
 from sigatlas.search import batch
 from sigatlas.sources.staging import stage
 from tests.support import assert_rows, declaration, frame, function, request, write_tables
@@ -77,3 +77,13 @@ def test_roles_are_weighed_without_their_texts(spark, tmp_path):
     rows, copies = run(spark, lambda: learning.related_types(spark, folder))
     assert rows["shared_role"].to_pylist() == [f"arg of functions named {LONG}"] * 5 * len(KEYS)
     assert copies < 8
+
+
+def test_a_missing_key_is_not_shuffled_in_every_round(spark, tmp_path):
+    chain = [function(None, f"f{n}", KEYS[:n][-1:], KEYS[n]) for n in range(5)]
+    blocked = {**function(None, "g", [LONG], KEYS[-1]), "proto_qual": "g"}
+    folder = write_tables(tmp_path, fn_decl=[*chain, blocked], type_decl=TYPES)
+    rows, copies = run(spark, lambda: graphs.callable_functions(spark, folder))
+    called = (("lib", it["proto_qual"], n, ()) for n, it in enumerate(chain, start=1))
+    assert_rows(rows, *called, ("lib", "g", None, (LONG,)))
+    assert copies < 6
