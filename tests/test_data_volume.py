@@ -87,3 +87,11 @@ def test_a_missing_key_is_not_shuffled_in_every_round(spark, tmp_path):
     called = (("lib", it["proto_qual"], n, ()) for n, it in enumerate(chain, start=1))
     assert_rows(rows, *called, ("lib", "g", None, (LONG,)))
     assert copies < 6
+
+
+def test_a_listing_shuffles_the_names_of_slots_only_to_sort_them(spark, tmp_path):
+    functions = [function(None, f"f{n}", ["a::T"], "u8") for n in range(60)]
+    types = [declaration("a::T", symbol=LONG), declaration("u8")]
+    folder = write_tables(tmp_path, fn_decl=functions, type_decl=types)
+    rows, copies = run(spark, lambda: search.list_all_signatures(spark, folder))
+    assert len(rows) == 60 and copies < 90
