@@ -6,7 +6,12 @@ from pathlib import Path
 from string import ascii_letters
 from types import SimpleNamespace
 
+from sigatlas.operators.flat import render_prototypes
+from sigatlas.operators.records import normalize_generics
+from sigatlas.operators.types import choose_declarations
+from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.plans import flat_refresh
+from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.queries import graphs, learning, search
 from sigatlas.search import batch
 from sigatlas.sources.staging import stage
@@ -95,3 +100,24 @@ def test_a_listing_shuffles_the_names_of_slots_only_to_sort_them(spark, tmp_path
     folder = write_tables(tmp_path, fn_decl=functions, type_decl=types)
     rows, copies = run(spark, lambda: search.list_all_signatures(spark, folder))
     assert len(rows) == 60 and copies < 90
+
+
+def test_neighbouring_functions_fetch_the_spelling_of_a_type_once(spark, without_broadcasts):
+    types = frame(spark, "type_decl", [declaration("T", symbol=LONG)])
+    views = stage(spell_views(declared_views(choose_declarations(types))))
+    functions = frame(spark, "fn_decl", [function("T", f"f{n}") for n in range(40)])
+    rows, copies = run(spark, lambda: render_prototypes(normalize_generics(functions), views))
+    assert_rows(rows.select(["qual_symbol"]), *((f"{LONG}::f{n}()",) for n in range(40)))
+    assert copies < 20
+
+
+def test_originals_are_listed_without_a_shuffle(spark, without_broadcasts):
+    texts = "id long, symbol string, qual_symbol string, brief_symbol string"
+    origins = "prototype_id long, via_crate string"
+    store = {
+        "prototype": table(spark, texts, (1, "f", LONG, "b"), (2, "f", "q", "b")),
+        "prototype_origin": table(spark, origins, (1, None), (2, "std")),
+    }
+    rows, copies = run(spark, lambda: list_prototypes(store))
+    assert_rows(rows, (1, None, "f", LONG, "b"), (2, "std", "f", "q", "b"))
+    assert copies < 0.5
