@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sigatlas.sources.staging import stage
+from sigatlas.sources.staging import stage_compact
 
 _HOLD_OUT_ONE_IN = 5
 
@@ -41,21 +41,32 @@ def hash_features(
     They are merged by coordinate first, so neither a vector nor a model grows with the data. Each
     `kept` column is reduced by its function, which must accept its own results.
     """
-    coordinate = F.when(F.col("token").isNotNull(), F.pmod(F.hash("token"), F.lit(n_features)))
+
+    def coordinate(token: Column) -> Column:
+        return F.when(token.isNotNull(), F.pmod(F.hash(token), F.lit(n_features)))
+
     reduced = [merge(name).alias(name) for name, merge in kept.items()]
-    cells = (
-        examples.withColumn("token", F.explode_outer("tokens"))
-        .groupBy(key, coordinate.alias("index"))
-        .agg((F.lit(1.0) if value is None else value).alias("value"), *reduced)
-    )
-    cell = F.when(F.col("index").isNotNull(), F.struct("index", "value"))
-    entries = F.sort_array(F.collect_list(cell))
+    if value is None:
+        # A row's coordinates travel as one list, so that a long key is not repeated for each.
+        listed = F.array_compact(F.transform("tokens", coordinate)).alias("indices")
+        cells = examples.select(key, listed, *kept).repartition(key)
+        indices = F.sort_array(F.array_distinct(F.flatten(F.collect_set("indices"))))
+        values = F.array_repeat(F.lit(1.0), F.size(indices))
+    else:
+        cells = (
+            examples.withColumn("token", F.explode_outer("tokens"))
+            .groupBy(key, coordinate(F.col("token")).alias("index"))
+            .agg(value.alias("value"), *reduced)
+        )
+        cell = F.when(F.col("index").isNotNull(), F.struct("index", "value"))
+        entries = F.sort_array(F.collect_list(cell))
+        indices, values = entries["index"], entries["value"]
     # The stored form of a sparse vector; no built-in function makes one from two lists.
     stored = F.struct(
         F.lit(0).alias("type"),
         F.lit(n_features).alias("size"),
-        entries["index"].alias("indices"),
-        entries["value"].alias("values"),
+        indices.alias("indices"),
+        values.alias("values"),
     )
     parsed = F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType().add("v", VectorUDT()))
-    return stage(cells.groupBy(key).agg(parsed["v"].alias("features"), *reduced))
+    return stage_compact(cells.groupBy(key).agg(parsed["v"].alias("features"), *reduced))

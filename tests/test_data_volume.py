@@ -6,6 +6,7 @@ from pathlib import Path
 from string import ascii_letters
 from types import SimpleNamespace
 
+from sigatlas.learning.features import hash_features
 from sigatlas.operators.flat import render_prototypes
 from sigatlas.operators.records import normalize_generics
 from sigatlas.operators.types import choose_declarations
@@ -121,3 +122,10 @@ def test_originals_are_listed_without_a_shuffle(spark, without_broadcasts):
     rows, copies = run(spark, lambda: list_prototypes(store))
     assert_rows(rows, (1, None, "f", LONG, "b"), (2, "std", "f", "q", "b"))
     assert copies < 0.5
+
+
+def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
+    examples = table(spark, "key string, tokens array<string>", (LONG, KEYS))
+    rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
+    assert_rows(rows, (LONG,))
+    assert copies < 1.5
