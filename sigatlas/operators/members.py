@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sigatlas.functions.paths import NAMES
 from sigatlas.functions.text import angle_list
 from sigatlas.operators.flat import gather_prototypes
-from sigatlas.operators.joins import lookup
+from sigatlas.operators.joins import lookup, sifted_lookup
 from sigatlas.operators.records import (
     distinct_functions,
     filled_slots,
@@ -45,8 +45,9 @@ def expand_members(functions: DataFrame, views: DataFrame) -> DataFrame:
 def reexport_variants(functions: DataFrame, views: DataFrame) -> DataFrame:
     """One row per function and crate that publishes any of its members under another path."""
     published = views.where(F.col("n_mapped") > 0).select("lookup_key", "via_crate", "n_mapped")
+    slots = unpivot_signatures(distinct_functions(functions), "function_key", "proto_qual")
     return (
-        _viewed_slots(functions, published, "function_key", "proto_qual")
+        sifted_lookup(slots, published, "lookup_key")
         .groupBy("function_key", "proto_qual", "via_crate")
         .agg(
             F.sum("n_mapped").alias("n_mapped"),

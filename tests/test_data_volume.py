@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 from sigatlas.learning.features import hash_features
 from sigatlas.operators.flat import render_prototypes
+from sigatlas.operators.members import reexport_variants
 from sigatlas.operators.records import normalize_generics
 from sigatlas.operators.types import choose_declarations
 from sigatlas.operators.views import declared_views, spell_views
@@ -129,3 +130,11 @@ def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
     rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
     assert_rows(rows, (LONG,))
     assert copies < 1.5
+
+
+def test_slots_that_nobody_reexports_stay_out_of_the_join(spark, without_broadcasts):
+    views = table(spark, "lookup_key string, via_crate string, n_mapped int", (KEYS[5], "b", 1))
+    functions = normalize_generics(frame(spark, "fn_decl", [WORDY]))
+    rows, copies = run(spark, lambda: reexport_variants(functions, views))
+    assert_rows(rows, (LONG, "b", 1, False))
+    assert copies < 5
