@@ -138,3 +138,9 @@ def test_slots_that_nobody_reexports_stay_out_of_the_join(spark, without_broadca
     rows, copies = run(spark, lambda: reexport_variants(functions, views))
     assert_rows(rows, (LONG, "b", 1, False))
     assert copies < 5
+
+
+def test_a_signature_is_shuffled_once_to_learn_its_risk(spark, tmp_path):
+    folder = write_tables(tmp_path, fn_decl=[WORDY])
+    _, copies = run(spark, lambda: learning.predict_deprecation(spark, folder))
+    assert copies < 1.5
