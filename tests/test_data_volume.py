@@ -14,7 +14,7 @@ from sigatlas.operators.types import choose_declarations
 from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.plans import flat_refresh
 from sigatlas.plans.flat_catalog import list_prototypes
-from sigatlas.queries import graphs, learning, search
+from sigatlas.queries import flat, graphs, learning, search
 from sigatlas.search import batch
 from sigatlas.sources.staging import stage
 from tests.support import assert_rows, declaration, frame, function, request, write_tables
@@ -144,3 +144,11 @@ def test_a_signature_is_shuffled_once_to_learn_its_risk(spark, tmp_path):
     folder = write_tables(tmp_path, fn_decl=[WORDY])
     _, copies = run(spark, lambda: learning.predict_deprecation(spark, folder))
     assert copies < 1.5
+
+
+def test_crates_are_linked_without_shuffling_a_spelling_per_slot(spark, tmp_path):
+    functions = [function("a::T", f"f{n}") for n in range(40)]
+    folder = write_tables(tmp_path, fn_decl=functions, type_decl=[declaration("a::T", symbol=LONG)])
+    rows, copies = run(spark, lambda: flat.link_crates(spark, folder))
+    assert_rows(rows, *((it["proto_qual"], None, 1, "a") for it in functions))
+    assert copies < 20
