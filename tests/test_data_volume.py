@@ -12,7 +12,7 @@ from sigatlas.operators.members import reexport_variants
 from sigatlas.operators.records import normalize_generics
 from sigatlas.operators.types import choose_declarations
 from sigatlas.operators.views import declared_views, spell_views
-from sigatlas.plans import flat_refresh
+from sigatlas.plans import flat_refresh, structured_refresh
 from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.queries import flat, graphs, learning, search
 from sigatlas.search import batch
@@ -79,6 +79,16 @@ def test_a_flat_refresh_does_not_shuffle_the_rows_that_stay(spark, without_broad
     assert copies < 0.5
 
 
+def test_a_structured_refresh_shuffles_the_rows_that_stay_once(spark, without_broadcasts):
+    store = {"prototype": table(spark, "id long, symbol string", (1, LONG), (2, "gone"))}
+    state = SimpleNamespace(store=store, outdated=table(spark, "prototype_id long", (2,)))
+    added = table(spark, "id long, symbol string", (3, "new"))
+    merge = structured_refresh._RefreshedCatalog._of_all_functions
+    rows, copies = run(spark, lambda: merge(state, "prototype", added))
+    assert_rows(rows, (1, LONG), (3, "new"))
+    assert copies < 1.5
+
+
 def test_roles_are_weighed_without_their_texts(spark, tmp_path):
     folder = write_tables(tmp_path, fn_decl=[function(None, LONG, KEYS)], type_decl=TYPES)
     rows, copies = run(spark, lambda: learning.related_types(spark, folder))
