@@ -12,7 +12,7 @@ from sigatlas.operators.members import reexport_variants
 from sigatlas.operators.records import normalize_generics
 from sigatlas.operators.types import choose_declarations
 from sigatlas.operators.views import declared_views, spell_views
-from sigatlas.plans import flat_refresh, structured_refresh
+from sigatlas.plans import flat_refresh, search_layout, structured_refresh
 from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.queries import flat, graphs, learning, search
 from sigatlas.search import batch
@@ -135,6 +135,18 @@ def test_originals_are_listed_without_a_shuffle(spark, without_broadcasts):
     assert copies < 0.5
 
 
+def test_the_name_index_drops_copies_in_the_shuffle_that_sorts_it(spark):
+    link = "prototype_id long, type_id long, kind string, category string"
+    links = [(n, context, "arg", "tuple") for n in range(6) for context in (1, 2)]
+    catalog = {
+        "prototype_type_ref": table(spark, link, *links),
+        "type_symbol": table(spark, "id long, symbol string", (1, "T"), (2, "T")),
+    }
+    index = search_layout._name_index(catalog)
+    assert "hashpartitioning" not in index._jdf.queryExecution().executedPlan().toString()
+    assert index.collect() == [("T", "arg", n, "tuple") for n in range(6)]
+
+
 def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
     examples = table(spark, "key string, tokens array<string>", (LONG, KEYS))
     rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
