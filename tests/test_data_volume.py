@@ -7,6 +7,7 @@ from string import ascii_letters
 from types import SimpleNamespace
 
 from sigatlas.learning.features import hash_features
+from sigatlas.operators.constraints import TableRules, check_constraints
 from sigatlas.operators.flat import render_prototypes
 from sigatlas.operators.members import reexport_variants
 from sigatlas.operators.records import normalize_generics
@@ -147,6 +148,14 @@ def test_the_name_index_drops_copies_in_the_shuffle_that_sorts_it(spark):
     assert index.collect() == [("T", "arg", n, "tuple") for n in range(6)]
 
 
+def test_keys_are_checked_as_words_of_bits(spark):
+    repeats = table(spark, "id long", *zip([None, None, -1, -1, 0, 63, 63, 64]))
+    tables, rules = {"t": spark.range(100_000).union(repeats)}, {"t": TableRules(("id",))}
+    rows, copies = run(spark, lambda: check_constraints(tables, rules))
+    assert_rows(rows, ("t", "primary_key", 6), ("t", "not_null", 2))
+    assert copies < 1
+
+
 def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
     examples = table(spark, "key string, tokens array<string>", (LONG, KEYS))
     rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
