@@ -6,6 +6,7 @@ from pathlib import Path
 from string import ascii_letters
 from types import SimpleNamespace
 
+from sigatlas.analytics.audits import check_source_keys
 from sigatlas.learning.features import hash_features
 from sigatlas.operators.constraints import TableRules, check_constraints
 from sigatlas.operators.flat import render_prototypes
@@ -18,7 +19,7 @@ from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.queries import flat, graphs, learning, search
 from sigatlas.search import batch
 from sigatlas.sources.staging import stage
-from tests.support import assert_rows, declaration, frame, function, request, write_tables
+from tests.support import assert_rows, declaration, frame, function, make_records, request, write_tables
 
 # Made-up text that does not compress, and is too long for a codec to notice its repeats.
 LONG = "".join(random.Random(0).choices(ascii_letters, k=70_000))
@@ -156,6 +157,15 @@ def test_keys_are_checked_as_words_of_bits(spark):
     assert copies < 1
 
 
+def test_only_contested_signatures_are_shuffled_to_find_conflicts(spark):
+    twins = [function("T", "f"), function("T", "f", since="1.0")]
+    records = make_records(spark, [WORDY, *twins])
+    distinct = stage(normalize_generics(records.fn_decl))
+    rows, copies = run(spark, lambda: check_source_keys(records, distinct))
+    assert_rows(rows, ("function_identity", "T::f()", "", 2))
+    assert copies < 0.5
+
+
 def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
     examples = table(spark, "key string, tokens array<string>", (LONG, KEYS))
     rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
