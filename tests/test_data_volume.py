@@ -6,6 +6,8 @@ from pathlib import Path
 from string import ascii_letters
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from sigatlas.analytics.audits import check_source_keys
 from sigatlas.learning.features import hash_features
 from sigatlas.operators.constraints import TableRules, check_constraints
@@ -19,6 +21,7 @@ from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.queries import flat, graphs, learning, search
 from sigatlas.search import batch
 from sigatlas.sources.staging import stage
+from sigatlas.sources.store import Store
 from tests.support import assert_rows, declaration, frame, function, make_records, request, write_tables
 
 # Made-up text that does not compress, and is too long for a codec to notice its repeats.
@@ -166,6 +169,12 @@ def test_only_contested_signatures_are_shuffled_to_find_conflicts(spark):
     assert copies < 0.5
 
 
+def test_drafted_tables_are_written_compactly(spark, tmp_path):
+    digests = spark.range(20_000, numPartitions=1).select(F.md5(F.bin("id")).alias("text"))
+    assert Store(spark, tmp_path).draft("texts", lambda: digests).count() == 20_000
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000 * 24
+
+
 def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
     examples = table(spark, "key string, tokens array<string>", (LONG, KEYS))
     rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
