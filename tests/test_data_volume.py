@@ -14,6 +14,7 @@ from sigatlas.operators.constraints import TableRules, check_constraints
 from sigatlas.operators.flat import render_prototypes
 from sigatlas.operators.members import reexport_variants
 from sigatlas.operators.records import normalize_generics
+from sigatlas.operators.structured import link_reexports
 from sigatlas.operators.types import choose_declarations
 from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.plans import flat_refresh, search_layout, structured_refresh
@@ -175,6 +176,14 @@ def test_drafted_tables_are_written_compactly(spark, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000 * 24
 
 
+def test_types_that_nobody_reexports_stay_out_of_the_joins(spark, without_broadcasts):
+    contexts = table(spark, "lookup_key string, id long", ("a::T", 1), ("b::T", 2), (LONG, 3))
+    edges = table(spark, "from_type string, to_type string", ("a::T", "b::T"))
+    rows, copies = run(spark, lambda: link_reexports(edges, contexts, contexts))
+    assert_rows(rows, (1, 2))
+    assert copies < 0.5
+
+
 def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
     examples = table(spark, "key string, tokens array<string>", (LONG, KEYS))
     rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
