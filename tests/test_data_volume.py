@@ -14,7 +14,7 @@ from sigatlas.operators.constraints import TableRules, check_constraints
 from sigatlas.operators.flat import render_prototypes
 from sigatlas.operators.members import reexport_variants
 from sigatlas.operators.records import normalize_generics
-from sigatlas.operators.structured import link_reexports
+from sigatlas.operators.structured import link_reexports, type_contexts
 from sigatlas.operators.types import choose_declarations
 from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.plans import flat_refresh, search_layout, structured_refresh
@@ -184,6 +184,13 @@ def test_types_that_nobody_reexports_stay_out_of_the_joins(spark, without_broadc
     assert copies < 0.5
 
 
+def test_the_names_of_contexts_are_derived_once(spark, without_broadcasts):
+    types = frame(spark, "type_decl", [declaration(LONG, symbol="T")])
+    declarations = stage(choose_declarations(types))
+    rows, copies = run(spark, lambda: type_contexts(declarations))
+    assert rows["symbol"].to_pylist() == ["T"] and copies < 4.5
+
+
 def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
     examples = table(spark, "key string, tokens array<string>", (LONG, KEYS))
     rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
