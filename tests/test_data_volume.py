@@ -191,6 +191,12 @@ def test_the_names_of_contexts_are_derived_once(spark, without_broadcasts):
     assert rows["symbol"].to_pylist() == ["T"] and copies < 4.5
 
 
+def test_a_signature_is_shuffled_once_for_each_nested_argument(spark, tmp_path, without_broadcasts):
+    folder = write_tables(tmp_path, fn_decl=[WORDY], type_decl=TYPES)
+    rows, copies = run(spark, lambda: search.nest_arguments(spark, folder))
+    assert len(rows) == len(KEYS) and copies < 1.5 * len(KEYS)
+
+
 def test_a_key_is_not_shuffled_with_each_of_its_tokens(spark):
     examples = table(spark, "key string, tokens array<string>", (LONG, KEYS))
     rows, copies = run(spark, lambda: hash_features(examples, "key", 1 << 16).select("key"))
