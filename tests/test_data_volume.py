@@ -20,7 +20,7 @@ from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.plans import flat_refresh, search_layout, structured_refresh
 from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.queries import flat, graphs, learning, search
-from sigatlas.search import batch
+from sigatlas.search import batch, signatures
 from sigatlas.sources.staging import stage
 from sigatlas.sources.store import Store
 from tests.support import assert_rows, declaration, frame, function, make_records, request, write_tables
@@ -212,6 +212,18 @@ def test_slots_that_nobody_reexports_stay_out_of_the_join(spark, without_broadca
     assert copies < 5
 
 
+def test_a_search_leaves_out_other_types_however_many_it_needs(spark, without_broadcasts):
+    located = table(spark, "type_id long", (1,), (2,), (3,))
+    catalog = {
+        "type_import_map": table(spark, "from_type_id long, to_type_id long", (1, 2)),
+        "type_symbol": table(spark, "id long, symbol string", (1, "A"), (2, "B"), (3, "C")),
+        "type_module_ref": located,
+        "type_crate_ref": located,
+    }
+    narrowed = signatures._narrowed(catalog, located.where("type_id = 1"))
+    assert_rows(narrowed["type_symbol"], (1, "A"), (2, "B"))
+
+
 def test_a_signature_is_shuffled_once_to_learn_its_risk(spark, tmp_path):
     folder = write_tables(tmp_path, fn_decl=[WORDY])
     _, copies = run(spark, lambda: learning.predict_deprecation(spark, folder))
