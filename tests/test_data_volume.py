@@ -230,6 +230,11 @@ def test_a_signature_is_shuffled_once_to_learn_its_risk(spark, tmp_path):
     assert copies < 1.5
 
 
+def test_more_functions_are_searched_by_more_tasks(spark):
+    deal = batch._by_function({"prototype": spark.range(3_000_000)})
+    assert deal(spark.range(10).toDF("prototype_id")).rdd.getNumPartitions() == 20
+
+
 def test_crates_are_linked_without_shuffling_a_spelling_per_slot(spark, tmp_path):
     functions = [function("a::T", f"f{n}") for n in range(40)]
     folder = write_tables(tmp_path, fn_decl=functions, type_decl=[declaration("a::T", symbol=LONG)])
