@@ -1,11 +1,14 @@
 """Jobs move and hold little more data than their results need."""
 
+import json
 import random
 from contextlib import suppress
+from hashlib import sha256
 from pathlib import Path
 from string import ascii_letters
 from types import SimpleNamespace
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sigatlas.analytics.audits import check_source_keys
@@ -21,6 +24,7 @@ from sigatlas.plans import flat_refresh, search_layout, structured_refresh
 from sigatlas.plans.flat_catalog import list_prototypes
 from sigatlas.queries import flat, graphs, learning, search
 from sigatlas.search import batch, signatures
+from sigatlas.sources.json_arrays import read_json_arrays
 from sigatlas.sources.staging import stage
 from sigatlas.sources.store import Store
 from tests.support import assert_rows, declaration, frame, function, make_records, request, write_tables
@@ -241,3 +245,23 @@ def test_crates_are_linked_without_shuffling_a_spelling_per_slot(spark, tmp_path
     rows, copies = run(spark, lambda: flat.link_crates(spark, folder))
     assert_rows(rows, *((it["proto_qual"], None, 1, "a") for it in functions))
     assert copies < 20
+
+
+def test_a_file_is_checked_without_being_held_whole(spark, tmp_path, monkeypatch):
+    content = json.dumps([{"text": LONG}] * 700).encode()
+    (tmp_path / "large.json").write_bytes(content)
+    file = {"path": "large.json", "length": len(content), "sha256": sha256(content).hexdigest()}
+    listed, readers = pa.Table.from_pylist([file]), []
+    files = spark.createDataFrame(listed)
+    map_in_arrow = type(files).mapInArrow
+
+    def noting_reader(rows, reader, schema):
+        readers.append(reader)
+        return map_in_arrow(rows, reader, schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", noting_reader)
+    read_json_arrays(files, str(tmp_path))
+    before = pa.total_allocated_bytes()
+    pieces = readers[0](listed.to_batches())
+    assert all(next(pieces)["is_intact"].to_pylist())
+    assert pa.total_allocated_bytes() - before < len(content) / 2
