@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sigatlas.llm import misra_gries
-from sigatlas.llm.arrays import binary_array, bytes_and_offsets, text_slices
+from sigatlas.llm.arrays import binary_array, bounded_batches, bytes_and_offsets, text_slices
 from sigatlas.llm.ngram_counts import extend_hash
 from sigatlas.llm.text import utf8
 from sigatlas.operators.joins import lookup
@@ -37,7 +37,9 @@ FULL_SCORE = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 TEXT_BYTES_PER_PART = 16 << 20
 
-_BYTES_PER_SLICE = 6 << 20
+_BYTES_PER_BATCH = 3 << 20
+# Cut into words and phrases, a text takes many times its own size.
+_BYTES_PER_SLICE = 2 << 20
 _LANES_PER_HEAT = 16
 _BREAKS = ".,;:!?\n\v\f\r"
 _FOLDING = bytes.maketrans(
@@ -112,12 +114,13 @@ def frequent_phrases(
     n_parts = min(n_parts, misra_gries.MAX_PARTS)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _BYTES_PER_SLICE):
-            if hashes := [hashes for _, hashes in _Words(batch).phrases(max_words)]:
-                yield misra_gries.tally(np.concatenate(hashes), n_parts)
+        slices = text_slices(batches, _BYTES_PER_SLICE)
+        runs = (hashes for batch in slices for _, hashes in _Words(batch).phrases(max_words))
+        return misra_gries.tally_stream(runs, n_parts)
 
     tallies = texts.mapInArrow(tally, misra_gries.TALLIES)
-    survivors = stage(misra_gries.surviving_keys(tallies, min_count))
+    with bounded_batches(docs.sparkSession, _BYTES_PER_BATCH):
+        survivors = stage(misra_gries.surviving_keys(tallies, min_count))
     sieve = context.broadcast(misra_gries.Sieve.collect(survivors, n_parts, max_sieve_bytes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +131,8 @@ def frequent_phrases(
 
     counts = texts.mapInArrow(count, "lang string, phrase string, count long")
     sums = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return stage(sums.where(F.col("count") >= min_count))
+    with bounded_batches(docs.sparkSession, _BYTES_PER_BATCH):
+        return stage(sums.where(F.col("count") >= min_count))
 
 
 def _spelled(first: Column | int, length: Column) -> Column:

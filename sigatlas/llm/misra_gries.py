@@ -35,6 +35,7 @@ _SURVIVORS = pa.schema(
     }
 )
 _KEYS_PER_CELL = 4
+_HASHES_PER_TALLY = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,18 @@ def tally(hashes: np.ndarray, n_parts: int) -> pa.RecordBatch:
     return pa.record_batch(dict(part=parts, mass=sum_lists(counts), keys=keys, counts=counts))
 
 
+def tally_stream(runs: Iterable[np.ndarray], n_parts: int) -> Iterator[pa.RecordBatch]:
+    """Tally runs of hashes several at a time, as each `tally` costs a row for every part."""
+    waiting, n_hashes = [], 0
+    for hashes in runs:
+        waiting.append(hashes)
+        if (n_hashes := n_hashes + len(hashes)) >= _HASHES_PER_TALLY:
+            hashes, waiting, n_hashes = np.concatenate(waiting), [], 0
+            yield tally(hashes, n_parts)
+    if n_hashes:
+        yield tally(np.concatenate(waiting), n_parts)
+
+
 def surviving_keys(tallies: DataFrame, threshold: int) -> DataFrame:
     """Per `part`, its `mass`, the `capacity` and `decrement` of its summary, and the `keys` that
     may be frequent. However hot a key is, it arrives as one counter of each tally."""
