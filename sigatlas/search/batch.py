@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigatlas.concurrency import concurrently
-from sigatlas.operators.blocks import task_count
+from sigatlas.operators.blocks import lookup_links, task_count
 from sigatlas.operators.joins import fits_broadcast, lookup, sift
 from sigatlas.operators.ranking import top_k
 from sigatlas.search.index import Tables
@@ -73,7 +73,8 @@ def _search_terms(catalog: Tables, deal: Deal) -> DataFrame:
     names = catalog["type_symbol"].select("id", "symbol").toDF("type_id", "phrase")
     use_bits = _category_bits("category", _NOMINAL_BITS).alias("bits")
     links = catalog["prototype_type_ref"]
-    named_links = lookup(links if fits_broadcast(names) else stage_compact(links), names, "type_id")
+    links = links if fits_broadcast(names) else stage_compact(links)
+    named_links = lookup_links(links, names, "type_id")
     uses = (
         deal(named_links.select("prototype_id", "kind", "phrase", use_bits))
         .groupBy("prototype_id", "kind", "phrase")
@@ -140,7 +141,7 @@ def batch_search_counts(catalog: Tables, requests: DataFrame) -> DataFrame:
         lambda: _matches_per_owner(catalog, searches),
         lambda: _owner_scopes(catalog),
     )
-    scoped = lookup(per_owner, scopes, "type_id", "left").select("*", cell)
+    scoped = lookup_links(per_owner, scopes, "type_id", "left").select("*", cell)
 
     def total_with(column: str) -> Column:
         return F.sum(F.when(F.col(column).isNotNull(), F.col("count")).otherwise(0))

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from sigatlas.analytics.audits import check_source_keys
 from sigatlas.learning.features import hash_features
+from sigatlas.operators import blocks
 from sigatlas.operators.constraints import TableRules, check_constraints
 from sigatlas.operators.flat import render_prototypes
 from sigatlas.operators.members import reexport_variants
 from sigatlas.operators.records import normalize_generics
-from sigatlas.operators.structured import link_reexports, type_contexts
+from sigatlas.operators.structured import link_owners, link_reexports, type_contexts
 from sigatlas.operators.types import choose_declarations
 from sigatlas.operators.views import declared_views, spell_views
 from sigatlas.plans import flat_refresh, search_layout, structured_refresh
@@ -239,6 +240,26 @@ def test_more_functions_are_searched_by_more_tasks(spark):
     assert deal(spark.range(10).toDF("prototype_id")).rdd.getNumPartitions() == 20
 
 
+def rows_by_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+
+
+def test_links_that_compress_well_are_not_joined_by_one_task(spark, without_broadcasts):
+    functions = spark.range(10_000).selectExpr(
+        "id AS prototype_id", "string(id % 100) AS owner_key", "array('T') AS owner_generics"
+    )
+    contexts = spark.range(100).selectExpr("string(id) AS lookup_key", "id")
+    sizes = rows_by_task(link_owners(functions, contexts))
+    assert sum(sizes) == 10_000 and max(sizes) < 7_000
+
+
+def test_tasks_that_join_links_stay_small_even_with_a_hot_key(spark, without_broadcasts):
+    links = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    joined = blocks.lookup_links(links, spark.range(10).toDF("key"), "key", "left", 10_000)
+    sizes = rows_by_task(joined)
+    assert sum(sizes) == 200_000 and len(sizes) == 21 and max(sizes) < 25_000
+
+
 def test_crates_are_linked_without_shuffling_a_spelling_per_slot(spark, tmp_path):
     functions = [function("a::T", f"f{n}") for n in range(40)]
     folder = write_tables(tmp_path, fn_decl=functions, type_decl=[declaration("a::T", symbol=LONG)])
