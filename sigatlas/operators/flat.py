@@ -18,6 +18,7 @@ from sigatlas.operators.records import (
     OWNER_POSITION,
     RETURN_POSITION,
     distinct_functions,
+    function_key,
     unpivot_signatures,
 )
 from sigatlas.operators.views import with_generics
@@ -33,18 +34,23 @@ def gather_prototypes(functions: DataFrame, views: DataFrame, *carried: Column |
     viewed_columns = views.drop("lookup_key", "via_crate").columns
     n_tasks, order = task_count(functions), ("owner_key", "proto_qual")
     ranged = functions.select(*IDENTITY).repartitionByRange(n_tasks, *order)
-    ordered = distinct_functions(ranged).sortWithinPartitions(*order)
+    # Keys do not compress, so they are derived only where the functions arrive.
+    ordered = distinct_functions(ranged).select(*IDENTITY).sortWithinPartitions(*order)
     distinct = stage_compact(ordered.withColumn("function_id", F.monotonically_increasing_id()))
-    # Every function has an owner row, even an empty one; only that row carries the function.
-    packed = distinct.withColumn("function", F.struct("function_key", *carried))
-    slots = unpivot_signatures(packed, "function_id", "function").select(
-        "function_id",
-        "position",
-        "lookup_key",
-        F.when(F.col("position") == OWNER_POSITION, F.col("function")).alias("function"),
-    )
+
+    def slots(dealt: DataFrame) -> DataFrame:
+        # Every function has an owner row, even an empty one; only that row carries the function.
+        packed = dealt.withColumn("function", F.struct(function_key(), *carried))
+        return unpivot_signatures(packed, "function_id", "block", "function").select(
+            "function_id",
+            "block",
+            "position",
+            "lookup_key",
+            F.when(F.col("position") == OWNER_POSITION, F.col("function")).alias("function"),
+        )
+
     present = views.withColumn("has_view", F.lit(True))
-    viewed = lookup_by_block(slots, present, "lookup_key", "function_id", n_tasks)
+    viewed = lookup_by_block(distinct, present, "lookup_key", "function_id", n_tasks, slots)
 
     slot = F.when(F.col("has_view"), F.struct("position", *viewed_columns))
     grouped = (

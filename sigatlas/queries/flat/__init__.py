@@ -14,7 +14,7 @@ from sigatlas.operators.views import declared_views, spell_views, type_views
 from sigatlas.plans import flat_refresh
 from sigatlas.plans.flat_catalog import FlatCatalog, audit_flat_catalog, list_prototypes
 from sigatlas.queries.inputs import read_declarations, read_functions, refreshed_records
-from sigatlas.sources.staging import fresh_folder, stage
+from sigatlas.sources.staging import fresh_folder, stage, stage_compact
 from sigatlas.sources.tables import Records, read_table
 
 
@@ -24,7 +24,7 @@ def _views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rendered(spark: SparkSession, folder: str) -> DataFrame:
-    spelled = stage(spell_views(_views(spark, folder)))
+    spelled = stage_compact(spell_views(_views(spark, folder)))
     return flat.render_prototypes(read_functions(spark, folder), spelled)
 
 
@@ -102,7 +102,7 @@ def owner_crates(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_crates(spark: SparkSession, folder: str) -> DataFrame:
     """Every original and variant with the numbered crates of its owner."""
-    links = stage(flat.owner_crates(_rendered(spark, folder), "proto_qual", "via_crate"))
+    links = stage_compact(flat.owner_crates(_rendered(spark, folder), "proto_qual", "via_crate"))
     numbered = lookup(links, dictionary(links, "symbol"), "symbol")
     named = numbered.withColumnsRenamed({"id": "crate_id", "symbol": "crate_symbol"})
     return named.select("proto_qual", "via_crate", "crate_id", "crate_symbol")

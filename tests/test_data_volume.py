@@ -268,6 +268,17 @@ def test_crates_are_linked_without_shuffling_a_spelling_per_slot(spark, tmp_path
     assert copies < 20
 
 
+def test_functions_are_shuffled_whole_and_not_slot_by_slot(spark, without_broadcasts):
+    types = frame(spark, "type_decl", [declaration("T")])
+    views = stage(spell_views(declared_views(choose_declarations(types))))
+    records = [{**function("T", f"f{n}", ["T"] * 200), "proto_qual": "f"} for n in range(100)]
+    functions = stage(normalize_generics(frame(spark, "fn_decl", records)).coalesce(1))
+    rows, copies = run(spark, lambda: render_prototypes(functions, views))
+    arguments = ", ".join(["T"] * 200)
+    assert_rows(rows.select(["qual_symbol"]), *((f"T::f{n}({arguments})",) for n in range(100)))
+    assert copies < 1
+
+
 def test_a_file_is_checked_without_being_held_whole(spark, tmp_path, monkeypatch):
     content = json.dumps([{"text": LONG}] * 700).encode()
     (tmp_path / "large.json").write_bytes(content)
