@@ -254,7 +254,7 @@ def test_links_that_compress_well_are_not_joined_by_one_task(spark, without_broa
 
 
 def test_tasks_that_join_links_stay_small_even_with_a_hot_key(spark, without_broadcasts):
-    links = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    links = spark.range(200_000).selectExpr("id AS prototype_id", "if(id % 2 = 0, 0, id) AS key")
     joined = blocks.lookup_links(links, spark.range(10).toDF("key"), "key", "left", 10_000)
     sizes = rows_by_task(joined)
     assert sum(sizes) == 200_000 and len(sizes) == 21 and max(sizes) < 25_000
